@@ -17,7 +17,7 @@ def group_by_shared_address(raw: DataFrame) -> DataFrame:
     Each id is linked only to the smallest id of an address, never to all that share it.
     """
     versions = raw.where(F.isnotnull("cord_uid")).select(F.col("cord_uid").alias("node"), "url")
-    listings = versions.select("node", F.explode(list_items(F.col("url"))).alias("address"))
+    listings = versions.select("node", F.explode(list_items("url")).alias("address"))
     shared = (
         listings.groupBy("address")
         .agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("uses"))

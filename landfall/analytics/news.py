@@ -58,7 +58,7 @@ def count_words(news: DataFrame) -> DataFrame:
     An article emits all its words and then its distinct ones, so both counts come from one
     aggregation by word, and no pair of article and word is shuffled.
     """
-    uses = news.select(words(F.col("news_abstract")).alias("words")).select(
+    uses = news.select(words("news_abstract").alias("words")).select(
         F.size("words").alias("word_count"),
         F.posexplode(F.concat("words", F.array_distinct("words"))).alias("position", "word"),
     )
@@ -79,7 +79,7 @@ def publisher_trend(news: DataFrame) -> DataFrame:
     """Articles and outbreak titles by month and publisher. A joint article counts for each."""
     return (
         dated(news)
-        .withColumn("publisher", F.explode_outer(list_items(F.col("news_source"))))
+        .withColumn("publisher", F.explode_outer(list_items("news_source")))
         .groupBy(month_of("news_publish_time").alias("publish_month"), "publisher")
         .agg(
             F.count("*").alias("article_count"),

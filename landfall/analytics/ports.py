@@ -8,6 +8,7 @@ from landfall.model.dimensions import typed_arrivals
 from landfall.model.star import open_star
 from landfall.model.tables import ARRIVAL_ID
 from landfall.operators.dedupe import top_per_key
+from landfall.operators.frames import cube_with_total
 from landfall.quality.assessment import SKETCH_PRECISION
 from landfall.sources.tables import read_source
 
@@ -83,14 +84,14 @@ def estimate_travellers(versions: DataFrame) -> DataFrame:
     """
     group = ["imm_port", "arrival_month"]
     month = month_of("imm_arrival_date").alias("arrival_month")
-    return (
+    sketches = (
         versions.select(ARRIVAL_ID, "imm_port", month)
         .dropna()
         .groupBy(group)
         .agg(F.hll_sketch_agg(ARRIVAL_ID, SKETCH_PRECISION).alias("sketch"))
-        .cube(group)
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("travellers"))
     )
+    travellers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return cube_with_total(sketches, group, travellers.alias("travellers"))
 
 
 def approx_travellers_by_port(spark: SparkSession, source_root: str) -> DataFrame:

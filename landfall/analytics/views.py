@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.model.star import Star, open_star
-from landfall.model.tables import ARRIVALS, DIMENSIONS, NEWS, PERSONAL, PORTS
+from landfall.model.tables import ARRIVALS, DIMENSIONS, NEWS, NOTIFICATIONS, PERSONAL, PORTS
+from landfall.storage.lake import Lake
 from landfall.storage.table import Table
 
 # The views that are not named after their table's folder.
@@ -45,6 +46,12 @@ def register_views(star: Star, tables: Iterable[Table] = DIMENSIONS) -> None:
         star.dimension(table).createOrReplaceTempView(VIEW_NAMES.get(table, table.name))
 
 
+def register_fact_view(lake: Lake | None) -> None:
+    """Offer the stored fact, if there is one, as the view `notification`."""
+    if lake and lake.has(NOTIFICATIONS):
+        lake.read(NOTIFICATIONS).createOrReplaceTempView(NOTIFICATIONS.name)
+
+
 def arrival_news_preview(
     spark: SparkSession, root: str, year: int = 2016, count: int = 5
 ) -> DataFrame:

@@ -11,31 +11,27 @@ _SECONDS_PER_DAY = 86_400
 
 def day_literal(day: date) -> Column:
     """A date constant, in any year from 1 to 9999."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day.isoformat()}'")
 
 
 def moment_literal(moment: datetime) -> Column:
     """A wall-clock constant to compare with receipt stamps."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def sas_days(day: date) -> int:
-    """The day count that SAS stores for a date."""
-    return (day - SAS_EPOCH).days
-
-
-def sas_days_between(days: Column, first: date, last: date) -> Column:
+def sas_days_between(days: str, first: date, last: date) -> Column:
     """Whether a SAS day count falls on a date from `first` to `last`."""
-    return (days >= float(sas_days(first))) & (days < sas_days(last) + 1.0)
+    start, end = (first - SAS_EPOCH).days, (last - SAS_EPOCH).days + 1
+    return F.expr(f"`{days}` >= {start}D AND `{days}` < {end}D")
 
 
-def sas_date(days: Column) -> Column:
+def sas_date(days: str) -> Column:
     """The date of a SAS day count; null for NaN and outside years 1 to 9999."""
-    decoded = F.date_add(day_literal(SAS_EPOCH), F.floor(days).cast("int"))
+    decoded = F.expr(f"date_add(DATE '{SAS_EPOCH}', CAST(floor(`{days}`) AS int))")
     return F.when(sas_days_between(days, date.min, date.max), decoded)
 
 
-def leading_date(text: Column) -> Column:
+def leading_date(text: str) -> Column:
     """The full year-month-day that a text starts with; null for partial or impossible dates."""
     pattern = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
     return F.regexp_extract(text, pattern, 0).try_cast("date")

@@ -1,4 +1,4 @@
-"""Number conversions that give null for bad input, whether or not ANSI mode is on."""
+"""Conversions of a named column to a number. Bad input gives null, with ANSI mode on or off."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,34 +7,36 @@ from pyspark.sql import functions as F
 _NUMBER = r"\A *(([+-]?[0-9]+)(?:\.[0-9]+)?) *\z"
 
 
-def to_int(number: Column) -> Column:
+def to_int(number: str) -> Column:
     """A double without its fraction; null for NaN and for values beyond 32 bits."""
-    return F.when((number > -(2.0**31) - 1) & (number < 2.0**31), number.cast("int"))
+    fits = f"`{number}` > {-(2**31) - 1}D AND `{number}` < {2**31}D"
+    return F.expr(f"CASE WHEN {fits} THEN CAST(`{number}` AS int) END")
 
 
-def to_bigint(number: Column) -> Column:
+def to_bigint(number: str) -> Column:
     """A double without its fraction; null for NaN and for values beyond 64 bits."""
-    return F.when((number >= -(2.0**63)) & (number < 2.0**63), number.cast("bigint"))
+    fits = f"`{number}` >= {-(2**63)}D AND `{number}` < {2**63}D"
+    return F.expr(f"CASE WHEN {fits} THEN CAST(`{number}` AS bigint) END")
 
 
-def truncates_to(number: Column, value: int | None) -> Column:
+def truncates_to(number: str, value: int | None) -> Column:
     """Whether `to_int` gives `value`, with a range test that a Parquet scan can apply."""
     if value is None:
         return to_int(number).isNull()
-    return (number > value - 1.0) & (number < value + 1.0) & (to_int(number) == value)
+    return F.col(number).between(value - 1.0, value + 1.0) & (to_int(number) == value)
 
 
-def parse_int(text: Column) -> Column:
+def parse_int(text: str) -> Column:
     """The whole part of a plain decimal number; null for other text, such as '1,200'."""
     return F.regexp_extract(text, _NUMBER, 2).try_cast("int")
 
 
-def parse_float(text: Column) -> Column:
+def parse_float(text: str) -> Column:
     """A plain decimal number as a float; null for other text and for overflow."""
     number = F.regexp_extract(text, _NUMBER, 1).try_cast("float")
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def parse_code(text: Column) -> Column:
+def parse_code(text: str) -> Column:
     """A numeric code of one to seven digits, which a float holds exactly; otherwise null."""
     return F.regexp_extract(text, r"\A[0-9]{1,7}\z", 0).try_cast("int")

@@ -13,17 +13,17 @@ def matches(text: Column, pattern: str) -> Column:
     return F.coalesce(text.rlike(pattern), F.lit(False))
 
 
-def word_runs(text: Column) -> Column:
+def word_runs(text: Column | str) -> Column:
     """The longest runs of Unicode letters and decimal digits in a text."""
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
-def words(text: Column) -> Column:
+def words(text: Column | str) -> Column:
     """The word runs of a text, each in lower case."""
     return F.transform(word_runs(text), lambda run: F.lower(run))
 
 
-def list_items(text: Column) -> Column:
+def list_items(text: Column | str) -> Column:
     """The distinct, trimmed, non-empty items of a list joined by semicolons."""
     items = F.transform(F.split(text, ";"), lambda item: F.trim(item))
     return F.array_distinct(F.array_remove(items, ""))

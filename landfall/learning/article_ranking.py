@@ -85,7 +85,7 @@ def states_named(news: DataFrame, demographics: DataFrame) -> DataFrame:
 
     places = (
         demographics.withColumn("name", F.explode(F.array("cidemo_city", "cidemo_state")))
-        .select(F.col("cidemo_state_code").alias("state_code"), word_runs(F.col("name")).alias("runs"))
+        .select(F.col("cidemo_state_code").alias("state_code"), word_runs("name").alias("runs"))
         .select("state_code", F.get("runs", 0).alias("word"), spaced("runs").alias("name"))
         .distinct()
     )

@@ -81,4 +81,4 @@ def covid_news_classifier(
 
 
 def _with_words(articles: DataFrame) -> DataFrame:
-    return articles.withColumn("words", words(F.col("news_abstract")))
+    return articles.withColumn("words", words("news_abstract"))

@@ -19,6 +19,7 @@ from landfall.functions.dates import week_of, weeks_after
 from landfall.functions.text import OUTBREAK_PATTERN_ANY_CASE
 from landfall.model.attributes import is_outbreak_news
 from landfall.model.star import Star, open_star
+from landfall.operators.joins import join_daily
 from landfall.storage.scratch import materialize
 
 MEMORY_WEEKS = 4

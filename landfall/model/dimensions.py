@@ -18,7 +18,7 @@ from landfall.operators.dedupe import smallest_per_key
 
 def record_id() -> Column:
     """The id of a raw arrival record."""
-    return to_bigint(F.col("cicid"))
+    return to_bigint("cicid")
 
 
 def person_key(arrival_id: Column) -> Column:
@@ -30,14 +30,14 @@ def typed_arrivals(raw: DataFrame, *extra: Column | str) -> DataFrame:
     """The twelve arrival columns of every raw record, followed by `extra`."""
     return raw.select(
         record_id().alias(ARRIVAL_ID),
-        to_int(F.col("i94yr")).alias("imm_year"),
-        to_int(F.col("i94mon")).alias("imm_month"),
-        to_int(F.col("i94cit")).alias("imm_cntyl"),
-        to_int(F.col("i94visa")).alias("imm_visa"),
+        to_int("i94yr").alias("imm_year"),
+        to_int("i94mon").alias("imm_month"),
+        to_int("i94cit").alias("imm_cntyl"),
+        to_int("i94visa").alias("imm_visa"),
         F.col("i94port").alias("imm_port"),
-        sas_date(F.col("arrdate")).alias("imm_arrival_date"),
-        sas_date(F.col("depdate")).alias("imm_departure_date"),
-        to_int(F.col("i94mode")).alias("imm_model"),
+        sas_date("arrdate").alias("imm_arrival_date"),
+        sas_date("depdate").alias("imm_departure_date"),
+        to_int("i94mode").alias("imm_model"),
         F.col("i94addr").alias("imm_address"),
         F.col("airline").alias("imm_airline"),
         F.col("fltno").alias("imm_flight_no"),
@@ -49,7 +49,7 @@ def typed_personal(raw: DataFrame, *extra: Column | str) -> DataFrame:
     """The numeric record id and the three traveller attributes, followed by `extra`."""
     return raw.select(
         record_id().alias(ARRIVAL_ID),
-        to_int(F.col("biryear")).alias("imm_person_birth_year"),
+        to_int("biryear").alias("imm_person_birth_year"),
         F.col("gender").alias("imm_person_gender"),
         F.col("visatype").alias("imm_visatype"),
         *extra,
@@ -64,7 +64,7 @@ def typed_news(raw: DataFrame, *extra: Column | str) -> DataFrame:
         F.col("title").alias("news_title"),
         F.col("license").alias("news_licence"),
         F.col("abstract").alias("news_abstract"),
-        leading_date(F.col("publish_time")).alias("news_publish_time"),
+        leading_date("publish_time").alias("news_publish_time"),
         F.col("authors").alias("news_authors"),
         F.col("url").alias("news_url"),
         *extra,
@@ -76,10 +76,10 @@ def typed_demographics(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.col("city").alias("cidemo_city"),
         F.col("state_name").alias("cidemo_state"),
-        parse_float(F.col("median_age")).alias("cidemo_median_age"),
-        parse_int(F.col("total_population")).alias("cidemo_total_population"),
+        parse_float("median_age").alias("cidemo_median_age"),
+        parse_int("total_population").alias("cidemo_total_population"),
         F.col("state_code").alias("cidemo_state_code"),
-        parse_int(F.col("race_count")).alias("cidemo_count"),
+        parse_int("race_count").alias("cidemo_count"),
     )
 
 

@@ -1,7 +1,8 @@
 """The five lookup tables of the code book, and the joins that decode arrivals with them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,10 +56,14 @@ class CodeBook:
         book = books.where(F.col("edition_id") == edition_id).coalesce(1)
         return cls(parse_entries(book), book_bytes * _MEMORY_PER_BOOK_BYTE)
 
+    def lookup(self, table: Table) -> DataFrame:
+        """One of the five lookup tables."""
+        return lookup_per_edition(self.entries, table).select(*table.columns)
+
     def origin_names(self) -> DataFrame:
         """`imm_cntyl` and whole `origin_name` of every origin, compound label or not."""
         origins = self.entries.where(F.col("format_name") == BLOCKS[ORIGINS]).select(
-            parse_code(F.col("code")).alias("imm_cntyl"),
+            parse_code("code").alias("imm_cntyl"),
             F.col("label").alias("origin_name"),
             "entry_no",
         )
@@ -104,28 +109,27 @@ def code_as_text(table: Table) -> Column:
 class Labels:
     """The lookup tables, with a bound on the size of each that decides how they are joined."""
 
-    tables: Mapping[Table, DataFrame]
+    table: Callable[[Table], DataFrame]
     size_bytes: int
 
     @classmethod
     def from_book(cls, book: CodeBook) -> "Labels":
         """The lookups of one edition."""
-        tables = {t: lookup_per_edition(book.entries, t).select(*t.columns) for t in LOOKUPS}
-        return cls(tables, book.size_bytes)
+        return cls(cache(book.lookup), book.size_bytes)
 
     @classmethod
     def from_lake(cls, lake: Lake) -> "Labels":
         """The stored lookups."""
         tables = {table: lake.read(table) for table in LOOKUPS}
-        return cls(tables, measured_bytes(union_all(tables.values())))
+        return cls(tables.__getitem__, measured_bytes(union_all(tables.values())))
 
     def ports(self) -> DataFrame:
         """`imm_port`, `port_city` and `port_state_code`."""
-        return self.tables[PORTS].toDF("imm_port", "port_city", "port_state_code")
+        return self.table(PORTS).toDF("imm_port", "port_city", "port_state_code")
 
     def state_codes(self, name: str = "state_code") -> DataFrame:
         """The listed state codes, in a column of the given name."""
-        return self.tables[STATES].select(F.col("code_of_imm_address").alias(name))
+        return self.table(STATES).select(F.col("code_of_imm_address").alias(name))
 
     def join(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         """Join a lookup that has at most one short row for each entry of the code book."""
@@ -137,11 +141,11 @@ class Labels:
 
     def with_state_name(self, rows: DataFrame, code: str, name: str, how: str = "left") -> DataFrame:
         """Add, as column `name`, the label of the state in column `code`."""
-        return self.join(rows, self.tables[STATES].toDF(code, name), [code], how)
+        return self.join(rows, self.table(STATES).toDF(code, name), [code], how)
 
     def with_travel_mode(self, arrivals: DataFrame, how: str = "left") -> DataFrame:
         """Add `travel_mode`."""
-        modes = self.tables[MODES].select(
+        modes = self.table(MODES).select(
             F.col("code_of_imm_travel_code").cast("int").alias("imm_model"),
             F.col("value_of_imm_travel_code").alias("travel_mode"),
         )
@@ -149,7 +153,7 @@ class Labels:
 
     def with_visa_category(self, arrivals: DataFrame) -> DataFrame:
         """Add `visa_category`."""
-        visas = self.tables[VISAS].toDF("imm_visa", "visa_category")
+        visas = self.table(VISAS).toDF("imm_visa", "visa_category")
         return self.join(arrivals, visas, ["imm_visa"], "left")
 
     def in_listed_state(self, rows: DataFrame, code: str) -> DataFrame:

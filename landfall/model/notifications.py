@@ -15,6 +15,7 @@ from landfall.functions.dates import day_literal
 from landfall.model.star import Star
 from landfall.model.tables import ARRIVAL_ID, NOTIFICATIONS
 from landfall.operators.joins import join_lookup, join_same_day
+from landfall.storage.scratch import materialize_all
 
 
 @dataclass(frozen=True)
@@ -101,13 +102,13 @@ def recipients(arrivals: DataFrame, star: Star, rules: NotificationRules) -> Dat
 def notification_fact(star: Star, rules: NotificationRules = DEFAULT_RULES) -> DataFrame:
     """All 34 columns of the fact, spread and sorted for writing by publication date."""
     star = star.focused_on(rules.first_day, rules.last_day)
-    matches = join_same_day(
+    inputs = [
         recipients(star.travellers(), star, rules),
         star.news().where(rules.takes_article()),
-        "news_publish_time",
-        left_weight=F.col("city_rows"),
-    )
-    cities = star.demographics().where(rules.takes_city_row())
+        star.demographics().where(rules.takes_city_row()),
+    ]
+    travellers, articles, cities = materialize_all(inputs)
+    matches = join_same_day(travellers, articles, "news_publish_time", F.col("city_rows"))
     by_state = cities.withColumn("port_state_code", F.col("cidemo_state_code"))
     port_columns = {
         "code_of_imm_destination_city": F.col("imm_port"),

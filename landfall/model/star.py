@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import date, datetime
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from landfall.model.tables import (
     NEWS,
     PERSONAL,
 )
-from landfall.operators.joins import narrow_to_candidates
+from landfall.operators.joins import narrow_to_keys
 from landfall.session import run_together
 from landfall.sources.deliveries import Deliveries
 from landfall.storage.lake import Lake
@@ -63,7 +63,7 @@ class Star(ABC):
     def dimension(self, table: Table) -> DataFrame:
         """Any of the nine tables."""
         if table in LOOKUPS:
-            return self.labels.tables[table]
+            return self.labels.table(table)
         return {
             PERSONAL: self.personal,
             ARRIVALS: self.arrivals,
@@ -106,7 +106,7 @@ class RawStar(Star):
     """
 
     def __init__(self, source: Callable[[str], DataFrame], labels: Labels | None = None):
-        self.source = source
+        self.source = cache(source)
         self._labels = labels
 
     @classmethod
@@ -142,18 +142,17 @@ class RawStar(Star):
 
     def focused_on(self, first_day: date, last_day: date) -> "RawStar":
         arrivals, articles = self.source("arrivals"), self.source("articles")
-        arrives = sas_days_between(F.col("arrdate"), first_day, last_day)
-        appears = leading_date(F.col("publish_time")).between(
+        arrives = sas_days_between("arrdate", first_day, last_day)
+        appears = leading_date("publish_time").between(
             day_literal(first_day), day_literal(last_day)
         )
-        narrowed = run_together(
-            arrivals.sparkSession,
-            [
-                partial(narrow_to_candidates, arrivals, dimensions.record_id(), arrives),
-                partial(narrow_to_candidates, articles, F.col("cord_uid"), appears),
-            ],
-        )
-        return self._with_records(*narrowed)
+        # A filter cannot go below the deduplication, since the version that wins may fail it.
+        # Ids that have no version on these days can go, though.
+        steps = [
+            partial(narrow_to_keys, arrivals, dimensions.record_id(), arrivals.where(arrives)),
+            partial(narrow_to_keys, articles, F.col("cord_uid"), articles.where(appears)),
+        ]
+        return self._with_records(*run_together(arrivals.sparkSession, steps))
 
     def received_before(self, moment: datetime) -> "RawStar":
         """The star of the arrivals and articles that had landed strictly before a moment."""

@@ -50,6 +50,17 @@ def value_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def cube_with_total(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """A cube that has its grand total even when there are no rows, which Spark's own lacks.
+
+    One row of nulls is added to bring that about, so the figures must ignore nulls.
+    """
+    filler = literal_rows(rows.sparkSession, [(True,)], {"_filler": "boolean"})
+    occurs = F.bool_or(F.isnull("_filler")) | (F.grouping_id() == 2 ** len(keys) - 1)
+    cube = union_all([rows, filler]).cube(*keys).agg(*figures, occurs.alias("_occurs"))
+    return cube.where("_occurs").drop("_occurs")
+
+
 def spread_if_few_files(pieces: DataFrame, *by: str) -> DataFrame:
     """Shuffle pieces of files across the cluster, unless the files alone keep it busy."""
     cores = pieces.sparkSession.sparkContext.defaultParallelism

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.operators.frames import union_all
 from landfall.session import task_count
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+_NARROWING_LIMIT_BYTES = 32 * 1024 * 1024
 _FIELD_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _MAX_HOT_KEYS = 10_000
@@ -21,11 +23,12 @@ _TILES_PER_TASK = 4
 
 def row_bytes(rows: DataFrame) -> Column:
     """The approximate size of each row in memory."""
-    size = F.lit(_FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint")
-    for field in rows.schema:
-        if not isinstance(field.dataType, _FIXED_WIDTH):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return size
+    sizes = [
+        f"coalesce(octet_length(CAST(`{field.name}` AS string)), 0)"
+        for field in rows.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    ]
+    return F.expr(" + ".join([f"{_FIELD_BYTES * (len(rows.columns) + 1)}L", *sizes]))
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -50,10 +53,8 @@ def join_lookup(
     if size_bytes <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     salts = F.lit(task_count(rows.sparkSession))
-    salted = rows.withColumn("_salt", _one_of(salts, rows))
-    return salted.join(lookup.withColumn("_salt", _all_of(salts)), [*keys, "_salt"], how).drop(
-        "_salt"
-    )
+    left = rows.withColumn("_salt", _one_of(salts, rows))
+    return _join_salted(left, lookup.withColumn("_salt", _all_of(salts)), keys, how)
 
 
 def join_daily(rows: DataFrame, daily: DataFrame, day: str, how: str = "inner") -> DataFrame:
@@ -96,7 +97,7 @@ def join_splitting_hot_keys(
     salts = F.coalesce(F.ceil(F.col("_size") / rows_per_task), F.lit(1))
     left = rows.join(hot, keys, "left").withColumn("_salt", _one_of(salts, rows)).drop("_size")
     right = per_key.join(hot, keys, "left").withColumn("_salt", _all_of(salts)).drop("_size")
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return _join_salted(left, right, keys, how)
 
 
 def join_same_day(
@@ -112,19 +113,19 @@ def join_same_day(
     Each day's matches are cut into a grid of tiles, and the tiles are spread over the tasks
     before any row is multiplied. The output leaves each task sorted by day, so it can be written
     into daily partitions with no further shuffle or sort. `left_weight` says how many rows a
-    later join will make of each match.
+    later join will make of each match. Both sides are read twice, so materialize costly ones.
     """
     tasks = task_count(left.sparkSession)
     weight = F.lit(1) if left_weight is None else left_weight
-    left_sizes = left.groupBy(day).agg(F.sum(weight).cast("double").alias("_left"))
-    right_sizes = right.groupBy(day).agg(F.count("*").alias("_right"))
-    band_rows = F.col("_left") * F.least("_right", F.lit(right_rows_per_tile))
-    grid = left_sizes.join(right_sizes, day).select(
-        day,
-        F.least(F.floor(band_rows / rows_per_tile) + 1, F.lit(_TILES_PER_TASK * tasks)).alias(
-            "_across"
-        ),
-        F.ceil(F.col("_right") / right_rows_per_tile).alias("_down"),
+    sides = [left.select(day, weight.alias("_left")), right.select(day, F.lit(1).alias("_right"))]
+    left_rows, right_rows = F.sum("_left").cast("double"), F.sum("_right")
+    across = F.floor(left_rows * F.least(right_rows, F.lit(right_rows_per_tile)) / rows_per_tile) + 1
+    grid = (
+        union_all(sides)
+        .groupBy(day)
+        .agg(across.alias("_across"), F.ceil(right_rows / right_rows_per_tile).alias("_down"))
+        .dropna()
+        .withColumn("_across", F.least("_across", F.lit(_TILES_PER_TASK * tasks)))
     )
     tile = [day, "_across", "_down"]
 
@@ -143,21 +144,15 @@ def join_same_day(
     )
 
 
-def narrow_to_candidates(rows: DataFrame, key: Column, condition: Column) -> DataFrame:
-    """Leave out, where that is cheap, the keys none of whose rows meets a condition.
+def narrow_to_keys(rows: DataFrame, key: Column, others: DataFrame) -> DataFrame:
+    """The rows whose key occurs in `others`, or all rows if those keys are too many to broadcast.
 
-    A filter cannot go below a deduplication, because the row that wins may fail it. Keys without
-    any passing row can go, though. If the passing keys are too many to broadcast, all rows are
-    returned, so the caller must still filter after deduplicating.
+    This spares a shuffle the rows that cannot matter. Nulls are equal.
     """
-    candidates = rows.where(condition & key.isNotNull()).select(key.alias("_candidate"))
-    if measured_bytes(candidates) > BROADCAST_LIMIT_BYTES:
+    wanted = others.select(key.alias("_wanted"))
+    if measured_bytes(wanted) > _NARROWING_LIMIT_BYTES:
         return rows
-    return (
-        rows.join(F.broadcast(candidates.distinct()), key == F.col("_candidate"), "left")
-        .where(F.col("_candidate").isNotNull() | key.isNull())
-        .drop("_candidate")
-    )
+    return rows.join(F.broadcast(wanted), key.eqNullSafe(F.col("_wanted")), "left_semi")
 
 
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -167,6 +162,11 @@ def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(known_keys, same_key, "left_anti")
 
 
+def _join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    # Both sides grow with the data, and size estimates from compressed files are far too low.
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def _one_of(count: Column, rows: DataFrame) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), count)
 

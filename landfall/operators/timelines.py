@@ -18,19 +18,27 @@ from landfall.operators.joins import join_lookup, row_bytes
 
 @dataclass(frozen=True)
 class Timeline:
-    """Figures for every `day` from the first event to the last; they hold ever after."""
+    """Figures for every `day` of the `years` with events, and for 1 January of the years between.
+
+    A stray date in year 1 or 9999 therefore adds thousands of rows, not millions.
+    """
 
     days: DataFrame
-    last_day: date
+    years: list[int]
     size_bytes: int
 
     def as_of(self, rows: DataFrame, day: Column, **figures: Column) -> DataFrame:
         """Add the named figures as they stood on `day`; null if it is null or before any event."""
-        last_day = day_literal(self.last_day)
-        probes = rows.withColumn("_day", F.when(day > last_day, last_day).otherwise(day))
+        last_day = day_literal(date(self.years[-1], 12, 31))
+        listed_day = (
+            F.when(F.year(day).isin(self.years), day)
+            .when(day > last_day, last_day)
+            .otherwise(F.trunc(day, "year"))
+        )
         lookup = self.days.select(
             F.col("day").alias("_day"), *[value.alias(name) for name, value in figures.items()]
         )
+        probes = rows.withColumn("_day", listed_day)
         return join_lookup(probes, lookup, ["_day"], "left", self.size_bytes).drop("_day")
 
 
@@ -40,23 +48,26 @@ def accumulate(events: DataFrame, combine: Mapping[str, Callable[[str], Column]]
     `combine` maps each column to its aggregate. Windows span one year, and the total of each year
     is carried to the first day of every later one. `events` is read more than once.
     """
-    first, last, widest = events.agg(F.min("day"), F.max("day"), F.max(row_bytes(events))).first()
-    if first is None:
-        return Timeline(events.select("day", *combine), date.max, 0)
-    span = (last - first).days + 1
+    year = F.year("day")
+    years, widest = events.agg(F.collect_set(year), F.max(row_bytes(events))).first()
+    years = sorted(years) or [date.min.year]
     totals = [aggregate(name).alias(name) for name, aggregate in combine.items()]
 
-    calendar = events.sparkSession.range(span).select(
-        F.date_add(day_literal(first), F.col("id").cast("int")).alias("day")
+    each_year = events.sparkSession.range(0, 1, numPartitions=1).select(
+        F.explode(F.lit(years)).alias("year")
+    )
+    calendar = each_year.selectExpr(
+        "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS day"
     )
     carried = (
-        events.groupBy(F.year("day").alias("_year"))
+        events.where(year < years[-1])
+        .groupBy(year.alias("year"))
         .agg(*totals)
-        .where(F.col("_year") < last.year)
-        .withColumn("_year", F.explode(F.sequence(F.col("_year") + 1, F.lit(last.year))))
-        .select(F.make_date("_year", F.lit(1), F.lit(1)).alias("day"), *combine)
+        .withColumn("year", F.explode(F.sequence(F.col("year") + 1, F.lit(years[-1]))))
+        .selectExpr("make_date(year, 1, 1) AS day", *combine)
     )
-    year_to_date = Window.partitionBy(F.year("day")).orderBy("day")
-    running = [aggregate(name).over(year_to_date).alias(name) for name, aggregate in combine.items()]
     daily = union_all([events.select("day", *combine), carried, calendar]).groupBy("day")
-    return Timeline(daily.agg(*totals).select("day", *running), last, span * widest)
+    so_far = Window.partitionBy(year).orderBy("day")
+    running = [aggregate(name).over(so_far).alias(name) for name, aggregate in combine.items()]
+    row_count = 366 * len(years) + years[-1] - years[0]
+    return Timeline(daily.agg(*totals).select("day", *running), years, row_count * (widest or 0))

@@ -33,8 +33,8 @@ def apply_revisions(cities: DataFrame, revisions: DataFrame) -> DataFrame:
         revisions.withColumnsRenamed(_CITY)
         .groupBy(*_CITY.values())
         .agg(
-            latest(parse_float(F.col("median_age"))).alias("new_age"),
-            latest(parse_int(F.col("total_population"))).alias("new_population"),
+            latest(parse_float("median_age")).alias("new_age"),
+            latest(parse_int("total_population")).alias("new_population"),
         )
     )
     age = F.coalesce("new_age", "cidemo_median_age")

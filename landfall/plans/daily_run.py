@@ -11,6 +11,7 @@ from landfall.model.star import RawStar, Star
 from landfall.model.tables import ARRIVAL_ID, ARTICLE_ID
 from landfall.operators.joins import join_same_day
 from landfall.storage.lake import Lake
+from landfall.storage.scratch import materialize_all
 from landfall.storage.table import Table
 from landfall.storage.upserts import append_new
 
@@ -34,11 +35,11 @@ def notification_pairs(star: Star, rules: NotificationRules) -> DataFrame:
     """The fact's distinct pairs of traveller and article, found without building the fact."""
     star = star.focused_on(rules.first_day, rules.last_day)
     arrivals = star.arrivals(ARRIVAL_ID, "imm_year", "imm_month", "imm_port", "imm_arrival_date")
-    return join_same_day(
+    sides = [
         recipients(arrivals, star, rules).select(ARRIVAL_ID, "imm_port", "news_publish_time"),
         star.news().where(rules.takes_article()).select(ARTICLE_ID, "news_publish_time"),
-        "news_publish_time",
-    )
+    ]
+    return join_same_day(*materialize_all(sides), "news_publish_time")
 
 
 def run_daily(

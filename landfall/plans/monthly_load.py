@@ -30,7 +30,7 @@ def load_months(raw: DataFrame, lake: Lake, months: Collection[Month] | None = N
     """
     if months is not None:
         wanted = [
-            truncates_to(F.col("i94yr"), year) & truncates_to(F.col("i94mon"), month)
+            truncates_to("i94yr", year) & truncates_to("i94mon", month)
             for year, month in months
         ]
         raw = raw.where(reduce(operator.or_, wanted, F.lit(False)))

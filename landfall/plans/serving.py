@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import month_of
 from landfall.model.labels import Labels
 from landfall.model.star import open_star
-from landfall.operators.frames import literal_rows, union_all
+from landfall.operators.frames import cube_with_total
 from landfall.storage.lake import Lake
 from landfall.storage.table import Table
 
@@ -33,19 +33,9 @@ def summarize_arrivals(arrivals: DataFrame, labels: Labels) -> DataFrame:
         .withColumn("arrival_month", F.col("month").cast("string").substr(1, 7))
         .fillna("unknown", _ATTRIBUTES)
     )
-    # A count of zero gives the grand total a row even when there are no arrivals.
-    nobody = literal_rows(arrivals.sparkSession, [(0,)], {"count": "bigint"})
-    return (
-        union_all([named, nobody])
-        .cube(_ATTRIBUTES)
-        .agg(
-            F.sum("count").alias("travellers"),
-            F.count_distinct("imm_port").alias("ports"),
-            (F.grouping_id() == 2 ** len(_ATTRIBUTES) - 1).alias("is_grand_total"),
-        )
-        .where((F.col("travellers") > 0) | F.col("is_grand_total"))
-        .drop("is_grand_total")
-    )
+    travellers = F.zeroifnull(F.sum("count")).alias("travellers")
+    ports = F.count_distinct("imm_port").alias("ports")
+    return cube_with_total(named, _ATTRIBUTES, travellers, ports)
 
 
 def arrival_serving_summary(

@@ -89,7 +89,7 @@ def repeated_source_keys(spark: SparkSession, source_root: str) -> DataFrame:
 
 def arrival_code_values(spark: SparkSession, source_root: str) -> DataFrame:
     """The values that the coded columns of the raw arrivals take, and how often."""
-    numbers = [to_int(F.col(name)).alias(name) for name in ("i94mode", "i94visa", "i94cit")]
+    numbers = [to_int(name).alias(name) for name in ("i94mode", "i94visa", "i94cit")]
     arrivals = read_source(spark, source_root, "arrivals")
     return value_counts(arrivals.select(*numbers, "i94port", "i94addr", "gender", "visatype"))
 

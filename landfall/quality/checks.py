@@ -107,6 +107,26 @@ def not_empty_report(lake: Lake, expectations: Iterable[Expectation] = EXPECTATI
     return union_all(map(check, expectations)).withColumn("passed", passed)
 
 
+def full_report(
+    lake: Lake, star: RawStar, expectations: Sequence[Expectation] = EXPECTATIONS
+) -> DataFrame:
+    """All three checks as `table_name`, `check_name`, `observed`, `expected` and `passed`."""
+    reports = {
+        "duplicate_keys": duplicate_key_report(lake, expectations),
+        "row_count": row_count_report(lake, star, expectations),
+        "rows_with_a_key": not_empty_report(lake, expectations).withColumns(
+            {
+                "observed": F.col("row_count") - F.col("null_keys"),
+                "expected": F.greatest("row_count", F.lit(1)),
+            }
+        ),
+    }
+    return union_all(
+        report.select("table_name", F.lit(name).alias("check_name"), "observed", "expected", "passed")
+        for name, report in reports.items()
+    )
+
+
 def repeated_row_report(lake: Lake, tables: Iterable[Table] = STAR_TABLES) -> DataFrame:
     """Each stored table's rows and surplus copies of rows, which a botched retry would leave."""
 

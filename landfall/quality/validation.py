@@ -39,7 +39,7 @@ def arrival_rules() -> dict[str, Column]:
 
 def with_reasons(raw: DataFrame, labels: Labels) -> DataFrame:
     """The raw records, unchanged, with the rules they break joined by commas; empty if none."""
-    birth_year = to_int(F.col("biryear")).alias("imm_person_birth_year")
+    birth_year = to_int("biryear").alias("imm_person_birth_year")
     typed = labels.with_port(typed_arrivals(raw, birth_year, *raw.columns))
     broken = [F.when(condition, name) for name, condition in arrival_rules().items()]
     return typed.select(*raw.columns, F.concat_ws(",", *broken).alias("reasons"))

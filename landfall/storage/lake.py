@@ -16,6 +16,12 @@ from landfall.storage.table import Table
 _FINISHED = "_SUCCESS"
 _STREAM_LOG = "_spark_metadata"
 
+# With fewer shuffle partitions, several of the twelve months would hash to the same writer.
+_MIN_WRITE_WIDTH = 64
+# Opening many partition folders is slow even for few bytes, so tasks should share them.
+_SHARE_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class MissingTableError(LookupError):
     """A table was never written, or its write did not finish."""
@@ -156,19 +162,18 @@ class Lake:
         if not folder.exists():
             return no_rows(self.spark, table.columns)
         # Left alone, Spark lists each of thousands of daily partitions in a task of its own.
-        listers = str(task_count(self.spark))
-        with tuned(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}):
-            return self.spark.read.schema(table.schema).parquet(folder.uri).selectExpr(*table.columns)
+        with tuned(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
+            rows = self.spark.read.schema(table.schema).parquet(folder.uri)
+        return rows.selectExpr(*table.columns)
 
     def _write(
         self, table: Table, rows: DataFrame, mode: str, rebalance: bool, overwrite: str = "static"
     ) -> None:
         rows = rows.selectExpr(*[f"CAST({name} AS {kind})" for name, kind in table.columns.items()])
         if rebalance:
-            rows = rows.hint("rebalance", *table.partition_by)
-        # Opening many partition folders is slow even for few bytes, so tasks should share them.
-        shared = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-        with tuned(rows.sparkSession, shared if table.partition_by else {}):
+            width = [max(task_count(self.spark), _MIN_WRITE_WIDTH)] if table.partition_by else []
+            rows = rows.hint("rebalance", *width, *table.partition_by)
+        with tuned(rows.sparkSession, _SHARE_SMALL_PARTITIONS if table.partition_by else {}):
             (
                 rows.write.mode(mode)
                 .option("partitionOverwriteMode", overwrite)

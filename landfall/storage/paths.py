@@ -50,3 +50,11 @@ class StoragePath:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def move_to(self, target: "StoragePath") -> None:
+        """Give this file or folder a new place, which must be free."""
+        system, path = self.handles()
+        _, destination = target.handles()
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(path, destination):
+            raise OSError(f"cannot move {self.uri} to {target.uri}")

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.session import is_local
+from landfall.session import is_local, run_together
 from landfall.storage.paths import StoragePath
 
 
@@ -59,3 +61,10 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder until the application ends."""
     return Scratch.until_exit(rows.sparkSession).keep(rows)
+
+
+def materialize_all(frames: Sequence[DataFrame]) -> list[DataFrame]:
+    """`materialize` several independent frames at once."""
+    spark = frames[0].sparkSession
+    scratch = Scratch.until_exit(spark)
+    return run_together(spark, [partial(scratch.keep, rows) for rows in frames])

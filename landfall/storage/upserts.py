@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.dedupe import newest_per_key, outranks
-from landfall.operators.joins import without_keys
+from landfall.operators.joins import narrow_to_keys, without_keys
 from landfall.storage.lake import Lake, Rewrite
 from landfall.storage.scratch import Scratch
 from landfall.storage.table import Table
@@ -15,17 +15,17 @@ VERSION = "received_at"
 def newer_versions(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
     """The incoming versions that win their key, each with the stored row as struct `previous`.
 
-    Keys are never null. The stored rows are first narrowed to the incoming keys, so a small
-    delivery scans the table without shuffling it.
+    The key is one column and never null. The stored rows are first narrowed to the incoming keys,
+    so a small delivery scans the table without shuffling it.
     """
     key = list(table.key)
     newest = newest_per_key(incoming.select(*table.columns), key, VERSION)
-    rivals = stored.join(newest.select(key), key, "left_semi").select(
+    rivals = narrow_to_keys(stored, F.col(*key), incoming).select(
         *key, F.struct(*table.columns).alias("previous")
     )
     previous = F.col("previous")
     compared = [name for name in table.columns if name not in (*key, VERSION)]
-    return newest.join(rivals, key, "left").where(
+    return newest.join(rivals.hint("merge"), key, "left").where(
         previous.isNull() | outranks(previous, compared, VERSION)
     )
 

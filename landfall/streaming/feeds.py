@@ -44,15 +44,19 @@ def replay(
     stream per table, and the job resumes from its checkpoint and runs until it has caught up.
     """
     spark = next(iter(histories.values())).sparkSession
-    with Scratch(spark) as landing:
-        folders = {name: (landing.path / name).uri for name in histories}
-        for period in _receipt_periods(histories.values(), batches):
-            landings = [
-                partial(rows.where(period).write.mode("append").parquet, folders[name])
-                for name, rows in histories.items()
-            ]
-            run_together(spark, landings)
-            await_all(start(*[open_feed(spark, folder, name) for name, folder in folders.items()]))
+    periods = _receipt_periods(histories.values(), batches)
+    with Scratch(spark) as scratch:
+        held, landed = scratch.path / "held", scratch.path / "landed"
+        cuts = [
+            partial(rows.where(period).write.parquet, (held / f"{number}/{name}").uri)
+            for number, period in enumerate(periods)
+            for name, rows in histories.items()
+        ]
+        run_together(spark, cuts)
+        for number in map(str, range(len(periods))):
+            (held / number).move_to(landed / number)
+            feeds = [open_feed(spark, (landed / "*" / name).uri, name) for name in histories]
+            await_all(start(*feeds))
 
 
 def replay_sources(

@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from landfall.sources.tables import SOURCE_COLUMNS
 from landfall.storage.lake import Lake
 from tests.support.awkward import write_awkward_sources
+from tests.support.records import write_sources
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -18,6 +20,8 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.log.level", "ERROR")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with daylight saving time exposes any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
@@ -28,9 +32,15 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_root() -> str:
+def data_folder() -> Path:
+    """The folder that holds the tables at each scale."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_root(data_folder: Path) -> str:
     """Tables of realistic shape: 40,000 arrivals and 800 articles."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +49,13 @@ def awkward_root(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_sources(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_root(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without any rows, but for the code book."""
+    empty = {name: [] for name in SOURCE_COLUMNS if name != "code_books"}
+    return write_sources(tmp_path_factory.mktemp("empty"), **empty)
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

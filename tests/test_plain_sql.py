@@ -1,23 +1,21 @@
-"""Every job whose result SQL can state gives what its SQL gives."""
+"""Every job whose result SQL can state gives what its SQL gives, by plans that scale."""
 
 import pytest
 
 from landfall.catalog import entry_points
 from landfall.plain_sql import has_plain_sql, plain_sql
 from tests.support.compare import assert_matches_sql
-from tests.support.records import write_sources
+from tests.support.plans import assert_plans_scale, written_frames
 
 JOBS = {name: job for name, job in entry_points().items() if has_plain_sql(name)}
 
 
-@pytest.fixture(scope="module")
-def empty_root(tmp_path_factory):
-    tables = ["arrivals", "articles", "city_demographics", "demographic_revisions"]
-    return write_sources(tmp_path_factory.mktemp("empty"), **dict.fromkeys(tables, []))
-
-
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("tables", ["sample_root", "awkward_root", "empty_root"])
 def test_job_matches_its_sql(spark, request, tables, name):
     root = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, root), root, plain_sql(name))
+    with written_frames() as written:
+        result = JOBS[name](spark, root)
+    assert_matches_sql(result, root, plain_sql(name))
+    if tables == "sample_root":
+        assert_plans_scale(result, *written)
