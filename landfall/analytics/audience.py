@@ -24,15 +24,19 @@ _DAY = "imm_arrival_date"
 
 
 def inboxes(star: Star, rules: NotificationRules = DEFAULT_RULES) -> DataFrame:
-    """One row per reachable traveller with the ids of their day's articles, on any date."""
-    daily = (
-        star.news(ARTICLE_ID, "news_publish_time")
-        .dropna()
-        .groupBy(F.col("news_publish_time").alias(_DAY))
+    """One row per reachable traveller with the ids of their day's articles, on any date.
+
+    A list is gathered once per day, and only for days on which somebody will receive it.
+    """
+    arrivals = star.arrivals(ARRIVAL_ID, "imm_port", _DAY).where(F.isnotnull(ARRIVAL_ID))
+    readers = materialize(reachable(arrivals, star, rules))
+    articles = star.news(ARTICLE_ID, "news_publish_time").dropna().toDF(ARTICLE_ID, _DAY)
+    lists = (
+        join_daily(articles, readers.select(_DAY).distinct(), _DAY, "left_semi")
+        .groupBy(_DAY)
         .agg(F.sort_array(F.collect_list(ARTICLE_ID)).alias("article_ids"))
     )
-    arrivals = star.arrivals(ARRIVAL_ID, "imm_port", _DAY).where(F.isnotnull(ARRIVAL_ID))
-    return join_lookup(reachable(arrivals, star, rules), materialize(daily), [_DAY]).select(
+    return join_lookup(readers, materialize(lists), [_DAY]).select(
         ARRIVAL_ID, _DAY, "port_city", "article_ids", "city_rows"
     )
 

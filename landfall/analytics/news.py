@@ -19,22 +19,24 @@ def dated(news: DataFrame) -> DataFrame:
 
 
 def with_training_labels(news: DataFrame, pattern: str = OUTBREAK_PATTERN) -> DataFrame:
-    """The dated articles with their training label."""
-    return dated(news).withColumn(LABEL, training_label(pattern))
+    """The dated articles with their training label, newest first.
+
+    Ties go by id, which also lets the sort split a day with very many articles.
+    """
+    labelled = dated(news).withColumn(LABEL, training_label(pattern))
+    return labelled.orderBy(F.desc("news_publish_time"), F.asc_nulls_last(ARTICLE_ID))
 
 
 def news_training_labels(
     spark: SparkSession, root: str, pattern: str = OUTBREAK_PATTERN
 ) -> DataFrame:
     """Every dated article of the stored dimension with its training label, newest first."""
-    news = lake_with(spark, root, NEWS).read(NEWS)
-    return with_training_labels(news, pattern).orderBy(F.desc("news_publish_time"))
+    return with_training_labels(lake_with(spark, root, NEWS).read(NEWS), pattern)
 
 
 def newest_articles(spark: SparkSession, root: str, count: int = 20) -> DataFrame:
-    """The most recently published articles with their training labels; ties go by id."""
-    labelled = with_training_labels(open_star(spark, root).news())
-    return labelled.orderBy(F.desc("news_publish_time"), F.asc_nulls_last(ARTICLE_ID)).limit(count)
+    """The most recently published articles with their training labels."""
+    return with_training_labels(open_star(spark, root).news()).limit(count)
 
 
 def news_keyword_labels(

@@ -32,7 +32,13 @@ def latest_outbreak_article(arrivals: DataFrame, news: DataFrame, labels: Labels
     movers = moving_on(arrivals.dropna(subset=[ARRIVAL_ID, "imm_arrival_date"]), labels)
     movers = latest.as_of(movers, F.col("imm_arrival_date"), news_publish_time=F.col(published))
     return join_lookup(movers, leads, [published], "left").select(
-        ARRIVAL_ID, "imm_arrival_date", "from_state", "to_state", ARTICLE_ID, "news_title", published
+        ARRIVAL_ID,
+        "imm_arrival_date",
+        "from_state",
+        "to_state",
+        ARTICLE_ID,
+        "news_title",
+        published,
     )
 
 

@@ -16,8 +16,9 @@ from landfall.sources.tables import read_source
 def leading_origins(arrivals: DataFrame, places: int = 3) -> DataFrame:
     """The origins that send each port the most travellers in each month, with their share."""
     group = ["imm_port", "arrival_month"]
+    month = month_of("imm_arrival_date").alias("arrival_month")
     counts = (
-        arrivals.select("imm_port", month_of("imm_arrival_date").alias("arrival_month"), "imm_cntyl")
+        arrivals.select("imm_port", month, "imm_cntyl")
         .where(F.isnotnull("imm_port") & F.isnotnull("arrival_month") & F.isnotnull("imm_cntyl"))
         .groupBy(*group, "imm_cntyl")
         .agg(F.count("*").alias("travellers"))
@@ -42,23 +43,19 @@ def surge_days(
 ) -> DataFrame:
     """The days on which a port has `factor` times its daily mean of the days before, or more.
 
-    Days without arrivals count as zero, and a port is judged only once it has a full history.
+    Days without arrivals count as zero, and a port can alert only once it has a full history.
     """
     day = F.unix_date("imm_arrival_date")
-    port = Window.partitionBy("imm_port")
+    port = Window.partitionBy("imm_port").orderBy(day)
+    days_before = port.rangeBetween(-baseline_days, -1)
     travellers, before = F.col("travellers"), F.col("before")
     baseline = before / baseline_days
     return (
         arrivals.dropna(subset=["imm_port", "imm_arrival_date"])
         .groupBy("imm_port", "imm_arrival_date")
         .agg(F.count("*").alias("travellers"))
-        .withColumns(
-            {
-                "before": F.sum(travellers).over(port.orderBy(day).rangeBetween(-baseline_days, -1)),
-                "days_open": day - F.min(day).over(port),
-            }
-        )
-        .fillna({"before": 0})
+        .withColumn("before", F.zeroifnull(F.sum(travellers).over(days_before)))
+        .withColumn("days_open", day - F.min(day).over(port))
         .where((F.col("days_open") >= baseline_days) & (travellers >= min_travellers))
         .where(travellers * baseline_days >= before * factor)
         .select(

@@ -1,6 +1,6 @@
 -- The arrivals, by the first condition of the fact that they fail.
 -- uses: dim_arrival, dim_news, listed_ports, port_city_rows
-WITH judged AS (
+WITH outcomes AS (
     SELECT
         CASE
             WHEN imm_main_cic_id IS NULL THEN 1
@@ -19,5 +19,5 @@ FROM (
     VALUES (1, 'no_id'), (2, 'other_month'), (3, 'outside_window'), (4, 'no_article'),
         (5, 'unknown_port'), (6, 'no_city_rows'), (7, 'notified')
 ) AS steps (step_no, outcome)
-LEFT JOIN judged ON reached = step_no
+LEFT JOIN outcomes ON reached = step_no
 GROUP BY ALL

@@ -9,7 +9,7 @@ from landfall.operators.histograms import median, quantile, ranked_histogram
 
 
 def stays_by_visa_and_mode(travellers: DataFrame) -> DataFrame:
-    """Mean, median and longest stay by visa class and mode, with unknown and negative ones apart."""
+    """Mean, median and longest stay by visa class and mode, unknown and negative ones apart."""
     group = ["imm_visatype", "imm_model"]
     stay, people = F.col("stay"), F.col("count")
     counts = travellers.groupBy(*group, stay_days().alias("stay")).count()

@@ -30,10 +30,14 @@ WITH first_arrivals AS (
       )
     ORDER BY imm_main_cic_id
     LIMIT :count
+),
+first_travellers AS (
+    SELECT /*+ BROADCAST(first_arrivals) */ *
+    FROM first_arrivals
+    JOIN imm_personal ON imm_per_cic_id = concat(imm_main_cic_id, '.0')
 )
-SELECT *
-FROM first_arrivals
-JOIN imm_personal ON imm_per_cic_id = concat(imm_main_cic_id, '.0')
+SELECT /*+ BROADCAST(first_travellers) */ *
+FROM first_travellers
 JOIN news_article_data ON news_publish_time = imm_arrival_date
 ORDER BY imm_main_cic_id, news_cord_uid NULLS LAST
 LIMIT :count

@@ -92,7 +92,9 @@ def per_100k_residents(count: Column) -> Column:
     return F.when(F.col("residents") > 0, count * 100_000.0 / F.col("residents"))
 
 
-def visitors_per_resident(arrivals: DataFrame, demographics: DataFrame, labels: Labels) -> DataFrame:
+def visitors_per_resident(
+    arrivals: DataFrame, demographics: DataFrame, labels: Labels
+) -> DataFrame:
     """Each state's visitors by month of arrival, against the population of its cities."""
     monthly = (
         labels.in_listed_state(arrivals.where(F.isnotnull("imm_arrival_date")), "imm_address")

@@ -183,7 +183,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep running, with a batch every '1 minute' or so")
     stream.add_argument("--dimensions", help="where the dimensions are, if not in the lake")
     report, sql = add("report", _report, "root"), add("sql", _sql, "root")
-    report.add_argument("report", choices=sorted(entry_points()), metavar="name", help="%(choices)s")
+    report.add_argument(
+        "report", choices=sorted(entry_points()), metavar="name", help="%(choices)s"
+    )
     sql.add_argument("statement")
     for query in (report, sql):
         query.add_argument("--output", help="a new folder for the whole result, as Parquet")

@@ -18,7 +18,7 @@ from landfall.model.tables import ARTICLE_ID
 from landfall.storage.scratch import materialize
 
 HASHED_WORDS = 2**16
-_PENALTY = 0.1
+_PENALTY = 0.3
 _MAX_PASSES = 20
 
 
@@ -43,7 +43,9 @@ class AbstractClassifier:
         stages = [
             HashingTF(inputCol="words", outputCol="used", numFeatures=HASHED_WORDS, binary=True),
             Normalizer(inputCol="used", outputCol="features"),
-            LogisticRegression(regParam=_PENALTY / total, standardization=False, maxIter=_MAX_PASSES),
+            LogisticRegression(
+                regParam=_PENALTY / total, standardization=False, maxIter=_MAX_PASSES
+            ),
         ]
         labelled = _with_words(articles).withColumn("label", F.col("is_covid").cast("double"))
         return cls(Pipeline(stages=stages).fit(labelled), base_rate)

@@ -73,7 +73,7 @@ def expected_imports(flows: DataFrame, residents: DataFrame) -> DataFrame:
 def predict_spread(arrivals: DataFrame, star: Star) -> DataFrame:
     """The risk and rank of each state that expects visitors, for each week after one with travel.
 
-    `observed_visitors` is what has been recorded for that week, to judge the prediction by. The
+    `observed_visitors` is what has been recorded for that week, to test the prediction by. The
     risk is null, and ranks last, where no residents are known.
     """
     flows = materialize(

@@ -22,7 +22,7 @@ def trait_encoder(groups: DataFrame) -> CountVectorizerModel:
     """An encoder of `traits` as one-hot `features`, fitted to groups with their `travellers`.
 
     The traits that most travellers have get a feature each, which bounds the size of the model.
-    Travellers with rarer or unseen traits are judged by their other ones.
+    Travellers with rarer or unseen traits are predicted from their other ones.
     """
     commonest = (
         groups.select(F.explode("traits").alias("trait"), "travellers")

@@ -101,8 +101,9 @@ def lookup_per_edition(entries: DataFrame, table: Table) -> DataFrame:
 
 def code_as_text(table: Table) -> Column:
     """A lookup table's code as text; a number is shown in plain digits."""
-    (code,) = table.key
-    return F.col(code) if table.columns[code] == "string" else F.col(code).cast("int").cast("string")
+    (name,) = table.key
+    code = F.col(name)
+    return code if table.columns[name] == "string" else code.cast("int").cast("string")
 
 
 @dataclass(frozen=True)
@@ -139,7 +140,9 @@ class Labels:
         """Add `port_city` and `port_state_code`."""
         return self.join(arrivals, self.ports(), ["imm_port"], how)
 
-    def with_state_name(self, rows: DataFrame, code: str, name: str, how: str = "left") -> DataFrame:
+    def with_state_name(
+        self, rows: DataFrame, code: str, name: str, how: str = "left"
+    ) -> DataFrame:
         """Add, as column `name`, the label of the state in column `code`."""
         return self.join(rows, self.table(STATES).toDF(code, name), [code], how)
 

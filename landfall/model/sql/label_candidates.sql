@@ -10,7 +10,8 @@ WITH entries AS (
     FROM current_entries
 )
 SELECT
-    'imm_destination_city' AS table_name, code, pieces[1] AS label, pieces[2] AS state_code, entry_no
+    'imm_destination_city' AS table_name,
+    code, pieces[1] AS label, pieces[2] AS state_code, entry_no
 FROM entries WHERE format_name = 'i94prtl' AND len(pieces) > 1
 UNION ALL
 SELECT 'imm_city_res_label', number, pieces[2], NULL, entry_no

@@ -4,8 +4,9 @@ Spark plans a row number with a limit as a partial limit before the shuffle and
 it. A key that holds most of the input therefore sends only a few rows from each task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,21 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return first_per_key(rows, keys, [F.desc(version), *ties])
 
 
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch of a stream, without a shuffle.
+
+    Spark deduplicates a stream only after shuffling all of it, which would send every copy of a
+    hot row to one task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thinned, rows.schema)
+
+
 def outranks(other: Column, compared: Sequence[str], version: str) -> Column:
     """Whether `newest_per_key` would strictly prefer a row to the struct `other`."""
 

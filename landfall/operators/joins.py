@@ -119,7 +119,8 @@ def join_same_day(
     weight = F.lit(1) if left_weight is None else left_weight
     sides = [left.select(day, weight.alias("_left")), right.select(day, F.lit(1).alias("_right"))]
     left_rows, right_rows = F.sum("_left").cast("double"), F.sum("_right")
-    across = F.floor(left_rows * F.least(right_rows, F.lit(right_rows_per_tile)) / rows_per_tile) + 1
+    band_rows = left_rows * F.least(right_rows, F.lit(right_rows_per_tile))
+    across = F.floor(band_rows / rows_per_tile) + 1
     grid = (
         union_all(sides)
         .groupBy(day)

@@ -22,7 +22,8 @@ def plain_sql(name: str) -> str:
 
 @cache
 def _statements() -> dict[str, str]:
-    return {file.stem: file.read_text("utf-8") for file in Path(__file__).parent.glob("*/sql/*.sql")}
+    files = Path(__file__).parent.glob("*/sql/*.sql")
+    return {file.stem: file.read_text("utf-8") for file in files}
 
 
 def _steps(name: str) -> list[str]:

@@ -26,7 +26,9 @@ def partition_inventory(lake: Lake, tables: Iterable[Table]) -> DataFrame:
     """The rows in each partition of stored tables, with values such as '2016/4' or 'null'."""
 
     def partitions(table: Table) -> DataFrame:
-        parts = [F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in table.partition_by]
+        parts = [
+            F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in table.partition_by
+        ]
         return (
             lake.read(table)
             .groupBy(*table.partition_by)

@@ -45,7 +45,11 @@ def store_fact(
 
 
 def backfill(
-    star: Star, lake: Lake, first_day: date, last_day: date, rules: NotificationRules = DEFAULT_RULES
+    star: Star,
+    lake: Lake,
+    first_day: date,
+    last_day: date,
+    rules: NotificationRules = DEFAULT_RULES,
 ) -> None:
     """Rebuild a range of publication dates, emptying those that no longer have rows."""
     fact = notification_fact(star, replace(rules, first_day=first_day, last_day=last_day))

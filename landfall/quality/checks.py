@@ -122,7 +122,9 @@ def full_report(
         ),
     }
     return union_all(
-        report.select("table_name", F.lit(name).alias("check_name"), "observed", "expected", "passed")
+        report.select(
+            "table_name", F.lit(name).alias("check_name"), "observed", "expected", "passed"
+        )
         for name, report in reports.items()
     )
 
@@ -147,7 +149,12 @@ def repeated_row_report(lake: Lake, tables: Iterable[Table] = STAR_TABLES) -> Da
 
 
 def require_passed(report: DataFrame, shown: int = 100) -> None:
-    """Raise `QualityError` if any row of a report failed, naming up to `shown` of them."""
+    """Raise `QualityError` if any row of a report failed, naming up to `shown` of them.
+
+    Rows of stage 'source' describe the input, which may repeat keys, and fail nothing.
+    """
+    if "stage" in report.columns:
+        report = report.where(F.col("stage") != "source")
     failed = report.where(~F.col("passed")).drop("passed").take(shown)
     if failed:
         raise QualityError("failed checks:\n" + "\n".join(str(row.asDict()) for row in failed))

@@ -84,6 +84,6 @@ def misspelled_codes(arrivals: DataFrame, labels: Labels) -> DataFrame:
 
 
 def repairable_codes(spark: SparkSession, root: str) -> DataFrame:
-    """The travellers that notifications and state reports miss only because of a code's spelling."""
+    """The travellers that notifications and state reports miss only for a code's spelling."""
     star = open_star(spark, root)
     return misspelled_codes(star.arrivals("imm_port", "imm_address"), star.labels)

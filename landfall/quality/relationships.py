@@ -88,7 +88,9 @@ def fact_grain_report(lake: Lake, rules: NotificationRules = DEFAULT_RULES) -> D
     observed = (
         join_lookup(fact.withColumn("city", city), cities, ["city"], "left")
         .groupBy(day, *NOTIFICATIONS.key)
-        .agg(F.count("*").alias("observed_rows"), F.count_if(F.isnull("known")).alias("orphan_rows"))
+        .agg(
+            F.count("*").alias("observed_rows"), F.count_if(F.isnull("known")).alias("orphan_rows")
+        )
         .withColumn("repeated_keys", (F.col("observed_rows") > 1).cast("bigint"))
         .drop(*NOTIFICATIONS.key)
     )

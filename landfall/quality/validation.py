@@ -47,13 +47,13 @@ def with_reasons(raw: DataFrame, labels: Labels) -> DataFrame:
 
 def store_validated(raw: DataFrame, labels: Labels, lake: Lake) -> None:
     """Replace the tables of valid and of quarantined records. Valid ones are not shuffled."""
-    judged = with_reasons(raw, labels)
+    tested = with_reasons(raw, labels)
     is_valid = F.col("reasons") == ""
     run_together(
         lake.spark,
         [
-            partial(lake.replace, VALID_ARRIVALS, judged.where(is_valid), rebalance=False),
-            partial(lake.replace, QUARANTINED_ARRIVALS, judged.where(~is_valid)),
+            partial(lake.replace, VALID_ARRIVALS, tested.where(is_valid), rebalance=False),
+            partial(lake.replace, QUARANTINED_ARRIVALS, tested.where(~is_valid)),
         ],
     )
 

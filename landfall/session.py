@@ -1,5 +1,7 @@
 """Helpers for working inside a Spark session that belongs to the caller."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,6 +11,9 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_tuning_lock = threading.Lock()
+_tuned_by: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
@@ -26,15 +31,24 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those speed settings that the caller has left unset."""
-    ours = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in ours:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of a block, those speed settings that the caller has left unset.
+
+    Blocks may overlap in several threads; a setting is withdrawn when the last of them ends.
+    """
+    with _tuning_lock:
+        ours = [k for k in settings if (spark, k) in _tuned_by or spark.conf.get(k, None) is None]
+        for key in ours:
+            spark.conf.set(key, settings[key])
+            _tuned_by[spark, key] += 1
     try:
         yield
     finally:
-        for key in ours:
-            spark.conf.unset(key)
+        with _tuning_lock:
+            for key in ours:
+                _tuned_by[spark, key] -= 1
+                if not _tuned_by[spark, key]:
+                    del _tuned_by[spark, key]
+                    spark.conf.unset(key)
 
 
 def run_together[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

@@ -102,20 +102,29 @@ def _layout(content: bytes) -> _Layout:
         return _Layout(problem=str(error) or type(error).__name__)
 
 
-def _read_layout(content: bytes) -> _Layout:
-    stream = io.BytesIO(content)
-    reader = _open(stream)
-    # The reader has consumed the column descriptions and the first page that holds rows.
-    preamble_bytes = stream.tell()
-    padded = content[sas.align_2_offset : sas.align_2_offset + 1] == sas.align_1_checker_value
-    page_bytes, page_count = struct.unpack_from(
-        reader.byte_order + ("IQ" if reader.U64 else "II"),
+def _declared_sizes(content: bytes) -> tuple[int, int]:
+    """The bytes of one page and of the whole file, as the header states them."""
+    if not content.startswith(sas.magic):
+        raise ValueError("the file is not SAS7BDAT")
+    byte_order = "<" if content[sas.endianness_offset] == 1 else ">"
+    is_64_bit = content.startswith(sas.u64_byte_checker_value, sas.align_1_offset)
+    is_padded = content.startswith(sas.align_1_checker_value, sas.align_2_offset)
+    header_bytes, page_bytes, page_count = struct.unpack_from(
+        byte_order + ("IIQ" if is_64_bit else "III"),
         content,
-        sas.page_size_offset + (sas.align_2_value if padded else 0),
+        sas.header_size_offset + (sas.align_2_value if is_padded else 0),
     )
-    end = reader.header_length + page_bytes * page_count
+    return page_bytes, header_bytes + page_bytes * page_count
+
+
+def _read_layout(content: bytes) -> _Layout:
+    page_bytes, end = _declared_sizes(content)
     if len(content) < end:
         raise ValueError(f"the file ends after {len(content)} of its {end} bytes")
+    stream = io.BytesIO(content[:end])
+    reader = _open(stream)
+    # The reader has consumed the column descriptions and the first page that holds rows.
+    preamble_bytes = stream.tell()
 
     page_header = sas.page_bit_offset_x64 if reader.U64 else sas.page_bit_offset_x86
     page_rows = []
@@ -153,7 +162,8 @@ def _segments(file: dict, segment_bytes: int) -> Iterator[dict]:
         yield file | {"problem": layout.problem}
         return
     if not layout.page_rows:
-        yield file | {"skip_rows": 0, "row_count": layout.row_count, "content": content}
+        _, end = _declared_sizes(content)
+        yield file | {"skip_rows": 0, "row_count": layout.row_count, "content": content[:end]}
         return
     preamble = content[: layout.preamble_bytes]
     preamble_rows = layout.row_count - sum(layout.page_rows)

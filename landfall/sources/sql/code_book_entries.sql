@@ -9,7 +9,8 @@ WITH books AS (
     FROM code_books
 ),
 blocks AS (
-    SELECT edition_id, unnest(blocks) AS block, generate_subscripts(blocks, 1) AS block_no FROM books
+    SELECT edition_id, unnest(blocks) AS block, generate_subscripts(blocks, 1) AS block_no
+    FROM books
 ),
 bodies AS (
     SELECT

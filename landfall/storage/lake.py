@@ -90,7 +90,11 @@ class Lake:
         self._write(table, rows, "append", rebalance)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Collection[str], rebalance: bool = True
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[str] = (),
+        rebalance: bool = True,
     ) -> None:
         """Replace the partitions that `rows` fall in, and empty the rest of those named."""
         folder = self.path(table)

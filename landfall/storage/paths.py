@@ -8,7 +8,7 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, uri: str):
         self._spark = spark
-        self.uri = uri.rstrip("/")
+        self.uri = str(uri).rstrip("/")
 
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self._spark, f"{self.uri}/{name}")

@@ -46,7 +46,9 @@ def feed_figures(raw: DataFrame, labels: Labels) -> DataFrame:
     )
 
 
-def start_feed_quality(arrivals: DataFrame, labels: Labels, sink: StreamSink) -> list[StreamingQuery]:
+def start_feed_quality(
+    arrivals: DataFrame, labels: Labels, sink: StreamSink
+) -> list[StreamingQuery]:
     """Keep the figures in a stored table.
 
     The state is one row per day, so there is no watermark and no row ever goes uncounted.

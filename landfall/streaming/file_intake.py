@@ -1,6 +1,5 @@
 """Taking in SAS arrival files as they land, each distinct content exactly once."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,36 +8,70 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.model.dimensions import typed_arrivals
 from landfall.model.tables import ARRIVAL_ID, ARRIVALS
+from landfall.operators.joins import join_lookup, without_keys
+from landfall.sources.deliveries import log_unreadable
 from landfall.sources.files import content_digest
-from landfall.sources.sas import inspect_sas, scan_sas
+from landfall.sources.sas import scan_sas
 from landfall.sources.tables import ARRIVAL_FIELDS
 from landfall.storage.lake import Lake
+from landfall.storage.scratch import Scratch
 from landfall.storage.table import Table
+from landfall.storage.upserts import append_new
 from landfall.streaming.feeds import replay_sources
 from landfall.streaming.sinks import StreamSink
 
-STAGED_ARRIVALS = replace(
-    ARRIVALS, layer="staging", columns=ARRIVALS.columns | {"file_id": "bigint"}, key=()
+STAGED_ARRIVALS = Table(
+    "staging",
+    "arrival_records",
+    ARRIVALS.columns | {"file_id": "bigint", "load_id": "bigint"},
+    partition_by=[*ARRIVALS.partition_by, "load_id"],
 )
-REJECTED_FILES = Table(
+TAKEN_FILES = Table(
     "reports",
-    "rejected_arrival_files",
-    {"file_id": "bigint", "file_name": "string", "problem": "string"},
+    "taken_arrival_files",
+    {
+        "digest": "string",
+        "file_id": "bigint",
+        "file_name": "string",
+        "problem": "string",
+        "load_id": "bigint",
+    },
+    key=["digest"],
 )
 
 
-def start_file_intake(files: DataFrame, sink: StreamSink) -> list[StreamingQuery]:
-    """Append the records of new files to the staging table, and list the unreadable ones.
+def take_in(files: DataFrame, lake: Lake) -> None:
+    """Stage the records of the files whose content is new, and list those files in `TAKEN_FILES`.
 
-    The state is one digest per file. It never expires, since a copy may come at any time, and a
-    copy is dropped before it is decoded.
+    Copies are recognized by digest, so they are neither shuffled nor decoded. A batch is one load,
+    named by a hash of its files, with a folder of its own in each month. A batch that comes again
+    after a stop therefore replaces its own rows instead of adding to them.
     """
-    new_files = files.withColumn("digest", content_digest()).dropDuplicates(["digest"])
-    records = scan_sas(new_files, ARRIVAL_FIELDS).where(F.isnull("problem"))
-    return [
-        sink.append(typed_arrivals(records, "file_id"), STAGED_ARRIVALS),
-        sink.append(inspect_sas(files).where(F.isnotnull("problem")), REJECTED_FILES),
-    ]
+    taken = lake.stored_rows(TAKEN_FILES)
+    with Scratch(lake.spark) as scratch:
+        distinct = scratch.keep(
+            files.groupBy(content_digest().alias("digest")).agg(
+                F.min("file_id").alias("file_id"),
+                F.min_by("file_name", "file_id").alias("file_name"),
+            )
+        )
+        load_id = distinct.agg(F.bit_xor(F.xxhash64("digest", "file_id"))).first()[0]
+        new = without_keys(distinct, taken.where(F.col("load_id") != load_id), ["digest"])
+        chosen = join_lookup(files, new.select("file_id"), ["file_id"], "left_semi")
+        scanned = scratch.keep(scan_sas(chosen, ARRIVAL_FIELDS))
+
+        load = F.lit(load_id).alias("load_id")
+        records = typed_arrivals(scanned.where(F.isnull("problem")), "file_id", load)
+        lake.replace_partitions(STAGED_ARRIVALS, records)
+        unreadable = scanned.where(F.isnotnull("problem")).select("file_id", "file_name", "problem")
+        log_unreadable(unreadable)
+        entries = new.join(unreadable, ["file_id", "file_name"], "left").select("*", load)
+        append_new(lake, TAKEN_FILES, entries)
+
+
+def start_file_intake(files: DataFrame, sink: StreamSink) -> list[StreamingQuery]:
+    """Take in a stream of delivered files. An unreadable one is reported and loads nothing."""
+    return [sink.each_batch(files, STAGED_ARRIVALS, partial(take_in, lake=sink.lake))]
 
 
 def staged_by_month(staged: DataFrame) -> DataFrame:

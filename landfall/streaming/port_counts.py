@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.dates import event_time, month_of
 from landfall.model.tables import ARRIVAL_ID
+from landfall.operators.dedupe import thin_repeats
 from landfall.operators.frames import union_all
 from landfall.plans.corrections import CURRENT_ARRIVALS, arrival_versions
 from landfall.storage.lake import Lake
@@ -44,7 +45,7 @@ def count_open_days(timely: DataFrame) -> DataFrame:
     group = ["closes_at", *PORT_COUNTS.key]
     rows = timely.withColumn("closes_at", event_time(F.date_add("imm_arrival_date", WAIT_DAYS)))
     first_sights = (
-        rows.select(*group, ARRIVAL_ID)
+        thin_repeats(rows.select(*group, ARRIVAL_ID))
         .withWatermark("closes_at", "0 days")
         .dropDuplicates()
         .select(*group, F.lit(1).alias("first_sight"))

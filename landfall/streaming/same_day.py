@@ -10,6 +10,7 @@ from landfall.functions.dates import event_time
 from landfall.model.attributes import is_outbreak_news
 from landfall.model.dimensions import typed_arrivals, typed_news
 from landfall.model.tables import ARRIVAL_ID, ARTICLE_ID
+from landfall.operators.dedupe import thin_repeats
 from landfall.storage.lake import Lake
 from landfall.storage.table import Table
 from landfall.streaming.feeds import replay_sources
@@ -32,7 +33,8 @@ def match_streams(arrivals: DataFrame, articles: DataFrame, shards: int = 64) ->
     part of the stored state and must stay the same for the life of a checkpoint.
     """
     outbreak_news = typed_news(articles, "received_at").where(is_outbreak_news())
-    travellers = _first_sights(typed_arrivals(arrivals, "received_at"), ARRIVAL_ID, "imm_arrival_date")
+    versions = typed_arrivals(arrivals, "received_at")
+    travellers = _first_sights(versions, ARRIVAL_ID, "imm_arrival_date")
     news = _first_sights(outbreak_news, ARTICLE_ID, "news_publish_time").drop("match_date")
     return travellers.withColumn("shard", F.pmod(F.hash(ARRIVAL_ID), F.lit(shards))).join(
         news.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))),
@@ -63,7 +65,7 @@ def _first_sights(versions: DataFrame, key: str, day: str) -> DataFrame:
     """
     while_open = (received_day() >= F.col(day)) & ~is_late(day)
     return (
-        versions.where(F.isnotnull(key) & while_open)
+        thin_repeats(versions.where(F.isnotnull(key) & while_open).select(key, day))
         .select(key, F.col(day).alias("match_date"), event_time(F.col(day)).alias("opens_at"))
         .withWatermark("opens_at", f"{WAIT_DAYS + DISORDER_DAYS} days")
         .dropDuplicates([key, "opens_at"])

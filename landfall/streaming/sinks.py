@@ -23,14 +23,16 @@ class StreamSink:
     interval: str | None = None
 
     def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
-        """Append rows to a table exactly once, through Spark's transactional file sink."""
+        """Append to an unpartitioned table exactly once, by Spark's transactional file sink."""
         writer = rows.select(*table.columns).writeStream.format("parquet")
-        if table.partition_by:
-            writer = writer.partitionBy(*table.partition_by)
         return self._start(writer.option("path", self.lake.path(table).uri), table)
 
     def each_batch(
-        self, rows: DataFrame, table: Table, store: Callable[[DataFrame], None], mode: str = "append"
+        self,
+        rows: DataFrame,
+        table: Table,
+        store: Callable[[DataFrame], None],
+        mode: str = "append",
     ) -> StreamingQuery:
         """Keep a table current with `store`, which may be given a batch again after a stop."""
         writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch))

@@ -5,7 +5,16 @@ from datetime import date, datetime, timedelta
 from math import inf, nan
 from pathlib import Path
 
-from tests.support.records import APRIL_1, CODE_BOOK, arrival, article, book, city, revision, write_sources
+from tests.support.records import (
+    APRIL_1,
+    CODE_BOOK,
+    arrival,
+    article,
+    book,
+    city,
+    revision,
+    write_sources,
+)
 
 # U+FF5E sorts before U+1F600 by code point, but after it in UTF-16.
 _ODD_TEXT = [None, "", " ", "～", "\U0001f600", "é"]
@@ -13,7 +22,9 @@ _ODD_NUMBERS = [None, nan, inf, -inf, -0.5, 2.0**31, 2.0**31 - 0.5, -(2.0**31) -
 _ODD_IDS = [None, nan, inf, 2.0**63, -(2.0**63), 2.0**53, 1e7, 5e9, -0.5, 0.0, 6.9, -7.0]
 _ODD_DAYS = [None, nan, inf, -0.5, -715509.0, -715509.5, 2936549.9, 2936550.0, -137770.0]
 _ODD_COUNTS = [None, "", "n/a", "1,200", " 30000 ", "29999.9", "+30000", "-5", "12.", "2147483648"]
-_ODD_AGES = [None, "", "29.4", "29.5", "31.4", "31.5", "60.4", " 30 ", "3e1", "NaN", "9" * 50, "30\n"]
+_ODD_AGES = [
+    None, "", "29.4", "29.5", "31.4", "31.5", "60.4", " 30 ", "3e1", "NaN", "9" * 50, "30\n"
+]
 _ODD_DATES = [
     *[None, "", "2016", "2016-04", "2016 Apr 1", " 2016-04-01", "2016-02-30", "0000-01-01"],
     *["2016-4-1", "2016-04-02 junk", "2016-04-011", "0001-01-01", "1582-10-10", "9999-12-31"],
@@ -40,7 +51,9 @@ def write_awkward_sources(folder: Path, seed: int = 7) -> str:
             i94mon=usually([4, 4, 4, 4.5, 5], [13, -1, *_ODD_NUMBERS[:2]]),
             i94cit=usually([101, 582, 103, 104], _ODD_NUMBERS),
             i94visa=usually([1, 2, 3], [4, *_ODD_NUMBERS]),
-            i94port=usually(["ALC", "ALC", "MOB", "PHO", "OHR"], ["XXX", "alc", "ALC ", *_ODD_TEXT]),
+            i94port=usually(
+                ["ALC", "ALC", "MOB", "PHO", "OHR"], ["XXX", "alc", "ALC ", *_ODD_TEXT]
+            ),
             arrdate=usually([APRIL_1 + days, APRIL_1 + days + 0.75], _ODD_DAYS),
             depdate=usually([APRIL_1 + days + n for n in (-1, 0, 1, 9, 365, 366)], _ODD_DAYS),
             i94mode=usually([1, 1, 1, 2, 3, 9], [0, *_ODD_NUMBERS]),

@@ -36,7 +36,9 @@ def write_delivered_files(root: Path) -> str:
     (folder / "june.sas7bdat").write_bytes(sas_file([arrival(9)])[:-1])
     (folder / "labels.SAS").write_text(CODE_BOOK, "utf-8")
 
-    articles = [article("a1"), article("a2", abstract='"A",\nb'), article("a3", publish_time="2016")]
+    articles = [
+        article("a1"), article("a2", abstract='"A",\nb'), article("a3", publish_time="2016")
+    ]
     headers = {name: name for name in ARTICLE_FIELDS}
     _write_csv(root / "news_data" / "metadata.csv", ",", headers, articles)
     _write_csv(root / "news_data" / "none.csv", ",", headers, [])

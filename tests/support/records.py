@@ -124,7 +124,9 @@ def book(edition_id: int = 1, issued_on: date = date(2016, 1, 1), content: str =
 def delivery(file_id: int, content: str | bytes) -> dict:
     """A delivered file. Those with greater ids land later."""
     landed = datetime(2016, 5, 1, file_id)
-    return {"file_id": file_id, "file_name": f"f{file_id}", "received_at": landed, "content": content}
+    return {
+        "file_id": file_id, "file_name": f"f{file_id}", "received_at": landed, "content": content
+    }
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:

@@ -32,7 +32,9 @@ def sas_file(
             return struct.pack("<d", nan if value is None else value)
         return (value or "").encode(encoding).ljust(_CELL_BYTES)
 
-    records = [b"".join(cell(row.get(name), kind) for name, kind in columns.items()) for row in rows]
+    records = [
+        b"".join(cell(row.get(name), kind) for name, kind in columns.items()) for row in rows
+    ]
     per_page = (PAGE_BYTES - _PAGE_HEADER_BYTES) // (_CELL_BYTES * len(columns))
     descriptions = _descriptions(columns, len(rows), rows_on_first_page)
     first_kind = sas.page_mix_type if rows_on_first_page else sas.page_meta_type
@@ -58,14 +60,17 @@ def _descriptions(columns: Mapping[str, str], row_count: int, first_rows: int) -
         type_code = 1 if kind == "double" else 2
         attributes += struct.pack("<QI2xBx", number * _CELL_BYTES, _CELL_BYTES, type_code)
         name_at += len(name)
-    return [
-        struct.pack("<Q32xQQ16xQ40xQ680x", 0xF7F7F7F7, count * _CELL_BYTES, row_count, count, first_rows),
-        struct.pack("<QQ8x", 0xF6F6F6F6, count),
-        struct.pack("<qH62x", -3, name_at) + names,
-        struct.pack("<q8x", -1) + name_pointers + bytes(12),
-        struct.pack("<q8x", -4) + attributes + bytes(12),
-        *[struct.pack("<q56x", -1026)] * count,
-    ]
+    row_bytes = count * _CELL_BYTES
+    # Each description starts with the signature of its kind.
+    row_size = struct.pack(
+        "<Q32xQQ16xQ40xQ680x", 0xF7F7F7F7, row_bytes, row_count, count, first_rows
+    )
+    column_count = struct.pack("<QQ8x", 0xF6F6F6F6, count)
+    text = struct.pack("<qH62x", -3, name_at) + names
+    column_names = struct.pack("<q8x", -1) + name_pointers + bytes(12)
+    column_attributes = struct.pack("<q8x", -4) + attributes + bytes(12)
+    formats = [struct.pack("<q56x", -1026)] * count
+    return [row_size, column_count, text, column_names, column_attributes, *formats]
 
 
 def _page(kind: int, descriptions: Sequence[bytes], records: Sequence[bytes]) -> bytes:

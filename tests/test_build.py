@@ -40,7 +40,9 @@ def test_delivered_files_become_ten_tables(undisturbed):
     lake, sizes = undisturbed
     assert {row.table_name: (row.row_count, row.partition_count) for row in sizes} == EXPECTED_SIZES
     assert [row.table_name for row in sizes if row.layer == "fact_table"] == ["notification"]
-    assert rows_of(lake.read(UNREADABLE_FILES), "file_name") == [("june.sas7bdat",), ("keyless.csv",)]
+    assert rows_of(lake.read(UNREADABLE_FILES), "file_name") == [
+        ("june.sas7bdat",), ("keyless.csv",)
+    ]
     assert rows_of(fact_grain_report(lake), "observed_rows", "passed") == [(0, True), (12, True)]
 
 
@@ -86,7 +88,9 @@ def test_the_audit_finds_unreadable_empty_and_repeated_files(spark, source_root)
 
 def test_only_a_lake_that_passes_is_released(spark, tmp_path):
     releases = Releases(spark, str(tmp_path))
-    sound = star_of(spark, arrivals=[arrival(6), arrival(None)], articles=[article(), article(None)])
+    sound = star_of(
+        spark, arrivals=[arrival(6), arrival(None)], articles=[article(), article(None)]
+    )
     assert all(row.published for row in publish_if_checked(sound, releases).collect())
     released = releases.current()
     assert rows_of(released.read(quarantine_of(NEWS)), "news_cord_uid") == [(None,)]
@@ -98,7 +102,9 @@ def test_only_a_lake_that_passes_is_released(spark, tmp_path):
 
     current = find_lake(spark, str(tmp_path))
     assert current.root.uri == released.root.uri
-    assert rows_of(current.read(NOTIFICATIONS), "imm_per_cic_id", "news_cord_uid") == [("6.0", "a1")]
+    assert rows_of(current.read(NOTIFICATIONS), "imm_per_cic_id", "news_cord_uid") == [
+        ("6.0", "a1")
+    ]
 
 
 @pytest.mark.parametrize(

@@ -24,7 +24,7 @@ def test_build_check_and_query(spark, tmp_path, capsys, caplog):
     assert main(["report", lake, "spread_by_travel_mode"]) == 0
     assert "ALASKA" in capsys.readouterr().out
     output = str(tmp_path / "answer")
-    statement = "SELECT count(*) AS n FROM notification JOIN imm_visa ON code_of_imm_visa = imm_visa"
+    statement = "SELECT count(*) FROM notification JOIN imm_visa ON code_of_imm_visa = imm_visa"
     assert main(["sql", lake, statement, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output)) == [(12,)]
 

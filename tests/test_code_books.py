@@ -20,7 +20,10 @@ def entries_of(spark, content):
     ("content", "expected"),
     [
         ("VALUE\n$Fmt 1 = 'on the heading'\n' a '=' it''s;\tok '\r\n;", [("fmt", "a", "its;ok")]),
-        ("value f\n1 = 'a' /* ;\n 2 = 'b' */\n'='='/* c */';", [("f", "1", "a"), ("f", "=", "/* c */")]),
+        (
+            "value f\n1 = 'a' /* ;\n 2 = 'b' */\n'='='/* c */';",
+            [("f", "1", "a"), ("f", "=", "/* c */")],
+        ),
         ("value f\ndon't mind me\n = 'no code'\n1 = bare\n2 = '';", [("f", "2", "")]),
         ("/* value f\n1 = 'a'; */ invalue g\n1 = 'a'; value h\n1 = 'no end;'", []),
     ],

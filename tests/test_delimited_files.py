@@ -40,7 +40,9 @@ def files_of(spark, contents):
 
 def test_quotes_line_ends_and_headers(spark):
     files = files_of(spark, CASES)
-    expected = [(n, *record) for n, records in enumerate(CASES.values()) for record in records or []]
+    expected = [
+        (n, *record) for n, records in enumerate(CASES.values()) for record in records or []
+    ]
     assert_same_rows(FORMAT.read(files).collect(), expected)
     counts = [count for _, count in rows_of(FORMAT.inspect(files), "file_id", "record_count")]
     assert counts == [None if records is None else len(records) for records in CASES.values()]
@@ -66,7 +68,9 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
 def test_delivered_files_read_as_python_reads_them(spark, sample_root, table, layout, read):
     expected = []
     for file in pq.read_table(f"{sample_root}/{table}.parquet").to_pylist():
-        reader = csv.DictReader(io.StringIO(file["content"], newline=""), delimiter=layout.separator)
+        reader = csv.DictReader(
+            io.StringIO(file["content"], newline=""), delimiter=layout.separator
+        )
         reader.fieldnames = [name.lower() for name in reader.fieldnames]
         for record in reader:
             fields = [record.get(header.lower()) or None for header in layout.headers.values()]

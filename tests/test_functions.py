@@ -18,7 +18,9 @@ CASES = {
         {1.9: 1, -1.9: -1, 2**31 - 0.5: 2**31 - 1, -(2**31) - 0.5: -(2**31)},
         [2.0**31, -(2.0**31) - 1, nan, inf],
     ),
-    "to_bigint": (to_bigint, "double", {5e9: 5 * 10**9, -(2.0**63): -(2**63)}, [2.0**63, nan, -inf]),
+    "to_bigint": (
+        to_bigint, "double", {5e9: 5 * 10**9, -(2.0**63): -(2**63)}, [2.0**63, nan, -inf]
+    ),
     "person_key": (
         lambda name: person_key(to_bigint(name)),
         "double",
@@ -39,13 +41,31 @@ CASES = {
     "leading_date": (
         leading_date,
         "string",
-        dict.fromkeys(["2020-04-01", "2020-4-1", "2020-04-01 junk", "2020-04-015"], date(2020, 4, 1)),
-        ["", "2020", "2020-04", "2020 Apr 1", "2020-02-30", " 2020-04-01", "0000-01-01", "٢٠٢٠-٠٤-٠١"],
+        dict.fromkeys(
+            ["2020-04-01", "2020-4-1", "2020-04-01 junk", "2020-04-015"], date(2020, 4, 1)
+        ),
+        [
+            "",
+            "2020",
+            "2020-04",
+            "2020 Apr 1",
+            "2020-02-30",
+            " 2020-04-01",
+            "0000-01-01",
+            "٢٠٢٠-٠٤-٠١",
+        ],
     ),
     "parse_int": (
         parse_int,
         "string",
-        {"12": 12, " 12.7 ": 12, "-0.9": 0, "+007": 7, "0" * 30 + "1": 1, "2147483647.9": 2**31 - 1},
+        {
+            "12": 12,
+            " 12.7 ": 12,
+            "-0.9": 0,
+            "+007": 7,
+            "0" * 30 + "1": 1,
+            "2147483647.9": 2**31 - 1,
+        },
         ["", "n/a", "1,200", "12.", ".5", "1e3", "12\n", "\t12", "2147483648"],
     ),
     "parse_float": (parse_float, "string", {" 30.5": 30.5, "-2": -2.0}, ["NaN", "1e3", "9" * 40]),

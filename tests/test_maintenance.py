@@ -16,7 +16,16 @@ from landfall.plans.personal_refresh import CURRENT_PERSONAL, REFRESH_LOG, refre
 from landfall.storage.lake import Lake
 from tests.support.compare import rows_of
 from tests.support.faults import Stopped, stopping
-from tests.support.records import APRIL_1, arrival, article, book, city, raw_frame, revision, star_of
+from tests.support.records import (
+    APRIL_1,
+    arrival,
+    article,
+    book,
+    city,
+    raw_frame,
+    revision,
+    star_of,
+)
 
 MAY, JUNE = datetime(2016, 5, 9), datetime(2016, 6, 9)
 
@@ -70,7 +79,9 @@ def test_refreshing_labels_keeps_the_last_edition_and_logs_the_changes(spark, la
         book(1, date(2016, 1, 1), "value F\r\n\t1='a  ' /* same */\r\n2 = 'B'\r\n4 = 'd';"),
     ]
     refresh_labels(raw_frame(spark, "code_books", books), lake)
-    assert rows_of(lake.read(CURRENT_LABELS), "code", "label") == [("1", "a"), ("2", "B"), ("4", "d")]
+    assert rows_of(lake.read(CURRENT_LABELS), "code", "label") == [
+        ("1", "a"), ("2", "B"), ("4", "d")
+    ]
     assert rows_of(lake.read(LABEL_CHANGES).where("edition_id = 1")) == [
         (1, "f", "2", "relabelled", "b", "B"),
         (1, "f", "3", "removed", "c", None),
@@ -100,7 +111,9 @@ def test_a_backfill_empties_days_that_lost_their_rows_and_spares_the_others(spar
     articles = [article(f"a{day}", publish_time=f"2016-04-0{day}") for day in (1, 2, 3)]
     before = [arrival(1), arrival(2, arrdate=APRIL_1 + 1)]
     store_fact(star_of(spark, arrivals=before, articles=articles), lake)
-    after = star_of(spark, arrivals=[arrival(9), arrival(2, arrdate=APRIL_1 + 2)], articles=articles)
+    after = star_of(
+        spark, arrivals=[arrival(9), arrival(2, arrdate=APRIL_1 + 2)], articles=articles
+    )
     for _ in range(2):
         backfill(after, lake, date(2016, 4, 2), date(2016, 4, 7))
         stored = rows_of(lake.read(NOTIFICATIONS), "imm_main_cic_id", "news_cord_uid")
@@ -109,11 +122,15 @@ def test_a_backfill_empties_days_that_lost_their_rows_and_spares_the_others(spar
 
 def test_morning_runs_send_late_records_once_and_withdraw_nothing(spark, lake):
     at_seven = datetime(2016, 4, 2, 7)
-    arrivals = [arrival(1), arrival(1, i94mon=3, received_at=at_seven), arrival(2, received_at=at_seven)]
+    arrivals = [
+        arrival(1), arrival(1, i94mon=3, received_at=at_seven), arrival(2, received_at=at_seven)
+    ]
     star = star_of(spark, arrivals=arrivals, articles=[article(None)])
     second, third = date(2016, 4, 2), date(2016, 4, 3)
     with stopping(Lake, "append", after=True), pytest.raises(Stopped):
         run_daily(star, lake, second)
     for run_date in (second, third, third):
         run_daily(star, lake, run_date)
-    assert rows_of(lake.read(DAILY_OUTBOX), "imm_main_cic_id", "run_date") == [(1, second), (2, third)]
+    assert rows_of(lake.read(DAILY_OUTBOX), "imm_main_cic_id", "run_date") == [
+        (1, second), (2, third)
+    ]

@@ -29,7 +29,9 @@ def table_of(frame):
 
 def test_the_news_classifier_ranks_newer_outbreak_articles_first(spark, sample_root):
     scored = table_of(covid_news_classifier(spark, sample_root))
-    positive, negative = (scored.score[scored.is_covid == label].to_numpy() for label in (True, False))
+    positive, negative = (
+        scored.score[scored.is_covid == label].to_numpy() for label in (True, False)
+    )
     assert (positive[:, None] > negative).mean() >= 0.75
     assert scored.score.between(0, 1).all()
 
@@ -69,11 +71,15 @@ def test_imputed_modes_halve_the_errors_of_always_saying_air(spark, sample_root)
     assert set(predicted.predicted_mode) == {1, 2, 3}
 
 
-@pytest.mark.parametrize(("scale", "allowed"), [("sf0.001", 1.25), ("sf0.01", 1.25), ("sf0.1", 0.85)])
+@pytest.mark.parametrize(
+    ("scale", "allowed"), [("sf0.001", 1.25), ("sf0.01", 1.25), ("sf0.1", 0.85)]
+)
 def test_the_forecast_against_each_states_mean(spark, data_folder, scale, allowed):
     root = str(data_folder / scale)
     star = RawStar.at(spark, root)
-    history = daily_state_arrivals(star.arrivals(), star.labels, date(2016, 1, 1), date(2016, 11, 30))
+    history = daily_state_arrivals(
+        star.arrivals(), star.labels, date(2016, 1, 1), date(2016, 11, 30)
+    )
     means = dict(history.groupBy("state_code").avg("actual").collect())
     days = table_of(state_arrivals_forecast(spark, root))
     baseline_error = (days.actual - days.state_code.map(means)).abs().sum()
@@ -93,18 +99,17 @@ def test_segments_are_tight_and_equal_points_share_one(spark, sample_root):
 
 def test_fewer_points_than_segments_get_one_each(spark):
     arrivals = [arrival(1), arrival(2), arrival(3, biryear=1950), arrival(4, biryear=1800)]
-    segments = dict(
-        rows_of(segment_travellers(star_of(spark, arrivals=arrivals).travellers()), "imm_main_cic_id", "segment")
-    )
+    segmented = segment_travellers(star_of(spark, arrivals=arrivals).travellers())
+    segments = dict(rows_of(segmented, "imm_main_cic_id", "segment"))
     assert segments.keys() == {1, 2, 3} and segments[1] == segments[2] != segments[3]
 
 
 def test_expected_visitors_beat_repeating_the_week_before(spark, sample_root):
     weeks = table_of(outbreak_spread_prediction(spark, sample_root)).sort_values("week_start")
     weeks["week_before"] = weeks.groupby("state_code").observed_visitors.shift()
-    judged = weeks[weeks.week_start.between(date(2016, 2, 1), date(2016, 12, 19))]
-    error = (judged.observed_visitors - judged.expected_visitors).abs().sum()
-    assert error < 0.9 * (judged.observed_visitors - judged.week_before).abs().sum()
+    full = weeks[weeks.week_start.between(date(2016, 2, 1), date(2016, 12, 19))]
+    error = (full.observed_visitors - full.expected_visitors).abs().sum()
+    assert error < 0.9 * (full.observed_visitors - full.week_before).abs().sum()
 
 
 def test_risk_follows_onward_travel_and_ignores_the_future(spark):
@@ -126,8 +131,8 @@ def test_risk_follows_onward_travel_and_ignores_the_future(spark):
 
 def ranked_ids(star, count=3):
     ranking = {}
-    for traveller, _, key in rows_of(rank_articles(star, count), "imm_main_cic_id", "place", "news_cord_uid"):
-        ranking.setdefault(traveller, []).append(key)
+    for row in rank_articles(star, count).orderBy("place").collect():
+        ranking.setdefault(row.imm_main_cic_id, []).append(row.news_cord_uid)
     return ranking
 
 
@@ -143,7 +148,9 @@ def test_travellers_get_outbreak_news_and_news_of_their_own_state_first(spark):
     arrivals = [arrival(1, i94addr="AZ"), arrival(2), arrival(3, i94port="PHO", i94addr=None)]
     star = star_of(spark, arrivals=arrivals, articles=articles, city_demographics=THREE_STATES)
     for_arizona = ["outbreak", "local", "filler0"]
-    assert ranked_ids(star) == {1: for_arizona, 2: ["outbreak", "filler0", "filler1"], 3: for_arizona}
+    assert ranked_ids(star) == {
+        1: for_arizona, 2: ["outbreak", "filler0", "filler1"], 3: for_arizona
+    }
 
 
 def test_the_ranking_is_relearned_when_behaviour_changes(spark):

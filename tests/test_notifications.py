@@ -35,14 +35,17 @@ def test_the_rules_are_parameters(spark):
     )
     may = date(2016, 5, 1)
     rules = NotificationRules(may, may, 5, min_group_count=9, min_median_age=40, max_median_age=50)
-    assert rows_of(notification_fact(star, rules), "news_cord_uid", "cidemo_city") == [("may", "Nome")]
+    assert rows_of(notification_fact(star, rules), "news_cord_uid", "cidemo_city") == [
+        ("may", "Nome")
+    ]
     with pytest.raises(ValueError):
         NotificationRules(first_day=may)
 
 
 def test_city_keys_tell_a_null_in_one_column_from_a_null_in_the_next(spark):
     cities = [city("x", state_name=None), city(None, state_name="x"), city("", state_name="x")]
-    assert len(set(rows_of(star_of(spark, city_demographics=cities).demographics(), "cidemo_id"))) == 3
+    keys = rows_of(star_of(spark, city_demographics=cities).demographics(), "cidemo_id")
+    assert len(set(keys)) == 3
 
 
 @pytest.mark.parametrize(
@@ -62,7 +65,8 @@ def test_labels(spark, title, abstract, established, strict):
 def test_labelled_articles_come_newest_first(spark, awkward_root):
     days = [row.news_publish_time for row in news_training_labels(spark, awkward_root).collect()]
     assert days == sorted(days, reverse=True)
-    assert [row.news_publish_time for row in newest_articles(spark, awkward_root).collect()] == days[:20]
+    newest = newest_articles(spark, awkward_root).collect()
+    assert [row.news_publish_time for row in newest] == days[:20]
 
 
 def test_the_title_pattern_is_a_regular_expression(spark, tmp_path):

@@ -50,6 +50,9 @@ def test_every_failure_is_reported_and_a_missing_table_fails(spark, damaged):
 def test_expected_numbers_can_be_declared_and_a_failure_can_stop_the_run(spark, damaged):
     tolerant = [checks.Expectation(ARRIVALS, repeated_keys=1, row_count=3)]
     checks.require_passed(checks.full_report(damaged, star_of(spark), tolerant))
+    repeats = checks.source_repeat_report(star_of(spark, arrivals=[arrival(), arrival()]))
+    assert not repeats.first().passed
+    checks.require_passed(repeats)
     demanding = [checks.Expectation(VISAS, row_count=4)]
     with pytest.raises(checks.QualityError, match=VISAS.name):
         checks.require_passed(checks.row_count_report(damaged, star_of(spark), demanding))

@@ -24,7 +24,9 @@ def files_of(spark, *contents):
 
 @pytest.mark.parametrize("rows_on_first_page", [0, 20])
 @pytest.mark.parametrize("segment_bytes", [1, 3 * PAGE_BYTES, 2**30])
-def test_every_record_is_read_once_however_the_file_is_cut(spark, rows_on_first_page, segment_bytes):
+def test_every_record_is_read_once_however_the_file_is_cut(
+    spark, rows_on_first_page, segment_bytes
+):
     files = files_of(spark, sas_file(RECORDS, rows_on_first_page=rows_on_first_page))
     scanned = scan_sas(files, ARRIVAL_FIELDS, segment_bytes)
     expected = [[record[name] for name in ARRIVAL_FIELDS] for record in RECORDS]
@@ -52,18 +54,22 @@ def test_damaged_files_give_no_records_and_stop_nothing(spark):
         whole[:PAGE_BYTES] + bytes(len(whole)),
         whole.replace(struct.pack("<Q", len(RECORDS)), struct.pack("<Q", 10**12), 1),
     ]
-    sound = [whole + b"padding", sas_file([]), sas_file(RECORDS[:3], rows_on_first_page=3)]
-    files = files_of(spark, *sound, *damaged)
+    sound = [whole, sas_file([]), sas_file(RECORDS[:3])]
+    files = files_of(spark, *[content + b"padding" for content in sound], *damaged)
 
     counts = [count for _, count in rows_of(inspect_sas(files), "file_id", "record_count")]
     assert counts == [500, 0, 3, *[None] * len(damaged)]
     scanned = scan_sas(files, ARRIVAL_FIELDS, segment_bytes=PAGE_BYTES)
-    assert rows_of(scanned.where("problem IS NULL").groupBy("file_id").count()) == [(0, 500), (2, 3)]
+    assert rows_of(scanned.where("problem IS NULL").groupBy("file_id").count()) == [
+        (0, 500), (2, 3)
+    ]
     assert scanned.where("problem IS NOT NULL").count() == len(damaged)
 
 
 def test_unreadable_files_are_named_in_the_log(spark, tmp_path, caplog):
-    root = write_sources(tmp_path, arrival_files=[delivery(1, sas_file(RECORDS)), delivery(2, b"?")])
+    root = write_sources(
+        tmp_path, arrival_files=[delivery(1, sas_file(RECORDS)), delivery(2, b"?")]
+    )
     assert read_arrival_files(spark, root).count() == len(RECORDS)
     assert "file f2" in caplog.text and "file f1" not in caplog.text
 

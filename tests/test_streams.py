@@ -95,7 +95,10 @@ def test_closed_days_leave_the_state_and_late_records_are_set_aside(arrivals, la
     batches = [
         [arrival(1), far_ahead],
         [arrival(1), arrival(2, received_at=datetime(2016, 4, 3, 23, 59, 59))],
-        [arrival(3, received_at=datetime(2016, 4, 4)), far_ahead | {"received_at": datetime(2016, 6, 1)}],
+        [
+            arrival(3, received_at=datetime(2016, 4, 4)),
+            far_ahead | {"received_at": datetime(2016, 6, 1)},
+        ],
         [far_ahead | {"received_at": datetime(2016, 8, 1)}],
     ]
     for batch in batches:
@@ -113,7 +116,10 @@ def test_either_side_of_a_match_may_come_first_and_repeats_add_nothing(arrivals,
     in_time, too_late = datetime(2016, 4, 3, 23), datetime(2016, 4, 4)
     batches = [
         ([arrival(1)], [article("early", received_at=datetime(2016, 3, 31, 23))]),
-        ([arrival(5, arrdate=APRIL_1 + 2, received_at=in_time)], [article("a", received_at=in_time)]),
+        (
+            [arrival(5, arrdate=APRIL_1 + 2, received_at=in_time)],
+            [article("a", received_at=in_time)],
+        ),
         ([arrival(n, received_at=in_time) for n in (1, 2)], [article("a", received_at=in_time)]),
         ([arrival(3, received_at=too_late)], [article("late", received_at=too_late)]),
     ]
@@ -124,24 +130,32 @@ def test_either_side_of_a_match_may_come_first_and_repeats_add_nothing(arrivals,
     assert rows_of(lake.read(SAME_DAY_MATCHES)) == [(n, "a", date(2016, 4, 1)) for n in (1, 2)]
 
 
-def test_files_that_land_in_a_folder_are_loaded_once(spark, tmp_path, lake):
+@pytest.mark.parametrize("stop_in", ["replace_partitions", "append"])
+def test_files_that_land_in_a_folder_are_loaded_once(spark, tmp_path, lake, stop_in):
     folder = tmp_path / "landing"
     folder.mkdir()
     april, may = sas_file([arrival(1), arrival(1), arrival(None)]), sas_file([arrival(2, i94mon=5)])
-    for batch in ({"a": april, "b": april, "cut": may[:-1]}, {"c": april, "d": may}):
-        for name, content in batch.items():
+
+    def deliver_and_run(**contents):
+        for name, content in contents.items():
             (folder / name).write_bytes(content)
         await_all(file_intake.start_file_intake(stream_files(spark, str(folder)), StreamSink(lake)))
 
+    with stopping(Lake, stop_in, after=True), pytest.raises(StreamingQueryException):
+        deliver_and_run(a=april, b=april, cut=may[:-1])
+    deliver_and_run(c=april, d=may)
+
     months = file_intake.staged_by_month(lake.read(file_intake.STAGED_ARRIVALS))
     assert rows_of(months) == [(2016, 4, 3, 1, 1), (2016, 5, 1, 1, 1)]
-    assert rows_of(lake.read(file_intake.REJECTED_FILES), "file_name") == [("cut",)]
+    assert rows_of(lake.read(file_intake.TAKEN_FILES).dropna(), "file_name") == [("cut",)]
 
 
 @pytest.mark.parametrize("tables", ["sample_root", "empty_root"])
 def test_replayed_files_equal_a_batch_read_of_the_distinct_ones(spark, request, tables):
     root = request.getfixturevalue(tables)
-    originals = source_file_audit(spark, root).where("source_name = 'arrival_files' AND copy_of IS NULL")
+    originals = source_file_audit(spark, root).where(
+        "source_name = 'arrival_files' AND copy_of IS NULL"
+    )
     records = read_arrival_files(spark, root).join(originals, "file_id", "left_semi")
     expected = file_intake.staged_by_month(typed_arrivals(records, "file_id"))
     assert rows_of(file_intake.stream_arrival_file_intake(spark, root)) == rows_of(expected)
