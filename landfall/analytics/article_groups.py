@@ -7,7 +7,7 @@ from landfall.functions.text import list_items
 from landfall.model.tables import ARTICLE_ID
 from landfall.operators.components import connected_components
 from landfall.operators.joins import join_splitting_hot_keys
-from landfall.sources.tables import read_source
+from landfall.sources.deliveries import read_source
 
 
 def group_by_shared_address(raw: DataFrame) -> DataFrame:

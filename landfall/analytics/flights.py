@@ -17,7 +17,7 @@ def air_travellers(arrivals: DataFrame) -> DataFrame:
     """The arrivals by air that name their flight, with `flight_no` free of leading zeros."""
     names_flight = (F.col("imm_airline") != "") & (F.col("imm_flight_no") != "")
     return arrivals.where((F.col("imm_model") == AIR) & names_flight).withColumn(
-        "flight_no", without_leading_zeros(F.col("imm_flight_no"))
+        "flight_no", without_leading_zeros("imm_flight_no")
     )
 
 

@@ -10,7 +10,7 @@ from landfall.model.tables import ARRIVAL_ID
 from landfall.operators.dedupe import top_per_key
 from landfall.operators.frames import cube_with_total
 from landfall.quality.assessment import SKETCH_PRECISION
-from landfall.sources.tables import read_source
+from landfall.sources.deliveries import read_source
 
 
 def leading_origins(arrivals: DataFrame, places: int = 3) -> DataFrame:

@@ -26,7 +26,7 @@ from landfall.plans.personal_refresh import personal_monthly_refresh
 from landfall.plans.publish import publish_checked_lake
 from landfall.plans.serving import arrival_serving_summary
 from landfall.quality.checks import QualityError, full_report, require_passed
-from landfall.sources.deliveries import FOLDERS
+from landfall.sources.deliveries import FOLDERS, MissingSourceError, read_source
 from landfall.sources.files import stream_files
 from landfall.storage.lake import Lake, MissingTableError
 from landfall.storage.scratch import materialize
@@ -74,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"landfall {args.name}").getOrCreate()
     try:
         args.command(spark, args)
-    except (QualityError, MissingTableError, IncompleteCodeBookError) as error:
+    except (QualityError, MissingSourceError, MissingTableError, IncompleteCodeBookError) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -99,13 +99,13 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load_months(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load reporting months of arrivals, leaving the others as they are."""
     lake = Lake(spark, args.lake)
-    load_months(RawStar.at(spark, args.source).source("arrivals"), lake, args.months or None)
+    load_months(read_source(spark, args.source, "arrivals"), lake, args.months or None)
     _show(table_sizes(lake, [MONTHLY_ARRIVALS]))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a delivery of arrivals and corrections, the newest version winning."""
-    delivery = RawStar.at(spark, args.source).source("arrivals")
+    delivery = read_source(spark, args.source, "arrivals")
     _show(merge_delivery(delivery, Lake(spark, args.lake)).groupBy("merge_action").count())
 
 

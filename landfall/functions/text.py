@@ -29,7 +29,6 @@ def list_items(text: Column | str) -> Column:
     return F.array_distinct(F.array_remove(items, ""))
 
 
-def without_leading_zeros(text: Column) -> Column:
+def without_leading_zeros(text: Column | str) -> Column:
     """'00093' as '93', and '000' as '0'. Empty text stays empty."""
-    stripped = F.ltrim(text, F.lit("0"))
-    return F.when((stripped == "") & (text != ""), "0").otherwise(stripped)
+    return F.regexp_replace(text, r"\A0+(?!\z)", "")

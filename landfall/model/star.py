@@ -112,7 +112,7 @@ class RawStar(Star):
     @classmethod
     def at(cls, spark: SparkSession, source_root: str) -> "RawStar":
         """The star of the raw tables in a folder or, failing those, of its delivered files."""
-        return cls(Deliveries(spark, source_root).table_or_records)
+        return cls(Deliveries(spark, source_root).table)
 
     def arrivals(self, *columns: str) -> DataFrame:
         return dimensions.arrival_dimension(self.source("arrivals"), columns)

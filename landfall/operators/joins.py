@@ -13,8 +13,7 @@ from pyspark.sql import types as T
 from landfall.operators.frames import union_all
 from landfall.session import task_count
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-_NARROWING_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _FIELD_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _MAX_HOT_KEYS = 10_000
@@ -151,7 +150,7 @@ def narrow_to_keys(rows: DataFrame, key: Column, others: DataFrame) -> DataFrame
     This spares a shuffle the rows that cannot matter. Nulls are equal.
     """
     wanted = others.select(key.alias("_wanted"))
-    if measured_bytes(wanted) > _NARROWING_LIMIT_BYTES:
+    if measured_bytes(wanted) > BROADCAST_LIMIT_BYTES:
         return rows
     return rows.join(F.broadcast(wanted), key.eqNullSafe(F.col("_wanted")), "left_semi")
 

@@ -85,7 +85,7 @@ def build_lake(
     Unreadable files are skipped, named in the log and listed in `reports/unreadable_files`.
     """
     deliveries, lake = Deliveries(spark, source_root), Lake(spark, lake_root)
-    build_star(RawStar(deliveries.records), lake, rules, run_id)
+    build_star(RawStar(deliveries.from_files), lake, rules, run_id)
     lake.replace(UNREADABLE_FILES, deliveries.unreadable())
     log_unreadable(lake.read(UNREADABLE_FILES))
     return table_sizes(lake)

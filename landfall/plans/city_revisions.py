@@ -7,7 +7,8 @@ from landfall.functions.numbers import parse_float, parse_int
 from landfall.model.star import RawStar
 from landfall.model.tables import DEMOGRAPHICS
 from landfall.plans.dimensions import store_dimensions
-from landfall.sources.tables import SOURCE_COLUMNS, read_source
+from landfall.sources.deliveries import read_source
+from landfall.sources.tables import SOURCE_COLUMNS
 from landfall.storage.lake import Lake, Rewrite
 from landfall.storage.scratch import materialize
 from landfall.storage.table import Table

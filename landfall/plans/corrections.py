@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import moment_literal
 from landfall.model.dimensions import typed_arrivals
 from landfall.model.tables import ARRIVAL_ID, ARRIVALS
-from landfall.sources.tables import read_source
+from landfall.sources.deliveries import read_source
 from landfall.storage.lake import Lake
 from landfall.storage.scratch import materialize
 from landfall.storage.upserts import VERSION, newer_versions, rewrite_with, upsert_newest

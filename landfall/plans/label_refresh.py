@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from landfall.model.editions import predecessors
 from landfall.operators.dedupe import first_per_key
 from landfall.sources.code_books import parse_entries
-from landfall.sources.deliveries import Deliveries
-from landfall.storage.lake import Lake
+from landfall.sources.deliveries import read_source
+from landfall.storage.lake import Lake, Rewrite
 from landfall.storage.scratch import Scratch
 from landfall.storage.table import Table
 
@@ -48,11 +48,9 @@ def refresh_labels(books: DataFrame, lake: Lake) -> None:
     last_edition = books.agg(F.max_by("edition_id", F.struct("issued_on", "edition_id"))).scalar()
     with Scratch(lake.spark) as scratch:
         labels = scratch.keep(earliest.drop("entry_no"))
-        lake.replace_all(
-            {
-                CURRENT_LABELS: labels.where(F.col("edition_id") == last_edition),
-                LABEL_CHANGES: label_changes(labels, predecessors(books)),
-            }
+        lake.update(
+            Rewrite(CURRENT_LABELS, labels.where(F.col("edition_id") == last_edition)),
+            Rewrite(LABEL_CHANGES, label_changes(labels, predecessors(books))),
         )
 
 
@@ -61,5 +59,5 @@ def labels_monthly_refresh(
 ) -> DataFrame:
     """Refresh the stored labels from all editions of the code book, and return the change log."""
     lake = Lake(spark, lake_root)
-    refresh_labels(Deliveries(spark, source_root).files("code_books"), lake)
+    refresh_labels(read_source(spark, source_root, "code_books"), lake)
     return lake.read(LABEL_CHANGES)

@@ -12,7 +12,7 @@ from landfall.functions.numbers import truncates_to
 from landfall.model.dimensions import typed_arrivals
 from landfall.model.tables import ARRIVAL_ID, ARRIVALS
 from landfall.operators.dedupe import smallest_per_key
-from landfall.sources.tables import read_source
+from landfall.sources.deliveries import read_source
 from landfall.storage.lake import Lake
 
 type Month = tuple[int | None, int | None]

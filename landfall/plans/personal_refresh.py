@@ -11,7 +11,7 @@ from landfall.model.tables import ARRIVAL_ID, PERSONAL
 from landfall.operators.dedupe import newest_per_key
 from landfall.operators.frames import union_all
 from landfall.operators.timelines import accumulate
-from landfall.sources.tables import read_source
+from landfall.sources.deliveries import read_source
 from landfall.storage.lake import Lake, Rewrite
 from landfall.storage.scratch import Scratch
 from landfall.storage.table import Table

@@ -7,7 +7,7 @@ from landfall.functions.dates import month_of
 from landfall.model.labels import Labels
 from landfall.model.star import open_star
 from landfall.operators.frames import cube_with_total
-from landfall.storage.lake import Lake
+from landfall.storage.lake import Lake, Rewrite
 from landfall.storage.table import Table
 
 _ATTRIBUTES = ["arrival_month", "port_state", "travel_mode", "visa_category"]
@@ -41,8 +41,8 @@ def summarize_arrivals(arrivals: DataFrame, labels: Labels) -> DataFrame:
 def arrival_serving_summary(
     spark: SparkSession, root: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Replace the stored summary and return it."""
+    """Replace the stored summary and return it. Readers keep the old one while it is computed."""
     star, lake = open_star(spark, root), Lake(spark, lake_root)
     arrivals = star.arrivals("imm_visa", "imm_port", "imm_arrival_date", "imm_model")
-    lake.replace(ARRIVAL_SUMMARY, summarize_arrivals(arrivals, star.labels))
+    lake.update(Rewrite(ARRIVAL_SUMMARY, summarize_arrivals(arrivals, star.labels)))
     return lake.read(ARRIVAL_SUMMARY)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.numbers import to_int
 from landfall.model.dimensions import record_id
 from landfall.operators.frames import any_null, union_all, value_counts
-from landfall.sources.tables import read_source
+from landfall.sources.deliveries import read_source
 
 # The columns that should identify a row of each raw table.
 SOURCE_KEYS = {

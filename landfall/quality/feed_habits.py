@@ -11,7 +11,7 @@ from landfall.model.tables import ARRIVAL_ID, ARRIVALS
 from landfall.operators.dedupe import newest_per_key
 from landfall.operators.frames import union_all, value_counts
 from landfall.operators.histograms import quantile, ranked_histogram
-from landfall.sources.tables import read_source
+from landfall.sources.deliveries import read_source
 
 
 def receipt_delays(raw: DataFrame) -> DataFrame:

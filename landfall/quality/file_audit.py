@@ -17,7 +17,7 @@ def audit_files(deliveries: Deliveries) -> DataFrame:
     """
 
     def inspected(kind: str) -> DataFrame:
-        files = deliveries.files(kind).withColumn("digest", content_digest())
+        files = deliveries.table(kind).withColumn("digest", content_digest())
         return INSPECTORS[kind](files).select(
             F.lit(kind).alias("source_name"), "file_id", "file_name", "record_count", "digest"
         )

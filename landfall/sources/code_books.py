@@ -1,12 +1,9 @@
 """SAS label files: named blocks of `code = 'label'` lines, parsed with Spark expressions."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.sources.files import load_files
-from landfall.sources.tables import read_source
+from landfall.sources.deliveries import read_source
 
 # Quotes close on their own line, so a stray apostrophe cannot swallow the entries after it.
 _QUOTED = r"'[^'\n]*+'"
@@ -14,30 +11,10 @@ _QUOTED_OR_COMMENT = rf"(?s)({_QUOTED})|/\*.*?\*/"
 _BLOCK = rf"(?i)\bvalue\s++\$?(\w++)(?:[^;']++|{_QUOTED}|')*+(?=;)"
 _HEADING = r"(?i)\Avalue\s++\$?\w++[^\n]*+"
 _ENTRY = rf"\A\s*+((?:{_QUOTED})++|[^'=]++)\s*+=\s*+((?:{_QUOTED})++)\s*+\z"
-_ISSUE_MONTH = r"(?<![0-9])([0-9]{4})[-_]([0-9]{2})(?![0-9])"
-_IDS_PER_MILLISECOND = 2**20
 
 PIECE_SEPARATOR = ", "
 
 
-def load_code_books(spark: SparkSession, paths: str | Sequence[str], glob: str = "*") -> DataFrame:
-    """UTF-8 label files as editions, in the form of the `code_books` table.
-
-    A book is issued in the month that its name holds, as in `formats_2016_04.sas`, or else on the
-    day it landed. A book that landed later has a greater `edition_id`.
-    """
-    year, month = (F.regexp_extract("file_name", _ISSUE_MONTH, group) for group in (1, 2))
-    named_day = F.concat_ws("-", year, month, F.lit("01")).try_cast("date")
-    landed = F.unix_millis(F.col("received_at").cast("timestamp"))
-    edition_id = landed * _IDS_PER_MILLISECOND + F.pmod("file_id", F.lit(_IDS_PER_MILLISECOND))
-    return load_files(spark, paths, glob).select(
-        edition_id.alias("edition_id"),
-        "file_name",
-        F.coalesce(named_day, F.col("received_at").cast("date")).alias("issued_on"),
-        F.col("content").cast("string"),
-    )
-
-
 def block_names(content: Column) -> Column:
     """The names of a book's complete blocks, in lower case."""
     names = F.regexp_extract_all(_without_comments(content), F.lit(_BLOCK), 1)

@@ -92,7 +92,7 @@ class DelimitedFormat:
 
 
 def _text() -> Column:
-    return F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
+    return F.expr(f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM CAST(content AS string))")
 
 
 def _unquoted(field: Column) -> Column:

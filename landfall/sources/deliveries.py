@@ -1,4 +1,4 @@
-"""The delivered files: where they are found, and the records that they hold."""
+"""The raw inputs under a source root, whether they come as Parquet tables or as files."""
 
 import logging
 from functools import cached_property
@@ -6,17 +6,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.frames import union_all
-from landfall.sources.code_books import load_code_books
+from landfall.operators.frames import schema_text, union_all
+from landfall.operators.joins import join_lookup
 from landfall.sources.delimited import DelimitedFormat
-from landfall.sources.files import load_files
+from landfall.sources.files import load_code_books, load_files
 from landfall.sources.sas import inspect_sas, scan_sas
 from landfall.sources.tables import (
     ARRIVAL_FIELDS,
     ARTICLE_FIELDS,
     DEMOGRAPHIC_HEADERS,
-    read_source,
-    source_path,
+    SOURCE_COLUMNS,
 )
 from landfall.storage.paths import StoragePath
 from landfall.storage.scratch import materialize
@@ -34,6 +33,13 @@ FOLDERS = {
     "demographics_files": ("usCitiesDemographics_data", "*.{csv,CSV}"),
 }
 
+# The kind of file that holds each table's records.
+FILES_OF = {
+    "arrivals": "arrival_files",
+    "articles": "article_files",
+    "city_demographics": "demographics_files",
+}
+
 # What adds `record_count` and `problem` to each kind of file that holds records.
 INSPECTORS = {
     "arrival_files": inspect_sas,
@@ -42,64 +48,68 @@ INSPECTORS = {
 }
 
 
+class MissingSourceError(LookupError):
+    """A source root has neither the table nor the folder of an input."""
+
+
 class Deliveries:
-    """The files under a source root.
+    """The raw inputs under a source root.
 
-    Each kind is either a table with one row per file, such as `arrival_files.parquet`, or the
-    files themselves in the folder that `FOLDERS` names.
+    An input is the Parquet table `<name>.parquet` if there is one. Otherwise files come from the
+    folder that `FOLDERS` names, and records from those files.
     """
 
     def __init__(self, spark: SparkSession, source_root: str):
         self._spark = spark
-        self._root = source_root
-
-    def files(self, kind: str) -> DataFrame:
-        """One row per delivered file of a kind."""
-        if self._has_table(kind):
-            return read_source(self._spark, self._root, kind)
-        folder, glob = FOLDERS[kind]
-        load = load_code_books if kind == "code_books" else load_files
-        return load(self._spark, f"{self._root}/{folder}", glob)
-
-    def records(self, name: str) -> DataFrame:
-        """A raw table, read from the files: arrivals, articles, city_demographics or code_books."""
+        self._root = StoragePath(spark, source_root)
+
+    def table(self, name: str) -> DataFrame:
+        """Any raw input, with its declared columns. A record is received when its file is."""
+        columns, stored = SOURCE_COLUMNS[name], self._root / f"{name}.parquet"
+        if stored.exists():
+            return self._spark.read.schema(schema_text(columns)).parquet(stored.uri)
+        if name in FILES_OF:
+            receipts = self.table(FILES_OF[name]).select("file_id", "received_at")
+            return join_lookup(self.from_files(name), receipts, ["file_id"]).select(*columns)
+        folder, glob = FOLDERS.get(name, (None, None))
+        if folder is None or not (self._root / folder).exists():
+            raise MissingSourceError(f"{self._root.uri} holds no {name}")
+        load = load_code_books if name == "code_books" else load_files
+        return load(self._spark, (self._root / folder).uri, glob)
+
+    def from_files(self, name: str) -> DataFrame:
+        """An input as the delivered files give it: records come with their `file_id`."""
         match name:
             case "arrivals":
                 readable = self._scanned_arrivals.where(F.isnull("problem"))
                 return readable.select("file_id", *ARRIVAL_FIELDS)
             case "articles":
-                return ARTICLE_FORMAT.read(self.files("article_files"))
+                return ARTICLE_FORMAT.read(self.table(FILES_OF[name]))
             case "city_demographics":
-                return DEMOGRAPHICS_FORMAT.read(self.files("demographics_files"))
-            case "code_books":
-                return self.files("code_books")
-        raise ValueError(f"no delivered files hold {name}")
-
-    def table_or_records(self, name: str) -> DataFrame:
-        """A raw table if the root holds it, else the same records read from the files."""
-        if self._has_table(name):
-            return read_source(self._spark, self._root, name)
-        return self.records(name)
+                return DEMOGRAPHICS_FORMAT.read(self.table(FILES_OF[name]))
+        return self.table(name)
 
     def unreadable(self, *kinds: str) -> DataFrame:
         """`source_name`, `file_id`, `file_name` and `problem` of the files that are skipped."""
 
         def skipped(kind: str) -> DataFrame:
             is_scanned = kind == "arrival_files"
-            files = self._scanned_arrivals if is_scanned else INSPECTORS[kind](self.files(kind))
+            files = self._scanned_arrivals if is_scanned else INSPECTORS[kind](self.table(kind))
             return files.where(F.isnotnull("problem")).select(
                 F.lit(kind).alias("source_name"), "file_id", "file_name", "problem"
             )
 
         return union_all(skipped(kind) for kind in kinds or INSPECTORS)
 
-    def _has_table(self, name: str) -> bool:
-        return StoragePath(self._spark, source_path(self._root, name)).exists()
-
     @cached_property
     def _scanned_arrivals(self) -> DataFrame:
         """Two dimensions and the list of unreadable files need the SAS files; decode them once."""
-        return materialize(scan_sas(self.files("arrival_files"), ARRIVAL_FIELDS))
+        return materialize(scan_sas(self.table("arrival_files"), ARRIVAL_FIELDS))
+
+
+def read_source(spark: SparkSession, source_root: str, name: str) -> DataFrame:
+    """One raw input of a source root."""
+    return Deliveries(spark, source_root).table(name)
 
 
 def log_unreadable(files: DataFrame) -> None:
@@ -112,14 +122,14 @@ def read_arrival_files(spark: SparkSession, source_root: str) -> DataFrame:
     """Every record of the readable SAS arrival files. The others are named in the log."""
     deliveries = Deliveries(spark, source_root)
     log_unreadable(deliveries.unreadable("arrival_files"))
-    return deliveries.records("arrivals")
+    return deliveries.from_files("arrivals")
 
 
 def read_article_files(spark: SparkSession, source_root: str) -> DataFrame:
     """Every record of the comma-separated article files, as text."""
-    return Deliveries(spark, source_root).records("articles")
+    return Deliveries(spark, source_root).from_files("articles")
 
 
 def read_demographics_files(spark: SparkSession, source_root: str) -> DataFrame:
     """Every record of the semicolon-separated city files, as text."""
-    return Deliveries(spark, source_root).records("city_demographics")
+    return Deliveries(spark, source_root).from_files("city_demographics")

@@ -1,8 +1,4 @@
-"""The raw inputs as Parquet tables, each at `<root>/<name>.parquet`, with declared schemas."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from landfall.operators.frames import schema_text
+"""The columns of the raw inputs."""
 
 ARRIVAL_FIELDS = {
     "cicid": "double",
@@ -70,13 +66,3 @@ SOURCE_COLUMNS = {
     "article_files": _FILE | {"content": "string"},
     "demographics_files": _FILE | {"content": "string"},
 }
-
-
-def source_path(root: str, name: str) -> str:
-    """Where a raw table lies. It may be one file or a folder of them."""
-    return f"{root}/{name}.parquet"
-
-
-def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw table."""
-    return spark.read.schema(schema_text(SOURCE_COLUMNS[name])).parquet(source_path(root, name))

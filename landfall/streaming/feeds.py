@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.functions.dates import moment_literal
 from landfall.operators.frames import schema_text, union_all
 from landfall.session import run_together
-from landfall.sources.tables import SOURCE_COLUMNS, read_source
+from landfall.sources.deliveries import read_source
+from landfall.sources.tables import SOURCE_COLUMNS
 from landfall.storage.scratch import Scratch
 
 REPLAY_BATCHES = 3

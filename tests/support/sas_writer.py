@@ -2,6 +2,7 @@
 
 import struct
 from collections.abc import Mapping, Sequence
+from itertools import batched
 from math import nan
 
 from pandas.io.sas import sas_constants as sas
@@ -12,6 +13,7 @@ PAGE_BYTES = 8192
 _PAGE_HEADER_BYTES = 40
 _POINTER_BYTES = 24
 _CELL_BYTES = 8
+_COMPRESSED_ROW = bytes([sas.compressed_subheader_id, sas.compressed_subheader_type])
 _ENCODING_CODES = {name: code for code, name in sas.encoding_names.items()}
 
 
@@ -20,11 +22,12 @@ def sas_file(
     columns: Mapping[str, str] = ARRIVAL_FIELDS,
     encoding: str = "utf-8",
     rows_on_first_page: int = 0,
+    compressed: bool = False,
 ) -> bytes:
     """A 64-bit little-endian file of double and short string columns.
 
     With `rows_on_first_page`, that many rows share a page with the column descriptions, as they
-    do in the files that SAS itself writes.
+    do in the files that SAS itself writes. `compressed` stores each row in run-length code.
     """
 
     def cell(value: object, kind: str) -> bytes:
@@ -36,11 +39,15 @@ def sas_file(
         b"".join(cell(row.get(name), kind) for name, kind in columns.items()) for row in rows
     ]
     per_page = (PAGE_BYTES - _PAGE_HEADER_BYTES) // (_CELL_BYTES * len(columns))
-    descriptions = _descriptions(columns, len(rows), rows_on_first_page)
+    descriptions = _descriptions(columns, len(rows), rows_on_first_page, compressed)
     first_kind = sas.page_mix_type if rows_on_first_page else sas.page_meta_type
     pages = [_page(first_kind, descriptions, records[:rows_on_first_page])]
-    for start in range(rows_on_first_page, len(records), per_page):
-        pages.append(_page(sas.page_data_type, [], records[start : start + per_page]))
+    if compressed:
+        runs = batched(map(_run_length_code, records), per_page // 2)
+        pages += [_page(sas.page_meta_type, run, [], _COMPRESSED_ROW) for run in runs]
+    else:
+        runs = batched(records[rows_on_first_page:], per_page)
+        pages += [_page(sas.page_data_type, [], run) for run in runs]
 
     header = bytearray(sas.magic.ljust(PAGE_BYTES, b"\0"))
     header[sas.align_1_offset] = header[sas.align_2_offset] = ord("3")
@@ -51,7 +58,21 @@ def sas_file(
     return bytes(header) + b"".join(pages)
 
 
-def _descriptions(columns: Mapping[str, str], row_count: int, first_rows: int) -> list[bytes]:
+def _run_length_code(record: bytes) -> bytes:
+    """For each cell, a command that copies its bytes and one that repeats its trailing blanks."""
+    code = b""
+    for cell in map(bytes, batched(record, _CELL_BYTES)):
+        kept = cell.rstrip(b" ") if cell.endswith(b"  ") else cell
+        if kept:
+            code += bytes([0x80 + len(kept) - 1]) + kept
+        if kept != cell:
+            code += bytes([0xE0 + len(cell) - len(kept) - 2])
+    return code
+
+
+def _descriptions(
+    columns: Mapping[str, str], row_count: int, first_rows: int, compressed: bool
+) -> list[bytes]:
     count = len(columns)
     names = "".join(columns).encode()
     name_pointers, attributes, name_at = b"", b"", 64
@@ -66,18 +87,20 @@ def _descriptions(columns: Mapping[str, str], row_count: int, first_rows: int) -
         "<Q32xQQ16xQ40xQ680x", 0xF7F7F7F7, row_bytes, row_count, count, first_rows
     )
     column_count = struct.pack("<QQ8x", 0xF6F6F6F6, count)
-    text = struct.pack("<qH62x", -3, name_at) + names
+    text = struct.pack("<qH10x52s", -3, name_at, sas.rle_compression * compressed) + names
     column_names = struct.pack("<q8x", -1) + name_pointers + bytes(12)
     column_attributes = struct.pack("<q8x", -4) + attributes + bytes(12)
     formats = [struct.pack("<q56x", -1026)] * count
     return [row_size, column_count, text, column_names, column_attributes, *formats]
 
 
-def _page(kind: int, descriptions: Sequence[bytes], records: Sequence[bytes]) -> bytes:
+def _page(
+    kind: int, descriptions: Sequence[bytes], records: Sequence[bytes], flags: bytes = b""
+) -> bytes:
     blocks = len(descriptions) + len(records)
     front, back = struct.pack("<32xHHH2x", kind, blocks, len(descriptions)), b""
     for description in descriptions:
         back = description + back
-        pointer = struct.pack("<QQ", PAGE_BYTES - len(back), len(description))
+        pointer = struct.pack("<QQ", PAGE_BYTES - len(back), len(description)) + flags
         front += pointer.ljust(_POINTER_BYTES, b"\0")
     return (front + b"".join(records)).ljust(PAGE_BYTES - len(back), b"\0") + back

@@ -23,6 +23,13 @@ def test_build_check_and_query(spark, tmp_path, capsys, caplog):
 
     assert main(["report", lake, "spread_by_travel_mode"]) == 0
     assert "ALASKA" in capsys.readouterr().out
+    assert main(["report", source, "repeated_source_keys"]) == 0
+    assert "5000000000" in capsys.readouterr().out
+    assert main(["merge", source, lake]) == 0
+    assert "inserted|    4" in capsys.readouterr().out
+    assert main(["report", str(tmp_path), "state_flows"]) == 1
+    assert "holds no arrival_files" in caplog.text
+
     output = str(tmp_path / "answer")
     statement = "SELECT count(*) FROM notification JOIN imm_visa ON code_of_imm_visa = imm_visa"
     assert main(["sql", lake, statement, "--output", output]) == 0

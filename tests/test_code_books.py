@@ -6,7 +6,8 @@ import pytest
 
 from landfall.model.labels import CodeBook, IncompleteCodeBookError
 from landfall.model.tables import MODES, ORIGINS, PORTS, VISAS
-from landfall.sources.code_books import load_code_books, parse_entries
+from landfall.sources.code_books import parse_entries
+from landfall.sources.files import load_code_books
 from tests.support.compare import rows_of
 from tests.support.records import CODE_BOOK, book, raw_frame, star_of
 

@@ -78,7 +78,7 @@ CASES = {
     ),
     "list_items": (list_items, "string", {" a; b ;;a;A": ["a", "b", "A"], " ; ": []}, []),
     "without_leading_zeros": (
-        lambda name: without_leading_zeros(F.col(name)),
+        without_leading_zeros,
         "string",
         {"00930": "930", "000": "0", "": "", " 01": " 01"},
         [],

@@ -64,14 +64,15 @@ def test_states_are_ranked_by_their_onward_flows(spark, request, tables):
     assert dict(state_spread_rank(spark, root).collect()) == pytest.approx(expected, abs=1e-12)
 
 
-def test_earliest_reach_equals_a_day_by_day_sweep(spark):
+@pytest.mark.parametrize("journeys_per_task", [0, 100], ids=["joined", "swept"])
+def test_earliest_reach_equals_following_each_start_by_hand(spark, journeys_per_task):
     dice, start_day = random.Random(3), date(2016, 4, 1)
     journeys = [
         (dice.randrange(9), dice.randrange(9), start_day + timedelta(dice.randrange(-2, 12)))
         for _ in range(40)
     ]
     expected = []
-    for start in range(10):
+    for start in range(40):
         reached = {start: start_day}
         for source, target, day in sorted(journeys, key=lambda journey: journey[2]):
             if reached.get(source, date.max) <= day:
@@ -79,5 +80,5 @@ def test_earliest_reach_equals_a_day_by_day_sweep(spark):
         expected += [(start, node, day) for node, day in reached.items()]
 
     timetable = spark.createDataFrame(journeys, "source bigint, target bigint, day date")
-    found = earliest_reach(spark.range(10).toDF("node"), timetable, start_day)
+    found = earliest_reach(spark.range(40).toDF("node"), timetable, start_day, journeys_per_task)
     assert rows_of(found) == sorted(expected)

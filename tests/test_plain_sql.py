@@ -1,9 +1,13 @@
 """Every job whose result SQL can state gives what its SQL gives, by plans that scale."""
 
+from functools import partial
+
 import pytest
 
 from landfall.catalog import entry_points
+from landfall.operators import joins
 from landfall.plain_sql import has_plain_sql, plain_sql
+from landfall.session import run_together
 from tests.support.compare import assert_matches_sql
 from tests.support.plans import assert_plans_scale, written_frames
 
@@ -11,11 +15,22 @@ JOBS = {name: job for name, job in entry_points().items() if has_plain_sql(name)
 
 
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("tables", ["sample_root", "awkward_root", "empty_root"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    root = request.getfixturevalue(tables)
+def test_job_matches_its_sql(spark, sample_root, awkward_root, empty_root, name):
+    def compare(root):
+        result = JOBS[name](spark.newSession(), root)
+        assert_matches_sql(result, root, plain_sql(name))
+        return result
+
+    # Small tables leave most cores idle, so the three folders are compared side by side.
+    comparisons = [partial(compare, root) for root in (sample_root, awkward_root, empty_root)]
     with written_frames() as written:
-        result = JOBS[name](spark, root)
-    assert_matches_sql(result, root, plain_sql(name))
-    if tables == "sample_root":
-        assert_plans_scale(result, *written)
+        results = run_together(spark, comparisons)
+    run_together(spark, [partial(assert_plans_scale, frame) for frame in results + written])
+
+
+@pytest.mark.parametrize(
+    "name", ["arrivals_decoded", "articles_during_stay", "fact_notification", "stream_feed_quality"]
+)
+def test_results_are_the_same_when_no_lookup_is_small(spark, awkward_root, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    assert_matches_sql(JOBS[name](spark, awkward_root), awkward_root, plain_sql(name))

@@ -22,12 +22,10 @@ def files_of(spark, *contents):
     return raw_frame(spark, "arrival_files", [delivery(*file) for file in enumerate(contents)])
 
 
-@pytest.mark.parametrize("rows_on_first_page", [0, 20])
+@pytest.mark.parametrize("layout", [{}, {"rows_on_first_page": 20}, {"compressed": True}], ids=str)
 @pytest.mark.parametrize("segment_bytes", [1, 3 * PAGE_BYTES, 2**30])
-def test_every_record_is_read_once_however_the_file_is_cut(
-    spark, rows_on_first_page, segment_bytes
-):
-    files = files_of(spark, sas_file(RECORDS, rows_on_first_page=rows_on_first_page))
+def test_every_record_is_read_once_however_the_file_is_cut(spark, layout, segment_bytes):
+    files = files_of(spark, sas_file(RECORDS, **layout))
     scanned = scan_sas(files, ARRIVAL_FIELDS, segment_bytes)
     expected = [[record[name] for name in ARRIVAL_FIELDS] for record in RECORDS]
     assert_same_rows(rows_of(scanned, *ARRIVAL_FIELDS), expected)
