@@ -10,7 +10,6 @@ from landfall.model.star import open_star
 from landfall.model.tables import ARRIVAL_ID
 from landfall.operators.frames import any_null
 from landfall.operators.joins import join_splitting_hot_keys
-from landfall.storage.scratch import materialize
 
 
 def air_travellers(arrivals: DataFrame) -> DataFrame:
@@ -25,11 +24,13 @@ def companions_on_board(arrivals: DataFrame, labels: Labels) -> DataFrame:
     """For each air traveller, the others on the flight and the listed states they all went to."""
     flight = ["imm_airline", "flight_no", "imm_port", "imm_arrival_date"]
     passengers = air_travellers(arrivals).where(~any_null([ARRIVAL_ID, *flight]))
-    flights = materialize(
+    listed_state = F.when(F.isnotnull("state_name"), F.col("imm_address")).alias("listed_state")
+    flights = (
         labels.with_state_name(passengers, "imm_address", "state_name")
-        .withColumn("listed_state", F.when(F.isnotnull("state_name"), F.col("imm_address")))
+        .groupBy(*flight, listed_state)
+        .count()
         .groupBy(flight)
-        .agg(F.count("*").alias("aboard"), F.count_distinct("listed_state").alias("address_states"))
+        .agg(F.sum("count").alias("aboard"), F.count("listed_state").alias("address_states"))
     )
     seated = passengers.select(ARRIVAL_ID, *flight)
     return join_splitting_hot_keys(seated, flights, flight, size="aboard").select(

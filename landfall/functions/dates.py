@@ -19,6 +19,11 @@ def moment_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def falls_between(day: Column, first: date, last: date) -> Column:
+    """Whether a date lies from `first` to `last`, both included."""
+    return day.between(day_literal(first), day_literal(last))
+
+
 def sas_days_between(days: str, first: date, last: date) -> Column:
     """Whether a SAS day count falls on a date from `first` to `last`."""
     start, end = (first - SAS_EPOCH).days, (last - SAS_EPOCH).days + 1

@@ -24,7 +24,7 @@ from landfall.model.star import Star, open_star
 from landfall.model.tables import ARRIVAL_ID, ARTICLE_ID
 from landfall.operators.dedupe import top_per_key
 from landfall.operators.frames import union_all
-from landfall.operators.joins import join_lookup, join_splitting_hot_keys
+from landfall.operators.joins import join_daily, join_lookup, join_splitting_hot_keys
 from landfall.storage.scratch import materialize
 
 AUDIENCE = ["imm_arrival_date", "state_code", "travel_mode", "visa_category"]
@@ -108,15 +108,23 @@ def best_articles(
     the smaller id. Only the first `count` of each such class can place, so only they are scored,
     however many articles there are.
     """
-    articles = news.dropna(subset=[ARTICLE_ID, "news_publish_time"]).withColumn(
-        "is_outbreak", is_outbreak_news(OUTBREAK_PATTERN_ANY_CASE)
+    ages = F.explode(F.sequence(F.lit(0), F.lit(max_age_days))).alias("age")
+    days_in_reach = (
+        profiles.select("imm_arrival_date", ages)
+        .select(F.date_sub("imm_arrival_date", F.col("age")).alias("news_publish_time"))
+        .distinct()
+    )
+    articles = (
+        join_daily(news, days_in_reach, "news_publish_time", "left_semi")
+        .where(F.isnotnull(ARTICLE_ID))
+        .withColumn("is_outbreak", is_outbreak_news(OUTBREAK_PATTERN_ANY_CASE))
     )
 
     def offered(rows: DataFrame, *place: str) -> DataFrame:
         alike = ["news_publish_time", "is_outbreak", *place]
         contenders = (
             top_per_key(rows.select(ARTICLE_ID, *alike), alike, [ARTICLE_ID], count)
-            .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max_age_days))))
+            .select("*", ages)
             .withColumn("imm_arrival_date", F.date_add("news_publish_time", F.col("age")))
             .withColumn("is_local", F.lit(bool(place)))
         )

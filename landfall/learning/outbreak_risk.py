@@ -10,6 +10,8 @@ does not estimate cases. For each week it uses only the four weeks before.
 * Exposure is taken per resident, and weighted by how old the state's cities are.
 """
 
+from datetime import MAXYEAR
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +40,11 @@ def outbreak_signal(news: DataFrame) -> DataFrame:
 
 
 def expected_imports(flows: DataFrame, residents: DataFrame) -> DataFrame:
-    """For each week and state, its `expected_visitors`, their weight and their main gateway."""
+    """For each week and state: its `expected_visitors`, the same weighted, and their gateway.
+
+    A gateway's load is 0.5 if its share of all entries equals its share of all residents, or if
+    its residents are unknown, and tends to 1 as it gets busier.
+    """
     ahead = flows.withColumnRenamed("week_start", "seen_in").withColumn(
         "week_start", weeks_after("seen_in", MEMORY_WEEKS)
     )
@@ -46,6 +52,7 @@ def expected_imports(flows: DataFrame, residents: DataFrame) -> DataFrame:
         ahead.groupBy("week_start")
         .agg(F.count_distinct("seen_in").alias("weeks_seen"), F.max("seen_in").alias("last_seen"))
         .where(F.date_add("last_seen", 7) == F.col("week_start"))
+        .where(F.year("week_start") <= MAXYEAR)
     )
     expected = (
         join_daily(ahead, weeks, "week_start")

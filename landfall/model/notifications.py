@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import day_literal
+from landfall.functions.dates import falls_between
 from landfall.model.star import Star
 from landfall.model.tables import ARRIVAL_ID, NOTIFICATIONS
 from landfall.operators.joins import join_lookup, join_same_day
@@ -40,7 +40,7 @@ class NotificationRules:
 
     def in_window(self, day: str) -> Column:
         """Whether a date column lies in the window."""
-        return F.col(day).between(day_literal(self.first_day), day_literal(self.last_day))
+        return falls_between(F.col(day), self.first_day, self.last_day)
 
     def in_period(self) -> Column:
         """Whether an arrival was reported in the chosen month and year."""

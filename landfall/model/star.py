@@ -5,10 +5,10 @@ from collections.abc import Callable
 from datetime import date, datetime
 from functools import cache, cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import day_literal, leading_date, moment_literal, sas_days_between
+from landfall.functions.dates import falls_between, leading_date, moment_literal, sas_days_between
 from landfall.model import dimensions
 from landfall.model.labels import CodeBook, Labels, qualifying_entries
 from landfall.model.tables import (
@@ -56,9 +56,9 @@ class Star(ABC):
     def labels(self) -> Labels:
         """The five lookup tables."""
 
+    @abstractmethod
     def focused_on(self, first_day: date, last_day: date) -> "Star":
-        """A star, cheaper if possible, with at least the arrivals and articles of these days."""
-        return self
+        """A cheaper star that has at least the arrivals and articles of these days."""
 
     def dimension(self, table: Table) -> DataFrame:
         """Any of the nine tables."""
@@ -73,20 +73,27 @@ class Star(ABC):
 
 
 class StoredStar(Star):
-    """The dimensions as a lake holds them."""
+    """The dimensions as a lake holds them; with a `focus`, only the arrivals that meet it."""
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, focus: Column | None = None):
         self.lake = lake
+        self._focus = focus
 
     def arrivals(self, *columns: str) -> DataFrame:
-        return self.lake.read(ARRIVALS).select(list(columns) or "*")
+        stored = self.lake.read(ARRIVALS)
+        chosen = stored if self._focus is None else stored.where(self._focus)
+        return chosen.select(list(columns) or "*")
 
     def personal(self) -> DataFrame:
         return self.lake.read(PERSONAL)
 
     def travellers(self, *columns: str) -> DataFrame:
-        same_id = dimensions.person_key(F.col(ARRIVAL_ID)) == F.col("imm_per_cic_id")
-        return self.arrivals(*_with_id(columns)).join(self.personal(), same_id)
+        (key,) = PERSONAL.key
+        arrivals, people = self.arrivals(*_with_id(columns)), self.personal()
+        arrivals = arrivals.withColumn(key, dimensions.person_key(F.col(ARRIVAL_ID)))
+        if self._focus is not None:
+            people = narrow_to_keys(people, F.col(key), arrivals)
+        return arrivals.join(people.hint("merge"), key)
 
     def news(self, *columns: str) -> DataFrame:
         return self.lake.read(NEWS).select(list(columns) or "*")
@@ -98,6 +105,9 @@ class StoredStar(Star):
     def labels(self) -> Labels:
         return Labels.from_lake(self.lake)
 
+    def focused_on(self, first_day: date, last_day: date) -> "StoredStar":
+        return StoredStar(self.lake, falls_between(F.col("imm_arrival_date"), first_day, last_day))
+
 
 class RawStar(Star):
     """The dimensions as they follow from raw records, computed when they are used.
@@ -143,9 +153,7 @@ class RawStar(Star):
     def focused_on(self, first_day: date, last_day: date) -> "RawStar":
         arrivals, articles = self.source("arrivals"), self.source("articles")
         arrives = sas_days_between("arrdate", first_day, last_day)
-        appears = leading_date("publish_time").between(
-            day_literal(first_day), day_literal(last_day)
-        )
+        appears = falls_between(leading_date("publish_time"), first_day, last_day)
         # A filter cannot go below the deduplication, since the version that wins may fail it.
         # Ids that have no version on these days can go, though.
         steps = [

@@ -35,6 +35,11 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a join side with unique keys for broadcast if it measures small, else for a merge."""
+    return rows.hint("broadcast" if measured_bytes(rows) <= BROADCAST_LIMIT_BYTES else "merge")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import moment_literal
 from landfall.model.dimensions import typed_arrivals
 from landfall.model.tables import ARRIVAL_ID, ARRIVALS
+from landfall.operators.joins import broadcast_if_small
 from landfall.sources.deliveries import read_source
 from landfall.storage.lake import Lake
 from landfall.storage.scratch import materialize
@@ -49,5 +50,5 @@ def arrival_corrections_merge(
     is_delivery = F.col(VERSION) >= moment_literal(delivery_from)
     upsert_newest(lake, CURRENT_ARRIVALS, arrival_versions(raw.where(~is_delivery)))
     actions = merge_delivery(raw.where(is_delivery), lake)
-    merged = lake.read(CURRENT_ARRIVALS).join(actions, ARRIVAL_ID, "left")
+    merged = lake.read(CURRENT_ARRIVALS).join(broadcast_if_small(actions), ARRIVAL_ID, "left")
     return merged.fillna({"merge_action": "unchanged"})

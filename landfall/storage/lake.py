@@ -1,6 +1,7 @@
 """A lake: plain Parquet tables under one root, opened by name with their declared schemas."""
 
 import json
+import secrets
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -177,11 +178,12 @@ class Lake:
         if rebalance:
             width = [max(task_count(self.spark), _MIN_WRITE_WIDTH)] if table.partition_by else []
             rows = rows.hint("rebalance", *width, *table.partition_by)
+        options = {
+            "partitionOverwriteMode": overwrite,
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+            # A commit takes every finished task of its attempt, even those of a killed write.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+        writer = rows.write.mode(mode).options(**options).partitionBy(*table.partition_by)
         with tuned(rows.sparkSession, _SHARE_SMALL_PARTITIONS if table.partition_by else {}):
-            (
-                rows.write.mode(mode)
-                .option("partitionOverwriteMode", overwrite)
-                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .partitionBy(*table.partition_by)
-                .parquet(self.path(table).uri)
-            )
+            writer.parquet(self.path(table).uri)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.dedupe import newest_per_key, outranks
-from landfall.operators.joins import narrow_to_keys, without_keys
+from landfall.operators.joins import broadcast_if_small, narrow_to_keys, without_keys
 from landfall.storage.lake import Lake, Rewrite
 from landfall.storage.scratch import Scratch
 from landfall.storage.table import Table
@@ -38,7 +38,7 @@ def rewrite_with(stored: DataFrame, winners: DataFrame, table: Table) -> Rewrite
     previous = F.col("previous")
     left_behind = F.when(previous.isNotNull(), table.partition_of(previous))
     partitions = _partitions(winners, F.explode(F.array(table.partition_of(), left_behind)))
-    replaced = winners.where(previous.isNotNull()).select(*table.key)
+    replaced = broadcast_if_small(winners.where(previous.isNotNull()).select(*table.key))
     kept = stored.where(table.within(partitions)).join(replaced, list(table.key), "left_anti")
     return Rewrite(table, kept.unionByName(winners.drop("previous")), partitions)
 
@@ -55,14 +55,11 @@ def upsert_newest(lake: Lake, table: Table, incoming: DataFrame) -> None:
 
 
 def upsert(lake: Lake, table: Table, rows: DataFrame) -> None:
-    """Store rows in place of those with the same key. The key must decide the partition."""
+    """Store rows in place of those with the same key, which must decide their partition."""
     with Scratch(lake.spark) as scratch:
         rows = scratch.keep(rows)
-        stored = lake.stored_rows(table)
-        partitions = None
-        if table.partition_by:
-            partitions = _partitions(rows, table.partition_of())
-            stored = stored.where(table.within(partitions))
+        partitions = _partitions(rows, table.partition_of())
+        stored = lake.stored_rows(table).where(table.within(partitions))
         merged = without_keys(stored, rows, table.key).unionByName(rows)
         lake.update(Rewrite(table, merged, partitions))
 

@@ -180,6 +180,6 @@ def test_the_ranking_is_relearned_when_behaviour_changes(spark):
     ],
 )
 def test_odd_and_empty_tables_give_valid_answers(spark, request, tables, model, is_valid):
-    answers = model(spark, request.getfixturevalue(tables)).selectExpr(is_valid).collect()
-    assert all(answer for (answer,) in answers)
+    answers = model(spark, request.getfixturevalue(tables)).selectExpr(is_valid, "*").collect()
+    assert all(answer[0] for answer in answers)
     assert answers or tables == "empty_root"

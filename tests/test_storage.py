@@ -12,6 +12,7 @@ from landfall.storage.lake import Lake, MissingTableError, Rewrite
 from landfall.storage.releases import Releases
 from landfall.storage.scratch import Scratch, shared_folder
 from landfall.storage.table import Table
+from landfall.storage.upserts import append_new
 from tests.support.compare import rows_of
 from tests.support.faults import Stopped, stopping
 
@@ -87,6 +88,15 @@ def test_replacing_a_table_cancels_its_stopped_update(filled):
     assert rows_of(filled.read(NOTES)) == [(DAY_2, "rebuilt")]
 
 
+def test_an_append_does_not_adopt_the_files_that_a_killed_one_left_uncommitted(filled):
+    new = notes(filled, [(DAY_2, "new")])
+    # Where Spark's committer keeps a finished task's files until the whole job has succeeded.
+    leftovers = filled.path(NOTES) / "_temporary/0/task_of_a_killed_job"
+    new.write.partitionBy("day").parquet(leftovers.uri)
+    append_new(filled, NOTES, new)
+    assert rows_of(filled.read(NOTES).where("note = 'new'")) == [(DAY_2, "new")]
+
+
 def test_readers_get_the_release_published_last(spark, tmp_path):
     releases = Releases(spark, str(tmp_path))
     assert releases.current() is None
