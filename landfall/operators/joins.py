@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.operators.frames import union_all
+from landfall.operators.frames import any_null, union_all
 from landfall.session import task_count
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _FIELD_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _MAX_HOT_KEYS = 10_000
+_LOOKUP_SALTS = 32
 _TILES_PER_TASK = 4
 
 
@@ -56,7 +57,8 @@ def join_lookup(
         size_bytes = measured_bytes(lookup)
     if size_bytes <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salts = F.lit(task_count(rows.sparkSession))
+    # Each salt costs a copy of the lookup. Adaptive execution splits whatever is still too large.
+    salts = F.lit(_LOOKUP_SALTS)
     left = rows.withColumn("_salt", _one_of(salts, rows))
     return _join_salted(left, lookup.withColumn("_salt", _all_of(salts)), keys, how)
 
@@ -80,7 +82,7 @@ def join_splitting_hot_keys(
     size: str | None = None,
     rows_per_task: int = 200_000,
 ) -> DataFrame:
-    """Join a table with one row per key, too large to broadcast, salting only the hot keys.
+    """Join a table with few rows per key, too large to broadcast, salting only the hot keys.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate, which is the
     usual case when group totals go back onto their rows. `size` names the column of `per_key`
@@ -99,7 +101,9 @@ def join_splitting_hot_keys(
         .limit(_MAX_HOT_KEYS)
     )
     salts = F.coalesce(F.ceil(F.col("_size") / rows_per_task), F.lit(1))
-    left = rows.join(hot, keys, "left").withColumn("_salt", _one_of(salts, rows)).drop("_size")
+    # Rows with a null key match nothing, so they may go anywhere.
+    salt = F.when(any_null(keys), F.xxhash64(*rows.columns)).otherwise(_one_of(salts, rows))
+    left = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_size")
     right = per_key.join(hot, keys, "left").withColumn("_salt", _all_of(salts)).drop("_size")
     return _join_salted(left, right, keys, how)
 

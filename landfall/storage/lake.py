@@ -86,9 +86,9 @@ class Lake:
         """Replace several independent tables at once."""
         run_together(self.spark, [partial(self.replace, *item) for item in tables.items()])
 
-    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+    def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        self._write(table, rows, "append", rebalance)
+        self._write(table, rows, "append", rebalance=True)
 
     def replace_partitions(
         self,
@@ -97,8 +97,13 @@ class Lake:
         partitions: Collection[str] = (),
         rebalance: bool = True,
     ) -> None:
-        """Replace the partitions that `rows` fall in, and empty the rest of those named."""
+        """Replace the partitions that `rows` fall in, and empty the rest of those named.
+
+        A table that does not exist starts out empty. One that was left unfinished stays so.
+        """
         folder = self.path(table)
+        if not folder.names():
+            (folder / _FINISHED).write_text("")
         earlier_files = {partition: (folder / partition).names() for partition in partitions}
         self._write(table, rows, "overwrite", rebalance, overwrite="dynamic")
         # A dynamic overwrite skips partitions that get no rows, so their old files remain.
@@ -106,7 +111,6 @@ class Lake:
             if names and (folder / partition / names[-1]).exists():
                 nothing = no_rows(self.spark, table.columns).drop(*table.partition_by)
                 nothing.write.mode("overwrite").parquet((folder / partition).uri)
-        (folder / _FINISHED).write_text("")
 
     def update(self, rewrite: Rewrite, *companions: Rewrite) -> None:
         """Rewrite a table from its own rows, losing nothing if the job stops midway.

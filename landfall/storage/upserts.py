@@ -45,8 +45,9 @@ def rewrite_with(stored: DataFrame, winners: DataFrame, table: Table) -> Rewrite
 
 def upsert_newest(lake: Lake, table: Table, incoming: DataFrame) -> None:
     """Keep the newest version of each key. Repeating or reordering deliveries changes nothing."""
-    if not lake.path(table).exists() and not lake.has(table):
-        lake.replace(table, newest_per_key(incoming.select(*table.columns), table.key, VERSION))
+    if not lake.has(table) and not lake.path(table).exists():
+        newest = newest_per_key(incoming.select(*table.columns), table.key, VERSION)
+        lake.replace_partitions(table, newest)
         return
     stored = lake.stored_rows(table)
     with Scratch(lake.spark) as scratch:

@@ -40,9 +40,8 @@ def test_delivered_files_become_ten_tables(undisturbed):
     lake, sizes = undisturbed
     assert {row.table_name: (row.row_count, row.partition_count) for row in sizes} == EXPECTED_SIZES
     assert [row.table_name for row in sizes if row.layer == "fact_table"] == ["notification"]
-    assert rows_of(lake.read(UNREADABLE_FILES), "file_name") == [
-        ("june.sas7bdat",), ("keyless.csv",)
-    ]
+    skipped = rows_of(lake.read(UNREADABLE_FILES), "file_name")
+    assert skipped == [("june.sas7bdat",), ("keyless.csv",)]
     assert rows_of(fact_grain_report(lake), "observed_rows", "passed") == [(0, True), (12, True)]
 
 
@@ -102,9 +101,8 @@ def test_only_a_lake_that_passes_is_released(spark, tmp_path):
 
     current = find_lake(spark, str(tmp_path))
     assert current.root.uri == released.root.uri
-    assert rows_of(current.read(NOTIFICATIONS), "imm_per_cic_id", "news_cord_uid") == [
-        ("6.0", "a1")
-    ]
+    fact = current.read(NOTIFICATIONS)
+    assert rows_of(fact, "imm_per_cic_id", "news_cord_uid") == [("6.0", "a1")]
 
 
 @pytest.mark.parametrize(

@@ -35,9 +35,8 @@ def test_the_rules_are_parameters(spark):
     )
     may = date(2016, 5, 1)
     rules = NotificationRules(may, may, 5, min_group_count=9, min_median_age=40, max_median_age=50)
-    assert rows_of(notification_fact(star, rules), "news_cord_uid", "cidemo_city") == [
-        ("may", "Nome")
-    ]
+    fact = notification_fact(star, rules)
+    assert rows_of(fact, "news_cord_uid", "cidemo_city") == [("may", "Nome")]
     with pytest.raises(ValueError):
         NotificationRules(first_day=may)
 

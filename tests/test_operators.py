@@ -25,8 +25,8 @@ def versions(spark):
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    """Half of the rows have key 0, some have none, and the rest are spread over many keys."""
-    key = F.expr("CASE WHEN id < 3000 THEN 0 WHEN id >= 3100 THEN id % 500 END")
+    """A third of the rows have key 0, a third have none, and the rest have many keys."""
+    key = F.expr("CASE WHEN id < 2000 THEN 0 WHEN id >= 4000 THEN id % 500 END")
     return spark.range(6000).withColumn("key", key)
 
 
@@ -76,7 +76,7 @@ def test_hot_keys_are_split_and_no_row_is_lost(spark, skewed, size):
     joined = joins.join_splitting_hot_keys(skewed, totals, ["key"], "left", size, rows_per_task=50)
     assert rows_of(joined) == rows_of(skewed.join(totals, "key", "left"))
     with tuned(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert largest_task_share(joined.where("count > 0")) < 0.3
+        assert largest_task_share(joined) < 0.3
 
 
 def test_same_day_join_spreads_one_hot_day_over_all_tasks(spark, skewed):

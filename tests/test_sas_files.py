@@ -58,9 +58,8 @@ def test_damaged_files_give_no_records_and_stop_nothing(spark):
     counts = [count for _, count in rows_of(inspect_sas(files), "file_id", "record_count")]
     assert counts == [500, 0, 3, *[None] * len(damaged)]
     scanned = scan_sas(files, ARRIVAL_FIELDS, segment_bytes=PAGE_BYTES)
-    assert rows_of(scanned.where("problem IS NULL").groupBy("file_id").count()) == [
-        (0, 500), (2, 3)
-    ]
+    records = scanned.where("problem IS NULL")
+    assert rows_of(records.groupBy("file_id").count()) == [(0, 500), (2, 3)]
     assert scanned.where("problem IS NOT NULL").count() == len(damaged)
 
 

@@ -41,6 +41,7 @@ def test_null_partitions_column_order_and_empty_tables_survive_storage(filled):
 
 def test_a_table_without_its_finishing_mark_is_missing(lake):
     notes(lake, FIRST_NOTES).drop("day").write.parquet((lake.path(NOTES) / "day=2016-04-01").uri)
+    lake.replace_partitions(NOTES, notes(lake, [(DAY_2, "a later partition finishes nothing")]))
     for table in (NOTES, TOTALS):
         with pytest.raises(MissingTableError):
             lake.read(table)
