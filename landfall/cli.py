@@ -42,7 +42,7 @@ from landfall.streaming.updates import start_arrival_updates, start_news_updates
 
 logger = logging.getLogger(__name__)
 
-type Command = Callable[[SparkSession, argparse.Namespace], None]
+Command = Callable[[SparkSession, argparse.Namespace], None]
 
 REFRESHES = {
     "cities": demographics_weekly_merge,

@@ -63,5 +63,10 @@ def each_day(first: date, last: date) -> Column:
 
 
 def event_time(day: Column) -> Column:
-    """The start of a date in UTC. Watermarks accept neither dates nor wall-clock times."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
+    """The start of a date in UTC, since watermarks accept neither dates nor wall-clock times.
+
+    A watermark starts at 1970 and would drop everything up to then, so those dates all count as
+    2 January 1970. Keep the date itself in the key.
+    """
+    days = F.greatest(F.unix_date(day), F.lit(1))
+    return F.timestamp_seconds(days.cast("bigint") * _SECONDS_PER_DAY)

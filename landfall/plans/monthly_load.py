@@ -15,7 +15,7 @@ from landfall.operators.dedupe import smallest_per_key
 from landfall.sources.deliveries import read_source
 from landfall.storage.lake import Lake
 
-type Month = tuple[int | None, int | None]
+Month = tuple[int | None, int | None]
 
 MONTHLY_ARRIVALS = replace(
     ARRIVALS, name="arrivals_by_month", key=["imm_year", "imm_month", ARRIVAL_ID]

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.model.star import RawStar
+from landfall.model.star import RawStar, find_lake
 from landfall.model.tables import ARRIVALS, DIMENSIONS, NEWS, PERSONAL, STAR_TABLES
 from landfall.operators.frames import any_null, literal_rows, no_rows, union_all
 from landfall.plans.dimensions import store_dimensions
@@ -186,9 +186,11 @@ def check_not_empty(
 
 def _to_check(spark: SparkSession, source_root: str, lake_root: str | None) -> tuple[RawStar, Lake]:
     """The given lake as it is or, without one, a trial build from the sources."""
-    star, lake = RawStar.at(spark, source_root), Lake(spark, lake_root)
-    if lake_root is None:
-        store_dimensions(star, lake)
+    star = RawStar.at(spark, source_root)
+    if lake_root is not None:
+        return star, find_lake(spark, lake_root) or Lake(spark, lake_root)
+    lake = Lake(spark)
+    store_dimensions(star, lake)
     return star, lake
 
 

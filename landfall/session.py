@@ -5,10 +5,13 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _tuning_lock = threading.Lock()
@@ -51,7 +54,7 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
                     spark.conf.unset(key)
 
 
-def run_together[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so small ones fill the cores large ones leave.
 
     Every step has ended by the time this returns or raises.

@@ -125,33 +125,44 @@ def _read_layout(content: bytes) -> _Layout:
     reader = _open(stream)
     # The reader has consumed the column descriptions and the first page that holds rows.
     preamble_bytes = stream.tell()
-
-    page_header = sas.page_bit_offset_x64 if reader.U64 else sas.page_bit_offset_x86
-    page_rows = []
-    for start in range(preamble_bytes - page_bytes, end, page_bytes):
-        kind, blocks, descriptions = struct.unpack_from(
-            reader.byte_order + "HHH", content, start + page_header
-        )
-        kind &= sas.page_type_mask2
-        has_rows = kind == sas.page_data_type or (kind == sas.page_mix_type and not page_rows)
-        page_rows.append(blocks - descriptions if has_rows else 0)
-    if not reader.compression and sum(page_rows) == reader.row_count:
-        _check_columns(reader, page_rows, page_bytes)
+    starts = range(preamble_bytes - page_bytes, end, page_bytes)
+    pages = [memoryview(content)[start : start + page_bytes] for start in starts]
+    page_rows = [_rows_on(page, reader, is_first=not number) for number, page in enumerate(pages)]
+    if _has_plain_rows(reader) and None not in page_rows and sum(page_rows) == reader.row_count:
         return _Layout(None, reader.row_count, preamble_bytes, page_bytes, tuple(page_rows[1:]))
-    # The page headers do not account for the rows, so only decoding shows that all are there.
+    # The headers do not vouch for the rows, so only decoding shows that all of them are there.
     return _Layout(row_count=sum(len(chunk) for chunk in _chunks(reader, reader.row_count)))
 
 
-def _check_columns(reader: SAS7BDATReader, page_rows: list[int], page_bytes: int) -> None:
-    """Reject now what would otherwise fail after other segments have given their rows."""
-    widths = reader.column_data_lengths()
-    if (
-        not 0 < reader.column_count == len(widths) <= len(reader.column_names)
-        or (reader.column_data_offsets() + widths > reader.row_length).any()
-        or (widths[reader.column_types() == b"d"] > 8).any()
-        or max(page_rows, default=0) * reader.row_length > page_bytes
-    ):
-        raise ValueError("the column descriptions do not fit the rows")
+def _has_plain_rows(reader: SAS7BDATReader) -> bool:
+    """Whether rows are uncompressed, and every column is described and lies within them."""
+    offsets, widths = reader.column_data_offsets(), reader.column_data_lengths()
+    return (
+        not reader.compression
+        and 0 < reader.column_count == len(widths) <= len(reader.column_names)
+        and (offsets <= reader.row_length - widths).all()
+        and (widths[reader.column_types() == b"d"] <= 8).all()
+    )
+
+
+def _rows_on(page: memoryview, reader: SAS7BDATReader, is_first: bool) -> int | None:
+    """The rows that a page's header announces, or None if that header is not plausible."""
+    header_at = sas.page_bit_offset_x64 if reader.U64 else sas.page_bit_offset_x86
+    kind, blocks, descriptions = struct.unpack_from(reader.byte_order + "HHH", page, header_at)
+    kind &= sas.page_type_mask2
+    rows = blocks - descriptions
+    pointers_end = header_at + sas.subheader_pointers_offset + descriptions * _pointer_bytes(reader)
+    fits = rows > 0 and pointers_end + rows * reader.row_length <= len(page)
+    if kind == sas.page_data_type:
+        return rows if fits and not descriptions else None
+    if kind == sas.page_mix_type:
+        stated = min(reader.row_count, reader._mix_page_row_count)
+        return rows if fits and is_first and rows == stated else None
+    return 0 if is_first or kind not in sas.page_meta_types else None
+
+
+def _pointer_bytes(reader: SAS7BDATReader) -> int:
+    return sas.subheader_pointer_length_x64 if reader.U64 else sas.subheader_pointer_length_x86
 
 
 def _segments(file: dict, segment_bytes: int) -> Iterator[dict]:

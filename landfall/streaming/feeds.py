@@ -1,5 +1,6 @@
 """Where streams come from: landing folders of Parquet files, live or replayed from history."""
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from itertools import pairwise
@@ -15,7 +16,10 @@ from landfall.sources.deliveries import read_source
 from landfall.sources.tables import SOURCE_COLUMNS
 from landfall.storage.scratch import Scratch
 
+logger = logging.getLogger(__name__)
+
 REPLAY_BATCHES = 3
+_POLL_SECONDS = 5
 
 
 def open_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,11 +28,17 @@ def open_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for queries to end. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    """Wait for queries to end, warning of any rows that a watermark drops.
+
+    If one query fails, the others are stopped and its error is raised.
+    """
+    running, last_reported = list(queries), {}
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            ended = [query for query in running if query.awaitTermination(_POLL_SECONDS)]
+            for query in running:
+                last_reported[query.id] = _warn_of_drops(query, last_reported.get(query.id, -1))
+            running = [query for query in running if query not in ended]
     finally:
         for query in running:
             query.stop()
@@ -70,6 +80,15 @@ def replay_sources(
     replay({name: read_source(spark, source_root, name) for name in names}, start)
 
 
+def _warn_of_drops(query: StreamingQuery, after_batch: int) -> int:
+    """Log the batches after a given one that dropped rows, and return the last batch seen."""
+    batches = [batch for batch in query.recentProgress if batch.batchId > after_batch]
+    for batch in batches:
+        if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+            logger.warning("batch %d dropped rows of days that had already closed", batch.batchId)
+    return max((batch.batchId for batch in batches if batch.numInputRows), default=after_batch)
+
+
 def _receipt_periods(histories: Iterable[DataFrame], count: int) -> list[Column]:
     received = F.col("received_at")
     stamps = union_all(rows.select(received) for rows in histories)

@@ -35,10 +35,10 @@ def match_streams(arrivals: DataFrame, articles: DataFrame, shards: int = 64) ->
     outbreak_news = typed_news(articles, "received_at").where(is_outbreak_news())
     versions = typed_arrivals(arrivals, "received_at")
     travellers = _first_sights(versions, ARRIVAL_ID, "imm_arrival_date")
-    news = _first_sights(outbreak_news, ARTICLE_ID, "news_publish_time").drop("match_date")
+    news = _first_sights(outbreak_news, ARTICLE_ID, "news_publish_time")
     return travellers.withColumn("shard", F.pmod(F.hash(ARRIVAL_ID), F.lit(shards))).join(
         news.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))),
-        ["opens_at", "shard"],
+        ["opens_at", "match_date", "shard"],
     )
 
 
@@ -68,5 +68,5 @@ def _first_sights(versions: DataFrame, key: str, day: str) -> DataFrame:
         thin_repeats(versions.where(F.isnotnull(key) & while_open).select(key, day))
         .select(key, F.col(day).alias("match_date"), event_time(F.col(day)).alias("opens_at"))
         .withWatermark("opens_at", f"{WAIT_DAYS + DISORDER_DAYS} days")
-        .dropDuplicates([key, "opens_at"])
+        .dropDuplicates()
     )

@@ -20,7 +20,7 @@ from tests.support.records import delivery, raw_frame
 
 FORMAT = DelimitedFormat(",", {"id": "Id", "text": "Long-Text"}, "Id")
 
-# Each text, and the records in it.
+# Each text, made up for the test and often malformed on purpose, and the records in it.
 CASES = {
     'id,long-text\n1,"a,""b""\r\nc"\r\n\r\n\n2, d \\\n': [("1", 'a,"b"\r\nc'), ("2", " d \\")],
     'other,"LONG-TEXT",ID\nx,y,1,surplus\nx\n': [("1", "y"), (None, None)],

@@ -1,6 +1,7 @@
 """SAS files: what is written is read back, and damaged files give nothing."""
 
 import io
+import random
 import struct
 
 import pandas as pd
@@ -16,13 +17,14 @@ from tests.support.records import arrival, delivery, raw_frame, write_sources
 from tests.support.sas_writer import PAGE_BYTES, sas_file
 
 RECORDS = [arrival(number, depdate=None, i94port=" é") for number in range(500)]
+LAYOUTS = [{}, {"rows_on_first_page": 20}, {"compressed": True}]
 
 
 def files_of(spark, *contents):
     return raw_frame(spark, "arrival_files", [delivery(*file) for file in enumerate(contents)])
 
 
-@pytest.mark.parametrize("layout", [{}, {"rows_on_first_page": 20}, {"compressed": True}], ids=str)
+@pytest.mark.parametrize("layout", LAYOUTS, ids=str)
 @pytest.mark.parametrize("segment_bytes", [1, 3 * PAGE_BYTES, 2**30])
 def test_every_record_is_read_once_however_the_file_is_cut(spark, layout, segment_bytes):
     files = files_of(spark, sas_file(RECORDS, **layout))
@@ -63,6 +65,22 @@ def test_damaged_files_give_no_records_and_stop_nothing(spark):
     assert scanned.where("problem IS NOT NULL").count() == len(damaged)
 
 
+def test_a_file_with_any_byte_changed_gives_all_its_announced_records_or_none(spark):
+    dice, files = random.Random(6), []
+    for layout in LAYOUTS:
+        sound = sas_file(RECORDS[:100], **layout)
+        in_use = [place for place in range(2 * PAGE_BYTES + 40) if sound[place]]
+        for _ in range(300):
+            damaged = bytearray(sound)
+            damaged[dice.choice(in_use)] = dice.choice([0, 1, 2, 121, 255])
+            files.append(delivery(0, bytes(damaged)) | {"file_id": len(files)})
+    files = raw_frame(spark, "arrival_files", files)
+    announced = inspect_sas(files).where("record_count > 0")
+    records = scan_sas(files, ARRIVAL_FIELDS, PAGE_BYTES).where("problem IS NULL")
+    counts = rows_of(records.groupBy("file_id").count())
+    assert counts == rows_of(announced, "file_id", "record_count")
+
+
 def test_unreadable_files_are_named_in_the_log(spark, tmp_path, caplog):
     root = write_sources(
         tmp_path, arrival_files=[delivery(1, sas_file(RECORDS)), delivery(2, b"?")]

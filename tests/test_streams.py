@@ -112,6 +112,19 @@ def test_closed_days_leave_the_state_and_late_records_are_set_aside(arrivals, la
     assert [state.numRowsTotal for state in queries[0].lastProgress.stateOperators] == [1, 1]
 
 
+def test_days_before_1970_count_and_rows_far_out_of_order_are_warned_of(arrivals, lake, caplog):
+    in_1960 = [arrival(1, arrdate=day, received_at=datetime(1960, 1, 2)) for day in (0, 1)]
+    in_july = [arrival(2, arrdate=APRIL_1 + 91, received_at=datetime(2016, 7, 1))]
+    for batch in (in_1960, in_july, in_july, [arrival(3)]):
+        assert "dropped" not in caplog.text
+        arrivals.deliver(batch)
+        await_all(start_port_counts(arrivals.stream, StreamSink(lake)))
+    assert "batch 3 dropped rows" in caplog.text
+    days = [date(1960, 1, 1), date(1960, 1, 2), date(2016, 7, 1)]
+    counts = rows_of(lake.read(PORT_COUNTS), "imm_arrival_date", "travellers")
+    assert counts == [(day, 1) for day in days]
+
+
 def test_either_side_of_a_match_may_come_first_and_repeats_add_nothing(arrivals, articles, lake):
     in_time, too_late = datetime(2016, 4, 3, 23), datetime(2016, 4, 4)
     batches = [
