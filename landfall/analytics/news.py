@@ -60,9 +60,11 @@ def count_words(news: DataFrame) -> DataFrame:
     An article emits all its words and then its distinct ones, so both counts come from one
     aggregation by word, and no pair of article and word is shuffled.
     """
-    uses = news.select(words("news_abstract").alias("words")).select(
-        F.size("words").alias("word_count"),
-        F.posexplode(F.concat("words", F.array_distinct("words"))).alias("position", "word"),
+    all_then_distinct = F.concat("words", F.array_distinct("words"))
+    uses = (
+        news.select(words("news_abstract").alias("words"))
+        .withColumn("word_count", F.size("words"))
+        .select("word_count", F.posexplode(all_then_distinct).alias("position", "word"))
     )
     in_text = F.col("position") < F.col("word_count")
     return uses.groupBy("word").agg(

@@ -49,6 +49,7 @@ def build_star(
 
     missing = [table for table in DIMENSIONS if not is_done(table)]
     if missing and is_done(NOTIFICATIONS):
+        # The fact counts as finished only together with the dimensions that it was built from.
         (lake.path(NOTIFICATIONS) / _RUN_MARK).write_text("")
     run_together(lake.spark, [partial(store, table, star.dimension(table)) for table in missing])
     if not is_done(NOTIFICATIONS):

@@ -61,11 +61,10 @@ class DelimitedFormat:
 
     def inspect(self, files: DataFrame) -> DataFrame:
         """Add each file's `record_count` or, if it is unreadable, the `problem`."""
-        problem = f"the header lacks {self.required_header}"
-        record_count = F.size(self._records(_text())) - 1
-        return files.withColumn(
-            "problem", F.when(~self._is_readable(self._header()), problem)
-        ).withColumn("record_count", F.when(F.isnull("problem"), record_count.cast("bigint")))
+        lacks_header = ~self._is_readable(self._header())
+        problem = F.when(lacks_header, f"the header lacks {self.required_header}")
+        count = F.when(F.isnull("problem"), F.size(self._records(_text())) - 1)
+        return files.withColumn("problem", problem).withColumn("record_count", count.cast("bigint"))
 
     def _field_pattern(self) -> str:
         quoted_part = r'(?:"(?:[^"]++|"")*+"?+)?+'
@@ -96,6 +95,6 @@ def _text() -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(
-        field
-    )
+    """A field without its outer quotes, and with each doubled quote made single."""
+    stripped = F.regexp_replace(field, r'\A"|"("?)', "$1")
+    return F.when(field.startswith('"'), stripped).otherwise(field)

@@ -90,6 +90,7 @@ def _warn_of_drops(query: StreamingQuery, after_batch: int) -> int:
 
 
 def _receipt_periods(histories: Iterable[DataFrame], count: int) -> list[Column]:
+    """Conditions that split the rows, by time of receipt, into periods of about equal size."""
     received = F.col("received_at")
     stamps = union_all(rows.select(received) for rows in histories)
     starts = F.percentile_approx(received, [number / count for number in range(count)], 100)
