@@ -16,7 +16,8 @@ from landfall.learning.stay_length import predict_stays, stay_length_model, usua
 from landfall.learning.travel_mode import impute_modes, travel_mode_imputation
 from landfall.model.star import RawStar
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.records import APRIL_1, arrival, article, city, star_of
+from tests.support.plans import assert_plans_scale, written_frames
+from tests.support.records import APRIL_1, arrival, article, city, star_of, write_sources
 
 OCTOBER = date(2016, 10, 1)
 LATER = APRIL_1 + 200
@@ -87,6 +88,17 @@ def test_the_forecast_against_each_states_mean(spark, data_folder, scale, allowe
     assert len(days) == 14 * len(means) and (days.forecast >= 0).all()
 
 
+def test_arrivals_after_the_training_period_do_not_move_the_forecast(spark, tmp_path):
+    november = [arrival(key, arrdate=APRIL_1 + 220 + key) for key in range(20)]
+    december = [arrival(key, arrdate=APRIL_1 + 244) for key in range(100, 200)]
+    quiet, busy = (
+        state_arrivals_forecast(spark, write_sources(tmp_path / name, arrivals=arrivals))
+        for name, arrivals in [("quiet", november), ("busy", november + december)]
+    )
+    assert_same_rows(busy.drop("actual").collect(), quiet.drop("actual").collect())
+    assert rows_of(busy.where("actual > 0").drop("forecast")) == [("AK", date(2016, 12, 1), 100)]
+
+
 def test_segments_are_tight_and_equal_points_share_one(spark, sample_root):
     people = table_of(traveller_segments(spark, sample_root))
     points = pd.DataFrame({"age": people.age, "stay": np.log1p(people.stay_days)})
@@ -180,6 +192,9 @@ def test_the_ranking_is_relearned_when_behaviour_changes(spark):
     ],
 )
 def test_odd_and_empty_tables_give_valid_answers(spark, request, tables, model, is_valid):
-    answers = model(spark, request.getfixturevalue(tables)).selectExpr(is_valid, "*").collect()
+    with written_frames() as written:
+        result = model(spark, request.getfixturevalue(tables))
+    assert_plans_scale(result, *written)
+    answers = result.selectExpr(is_valid, "*").collect()
     assert all(answer[0] for answer in answers)
     assert answers or tables == "empty_root"
