@@ -25,9 +25,7 @@ def group_by_shared_address(raw: DataFrame) -> DataFrame:
     )
     links = join_splitting_hot_keys(listings.distinct(), shared, ["address"], size="uses")
     members = connected_components(links.select("node", "first"))
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("group_uid"), F.count("*").alias("group_size")
-    )
+    groups = members.groupBy("component").agg(F.count("*").alias("group_size"))
     grouped = join_splitting_hot_keys(members, groups, ["component"], size="group_size")
     return (
         versions.select("node")
@@ -35,7 +33,7 @@ def group_by_shared_address(raw: DataFrame) -> DataFrame:
         .join(grouped, "node", "left")
         .select(
             F.col("node").alias(ARTICLE_ID),
-            F.coalesce("group_uid", "node").alias("group_uid"),
+            F.coalesce("component", "node").alias("group_uid"),
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
     )

@@ -1,77 +1,111 @@
-"""Connected components by randomized contraction.
-
-In each pass every node joins the neighbour, or itself, with the smallest hash. That shrinks any
-graph by a constant factor on average, long chains included, so the passes are logarithmic in its
-size (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+"""Connected components by alternating star operations that know how nodes are partitioned.
+
+Every link points from a node to a smaller one. A pass sends each link to its larger end and then
+to both ends, and each time a task replaces the links it sees by stars. The passes are about
+logarithmic in the longest chain (Kiveris et al., "Connected components in MapReduce and beyond",
+2014). A star has two levels: a node points to the smallest member in its own hash bucket, and
+only those point to the centre, so a giant component is spread over all the tasks (Park et al.,
+"Partition aware connected component computation in distributed systems", 2016).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_splitting_hot_keys
+from landfall.operators.batches import gathered, map_batches
+from landfall.session import task_count
 from landfall.storage.scratch import Scratch, materialize
 
+_RAW_LINKS_AT_ONCE = 1_000_000
+
 
-def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
-    """Each `node` of the two-column `edges` with a `component`, which is any one of its members.
+def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Each `node` of the two-column `edges` with its `component`, the smallest node it reaches.
 
-    Nodes are never null, and those linked only to themselves are left out. The graph is
-    contracted until what remains has been counted to fit one task.
+    Edges with a null end, and nodes that are linked only to themselves, are left out. The result
+    is kept in `scratch`, or else until the application ends.
+    """
+    spark, (one, other) = edges.sparkSession, edges.columns
+    kind, buckets = edges.dtypes[0][1], F.lit(task_count(spark))
+    link = f"node {kind}, parent {kind}"
+    labelled = f"{link}, component {kind}, at_home boolean, settled boolean"
+
+    def bucketed(links: DataFrame) -> DataFrame:
+        ends = {f"{end}_bucket": F.pmod(F.xxhash64(end), buckets) for end in ("node", "parent")}
+        return links.where("node != parent").select("node", "parent").withColumns(ends)
+
+    links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    links = map_batches(bucketed(links), _thin_out, link)
+    both_ends = F.explode(F.array_distinct(F.array("node_bucket", "parent_bucket")))
+    with Scratch(spark) as passes:
+        while True:
+            merged = map_batches(bucketed(links).repartition("node_bucket"), _merge_parents, link)
+            shared = bucketed(merged).withColumn("home", both_ends).repartition("home")
+            links = passes.keep(map_batches(shared, _hand_down, labelled))
+            if links.where(~F.col("settled")).isEmpty():
+                components = links.where("at_home").select("node", "component")
+                return scratch.keep(components) if scratch else materialize(components)
+
+
+def merge_labels(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: each position's smallest linked position, after adding more links.
+
+    `labels` is an earlier result, or `arange(n)` to start with.
     """
-    with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.keep(_simplified(edges))
-        passes = []
-        while edges.count() > edges_per_task:
-            leaders = scratch.keep(_leaders(edges, seed=len(passes)))
-            edges = scratch.keep(_simplified(_renamed(_renamed(edges, "a", leaders), "b", leaders)))
-            passes.append(leaders)
-        components = _finish(edges)
-        for leaders in reversed(passes):
-            known = scratch.keep(components).withColumnRenamed("node", "leader")
-            components = join_splitting_hot_keys(leaders, known, ["leader"], "left").select(
-                "node", F.coalesce("component", "leader").alias("component")
-            )
-        return materialize(components)
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    one, other = edges.columns
-    ordered = edges.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("leader")) for end in "ab"]
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
-        .groupBy("node")
-        .agg(F.min("choice")["leader"].alias("leader"), F.count("*").alias("degree"))
-    )
-
-
-def _renamed(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
-    by_end = leaders.withColumnRenamed("node", end)
-    joined = join_splitting_hot_keys(edges, by_end, [end], size="degree")
-    return joined.withColumn(end, F.col("leader")).select("a", "b")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
-
-        def root(node: object) -> object:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parent[root(b)] = root(a)
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": [root(n) for n in parent]})
-
-    return edges.coalesce(1).mapInPandas(union_find, edges.toDF("node", "component").schema)
+    while (apart := labels[one] != labels[other]).any():
+        one, other = labels[one[apart]], labels[other[apart]]
+        labels = labels.copy()
+        np.minimum.at(labels, np.maximum(one, other), np.minimum(one, other))
+        while ((above := labels[labels]) != labels).any():
+            labels = above
+    return labels
+
+
+class _Stars:
+    """The two-level stars that connect the same nodes as some links. Nodes are numbered in order."""
+
+    def __init__(self, links: pa.Table):
+        ends = pa.chunked_array(links["node"].chunks + links["parent"].chunks)
+        self.names = pc.unique(ends).sort()
+        self.node, self.parent = np.split(pc.index_in(ends, self.names).to_numpy(), 2)
+        everyone = np.arange(len(self.names))
+        self.centre = merge_labels(everyone, self.node, self.parent)
+        bucket = np.zeros_like(everyone)
+        bucket[self.node], bucket[self.parent] = links["node_bucket"], links["parent_bucket"]
+        branch = self.centre * (bucket.max() + 1) + bucket
+        _, smallest, member_of = np.unique(branch, return_index=True, return_inverse=True)
+        self.above = np.where(smallest[member_of] == everyone, self.centre, smallest[member_of])
+
+    def links(self, **more: object) -> pa.RecordBatch:
+        return pa.record_batch({"node": self.names, "parent": self.names.take(self.above), **more})
+
+
+def _thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in gathered(batches, _RAW_LINKS_AT_ONCE):
+        yield _Stars(links).links()
+
+
+def _merge_parents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in gathered(batches):
+        yield _Stars(links).links()
+
+
+def _hand_down(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Re-link a task's own nodes and their children. No change in any task means the end."""
+    for links in gathered(batches):
+        stars = _Stars(links)
+        own_node, own_parent = (
+            links["home"].to_numpy() == links[end].to_numpy()
+            for end in ("node_bucket", "parent_bucket")
+        )
+        at_home, is_child = np.zeros((2, len(stars.names)), bool)
+        at_home[stars.node[own_node]] = at_home[stars.parent[own_parent]] = True
+        is_child[stars.node[own_parent]] = True
+        settled = np.full(len(at_home), (stars.above[stars.node] == stars.parent).all())
+        component = stars.names.take(stars.centre)
+        relinked = stars.links(component=component, at_home=at_home, settled=settled)
+        yield relinked.filter(at_home | is_child)

@@ -108,6 +108,19 @@ def join_splitting_hot_keys(
     return _join_salted(left, right, keys, how)
 
 
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str, size: str
+) -> DataFrame:
+    """Put stored figures of groups back on their rows, however many or uneven the groups are.
+
+    The figures are broadcast if they measure small; otherwise the join salts the hot keys, which
+    it tells by the row counts in the column `size`.
+    """
+    if measured_bytes(per_key) <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    return join_splitting_hot_keys(rows, per_key, keys, how, size)
+
+
 def join_same_day(
     left: DataFrame,
     right: DataFrame,

@@ -19,6 +19,11 @@ class StoragePath:
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        system, path = self.handles()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         system, path = self.handles()
@@ -31,23 +36,36 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all the files below this folder."""
+        system, path = self.handles()
+        if not system.exists(path):
+            raise FileNotFoundError(self.uri)
+        return system.getContentSummary(path).getLength()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file; empty if it does not exist."""
+        return self.read_bytes().decode() if self.exists() else ""
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         system, path = self.handles()
-        if not system.exists(path):
-            return ""
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file, or give it new content."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, or give it new content."""
         system, path = self.handles()
         stream = system.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

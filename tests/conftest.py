@@ -31,9 +31,21 @@ def spark() -> SparkSession:
     )
 
 
+@pytest.fixture(scope="session")
+def spread_spark(spark: SparkSession) -> SparkSession:
+    """A session that spreads small data over several tasks, as a cluster spreads large data."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
     """The folder that holds the tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

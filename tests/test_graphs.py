@@ -28,18 +28,28 @@ def power_iteration(nodes, links, damping=0.85):
     return scores
 
 
-@pytest.mark.parametrize("edges_per_task", [30, 10_000], ids=["contracted", "one_task"])
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark, edges_per_task):
+def test_components_of_a_long_chain_a_hub_and_a_pair(spread_spark):
     chain = [(node, node + 1) for node in range(400)]
-    hub = [(1000, leaf) for leaf in range(1001, 1200)]
-    odd = [(2001, 2000), (2000, 2001), (3000, 3000)]
-    edges = spark.createDataFrame(chain + hub + odd, "one int, other int")
-
-    members = {}
-    for node, component in connected_components(edges, edges_per_task).collect():
-        members.setdefault(component, []).append(node)
-    groups = sorted(sorted(nodes) for nodes in members.values())
-    assert groups == [list(range(401)), list(range(1000, 1200)), [2000, 2001]]
+    hub = [(1200, leaf) for leaf in range(1000, 1200)]
+    odd = [(2001, 2000), (2000, 2001), (3000, 3000), (4000, None)]
+    edges = spread_spark.createDataFrame(chain + hub + odd, "one int, other int")
+
+    groups = [range(401), range(1000, 1201), range(2000, 2002)]
+    expected = [(node, group[0]) for group in groups for node in group]
+    assert rows_of(connected_components(edges)) == expected
+    assert connected_components(edges.limit(0)).isEmpty()
+
+
+def test_components_of_a_sparse_random_graph_of_names(spread_spark):
+    dice = random.Random(5)
+    pairs = [tuple(f"é{node}" for node in dice.sample(range(3000), 2)) for _ in range(1800)]
+    expected = {node: node for pair in pairs for node in pair}
+    while any(expected[one] != expected[other] for one, other in pairs):
+        for one, other in pairs:
+            expected[one] = expected[other] = min(expected[one], expected[other])
+
+    edges = spread_spark.createDataFrame(pairs, "one string, other string")
+    assert rows_of(connected_components(edges)) == sorted(expected.items())
 
 
 @pytest.mark.parametrize("nodes_per_task", [0, 100], ids=["iterated", "solved"])
