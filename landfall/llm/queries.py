@@ -4,15 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.corpus import read_table
+from landfall.llm.embeddings import embedding_groups
+from landfall.llm.html_text import extract_text
+from landfall.llm.kneser_ney import score_texts, train_language_model
+from landfall.llm.licences import scan_licences
 from landfall.llm.packing import pack_pieces
 from landfall.llm.quality import judge_documents
 from landfall.llm.secrets import BASE_KINDS, find_secrets
+from landfall.llm.segmentations import sample_encodings
 from landfall.llm.simhash import simhash_groups
 from landfall.llm.token_pieces import tokenize_pieces
 from landfall.llm.tokenizer_files import tokenizer_path
+from landfall.llm.warc_reader import read_warc, resolve_revisits
+from landfall.llm.warc_writer import PAGE_ID_FIELD, payload_digest, write_warc
+from landfall.storage.scratch import Scratch, materialize
 
 SEQUENCE_TOKENS = 4096
 PACKING_TOKENIZER = "word_bpe_49k.json"
+SAMPLING_TOKENIZER = "piece_bpe_32k.model"
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -20,6 +29,73 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return simhash_groups(read_table(spark, root, "documents"))
 
 
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages as WARC, and list what reading the archives back finds for each page.
+
+    Size and digest are computed from the payload read, which for a revisit is that of the response
+    it refers to. The archives go when the list is complete.
+    """
+    with Scratch(spark) as scratch:
+        folder = (scratch.path / "archives").uri
+        write_warc(read_table(spark, root, "pages"), folder)
+        figures = {
+            "page_id": F.col("headers")[PAGE_ID_FIELD.lower()].cast("long"),
+            "payload_bytes": F.length("payload").cast("long"),
+            "payload_digest": payload_digest(F.col("payload")),
+        }
+        records = read_warc(spark, folder).withColumns(figures)
+        listed = materialize(records.select(*figures, "record_type", "record_id", "refers_to"))
+    return resolve_revisits(listed, list(figures)).select(
+        "page_id",
+        "original.payload_bytes",
+        "original.payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's links and group, at a cosine of 0.93 or more within its label."""
+    return embedding_groups(read_table(spark, root, "embeddings"))
+
+
+def sampled_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """Three different SentencePiece encodings of every document, each checked by decoding it."""
+    docs = read_table(spark, root, "documents")
+    return sample_encodings(docs, tokenizer_path(SAMPLING_TOKENIZER))
+
+
+def document_perplexities(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's scores by a trigram model of nine tenths of the documents.
+
+    The tenth that is held out is chosen by a checksum of the id; rows without an id join it.
+    """
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    model = train_language_model(docs.where(~held_out), Scratch.until_exit(spark).path.uri)
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The licence notices and tags of every document, and how far they restrict reuse."""
+    return scan_licences(read_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every page, with its layout."""
+    texts = extract_text(read_table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Every document's secrets, as counts and as `kind:start:end` spans.
 

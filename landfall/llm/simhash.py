@@ -57,25 +57,30 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
 
 
-def simhash_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, longest_list: int = 512
-) -> DataFrame:
+def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """`doc_id`, `fingerprint` (16 hex digits) and `component_id` of every row of `docs`.
 
     Fingerprints link at `max_distance` differing bits or fewer, and `component_id` is the
-    smallest id that a document reaches by links. `longest_list` affects only the speed.
+    smallest id that a document reaches by links.
 
     Null and empty texts have the fingerprint zero and link like any other. Texts of any length
     are read whole. Repeated rows are each returned. A row without an id links nothing; it takes
     the component of an equal fingerprint, or null. Other columns are ignored, and an empty table
     gives no rows.
     """
-    if shingle_words < 1 or not 0 <= max_distance < _BYTES:
-        raise ValueError("shingles need a word, and the distance must be from 0 to 7 bits")
-    with Scratch(docs.sparkSession) as scratch:
-        prints = map_texts(
-            docs, "doc_id", "text", lambda text: (fingerprint(text, shingle_words),), "bits long"
-        )
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
+    prints = map_texts(
+        docs, "doc_id", "text", lambda text: (fingerprint(text, shingle_words),), "bits long"
+    )
+    return fingerprint_groups(prints, max_distance)
+
+
+def fingerprint_groups(prints: DataFrame, max_distance: int, longest_list: int = 512) -> DataFrame:
+    """`simhash_groups` for rows of `doc_id` and `bits`. `longest_list` affects only the speed."""
+    if not 0 <= max_distance < _BYTES:
+        raise ValueError("the distance must be from 0 to 7 bits")
+    with Scratch(prints.sparkSession) as scratch:
         prints = scratch.keep(prints)
         figures = F.min("doc_id").alias("node"), F.count("*").alias("copies")
         distinct = scratch.keep(prints.groupBy("bits").agg(*figures))

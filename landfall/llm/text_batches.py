@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall.operators.batches import map_batches
 
-SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -22,12 +22,10 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias("text")
 
 
-def text_slices(
-    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice's `text` is `size` bytes plus one text at most."""
+def text_slices(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a slice holds a few megabytes plus one text at most."""
     for batch in filter(len, batches):
-        place = starts_of(pc.binary_length(batch["text"]).to_numpy()) // size
+        place = starts_of(pc.binary_length(batch[name]).to_numpy()) // _SLICE_BYTES
         cuts = [0, *np.flatnonzero(np.diff(place)) + 1, len(batch)]
         yield from (batch[start:end] for start, end in pairwise(cuts))
 
