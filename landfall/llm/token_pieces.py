@@ -1,7 +1,8 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,9 @@ from landfall.llm.tokenizer_files import broadcast_tokenizer
 from landfall.operators.batches import map_batches
 
 ID_TYPE = np.dtype("<u4")
-_CACHE_BYTES = 160 << 20
+_WORDS_PER_CALL = 100
+_WORD_MARK = "~"
+_CACHE_BYTES = 192 << 20
 _CACHE_ENTRY_BYTES = 130
 _SPACING_PROBE = " It's  1 2\tof\n\n'em, \r\n(all) .\x0b-\x0cdone "
 
@@ -73,38 +76,50 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([end_id], ID_TYPE).tobytes()
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        whole, *words = map(self._encode, [_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._drops_spacing = whole == b"".join(words)
-        self._forget()
+        self._mark = np.frombuffer(self._encode(_WORD_MARK), ID_TYPE)
+        self._known, self._held_bytes = {b"": self._end}, 0
 
     def encode(self, texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
         """The ids of all the texts, each closed by the end id, and how many each text has."""
         if self._drops_spacing:
             words = split_words(texts)
-            parts = self._recall(words.distinct.to_numpy(zero_copy_only=False)).take(words.indexes)
+            parts = self._recall(words.distinct).take(words.indexes)
             sizes = sums_of(pc.binary_length(parts).to_numpy(), words.per_text)
         else:
-            parts = pa.array([ids + self._end for ids in self._encode(texts.to_pylist())])
+            parts = pa.array([self._encode(text) + self._end for text in texts.to_pylist()])
             sizes = pc.binary_length(parts).to_numpy().astype(np.int64)
         return parts.buffers()[2], sizes // ID_TYPE.itemsize
 
-    def _recall(self, words: np.ndarray) -> pa.Array:
-        if self._held_bytes > _CACHE_BYTES:
-            self._forget()
-        new = [word for word in words if word not in self._known]
-        for word, ids in zip(new, self._encode(new)):
-            self._known[word] = ids
-            self._held_bytes += _CACHE_ENTRY_BYTES + len(word) + len(ids)
-        return pa.array(map(self._known.get, words), pa.binary(), size=len(words))
-
-    def _forget(self) -> None:
-        self._known, self._held_bytes = {"": self._end}, 0
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        # Single calls keep the library from starting threads beside Spark's tasks.
-        for text in texts:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-            yield np.array(ids, ID_TYPE).tobytes()
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        # Frequent words are met first, so those met last are the ones to forget.
+        while self._held_bytes > _CACHE_BYTES:
+            self._held_bytes -= _entry_bytes(*self._known.popitem())
+        words = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._known.get, words)), pa.binary())
+        new = words[known.is_null().to_numpy(zero_copy_only=False)]
+        ids = [ids for some in batched(new, _WORDS_PER_CALL) for ids in self._encode_words(some)]
+        self._known.update(zip(new, ids))
+        self._held_bytes += sum(map(_entry_bytes, new, ids))
+        return pc.replace_with_mask(known, known.is_null(), pa.array(ids, pa.binary()))
+
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        """Encode words in one call with a mark after each, or singly if the marks are ambiguous."""
+        ids = self._encode(f" {_WORD_MARK} ".encode().join([*words, b""]).decode())
+        ends = np.flatnonzero(np.isin(np.frombuffer(ids, ID_TYPE), self._mark)) * ID_TYPE.itemsize
+        if len(ends) != len(words):
+            return [self._encode(word.decode()) for word in words]
+        starts = [0, *(ends + ID_TYPE.itemsize).tolist()]
+        return [ids[start:end] for start, end in zip(starts, ends.tolist())]
+
+    def _encode(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
+
+
+def _entry_bytes(word: bytes, ids: bytes) -> int:
+    return _CACHE_ENTRY_BYTES + len(word) + len(ids)
 
 
 @lru_cache(maxsize=1)

@@ -68,7 +68,7 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 
 
 def test_the_manifest_of_odd_documents(spread_spark):
-    rows = [*((n, prose(n, n * 37 % 900)) for n in range(60)), *ODD_DOCUMENTS]
+    rows = [*((n, prose(n, n * 37 % 900)) for n in range(60)), (60, "a ~ b~"), *ODD_DOCUMENTS]
     packed = packing_manifest(with_clashing_columns(documents(spread_spark, rows)))
     found = packed.collect()
     expected = [(*at, zlib.crc32(ids)) for *at, ids in plain_pieces(rows, PACKING_TOKENIZER, 4096)]
