@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.model.editions import editions_in_force
-from landfall.model.labels import CodeBook, Labels, lookup_per_edition
-from landfall.model.star import RawStar
-from landfall.model.tables import ARRIVAL_ID, PORTS
+from landfall.model.labels import Labels, lookup_per_edition
+from landfall.model.star import RawStar, open_star
+from landfall.model.tables import ARRIVAL_ID, ORIGIN_NAMES, PORTS
 from landfall.operators.joins import join_lookup
 from landfall.sources.code_books import parse_entries
 
 
-def decode_arrivals(arrivals: DataFrame, book: CodeBook) -> DataFrame:
+def decode_arrivals(arrivals: DataFrame, labels: Labels) -> DataFrame:
     """Each arrival with the names of its port, states, travel mode, visa category and origin."""
-    labels = Labels.from_book(book)
     named = labels.with_state_name(labels.with_port(arrivals), "port_state_code", "port_state")
     named = labels.with_state_name(named, "imm_address", "address_state")
     named = labels.with_visa_category(labels.with_travel_mode(named))
-    return labels.join(named, book.origin_names(), ["imm_cntyl"], "left").select(
+    return join_lookup(named, labels.table(ORIGIN_NAMES), ["imm_cntyl"], "left").select(
         ARRIVAL_ID,
         "imm_arrival_date",
         "port_city",
@@ -29,11 +28,11 @@ def decode_arrivals(arrivals: DataFrame, book: CodeBook) -> DataFrame:
     )
 
 
-def arrivals_decoded(spark: SparkSession, source_root: str) -> DataFrame:
-    """Every arrival, decoded with the current code book."""
-    star = RawStar.at(spark, source_root)
+def arrivals_decoded(spark: SparkSession, root: str) -> DataFrame:
+    """Every arrival, decoded with a lake's lookups or with the current code book."""
+    star = open_star(spark, root)
     codes = ["imm_cntyl", "imm_visa", "imm_port", "imm_model", "imm_address"]
-    return decode_arrivals(star.arrivals(ARRIVAL_ID, "imm_arrival_date", *codes), star.code_book)
+    return decode_arrivals(star.arrivals(ARRIVAL_ID, "imm_arrival_date", *codes), star.labels)
 
 
 def ports_as_of_arrival(arrivals: DataFrame, books: DataFrame) -> DataFrame:

@@ -13,29 +13,32 @@ from landfall.catalog import entry_points
 from landfall.model.labels import IncompleteCodeBookError
 from landfall.model.notifications import NotificationRules
 from landfall.model.star import RawStar, find_lake, open_star
-from landfall.model.tables import NOTIFICATIONS
+from landfall.model.tables import ARRIVALS, NEWS, NOTIFICATIONS
 from landfall.plans.build import build_lake, table_sizes
 from landfall.plans.city_revisions import demographics_weekly_merge
 from landfall.plans.corrections import merge_delivery
 from landfall.plans.daily_run import DAILY_OUTBOX, run_daily
 from landfall.plans.dimensions import partition_inventory
 from landfall.plans.facts import backfill
+from landfall.plans.incremental import refresh_lake
 from landfall.plans.label_refresh import labels_monthly_refresh
 from landfall.plans.monthly_load import MONTHLY_ARRIVALS, load_months
 from landfall.plans.personal_refresh import personal_monthly_refresh
 from landfall.plans.publish import publish_checked_lake
 from landfall.plans.serving import arrival_serving_summary
+from landfall.plans.weekly_cases import fact_weekly_cases
 from landfall.quality.checks import QualityError, full_report, require_passed
-from landfall.sources.deliveries import FOLDERS, MissingSourceError, read_source
+from landfall.sources.deliveries import FOLDERS, Deliveries, MissingSourceError, read_source
 from landfall.sources.files import stream_files
 from landfall.storage.lake import Lake, MissingTableError
 from landfall.storage.scratch import materialize
+from landfall.storage.upserts import compact
 from landfall.streaming.feed_quality import start_feed_quality
 from landfall.streaming.feeds import await_all, open_feed
 from landfall.streaming.file_intake import start_file_intake
 from landfall.streaming.notifications import Bulletin, start_notifications
 from landfall.streaming.port_counts import start_port_counts
-from landfall.streaming.presence import start_visitors_present
+from landfall.streaming.presence import COUNTED_VERSIONS, start_visitors_present
 from landfall.streaming.same_day import start_same_day_matches
 from landfall.streaming.sinks import StreamSink
 from landfall.streaming.updates import start_arrival_updates, start_news_updates
@@ -45,6 +48,7 @@ logger = logging.getLogger(__name__)
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 REFRESHES = {
+    "cases": fact_weekly_cases,
     "cities": demographics_weekly_merge,
     "labels": labels_monthly_refresh,
     "personal": personal_monthly_refresh,
@@ -62,6 +66,8 @@ STREAMS = {
     "same-day-matches": (start_same_day_matches, "arrivals", "articles"),
     "visitors-present": (start_visitors_present, "arrivals", "labels"),
 }
+# The table in which a streaming job leaves pending versions, to be folded in when its run ends.
+UPSERTED = {"arrival-updates": ARRIVALS, "news-updates": NEWS, "visitors-present": COUNTED_VERSIONS}
 
 _SHOWN_ROWS = 50
 _SHOWN_WIDTH = 40
@@ -109,6 +115,13 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(merge_delivery(delivery, Lake(spark, args.lake)).groupBy("merge_action").count())
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring all tables of a built lake up to date with later deliveries of any kind."""
+    lake = Lake(spark, args.lake)
+    refresh_lake(lake, Deliveries(spark, args.source).table_or_empty, _rules(args))
+    _show(table_sizes(lake))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Do one of the weekly or monthly refreshes."""
     _show(REFRESHES[args.what](spark, args.source, args.lake))
@@ -142,6 +155,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start, *needs = STREAMS[args.job]
     sink = StreamSink(Lake(spark, args.lake), args.interval)
     await_all(start(*[inputs[need]() for need in needs], sink))
+    if args.job in UPSERTED:
+        compact(sink.lake, UPSERTED[args.job])
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load-months", _load_months, "source", "lake")
     load.add_argument("months", nargs="*", type=_year_and_month, metavar="YYYY-MM")
     add("merge", _merge, "source", "lake")
+    _with_rule_options(add("update", _update, "source", "lake"))
     add("refresh", _refresh, "source", "lake").add_argument("what", choices=REFRESHES)
     _with_rule_options(add("backfill", _backfill, "source", "lake"))
     daily = _with_rule_options(add("daily-run", _daily_run, "source", "lake"))

@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SAS_EPOCH = date(1960, 1, 1)
-_SECONDS_PER_DAY = 86_400
 
 
 def day_literal(day: date) -> Column:
@@ -60,13 +59,3 @@ def weeks_after(week: Column | str, count: int) -> Column:
 def each_day(first: date, last: date) -> Column:
     """A generator of one row for each date from `first` to `last`."""
     return F.explode(F.sequence(day_literal(first), day_literal(last)))
-
-
-def event_time(day: Column) -> Column:
-    """The start of a date in UTC, since watermarks accept neither dates nor wall-clock times.
-
-    A watermark starts at 1970 and would drop everything up to then, so those dates all count as
-    2 January 1970. Keep the date itself in the key.
-    """
-    days = F.greatest(F.unix_date(day), F.lit(1))
-    return F.timestamp_seconds(days.cast("bigint") * _SECONDS_PER_DAY)

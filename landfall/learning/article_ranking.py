@@ -1,166 +1,147 @@
-"""Ranking recent articles for each traveller, by where they go and how they travel.
+"""Ranking all earlier articles for each traveller, by where they go and what their like read.
 
-Travellers who arrive on one day for one state with the same mode and visa are one audience. Each
-week the audiences' profiles are learned anew from the four weeks before:
+An article's score decays with its age, and is multiplied by the lifts of `ReadingHabits` for its
+publisher, for outbreak news, and for naming the traveller's state or one of its cities.
 
-* `state_risk`, how high the state ranks in the outbreak prediction, from 0 to 1;
-* `mobility`, the share of such travellers who move on to another state;
-* `typical_stay`, their geometric mean stay.
-
-An article loses half its score with each typical stay of age. Outbreak news gains with risk and
-mobility, and an article gains if it names the state or one of its cities.
+Travellers who agree in day, state, visa and age group are one audience and share a ranking.
+Articles that agree in publisher, topic and place differ only by age, so on any day only the newest
+few of each such class can place. Those are carried forward, however old, until newer ones appear.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import week_of, weeks_after
-from landfall.functions.text import OUTBREAK_PATTERN_ANY_CASE, word_runs
-from landfall.learning.outbreak_risk import MEMORY_WEEKS, predict_spread
-from landfall.learning.stay_length import usual_stay
-from landfall.model.attributes import is_outbreak_news
-from landfall.model.labels import Labels
+from landfall.analytics.mentions import news_of_both_feeds, states_named
+from landfall.functions.dates import week_of
+from landfall.functions.text import OUTBREAK_PATTERN_ANY_CASE, list_items
+from landfall.learning.reading_habits import PRIORS, ReadingHabits
+from landfall.model.attributes import is_outbreak_news, plausible_age
 from landfall.model.star import Star, open_star
 from landfall.model.tables import ARRIVAL_ID, ARTICLE_ID
 from landfall.operators.dedupe import top_per_key
-from landfall.operators.frames import union_all
-from landfall.operators.joins import join_daily, join_lookup, join_splitting_hot_keys
-from landfall.storage.scratch import materialize
-
-AUDIENCE = ["imm_arrival_date", "state_code", "travel_mode", "visa_category"]
-NEW_AUDIENCE = {"state_risk": 0.5, "mobility": 0.5, "typical_stay": 7.0}
-OUTBREAK_WEIGHT = 2.0
-LOCAL_WEIGHT = 1.0
-
-
-def with_audience(arrivals: DataFrame, labels: Labels) -> DataFrame:
-    """Add the `AUDIENCE` columns. The state is the listed address, or else that of the port."""
-    named = labels.with_visa_category(labels.with_travel_mode(labels.with_port(arrivals)))
-    named = labels.with_state_name(named, "imm_address", "address_state")
+from landfall.operators.joins import join_daily, join_lookup, join_per_key
+from landfall.operators.timelines import accumulate
+from landfall.sources.deliveries import Deliveries
+from landfall.storage.scratch import Scratch, materialize
+
+_DAY = "imm_arrival_date"
+AUDIENCE = [_DAY, "state_code", "visa_category", "age_group"]
+_AGE_GROUP_YEARS = 20
+# A reach is a state for local news, and this for the news that everybody is offered.
+_EVERYWHERE = "*"
+
+
+def traveller_audiences(star: Star) -> DataFrame:
+    """Each dated traveller's `AUDIENCE`. The state is the listed address, or else the port's."""
+    labels = star.labels
+    people = star.travellers("imm_visa", "imm_port", _DAY, "imm_address").where(F.isnotnull(_DAY))
+    named = labels.with_visa_category(labels.with_port(people))
     address = F.when(F.isnotnull("address_state"), F.col("imm_address"))
-    return named.select(
-        *arrivals.columns,
-        F.coalesce(address, "port_state_code").alias("state_code"),
-        "travel_mode",
-        "visa_category",
-        (address != F.col("port_state_code")).alias("moves_on"),
-    ).fillna("unknown", AUDIENCE[1:])
-
-
-def learn_profiles(travellers: DataFrame, star: Star) -> DataFrame:
-    """One row per audience, with its size in `travellers` and its profile for that week."""
-    by_risk = Window.partitionBy("week_start").orderBy("risk")
-    places = (
-        predict_spread(travellers, star)
-        .where(F.col("risk") > 0)
-        .select("week_start", "state_code", F.cume_dist().over(by_risk).alias("state_risk"))
-    )
-    behaviour = ["week_start", "travel_mode", "visa_category"]
-    habits = (
-        travellers.withColumn("week_start", weeks_after(week_of("imm_arrival_date"), MEMORY_WEEKS))
-        .groupBy(behaviour)
-        .agg(
-            F.avg(F.col("moves_on").cast("double")).alias("mobility"),
-            F.exp(F.avg(F.log1p(usual_stay()))).alias("typical_stay"),
-        )
-    )
-    return (
-        travellers.groupBy(AUDIENCE)
-        .agg(F.count("*").alias("travellers"))
-        .withColumn("week_start", week_of("imm_arrival_date"))
-        .join(places, ["week_start", "state_code"], "left")
-        .join(habits, behaviour, "left")
-        .fillna(NEW_AUDIENCE)
+    return labels.with_state_name(named, "imm_address", "address_state").select(
+        ARRIVAL_ID,
+        _DAY,
+        F.coalesce(address, "port_state_code", F.lit("unknown")).alias("state_code"),
+        F.coalesce("visa_category", F.lit("unknown")).alias("visa_category"),
+        F.coalesce(F.floor(plausible_age() / _AGE_GROUP_YEARS), F.lit(-1)).alias("age_group"),
     )
 
 
-def states_named(news: DataFrame, demographics: DataFrame) -> DataFrame:
-    """Each article once for every `state_code` whose name or cities its title or abstract names.
+def article_properties(news: DataFrame, star: Star) -> DataFrame:
+    """Each dated article with its first `publisher`, `is_outbreak`, and the `states` it names."""
+    news = news.where(F.isnotnull("news_publish_time"))
+    named = states_named(news, star).groupBy(ARTICLE_ID).agg(F.collect_set("state_code").alias("in"))
+    return news.join(named, ARTICLE_ID, "left").select(
+        ARTICLE_ID,
+        "news_publish_time",
+        F.coalesce(F.get(list_items("news_source"), 0), F.lit("")).alias("publisher"),
+        is_outbreak_news(OUTBREAK_PATTERN_ANY_CASE).alias("is_outbreak"),
+        F.coalesce("in", F.array()).alias("states"),
+    )
 
-    Places are looked up by their first word, and only those hits are tested for the whole name.
-    """
 
-    def spaced(runs: str) -> Column:
-        return F.concat(F.lit(" "), F.array_join(runs, " "), F.lit(" "))
+def contenders(articles: DataFrame, days: DataFrame, count: int) -> DataFrame:
+    """For each of some distinct days, the `count` newest articles of each class by then.
 
-    places = (
-        demographics.withColumn("name", F.explode(F.array("cidemo_city", "cidemo_state")))
-        .select(F.col("cidemo_state_code").alias("state_code"), word_runs("name").alias("runs"))
-        .select("state_code", F.get("runs", 0).alias("word"), spaced("runs").alias("name"))
-        .distinct()
-    )
-    kept = news.drop("news_title", "news_abstract").columns
-    words = (
-        news.withColumn("runs", word_runs(F.concat_ws(" ", "news_title", "news_abstract")))
-        .select(*kept, "runs", spaced("runs").alias("text"))
-        .select(*kept, "text", F.explode_outer(F.array_distinct("runs")).alias("word"))
-    )
-    hits = join_lookup(words, places, ["word"]).where(F.contains("text", "name"))
-    return hits.select(*kept, "state_code").distinct()
+    An article contends until `count` newer ones of its class are out. The days are numbered, so
+    that this span becomes a short run of numbers and needs no range join.
+    """
+    alike, published = ["publisher", "is_outbreak", "reach"], F.col("news_publish_time")
+    placed = articles.withColumn("reach", F.explode(F.array_append("states", _EVERYWHERE)))
+    oldest_first = Window.partitionBy(alike).orderBy(published, F.desc(ARTICLE_ID))
+    spans = top_per_key(placed.drop("states"), [*alike, "news_publish_time"], [ARTICLE_ID], count)
+    spans = spans.drop("place").withColumn("ousted", F.lead(published, count).over(oldest_first))
+    numbers = accumulate(days.selectExpr(f"{_DAY} AS day", "1 AS number"), {"number": F.sum})
+    spans = numbers.as_of(spans, F.date_sub(published, 1), before=F.col("number"))
+    spans = numbers.as_of(spans, F.date_sub("ousted", 1), last=F.col("number"))
+    first = F.zeroifnull("before") + 1
+    last = F.when(F.isnull("ousted"), days.count()).otherwise(F.zeroifnull("last"))
+    runs = spans.where(first <= last).withColumn("number", F.explode(F.sequence(first, last)))
+    numbered = numbers.as_of(days, F.col(_DAY), number=F.col("number"))
+    return join_daily(runs, numbered, "number").select(_DAY, *alike, ARTICLE_ID, published)
 
 
 def best_articles(
-    profiles: DataFrame, news: DataFrame, demographics: DataFrame, count: int, max_age_days: int
+    audiences: DataFrame, offered: DataFrame, habits: ReadingHabits, count: int
 ) -> DataFrame:
-    """The `count` best of the articles up to `max_age_days` old, as a list for each audience.
-
-    Articles of one day score alike if they agree on being outbreak news and local, and ties go to
-    the smaller id. Only the first `count` of each such class can place, so only they are scored,
-    however many articles there are.
-    """
-    ages = F.explode(F.sequence(F.lit(0), F.lit(max_age_days))).alias("age")
-    days_in_reach = (
-        profiles.select("imm_arrival_date", ages)
-        .select(F.date_sub("imm_arrival_date", F.col("age")).alias("news_publish_time"))
-        .distinct()
+    """The `count` best of the `contenders`, as the list `picks` for each audience that has any."""
+    week = week_of(_DAY).alias("week_start")
+    reach = F.explode(F.array("state_code", F.lit(_EVERYWHERE))).alias("reach")
+    shelf = [_DAY, "reach", "visa_category"]
+    audiences = audiences.select("*", reach, week)
+    shelves = audiences.select(*shelf, "week_start").distinct()
+    on_shelves = join_daily(shelves, habits.overall, "week_start", "left").join(offered, shelf[:2])
+    by_publisher = ["week_start", "visa_category", "publisher"]
+    merit = (
+        F.log("publisher_lift")
+        + F.when(F.col("reach") == _EVERYWHERE, 0).otherwise(F.log("local_lift"))
+        - F.datediff(_DAY, "news_publish_time") / F.col("typical_age")
     )
-    articles = (
-        join_daily(news, days_in_reach, "news_publish_time", "left_semi")
-        .where(F.isnotnull(ARTICLE_ID))
-        .withColumn("is_outbreak", is_outbreak_news(OUTBREAK_PATTERN_ANY_CASE))
+    # Up to here an audience's age group does not matter, and within a topic it never will.
+    rated = (
+        join_lookup(on_shelves, habits.publishers, by_publisher, "left")
+        .fillna({name: prior for name, prior in PRIORS.items() if name != "outbreak_lift"})
+        .select(*shelf, "is_outbreak", ARTICLE_ID, merit.alias("merit"))
     )
-
-    def offered(rows: DataFrame, *place: str) -> DataFrame:
-        alike = ["news_publish_time", "is_outbreak", *place]
-        contenders = (
-            top_per_key(rows.select(ARTICLE_ID, *alike), alike, [ARTICLE_ID], count)
-            .select("*", ages)
-            .withColumn("imm_arrival_date", F.date_add("news_publish_time", F.col("age")))
-            .withColumn("is_local", F.lit(bool(place)))
-        )
-        return profiles.join(contenders, ["imm_arrival_date", *place])
-
-    concern = OUTBREAK_WEIGHT * (F.col("state_risk") + F.col("mobility"))
-    gain = F.col("is_outbreak").cast("int") * concern + F.col("is_local").cast("int") * LOCAL_WEIGHT
-    score = (1 + gain) * F.pow(0.5, F.col("age") / F.col("typical_stay"))
+    best_first = [F.desc("merit"), ARTICLE_ID]
+    shortlists = top_per_key(rated, [*shelf, "is_outbreak"], best_first, count)
+    concern = F.log(F.coalesce("outbreak_lift", F.lit(PRIORS["outbreak_lift"])))
     scored = (
-        union_all([offered(articles), offered(states_named(articles, demographics), "state_code")])
+        join_lookup(audiences, habits.topics, ["week_start", "age_group"], "left")
+        .join(shortlists, shelf)
         .repartition(*AUDIENCE)
         .groupBy(*AUDIENCE, "travellers", ARTICLE_ID, "is_outbreak")
-        .agg(F.max(score).alias("score"), F.max("is_local").alias("is_local"))
+        .agg(
+            F.max(F.col("merit") + F.col("is_outbreak").cast("int") * concern).alias("merit"),
+            F.bool_or(F.col("reach") != _EVERYWHERE).alias("is_local"),
+        )
     )
-    pick = F.struct("place", ARTICLE_ID, "score", "is_outbreak", "is_local")
+    pick = F.struct("place", ARTICLE_ID, F.exp("merit").alias("score"), "is_outbreak", "is_local")
     return (
-        top_per_key(scored, AUDIENCE, [F.desc("score"), ARTICLE_ID], count)
+        top_per_key(scored, AUDIENCE, best_first, count)
         .groupBy(*AUDIENCE, "travellers")
         .agg(F.collect_list(pick).alias("picks"))
     )
 
 
-def rank_articles(star: Star, count: int = 3, max_age_days: int = 14) -> DataFrame:
-    """The best articles of each dated traveller, by `place`, with the score and its reasons."""
-    codes = ["imm_visa", "imm_port", "imm_model", "imm_address"]
-    arrivals = star.arrivals(ARRIVAL_ID, "imm_arrival_date", "imm_departure_date", *codes)
-    known = arrivals.dropna(subset=[ARRIVAL_ID, "imm_arrival_date"])
-    travellers = materialize(with_audience(known, star.labels))
-    profiles = materialize(learn_profiles(travellers, star))
-    news = star.news(ARTICLE_ID, "news_title", "news_abstract", "news_publish_time")
-    lists = materialize(best_articles(profiles, news, star.demographics(), count, max_age_days))
-    members = travellers.select(ARRIVAL_ID, *AUDIENCE)
-    ranked = join_splitting_hot_keys(members, lists, AUDIENCE, size="travellers")
-    return ranked.select(ARRIVAL_ID, "imm_arrival_date", "state_code", F.inline("picks"))
+def rank_articles(star: Star, news: DataFrame, opens: DataFrame, count: int = 3) -> DataFrame:
+    """The best articles of each dated traveller, by `place`, with the score and its reasons.
+
+    Ties go to the smaller id. A traveller who arrives before any article has one row without one.
+    """
+    with Scratch(news.sparkSession) as scratch:
+        inputs = [traveller_audiences(star), article_properties(news, star)]
+        travellers, articles = scratch.keep_all(inputs)
+        sizes = travellers.groupBy(AUDIENCE).agg(F.count("*").alias("travellers"))
+        audiences, days = scratch.keep_all([sizes, travellers.select(_DAY).distinct()])
+        habits = ReadingHabits.learn(opens, travellers, articles, scratch)
+        offered = contenders(articles, days, count)
+        lists = scratch.keep(best_articles(audiences, offered, habits, count))
+        ranked = join_per_key(travellers, lists, AUDIENCE, "left", size="travellers")
+        return materialize(ranked.select(ARRIVAL_ID, _DAY, "state_code", F.inline_outer("picks")))
 
 
 def personal_article_ranking(spark: SparkSession, root: str, count: int = 3) -> DataFrame:
-    """For each traveller, the best articles of the two weeks up to their arrival."""
-    return rank_articles(open_star(spark, root), count)
+    """For each traveller, the best of all the articles published by their arrival day."""
+    star, optional = open_star(spark, root), Deliveries(spark, root).table_or_empty
+    news = news_of_both_feeds(star, optional("local_articles"))
+    return rank_articles(star, news, optional("article_opens"), count)

@@ -1,123 +1,189 @@
-"""Where the disease is likeliest to be carried next.
+"""Next week's cases in every state, from cases so far, travel, city populations and local news.
 
-The lake holds no case counts, so this is an importation model: it ranks states by exposure and
-does not estimate cases. For each week it uses only the four weeks before.
-
-* The travellers expected on each route are that route's recent weekly mean.
-* Every visitor exposes the state they stay in. One who entered through another state counts up to
-  twice, the more so the busier that gateway is for its population.
-* The share of recent articles with an outbreak title stands for how prevalent the disease is.
-* Exposure is taken per resident, and weighted by how old the state's cities are.
+A state's cases are predicted as a weighted sum of `CAUSES`, all taken from the week before. The
+weights are fitted anew for every week to the weeks before it, so each prediction is made on data
+that the model has not seen. Where few or no cases have been reported, the prior weights decide.
 """
 
 from datetime import MAXYEAR
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.analytics.spread import with_route
+from landfall.analytics.imported_cases import imported_cases
+from landfall.analytics.mentions import news_of_both_feeds, states_named
+from landfall.analytics.spread import moving_on
 from landfall.analytics.visitors import per_100k_residents, state_residents
-from landfall.functions.dates import week_of, weeks_after
+from landfall.functions.dates import week_of
 from landfall.functions.text import OUTBREAK_PATTERN_ANY_CASE
 from landfall.model.attributes import is_outbreak_news
 from landfall.model.star import Star, open_star
+from landfall.operators.frames import union_all
 from landfall.operators.joins import join_daily
-from landfall.storage.scratch import materialize
-
-MEMORY_WEEKS = 4
-# The signal of weeks without any news, and what sparse news is smoothed towards.
-_QUIET_SIGNAL = 0.1
-
-
-def outbreak_signal(news: DataFrame) -> DataFrame:
-    """For each `week_start`, the smoothed share of outbreak titles in the weeks before."""
-    outbreak = F.count_if(is_outbreak_news(OUTBREAK_PATTERN_ANY_CASE))
-    return (
-        news.withColumn("week_start", weeks_after(week_of("news_publish_time"), MEMORY_WEEKS))
-        .groupBy("week_start")
-        .agg(((outbreak + _QUIET_SIGNAL) / (F.count("*") + 1)).alias("outbreak_signal"))
-    )
-
-
-def expected_imports(flows: DataFrame, residents: DataFrame) -> DataFrame:
-    """For each week and state: its `expected_visitors`, the same weighted, and their gateway.
-
-    A gateway's load is 0.5 if its share of all entries equals its share of all residents, or if
-    its residents are unknown, and tends to 1 as it gets busier.
+from landfall.plans.weekly_cases import open_weekly_cases
+from landfall.sources.deliveries import Deliveries
+from landfall.storage.scratch import materialize, materialize_all
+
+# What a state's cases follow, with the cases expected per unit before any have been reported.
+CAUSES = {
+    "recent_cases": 0.5,
+    # Visitors weighted by the incidence in their origin, and in the state they entered through.
+    "imported_cases": 1.0,
+    "relayed_cases": 1.0,
+    "visitors": 0.01,
+    # Outbreak articles that name the state or its cities, and the same times its population.
+    "outbreak_articles": 1.0,
+    "articles_by_population": 1.0,
+    "million_residents": 0.0,
+}
+# For how many observations the prior weights count.
+_PRIOR_WEEKS = 5
+_FITTING_SWEEPS = 200
+_CELL = ["week_start", "state_code"]
+
+
+def weekly_causes(star: Star, news: DataFrame, cases: DataFrame) -> DataFrame:
+    """For every listed state and week: the `CAUSES` of the week before, and `observed_cases`.
+
+    The weeks run without gaps through each year in which anything happened.
     """
-    ahead = flows.withColumnRenamed("week_start", "seen_in").withColumn(
-        "week_start", weeks_after("seen_in", MEMORY_WEEKS)
+    columns = "imm_cntyl", "imm_port", "imm_arrival_date", "imm_model", "imm_address"
+    arrivals, cases, residents = materialize_all(
+        [
+            star.arrivals(*columns).where(F.isnotnull("imm_arrival_date")),
+            cases,
+            state_residents(star.demographics()).where("residents > 0").drop("median_age"),
+        ]
     )
-    weeks = (
-        ahead.groupBy("week_start")
-        .agg(F.count_distinct("seen_in").alias("weeks_seen"), F.max("seen_in").alias("last_seen"))
-        .where(F.date_add("last_seen", 7) == F.col("week_start"))
-        .where(F.year("week_start") <= MAXYEAR)
+    reported = cases.where(F.col("area_kind") == "state").select(
+        "week_start", F.col("area_code").alias("state_code"), "new_cases"
     )
-    expected = (
-        join_daily(ahead, weeks, "week_start")
-        .groupBy("week_start", "from_state", "to_state")
-        .agg((F.sum("travellers") / F.max("weeks_seen")).alias("expected"))
-        .join(residents.withColumnRenamed("state_code", "from_state"), "from_state", "left")
+    outbreak_news = states_named(news.where(is_outbreak_news(OUTBREAK_PATTERN_ANY_CASE)), star)
+    events = [
+        reported.withColumnRenamed("new_cases", "recent_cases"),
+        imported_cases(arrivals, cases, star.labels).selectExpr(
+            *_CELL, "expected_cases AS imported_cases", "travellers AS visitors"
+        ),
+        _onward_travel(arrivals, reported.join(residents, "state_code"), star),
+        outbreak_news.select(
+            week_of("news_publish_time").alias("week_start"),
+            "state_code",
+            F.lit(1).alias("outbreak_articles"),
+        ),
+    ]
+    ahead = union_all(events).withColumn("week_start", F.date_add("week_start", 7))
+    ahead = materialize(ahead.where(F.year("week_start") <= MAXYEAR))
+    observed = reported.withColumnRenamed("new_cases", "observed_cases")
+    summed = ["imported_cases", "relayed_cases", "visitors", "outbreak_articles"]
+    last_report = F.last("recent_cases", True).over(
+        Window.partitionBy("state_code").orderBy("week_start")
     )
-    entering = F.sum("expected").over(Window.partitionBy("week_start", "from_state"))
-    all_entering = F.sum("expected").over(Window.partitionBy("week_start"))
-    all_residents = residents.agg(F.sum("residents")).scalar()
-    fair_share = all_entering * F.col("residents") / all_residents
-    gateway_load = F.coalesce(entering / (entering + fair_share), F.lit(0.5))
-    moves_on = F.col("from_state") != F.col("to_state")
+    millions = F.zeroifnull("residents") / 1e6
     return (
-        expected.withColumn("relayed", F.when(moves_on, F.col("expected") * gateway_load))
-        .groupBy("week_start", F.col("to_state").alias("state_code"))
+        union_all([_every_state_and_week(ahead, star), ahead, observed])
+        .groupBy(_CELL)
         .agg(
-            F.sum("expected").alias("expected_visitors"),
-            F.sum(F.col("expected") + F.zeroifnull("relayed")).alias("carriers"),
-            F.max(F.when(moves_on, F.struct("relayed", "from_state"))).alias("gateway"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in summed),
+            *(F.max(name).alias(name) for name in ("recent_cases", "observed_cases", "is_listed")),
+            F.max("gateway")["from_state"].alias("main_gateway_state"),
         )
+        .where("is_listed")
+        .join(residents, "state_code", "left")
+        .withColumn("recent_cases", F.zeroifnull(last_report))
+        .withColumn("million_residents", millions)
+        .withColumn("articles_by_population", millions * F.col("outbreak_articles"))
     )
 
 
-def predict_spread(arrivals: DataFrame, star: Star) -> DataFrame:
-    """The risk and rank of each state that expects visitors, for each week after one with travel.
+def weekly_weights(causes: DataFrame) -> DataFrame:
+    """For each `week_start`, a column `weight_of_<cause>` fitted to all the weeks before it.
 
-    `observed_visitors` is what has been recorded for that week, to test the prediction by. The
-    risk is null, and ranks last, where no residents are known.
+    Spark reduces each week to the sums of products that least squares needs. The calendar bounds
+    the weeks, and the fit itself has only as many unknowns as there are causes.
     """
-    flows = materialize(
-        with_route(arrivals.where(F.isnotnull("imm_arrival_date")), star.labels)
-        .groupBy(week_of("imm_arrival_date").alias("week_start"), "from_state", "to_state")
-        .agg(F.count("*").alias("travellers"))
-    )
-    residents = state_residents(star.demographics()).where(F.col("residents") > 0)
-    cell = ["week_start", "state_code"]
-    observed = (
-        flows.withColumnRenamed("to_state", "state_code")
-        .groupBy(cell)
-        .agg(F.sum("travellers").alias("observed_visitors"))
-    )
-    signal = outbreak_signal(star.news("news_title", "news_publish_time"))
-    week = Window.partitionBy("week_start")
-    exposure = per_100k_residents(F.col("carriers") * F.col("outbreak_signal"))
-    age_weight = F.coalesce(F.try_divide("median_age", F.avg("median_age").over(week)), F.lit(1))
+    terms = [F.col(name).cast("double") for name in (*CAUSES, "observed_cases")] + [F.lit(1.0)]
+    is_observed = F.isnotnull("observed_cases")
+    sums = [F.sum(F.when(is_observed, a * b).otherwise(0)) for a, b in product(terms, terms)]
+    weeks = causes.groupBy("week_start").agg(F.array(sums).alias("sums")).toArrow()
+    weeks = weeks.sort_by("week_start")
+    products = np.array(weeks["sums"].to_pylist()).reshape(-1, len(terms), len(terms))
+    weights = _fit(np.concatenate([np.zeros_like(products[:1]), products[:-1]]).cumsum(axis=0))
+    named = {f"weight_of_{name}": column for name, column in zip(CAUSES, weights.T)}
+    return causes.sparkSession.createDataFrame(pa.table({"week_start": weeks[0], **named}))
+
+
+def predict_spread(star: Star, news: DataFrame, cases: DataFrame) -> DataFrame:
+    """Every state's `predicted_cases` and `risk_rank` by week, with their causes.
+
+    `risk` is the prediction per 100,000 residents of the state's cities, or null if none are
+    known. `observed_cases` is what was reported for the week, to test the prediction by.
+    """
+    causes = materialize(weekly_causes(star, news, cases))
+    prediction = sum(F.col(name) * F.col(f"weight_of_{name}") for name in CAUSES)
+    most_first = Window.partitionBy("week_start").orderBy(F.desc("predicted_cases"), "state_code")
     return (
-        join_daily(expected_imports(flows, residents), signal, "week_start", "left")
-        .join(observed, cell, "left")
-        .join(residents, "state_code", "left")
-        .fillna({"observed_visitors": 0, "outbreak_signal": _QUIET_SIGNAL})
-        .withColumn("risk", exposure * age_weight)
+        join_daily(causes, weekly_weights(causes), "week_start")
+        .withColumn("predicted_cases", prediction)
         .select(
-            *cell,
-            F.row_number().over(week.orderBy(F.desc("risk"), "state_code")).alias("risk_rank"),
-            "risk",
-            "outbreak_signal",
-            F.col("gateway.from_state").alias("main_gateway_state"),
-            "expected_visitors",
-            "observed_visitors",
+            *_CELL,
+            F.row_number().over(most_first).alias("risk_rank"),
+            "predicted_cases",
+            per_100k_residents(F.col("predicted_cases")).alias("risk"),
+            *("recent_cases", "imported_cases", "visitors", "outbreak_articles"),
+            "main_gateway_state",
+            "observed_cases",
         )
     )
 
 
 def outbreak_spread_prediction(spark: SparkSession, root: str) -> DataFrame:
-    """The states ranked by risk, week by week, up to the week after the last arrivals."""
-    star = open_star(spark, root)
-    return predict_spread(star.arrivals("imm_port", "imm_arrival_date", "imm_address"), star)
+    """All states ranked by their predicted cases, week by week, up to the week after the data."""
+    star, local = open_star(spark, root), Deliveries(spark, root).table_or_empty("local_articles")
+    return predict_spread(star, news_of_both_feeds(star, local), open_weekly_cases(spark, root))
+
+
+def _onward_travel(arrivals: DataFrame, reported: DataFrame, star: Star) -> DataFrame:
+    """The cases that travellers bring from the state of their port, one row for each such state."""
+    gateways = reported.withColumnRenamed("state_code", "from_state")
+    return (
+        moving_on(arrivals, star.labels)
+        .groupBy(week_of("imm_arrival_date").alias("week_start"), "from_state", "to_state")
+        .count()
+        .join(gateways, ["week_start", "from_state"], "left")
+        .select(
+            "week_start",
+            F.col("to_state").alias("state_code"),
+            (F.col("count") / F.col("residents") * F.col("new_cases")).alias("relayed_cases"),
+            F.struct("count", "from_state").alias("gateway"),
+        )
+    )
+
+
+def _every_state_and_week(events: DataFrame, star: Star) -> DataFrame:
+    def weeks_between(first: Column, last: Column) -> Column:
+        days = F.sequence(F.unix_date(first), F.unix_date(last), F.lit(7))
+        return F.transform(days, lambda day: F.date_from_unix_date(day))
+
+    span = weeks_between(F.min("week_start"), F.max("week_start")).alias("weeks")
+    years = events.groupBy(F.year("week_start")).agg(span)
+    weeks = years.agg(F.flatten(F.collect_list("weeks"))).scalar()
+    states = star.labels.state_codes().withColumns({"is_listed": F.lit(True), "week_start": weeks})
+    return states.withColumn("week_start", F.explode("week_start"))
+
+
+def _fit(products: np.ndarray) -> np.ndarray:
+    """Least squares for each week, pulled towards the priors, with no weight below zero."""
+    size, prior = len(CAUSES), np.array(list(CAUSES.values()))
+    among, with_cases = products[:, :size, :size], products[:, :size, size]
+    squares, observations = np.einsum("wcc->wc", among), products[:, -1, -1:]
+    pull = np.where(squares > 0, _PRIOR_WEEKS * squares / np.maximum(observations, 1), 1)
+    weights = np.tile(prior, (len(products), 1))
+    for _, cause in product(range(_FITTING_SWEEPS), range(size)):
+        slope = with_cases[:, cause] - (among[:, cause] * weights).sum(axis=1)
+        slope += pull[:, cause] * (prior[cause] - weights[:, cause])
+        step = slope / (squares[:, cause] + pull[:, cause])
+        weights[:, cause] = np.maximum(weights[:, cause] + step, 0)
+    return weights

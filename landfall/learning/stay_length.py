@@ -1,15 +1,14 @@
 """Predicting how long travellers stay, so that messages reach them while they are present."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import day_literal
-from landfall.learning.traits import trait_encoder, trait_list
+from landfall.learning.traits import trait_value, with_parameters
 from landfall.model.attributes import age_band, stay_days
 from landfall.model.star import open_star
 from landfall.model.tables import ARRIVAL_ID
@@ -18,7 +17,7 @@ from landfall.storage.scratch import Scratch, materialize
 MAX_STAY_DAYS = 365
 TRAITS = ["imm_visatype", "imm_visa", "imm_model", "imm_cntyl", "age_band"]
 _UNTRAINED_DAYS = 7.0
-_PRIOR_TRAVELLERS = 5
+_PRIOR_TRAVELLERS = 10
 
 
 def usual_stay() -> Column:
@@ -28,41 +27,44 @@ def usual_stay() -> Column:
 
 @dataclass(frozen=True)
 class StayModel:
-    """Ridge regression of the logarithm of the stay on visa, mode, origin and age.
+    """The logarithm of the stay as a mean plus an effect of the visa, mode, origin and age.
 
     Stays are skewed and their causes multiply, so the mean logarithm is close to the median stay,
-    which is the prediction with the least absolute error.
+    which is the prediction with the least absolute error. Each trait in turn explains what those
+    before it left over, and the effect of a rare value is shrunk towards none.
     """
 
-    pipeline: PipelineModel | None
+    mean: float
+    effects: dict[str, DataFrame]
 
     @classmethod
     def fit(cls, travellers: DataFrame) -> "StayModel":
         """Learn from travellers with `TRAITS` and `stay_days`. Without any, predict a week."""
+        size, unexplained = F.sum("travellers"), F.sum(F.col("left") * F.col("travellers"))
         with Scratch(travellers.sparkSession) as scratch:
             groups = scratch.keep(
-                travellers.groupBy(TRAITS)
-                .agg(F.count("*").alias("travellers"), F.avg(F.log1p("stay_days")).alias("label"))
-                .select(trait_list(TRAITS).alias("traits"), "travellers", "label")
+                travellers.groupBy(TRAITS).agg(
+                    F.count("*").alias("travellers"), F.avg(F.log1p("stay_days")).alias("left")
+                )
             )
-            total = groups.agg(F.sum("travellers")).first()[0]
-            if not total:
-                return cls(None)
-            encoder = trait_encoder(groups)
-            regression = LinearRegression(
-                weightCol="travellers",
-                regParam=_PRIOR_TRAVELLERS / total,
-                standardization=False,
-                solver="normal",
-            )
-            return cls(PipelineModel([encoder, regression.fit(encoder.transform(groups))]))
+            mean = groups.agg(unexplained / size).first()[0]
+            if mean is None:
+                return cls(math.log1p(_UNTRAINED_DAYS), {})
+            groups, effects = groups.withColumn("left", F.col("left") - mean), {}
+            effect = (unexplained / (size + _PRIOR_TRAVELLERS)).alias("effect")
+            for name in TRAITS:
+                effects[name] = materialize(groups.groupBy(trait_value(name)).agg(effect))
+                groups = with_parameters(groups, name, effects[name])
+                groups = groups.withColumn("left", F.col("left") - F.col("effect")).drop("effect")
+            return cls(mean, effects)
 
     def predict(self, travellers: DataFrame) -> DataFrame:
         """Add `predicted_days`, from 0 to 365, to travellers with `TRAITS`."""
-        if self.pipeline is None:
-            return travellers.withColumn("predicted_days", F.lit(_UNTRAINED_DAYS))
-        scored = self.pipeline.transform(travellers.withColumn("traits", trait_list(TRAITS)))
-        days = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(MAX_STAY_DAYS))
+        scored = travellers.withColumn("sum", F.lit(self.mean))
+        for name, effects in self.effects.items():
+            scored = with_parameters(scored, name, effects)
+            scored = scored.withColumn("sum", F.col("sum") + F.zeroifnull("effect")).drop("effect")
+        days = F.least(F.greatest(F.expm1("sum"), F.lit(0)), F.lit(MAX_STAY_DAYS))
         return scored.select(*travellers.columns, days.alias("predicted_days"))
 
 

@@ -1,35 +1,22 @@
-"""Categorical features for models that are trained on groups of like travellers.
+"""Models of categorical traits whose parameters are tables, however many values a trait has.
 
-Travellers are counted by their traits first, and the model is fitted to the weighted groups. That
-gives the model of all rows while the solver sees only their distinct combinations.
+Travellers are counted by their traits first, the parameters are aggregates of those counts, and
+rows are scored by joining them. Null is a value like any other.
 """
 
-from collections.abc import Iterable
-
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_FEATURES = 2_000
-
+from landfall.operators.joins import join_lookup
 
-def trait_list(names: Iterable[str]) -> Column:
-    """Columns as a list such as ['visa=B2', 'origin'], where a bare name stands for null."""
-    return F.array([F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in names])
 
+def trait_value(name: str) -> Column:
+    """A column as the join key `trait`, such as 'visa=B2', where a bare name stands for null."""
+    return F.concat_ws("=", F.lit(name), F.col(name).cast("string")).alias("trait")
 
-def trait_encoder(groups: DataFrame) -> CountVectorizerModel:
-    """An encoder of `traits` as one-hot `features`, fitted to groups with their `travellers`.
 
-    The traits that most travellers have get a feature each, which bounds the size of the model.
-    Travellers with rarer or unseen traits are predicted from their other ones.
-    """
-    commonest = (
-        groups.select(F.explode("traits").alias("trait"), "travellers")
-        .groupBy("trait")
-        .agg(F.sum("travellers").alias("travellers"))
-        .orderBy(F.desc("travellers"), "trait")
-        .take(MAX_FEATURES)
+def with_parameters(rows: DataFrame, name: str, parameters: DataFrame) -> DataFrame:
+    """Add the stored parameters of each row's value of a trait; nulls if it was never seen."""
+    return join_lookup(rows.select("*", trait_value(name)), parameters, ["trait"], "left").drop(
+        "trait"
     )
-    vocabulary = [row.trait for row in commonest]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")

@@ -1,21 +1,21 @@
 """Inferring air, sea or land where the travel mode is missing, so spread reports can use it."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import day_literal
-from landfall.learning.traits import trait_encoder, trait_list
+from landfall.learning.traits import trait_value, with_parameters
 from landfall.model.attributes import AIR, LAND, SEA
 from landfall.model.star import open_star
 from landfall.model.tables import ARRIVAL_ID
-from landfall.storage.scratch import Scratch, materialize
+from landfall.storage.scratch import materialize
 
 TRAITS = ["imm_port", "carrier"]
+_SMOOTHING = 0.1
 
 
 def with_carrier(arrivals: DataFrame) -> DataFrame:
@@ -29,35 +29,44 @@ def with_carrier(arrivals: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ModeModel:
-    """Naive Bayes on the port and the carrier, which needs only one pass of counting."""
+    """Naive Bayes on the port and the carrier.
 
-    pipeline: PipelineModel | None
-    modes: list[int]
+    `counts` has, for each of the `values` of the traits, its travellers by mode; `travellers` has
+    the totals of the modes that occur.
+    """
+
+    counts: DataFrame
+    values: int
+    travellers: dict[int, int]
 
     @classmethod
     def fit(cls, arrivals: DataFrame) -> "ModeModel":
         """Learn from arrivals with `TRAITS` and `imm_model`. Without any, predict air."""
-        with Scratch(arrivals.sparkSession) as scratch:
-            groups = scratch.keep(
-                arrivals.groupBy(*TRAITS, "imm_model")
-                .agg(F.count("*").alias("travellers"))
-                .withColumn("traits", trait_list(TRAITS))
-            )
-            modes = sorted(groups.agg(F.collect_set("imm_model")).first()[0])
-            if not modes:
-                return cls(None, [AIR])
-            encoder = trait_encoder(groups)
-            bayes = NaiveBayes(labelCol="imm_model", weightCol="travellers", smoothing=0.1)
-            return cls(PipelineModel([encoder, bayes.fit(encoder.transform(groups))]), modes)
+        modes = AIR, SEA, LAND
+        counts = materialize(
+            arrivals.withColumn("trait", F.explode(F.array(*map(trait_value, TRAITS))))
+            .groupBy("trait")
+            .agg(*(F.count_if(F.col("imm_model") == mode).alias(f"by_{mode}") for mode in modes))
+        )
+        values, *sums = counts.agg(F.count("*"), *(F.sum(f"by_{mode}") for mode in modes)).first()
+        travellers = {mode: total // len(TRAITS) for mode, total in zip(modes, sums) if total}
+        return cls(counts, values, travellers or {AIR: 1})
 
     def predict(self, arrivals: DataFrame) -> DataFrame:
-        """Add `predicted_mode` to arrivals with `TRAITS`."""
-        if self.pipeline is None:
-            return arrivals.withColumn("predicted_mode", F.lit(self.modes[0]))
-        scored = self.pipeline.transform(arrivals.withColumn("traits", trait_list(TRAITS)))
-        # The classifier answers with a position among the sorted modes that it was shown.
-        mode = F.lit(self.modes)[F.col("prediction").cast("int")]
-        return scored.select(*arrivals.columns, mode.alias("predicted_mode"))
+        """Add `predicted_mode` to arrivals with `TRAITS`. An unseen value says nothing."""
+        scored = arrivals.withColumns(
+            {f"for_{mode}": F.lit(math.log(total)) for mode, total in self.travellers.items()}
+        )
+        for name in TRAITS:
+            scored = with_parameters(scored, name, self.counts)
+            for mode, total in self.travellers.items():
+                share = (F.col(f"by_{mode}") + _SMOOTHING) / (total + _SMOOTHING * self.values)
+                evidence = F.col(f"for_{mode}") + F.zeroifnull(F.log(share))
+                scored = scored.withColumn(f"for_{mode}", evidence)
+            scored = scored.drop(*self.counts.columns)
+        choices = [f"named_struct('score', for_{mode}, 'mode', {mode})" for mode in self.travellers]
+        likeliest = F.array_max(F.array(*map(F.expr, choices)))["mode"]
+        return scored.select(*arrivals.columns, likeliest.alias("predicted_mode"))
 
 
 def impute_modes(arrivals: DataFrame, train_before: date) -> DataFrame:

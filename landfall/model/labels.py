@@ -8,16 +8,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.numbers import parse_code
-from landfall.model.tables import LOOKUPS, MODES, ORIGINS, PORTS, STATES, VISAS
+from landfall.model.tables import (
+    ALL_PORTS,
+    LOOKUPS,
+    MODES,
+    ORIGIN_NAMES,
+    ORIGINS,
+    PORTS,
+    STATES,
+    VISAS,
+)
 from landfall.operators.dedupe import first_per_key
 from landfall.operators.frames import literal_rows, union_all
 from landfall.operators.joins import join_lookup, measured_bytes
 from landfall.sources.code_books import PIECE_SEPARATOR, block_names, parse_entries
 from landfall.storage.lake import Lake
+from landfall.storage.scratch import materialize
 from landfall.storage.table import Table
 
 # The block of the code book that fills each lookup table.
-BLOCKS = {ORIGINS: "i94cntyl", PORTS: "i94prtl", MODES: "i94model", STATES: "i94addrl"}
+BLOCKS = {
+    ORIGINS: "i94cntyl",
+    PORTS: "i94prtl",
+    MODES: "i94model",
+    STATES: "i94addrl",
+    ALL_PORTS: "i94prtl",
+    ORIGIN_NAMES: "i94cntyl",
+}
 
 # The visa categories, which the code book does not list.
 VISA_CATEGORIES = [(1, "Business"), (2, "Pleasure"), (3, "Student")]
@@ -38,8 +55,11 @@ class CodeBook:
     size_bytes: int
 
     @classmethod
-    def current(cls, books: DataFrame) -> "CodeBook":
-        """The edition issued last; of several on one day, that with the greatest id."""
+    def current(cls, books: DataFrame, needed: Sequence[Table] = LOOKUPS) -> "CodeBook":
+        """The edition issued last, which must have the blocks of the `needed` lookups.
+
+        Of several on one day it is that with the greatest id. It is parsed once for all lookups.
+        """
         newest = (
             books.orderBy(F.desc("issued_on"), F.desc("edition_id"))
             .limit(1)
@@ -49,32 +69,23 @@ class CodeBook:
         if newest is None:
             raise IncompleteCodeBookError("there is no code book")
         edition_id, book_bytes, present = newest
-        missing = [block for block in BLOCKS.values() if block not in present]
+        missing = [name for t, name in BLOCKS.items() if t in needed and name not in present]
         if missing:
             raise IncompleteCodeBookError(f"code book {edition_id} lacks {', '.join(missing)}")
-        # One book is one row, and saying so spares each lookup a shuffle.
-        book = books.where(F.col("edition_id") == edition_id).coalesce(1)
-        return cls(parse_entries(book), book_bytes * _MEMORY_PER_BOOK_BYTE)
+        entries = materialize(parse_entries(books.where(F.col("edition_id") == edition_id)))
+        # The entries came from one row, and saying so spares each lookup a shuffle.
+        return cls(entries.coalesce(1), book_bytes * _MEMORY_PER_BOOK_BYTE)
 
     def lookup(self, table: Table) -> DataFrame:
-        """One of the five lookup tables."""
+        """One of the lookup tables."""
         return lookup_per_edition(self.entries, table).select(*table.columns)
 
-    def origin_names(self) -> DataFrame:
-        """`imm_cntyl` and whole `origin_name` of every origin, compound label or not."""
-        origins = self.entries.where(F.col("format_name") == BLOCKS[ORIGINS]).select(
-            parse_code("code").alias("imm_cntyl"),
-            F.col("label").alias("origin_name"),
-            "entry_no",
-        )
-        return first_per_key(origins.dropna(), ["imm_cntyl"], ["entry_no"]).drop("entry_no")
-
 
 def qualifying_entries(entries: DataFrame, table: Table) -> DataFrame:
     """The entries that can fill a lookup table, in its columns; repeated codes are kept.
 
-    Ports and origins need a compound label. A port is its city and state code; an origin is only
-    the piece after the country's name.
+    A port is its city and state code. In the dimensions, ports and origins need a compound label,
+    and an origin is only the piece after the country's name; the complete lookups need neither.
     """
     if table == VISAS:
         return literal_rows(entries.sparkSession, VISA_CATEGORIES, VISAS.columns)
@@ -85,8 +96,11 @@ def qualifying_entries(entries: DataFrame, table: Table) -> DataFrame:
         PORTS: [code, first_piece, second_piece],
         MODES: [parse_code(code).cast("float"), label],
         STATES: [code, label],
+        ALL_PORTS: [code, first_piece, second_piece],
+        ORIGIN_NAMES: [parse_code(code), label],
     }[table]
-    return entries.where((F.col("format_name") == BLOCKS[table]) & values[-1].isNotNull()).select(
+    required = values[-1] if table in LOOKUPS else values[0]
+    return entries.where((F.col("format_name") == BLOCKS[table]) & required.isNotNull()).select(
         "edition_id", "entry_no", *[v.alias(name) for v, name in zip(values, table.columns)]
     )
 
@@ -121,8 +135,8 @@ class Labels:
     @classmethod
     def from_lake(cls, lake: Lake) -> "Labels":
         """The stored lookups."""
-        tables = {table: lake.read(table) for table in LOOKUPS}
-        return cls(tables.__getitem__, measured_bytes(union_all(tables.values())))
+        read = cache(lake.read)
+        return cls(read, measured_bytes(union_all(map(read, LOOKUPS))))
 
     def ports(self) -> DataFrame:
         """`imm_port`, `port_city` and `port_state_code`."""

@@ -6,7 +6,7 @@ than its inputs. Every filter and shuffle therefore happens before the rows are
 """
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from landfall.functions.dates import falls_between
 from landfall.model.star import Star
 from landfall.model.tables import ARRIVAL_ID, NOTIFICATIONS
 from landfall.operators.joins import join_lookup, join_same_day
-from landfall.storage.scratch import materialize_all
+from landfall.storage.scratch import Scratch, materialize_all
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,11 @@ class NotificationRules:
         if self.first_day > self.last_day:
             raise ValueError(f"the window {self.first_day} to {self.last_day} is empty")
 
+    def partitions(self) -> list[str]:
+        """The fact's partitions for the days of the window."""
+        days = range((self.last_day - self.first_day).days + 1)
+        return [NOTIFICATIONS.partition(self.first_day + timedelta(offset)) for offset in days]
+
     def in_window(self, day: str) -> Column:
         """Whether a date column lies in the window."""
         return falls_between(F.col(day), self.first_day, self.last_day)
@@ -99,15 +104,20 @@ def recipients(arrivals: DataFrame, star: Star, rules: NotificationRules) -> Dat
     return taken.withColumn("news_publish_time", F.col("imm_arrival_date"))
 
 
-def notification_fact(star: Star, rules: NotificationRules = DEFAULT_RULES) -> DataFrame:
-    """All 34 columns of the fact, spread and sorted for writing by publication date."""
+def notification_fact(
+    star: Star, rules: NotificationRules = DEFAULT_RULES, scratch: Scratch | None = None
+) -> DataFrame:
+    """All 34 columns of the fact, spread and sorted for writing by publication date.
+
+    Its filtered inputs are kept in `scratch`, or else until the application ends.
+    """
     star = star.focused_on(rules.first_day, rules.last_day)
     inputs = [
         recipients(star.travellers(), star, rules),
         star.news().where(rules.takes_article()),
         star.demographics().where(rules.takes_city_row()),
     ]
-    travellers, articles, cities = materialize_all(inputs)
+    travellers, articles, cities = scratch.keep_all(inputs) if scratch else materialize_all(inputs)
     matches = join_same_day(travellers, articles, "news_publish_time", F.col("city_rows"))
     by_state = cities.withColumn("port_state_code", F.col("cidemo_state_code"))
     port_columns = {

@@ -14,6 +14,7 @@ from landfall.model.labels import CodeBook, Labels, qualifying_entries
 from landfall.model.tables import (
     ARRIVAL_ID,
     ARRIVALS,
+    COMPLETE_LOOKUPS,
     DEMOGRAPHICS,
     DIMENSION_LAYER,
     LOOKUPS,
@@ -61,8 +62,8 @@ class Star(ABC):
         """A cheaper star that has at least the arrivals and articles of these days."""
 
     def dimension(self, table: Table) -> DataFrame:
-        """Any of the nine tables."""
-        if table in LOOKUPS:
+        """Any of the nine tables, or one of the complete lookups."""
+        if table in LOOKUPS + COMPLETE_LOOKUPS:
             return self.labels.table(table)
         return {
             PERSONAL: self.personal,

@@ -1,9 +1,12 @@
 """The ten tables of the star schema: nine dimensions and the notification fact."""
 
+from dataclasses import replace
+
 from landfall.storage.table import Table
 
 DIMENSION_LAYER = "dimension_table"
 FACT_LAYER = "fact_table"
+LOOKUP_LAYER = "lookup_table"
 
 ARRIVAL_ID = "imm_main_cic_id"
 ARTICLE_ID = "news_cord_uid"
@@ -121,6 +124,13 @@ NOTIFICATIONS = Table(
     partition_by=["news_publish_time"],
 )
 
+# The two dimensions of places leave out labels without a comma; these tables beside them do not.
+ALL_PORTS = replace(PORTS, layer=LOOKUP_LAYER, name="all_ports")
+ORIGIN_NAMES = Table(
+    LOOKUP_LAYER, "origin_names", {"imm_cntyl": "int", "origin_name": "string"}, key=["imm_cntyl"]
+)
+
 LOOKUPS = (ORIGINS, PORTS, MODES, STATES, VISAS)
+COMPLETE_LOOKUPS = (ALL_PORTS, ORIGIN_NAMES)
 DIMENSIONS = (PERSONAL, ARRIVALS, NEWS, DEMOGRAPHICS, *LOOKUPS)
 STAR_TABLES = (*DIMENSIONS, NOTIFICATIONS)

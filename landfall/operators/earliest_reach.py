@@ -1,10 +1,7 @@
 """Earliest arrival times in a network whose links exist only on certain days."""
 
-import math
 from datetime import date
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,71 +10,26 @@ from landfall.operators.frames import union_all
 from landfall.operators.joins import join_lookup, measured_bytes
 from landfall.storage.scratch import Scratch, materialize
 
-_STARTS_PER_TASK = 16
 
-
-def earliest_reach(
-    nodes: DataFrame, journeys: DataFrame, start_day: date, journeys_per_task: int = 1_000_000
-) -> DataFrame:
+def earliest_reach(nodes: DataFrame, journeys: DataFrame, start_day: date) -> DataFrame:
     """For each `start`, every `node` that can be reached from it and the first day, `reached_on`.
 
     Each node is a start in turn and counts as reached on `start_day`. A journey (`source`,
     `target`, `day`) can be taken if its source was reached by that day, and reaches its target
-    on the next.
-
-    Starts are independent. If the distinct journeys are counted to fit a task, each group of
-    starts gets a copy and sweeps it once in order of time. Otherwise joins extend the reach one
-    journey at a time.
+    on the next. Each pass extends, by one journey, the pairs that improved in the pass before.
     """
     start = day_literal(start_day)
-    timetable = materialize(
-        journeys.where(F.col("day") >= start)
-        .select("source", "target", F.datediff("day", start).alias("day"))
-        .distinct()
-    )
-    search = _sweep if timetable.count() <= journeys_per_task else _extend_by_joins
-    reached = search(nodes, timetable)
-    return reached.select("start", "node", F.date_add(start, F.col("day")).alias("reached_on"))
-
-
-def _sweep(nodes: DataFrame, timetable: DataFrame) -> DataFrame:
-    def sweep(starts: pd.DataFrame, journeys: pd.DataFrame) -> pd.DataFrame:
-        names = pd.Index(sorted({*starts["node"], *journeys["source"], *journeys["target"]}))
-        sources, targets = (names.get_indexer(journeys[end]) for end in ("source", "target"))
-        first_day = np.full((len(names), len(starts)), np.inf)
-        first_day[names.get_indexer(starts["node"]), np.arange(len(starts))] = 0
-        for day, today in sorted(journeys.groupby("day").indices.items()):
-            carries = (first_day[sources[today]] <= day) & np.isinf(first_day[targets[today]])
-            journey, start = carries.nonzero()
-            first_day[targets[today][journey], start] = day + 1
-        node, start = np.isfinite(first_day).nonzero()
-        return pd.DataFrame(
-            {
-                "start": starts["node"].to_numpy()[start],
-                "node": names[node],
-                "day": first_day[node, start].astype("int32"),
-            }
-        )
-
-    shards = max(1, math.ceil(nodes.count() / _STARTS_PER_TASK))
-    starts = nodes.withColumn("shard", F.pmod(F.hash("node"), F.lit(shards)))
-    copies = timetable.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    groups = starts.groupBy("shard").cogroup(copies.groupBy("shard"))
-    return groups.applyInPandas(sweep, _at_start(nodes).schema)
-
-
-def _extend_by_joins(nodes: DataFrame, timetable: DataFrame) -> DataFrame:
-    """Each pass extends only the pairs that improved in the one before."""
+    timetable = journeys.where(F.col("day") >= start).select("source", "target", "day").distinct()
     departure = F.array_min(F.filter("days", lambda day: day >= F.col("day")))
     with Scratch(nodes.sparkSession) as scratch:
         # A route carries its days as one list, which the calendar bounds.
         by_route = timetable.groupBy(F.col("source").alias("node"), "target")
         routes = scratch.keep(by_route.agg(F.collect_list("day").alias("days")))
         routes_bytes = measured_bytes(routes)
-        reached = frontier = _at_start(nodes)
+        reached = frontier = nodes.select(F.col("node").alias("start"), "node", start.alias("day"))
         while not frontier.isEmpty():
             offers = join_lookup(frontier, routes, ["node"], size_bytes=routes_bytes).select(
-                "start", F.col("target").alias("node"), (departure + 1).alias("offer")
+                "start", F.col("target").alias("node"), F.date_add(departure, 1).alias("offer")
             )
             best = scratch.keep(
                 union_all([reached, offers])
@@ -88,8 +40,4 @@ def _extend_by_joins(nodes: DataFrame, timetable: DataFrame) -> DataFrame:
             )
             reached = best.select("start", "node", "day")
             frontier = best.where(~F.col("day").eqNullSafe(F.col("before")))
-        return materialize(reached)
-
-
-def _at_start(nodes: DataFrame) -> DataFrame:
-    return nodes.selectExpr("node AS start", "node", "0 AS day")
+        return materialize(reached.withColumnRenamed("day", "reached_on"))

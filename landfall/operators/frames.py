@@ -7,8 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_FILES_PER_CORE = 4
-
 
 def schema_text(columns: Mapping[str, str]) -> str:
     """Column names and types as the text that Spark's readers take."""
@@ -59,11 +57,3 @@ def cube_with_total(rows: DataFrame, keys: Sequence[str], *figures: Column) -> D
     occurs = F.bool_or(F.isnull("_filler")) | (F.grouping_id() == 2 ** len(keys) - 1)
     cube = union_all([rows, filler]).cube(*keys).agg(*figures, occurs.alias("_occurs"))
     return cube.where("_occurs").drop("_occurs")
-
-
-def spread_if_few_files(pieces: DataFrame, *by: str) -> DataFrame:
-    """Shuffle pieces of files across the cluster, unless the files alone keep it busy."""
-    cores = pieces.sparkSession.sparkContext.defaultParallelism
-    if not pieces.isStreaming and len(pieces.inputFiles()) >= _FILES_PER_CORE * cores:
-        return pieces
-    return pieces.repartition(*by)

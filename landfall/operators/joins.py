@@ -18,7 +18,9 @@ _FIELD_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _MAX_HOT_KEYS = 10_000
 _LOOKUP_SALTS = 32
-_TILES_PER_TASK = 4
+_TILES_PER_TASK = 16
+# A million words of a Bloom filter stay under the broadcast limit and serve twenty million keys.
+_FILTER_WORDS = 1 << 20
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -131,12 +133,13 @@ def join_same_day(
 ) -> DataFrame:
     """Inner many-to-many join on a date, balanced by the size of its output.
 
-    Each day's matches are cut into a grid of tiles, and the tiles are spread over the tasks
-    before any row is multiplied. The output leaves each task sorted by day, so it can be written
-    into daily partitions with no further shuffle or sort. `left_weight` says how many rows a
-    later join will make of each match. Both sides are read twice, so materialize costly ones.
+    Each day's matches are cut into a grid of tiles, whose sizes are one row per day. The tiles are
+    spread before any row is multiplied, over as many tasks as their number calls for. The output
+    leaves each task sorted by day, so it can be written into daily partitions with no further
+    shuffle or sort. `left_weight` says how many rows a later join will make of each match. Both
+    sides are read twice, so materialize costly ones.
     """
-    tasks = task_count(left.sparkSession)
+    spark = left.sparkSession
     weight = F.lit(1) if left_weight is None else left_weight
     sides = [left.select(day, weight.alias("_left")), right.select(day, F.lit(1).alias("_right"))]
     left_rows, right_rows = F.sum("_left").cast("double"), F.sum("_right")
@@ -147,8 +150,10 @@ def join_same_day(
         .groupBy(day)
         .agg(across.alias("_across"), F.ceil(right_rows / right_rows_per_tile).alias("_down"))
         .dropna()
-        .withColumn("_across", F.least("_across", F.lit(_TILES_PER_TASK * tasks)))
+        .toArrow()
     )
+    tiles = int(grid["_across"].to_numpy() @ grid["_down"].to_numpy())
+    tasks, grid = max(task_count(spark), tiles // _TILES_PER_TASK), spark.createDataFrame(grid)
     tile = [day, "_across", "_down"]
 
     def tiled(rows: DataFrame, split: str, copied: str) -> DataFrame:
@@ -167,14 +172,24 @@ def join_same_day(
 
 
 def narrow_to_keys(rows: DataFrame, key: Column, others: DataFrame) -> DataFrame:
-    """The rows whose key occurs in `others`, or all rows if those keys are too many to broadcast.
+    """The rows whose key occurs in `others`, found without shuffling the rest. Nulls are equal.
 
-    This spares a shuffle the rows that cannot matter. Nulls are equal.
+    Keys that measure small are broadcast. Of more, a Bloom filter of fixed size is broadcast, and
+    only the rows that pass it at the scan are shuffled for the exact test.
     """
-    wanted = others.select(key.alias("_wanted"))
-    if measured_bytes(wanted) > BROADCAST_LIMIT_BYTES:
-        return rows
-    return rows.join(F.broadcast(wanted), key.eqNullSafe(F.col("_wanted")), "left_semi")
+    wanted, is_wanted = others.select(key.alias("_wanted")), key.eqNullSafe(F.col("_wanted"))
+    if measured_bytes(wanted) <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(wanted), is_wanted, "left_semi")
+
+    def hashed(frame: DataFrame) -> DataFrame:
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (32, 38, 44))
+        places = {"_word": F.col("_hash").bitwiseAND(_FILTER_WORDS - 1), "_bits": F.expr(bits)}
+        return frame.withColumn("_hash", F.xxhash64(key)).withColumns(places)
+
+    bloom = hashed(others).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    likely = hashed(rows).join(F.broadcast(bloom), "_word").where("_set & _bits = _bits")
+    # The optimizer would push a semi join, and its shuffle, below the filter.
+    return likely.join(wanted.distinct().hint("merge"), is_wanted).select(rows.columns)
 
 
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,76 +1,72 @@
-"""Weighted PageRank."""
+"""Weighted PageRank by joins.
+
+What teleports, and what a node without links passes on, goes through one extra node that links to
+all the others. A step is then a single join that reads the scores once, so several steps can be
+chained between two cuts of the lineage. The other nodes' stationary scores keep their proportions.
+"""
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.frames import union_all
+from landfall.operators.joins import join_lookup, join_splitting_hot_keys, measured_bytes
 from landfall.storage.scratch import Scratch, materialize
 
+_STEPS_PER_CUT = 6
+
 
 def page_rank(
-    nodes: DataFrame,
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    nodes_per_task: int = 1_000,
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """The `score` of each `node`, given distinct links of `source`, `target` and `weight`.
 
     A node passes on its score in proportion to its links' weights, or evenly to all nodes if it
-    has none. A graph counted to have at most `nodes_per_task` nodes is a small linear system and
-    is solved exactly in one task. A larger one is iterated with joins, until the scores move by
-    less than `tolerance` in all.
+    has none. The steps end when the scores move by less than `tolerance` in all.
     """
-    node_count = nodes.count()
-    if node_count <= nodes_per_task:
-        return _solve(nodes, links, damping)
-    return _iterate(nodes, node_count, links, damping, tolerance)
-
+    with Scratch(nodes.sparkSession) as scratch:
+        nodes, links = scratch.keep_all([nodes, links])
+        count = nodes.count()
+        moves = scratch.keep(_moves(nodes, max(count, 1), links, damping))
+        # The relay starts with the share that it has in the end if every node has links.
+        start = F.when(F.col("source.is_relay"), 1 - damping).otherwise(damping / max(count, 1))
+        scores = scratch.keep(moves.select("source", start.alias("score")).distinct())
+        size = measured_bytes(scores)
+        # Each step shrinks the error by the damping factor, which bounds the number of steps.
+        for _ in range(math.ceil(math.log(tolerance / 2, damping) / _STEPS_PER_CUT)):
+            before = scores.withColumn("score", -F.col("score"))
+            for _ in range(_STEPS_PER_CUT):
+                scores = (
+                    join_lookup(moves, scores, ["source"], size_bytes=size)
+                    .groupBy(F.col("target").alias("source"))
+                    .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+                )
+            scores = scratch.keep(scores)
+            changes = scores.union(before).groupBy("source").agg(F.abs(F.sum("score")).alias("by"))
+            if (changes.agg(F.sum("by")).first()[0] or 0) < tolerance:
+                break
+        real = scores.where(~F.col("source.is_relay"))
+        share = F.col("score") / real.agg(F.sum("score")).scalar()
+        return materialize(real.select("source.node", share.alias("score")))
 
-def _solve(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    def fixed_point(graph: pd.DataFrame) -> pd.DataFrame:
-        names = pd.Index(graph["source"].unique())
-        size = len(names)
-        weights = np.zeros((size, size))
-        cells = names.get_indexer(graph["target"]), names.get_indexer(graph["source"])
-        np.add.at(weights, cells, graph["weight"].to_numpy())
-        weights[:, weights.sum(axis=0) == 0] = 1
-        system = np.eye(size) - damping * weights / weights.sum(axis=0)
-        scores = np.linalg.solve(system, np.full(size, (1 - damping) / size))
-        return pd.DataFrame({"node": names, "score": scores})
 
-    weightless = nodes.selectExpr("node AS source", "node AS target", "0 AS weight")
-    schema = nodes.select("node", F.lit(0.0).alias("score")).schema
-    return links.unionByName(weightless).groupBy().applyInPandas(fixed_point, schema)
+def _moves(nodes: DataFrame, count: int, links: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that each `source` passes to each `target`, the relay included."""
 
+    def vertex(node: Column, is_relay: bool = False) -> Column:
+        return F.struct(F.lit(is_relay).alias("is_relay"), node.alias("node"))
 
-def _iterate(
-    nodes: DataFrame, node_count: int, links: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    with Scratch(nodes.sparkSession) as scratch:
-        links = scratch.keep(links)
-        outgoing = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("out"))
-        start = nodes.join(outgoing, "node", "left").withColumn("score", F.lit(1 / node_count))
-        scores = scratch.keep(start)
-        # Each step shrinks the error by the damping factor, which bounds the number of steps.
-        for _ in range(math.ceil(math.log(tolerance / 2, damping))):
-            stranded = scores.where(F.isnull("out")).agg(F.zeroifnull(F.sum("score"))).scalar()
-            passed = links.join(scores, F.col("source") == F.col("node")).select(
-                F.col("target").alias("node"),
-                (F.col("score") * F.col("weight") / F.col("out")).alias("passed"),
-            )
-            received = F.zeroifnull("passed") + stranded / node_count
-            scores = scratch.keep(
-                union_all([scores.select("node", "out", "score"), passed])
-                .groupBy("node")
-                .agg(*[F.sum(name).alias(name) for name in ("out", "score", "passed")])
-                .withColumnRenamed("score", "before")
-                .withColumn("score", (1 - damping) / node_count + damping * received)
-            )
-            if scores.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] < tolerance:
-                break
-        return materialize(scores.select("node", "score"))
+    node = vertex(F.col("node"))
+    relay = vertex(F.lit(None).cast(nodes.schema["node"].dataType), is_relay=True)
+    outgoing = links.groupBy("source").agg(F.sum("weight").alias("out"), F.count("*").alias("links"))
+    weighted = join_splitting_hot_keys(links, outgoing, ["source"], size="links")
+    followed = damping * F.col("weight") / F.col("out")
+    relayed = F.when(F.isnull("out"), 1.0).otherwise(1 - damping)
+    moves = [
+        weighted.select(vertex(F.col("source")), vertex(F.col("target")), followed),
+        nodes.join(outgoing, F.col("node") == F.col("source"), "left").select(node, relay, relayed),
+        nodes.select(relay, node, F.lit(damping / count)),
+        nodes.limit(1).select(relay, relay, F.lit(1 - damping)),
+    ]
+    return union_all(part.toDF("source", "target", "share") for part in moves)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from landfall.model.notifications import DEFAULT_RULES, NotificationRules
 from landfall.model.star import RawStar, Star, StoredStar, find_lake
-from landfall.model.tables import DIMENSIONS, NOTIFICATIONS, STAR_TABLES
+from landfall.model.tables import COMPLETE_LOOKUPS, DIMENSIONS, NOTIFICATIONS, STAR_TABLES
 from landfall.operators.frames import union_all
 from landfall.plans.dimensions import store_dimensions
 from landfall.plans.facts import store_fact
 from landfall.session import run_together
 from landfall.sources.deliveries import Deliveries, log_unreadable
 from landfall.storage.lake import Lake
+from landfall.storage.scratch import Scratch
 from landfall.storage.table import Table
 
 UNREADABLE_FILES = Table(
@@ -28,7 +29,7 @@ _RUN_MARK = "_RUN_ID"
 def build_star(
     star: Star, lake: Lake, rules: NotificationRules = DEFAULT_RULES, run_id: str | None = None
 ) -> None:
-    """Replace the nine dimensions, then build the fact from what was written.
+    """Replace the dimensions and complete lookups, then build the fact from what was written.
 
     A stopped build needs no clean-up: run it again. If both attempts have the same `run_id`, the
     tables that the first one finished are kept. A table is marked with the id only once it is
@@ -47,7 +48,7 @@ def build_star(
         lake.replace(table, rows)
         mark_done(table)
 
-    missing = [table for table in DIMENSIONS if not is_done(table)]
+    missing = [table for table in DIMENSIONS + COMPLETE_LOOKUPS if not is_done(table)]
     if missing and is_done(NOTIFICATIONS):
         # The fact counts as finished only together with the dimensions that it was built from.
         (lake.path(NOTIFICATIONS) / _RUN_MARK).write_text("")
@@ -85,9 +86,11 @@ def build_lake(
 
     Unreadable files are skipped, named in the log and listed in `reports/unreadable_files`.
     """
-    deliveries, lake = Deliveries(spark, source_root), Lake(spark, lake_root)
-    build_star(RawStar(deliveries.from_files), lake, rules, run_id)
-    lake.replace(UNREADABLE_FILES, deliveries.unreadable())
+    lake = Lake(spark, lake_root)
+    with Scratch(spark) as scratch:
+        deliveries = Deliveries(spark, source_root, scratch)
+        build_star(RawStar(deliveries.from_files), lake, rules, run_id)
+        lake.replace(UNREADABLE_FILES, deliveries.unreadable())
     log_unreadable(lake.read(UNREADABLE_FILES))
     return table_sizes(lake)
 

@@ -1,5 +1,7 @@
 """Merging the weekly revisions of population and median age into the stored city dimension."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from landfall.storage.table import Table
 UNMATCHED_REVISIONS = Table(
     "reports", "unmatched_revisions", SOURCE_COLUMNS["demographic_revisions"], key=["revision_id"]
 )
+APPLIED_REVISIONS = replace(UNMATCHED_REVISIONS, layer="staging", name="city_revisions")
 _CITY = {"city": "cidemo_city", "state_code": "cidemo_state_code"}
 
 
@@ -51,12 +54,22 @@ def apply_revisions(cities: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def merge_revisions(revisions: DataFrame, lake: Lake) -> DataFrame:
-    """Update the stored dimension, list the revisions that match no city, and return the rows."""
+    """Update the stored dimension, list the revisions that match no city, and return the rows.
+
+    The lake remembers earlier revisions, so one that comes late cannot undo a later figure.
+    """
+    lake.finish_update(DEMOGRAPHICS)
     cities = lake.read(DEMOGRAPHICS)
+    earlier = lake.stored_rows(APPLIED_REVISIONS).join(revisions, "revision_id", "left_anti")
+    revisions = revisions.unionByName(earlier)
     merged = materialize(apply_revisions(cities, revisions))
     known = cities.select([F.col(stored).alias(raw) for raw, stored in _CITY.items()])
     unmatched = revisions.join(known, list(_CITY), "left_anti")
-    lake.update(Rewrite(DEMOGRAPHICS, merged), Rewrite(UNMATCHED_REVISIONS, unmatched))
+    lake.update(
+        Rewrite(DEMOGRAPHICS, merged),
+        Rewrite(APPLIED_REVISIONS, revisions),
+        Rewrite(UNMATCHED_REVISIONS, unmatched),
+    )
     return merged
 
 

@@ -1,42 +1,35 @@
-"""Merging deliveries of new and corrected arrivals into a table of their newest versions."""
+"""Merging deliveries of new and corrected arrivals into the stored arrival dimension."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import moment_literal
-from landfall.model.dimensions import typed_arrivals
 from landfall.model.tables import ARRIVAL_ID, ARRIVALS
+from landfall.model.versions import CURRENT_ARRIVALS, arrival_versions
 from landfall.operators.joins import broadcast_if_small
 from landfall.sources.deliveries import read_source
 from landfall.storage.lake import Lake
-from landfall.storage.scratch import materialize
-from landfall.storage.upserts import VERSION, newer_versions, rewrite_with, upsert_newest
-
-CURRENT_ARRIVALS = replace(
-    ARRIVALS, layer="current", columns=ARRIVALS.columns | {VERSION: "timestamp_ntz"}
-)
-
-
-def arrival_versions(raw: DataFrame) -> DataFrame:
-    """Every delivered version that has an id, converted, with the time it was received."""
-    return typed_arrivals(raw, VERSION).where(F.isnotnull(ARRIVAL_ID))
+from landfall.storage.scratch import Scratch, materialize
+from landfall.storage.table import VERSION
+from landfall.storage.upserts import compact, newer_versions, store_winners, upsert_newest
 
 
 def merge_delivery(raw: DataFrame, lake: Lake) -> DataFrame:
-    """Merge raw records into the stored table, the newest version of each id winning whole.
+    """Merge raw records into the dimension, the newest version of each id winning whole.
 
     Returns the id and `merge_action` of the records that were inserted or whose values changed.
     """
-    stored = lake.stored_rows(CURRENT_ARRIVALS)
-    winners = materialize(newer_versions(stored, arrival_versions(raw), CURRENT_ARRIVALS))
-    lake.update(rewrite_with(stored, winners, CURRENT_ARRIVALS))
-    previous = F.col("previous")
+    lake.start_if_new(CURRENT_ARRIVALS)
+    stored, previous = lake.read(CURRENT_ARRIVALS), F.col("previous")
     differs = F.struct(*ARRIVALS.columns) != previous.dropFields(VERSION)
     action = F.when(previous.isNull(), "inserted").when(differs, "updated")
-    return winners.select(ARRIVAL_ID, action.alias("merge_action")).dropna()
+    with Scratch(lake.spark) as scratch:
+        winners = scratch.keep(newer_versions(stored, arrival_versions(raw), CURRENT_ARRIVALS))
+        store_winners(lake, CURRENT_ARRIVALS, winners)
+        compact(lake, CURRENT_ARRIVALS)
+        return materialize(winners.select(ARRIVAL_ID, action.alias("merge_action")).dropna())
 
 
 def arrival_corrections_merge(

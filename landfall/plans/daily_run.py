@@ -11,7 +11,7 @@ from landfall.model.star import RawStar, Star
 from landfall.model.tables import ARRIVAL_ID, ARTICLE_ID
 from landfall.operators.joins import join_same_day
 from landfall.storage.lake import Lake
-from landfall.storage.scratch import materialize_all
+from landfall.storage.scratch import Scratch
 from landfall.storage.table import Table
 from landfall.storage.upserts import append_new
 
@@ -31,7 +31,7 @@ DAILY_OUTBOX = Table(
 )
 
 
-def notification_pairs(star: Star, rules: NotificationRules) -> DataFrame:
+def notification_pairs(star: Star, rules: NotificationRules, scratch: Scratch) -> DataFrame:
     """The fact's distinct pairs of traveller and article, found without building the fact."""
     star = star.focused_on(rules.first_day, rules.last_day)
     arrivals = star.arrivals(ARRIVAL_ID, "imm_year", "imm_month", "imm_port", "imm_arrival_date")
@@ -39,7 +39,7 @@ def notification_pairs(star: Star, rules: NotificationRules) -> DataFrame:
         recipients(arrivals, star, rules).select(ARRIVAL_ID, "imm_port", "news_publish_time"),
         star.news().where(rules.takes_article()).select(ARTICLE_ID, "news_publish_time"),
     ]
-    return join_same_day(*materialize_all(sides), "news_publish_time")
+    return join_same_day(*scratch.keep_all(sides), "news_publish_time")
 
 
 def run_daily(
@@ -49,8 +49,10 @@ def run_daily(
 
     Nothing is withdrawn, and neither a repeated run nor a retry appends a pair twice.
     """
-    pairs = notification_pairs(star.received_before(datetime.combine(run_date, RUN_TIME)), rules)
-    append_new(lake, DAILY_OUTBOX, pairs.withColumn("run_date", day_literal(run_date)))
+    landed = star.received_before(datetime.combine(run_date, RUN_TIME))
+    with Scratch(lake.spark) as scratch:
+        pairs = notification_pairs(landed, rules, scratch)
+        append_new(lake, DAILY_OUTBOX, pairs.withColumn("run_date", day_literal(run_date)))
 
 
 def notification_daily_run(

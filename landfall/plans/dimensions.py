@@ -4,14 +4,24 @@ Like the other storing jobs they write to the lake at `lake_root`, or to a tempo
 shared folder if none is given.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.model.labels import code_as_text
+from landfall.model.labels import CodeBook, code_as_text
 from landfall.model.star import RawStar, Star
-from landfall.model.tables import ARRIVALS, DEMOGRAPHICS, DIMENSIONS, LOOKUPS, NEWS, PERSONAL
+from landfall.model.tables import (
+    ALL_PORTS,
+    ARRIVALS,
+    COMPLETE_LOOKUPS,
+    DEMOGRAPHICS,
+    DIMENSIONS,
+    LOOKUPS,
+    NEWS,
+    ORIGIN_NAMES,
+    PERSONAL,
+)
 from landfall.operators.frames import union_all
 from landfall.storage.lake import Lake
 from landfall.storage.table import Table
@@ -43,18 +53,18 @@ def partition_inventory(lake: Lake, tables: Iterable[Table]) -> DataFrame:
     return union_all(partitions(table) for table in tables)
 
 
-def stored_labels(lake: Lake) -> DataFrame:
-    """The five lookup tables as one list of `table_name`, `code`, `label` and `state_code`."""
+def stored_labels(lake: Lake, names: Mapping[Table, str]) -> DataFrame:
+    """Lookups under these names, as one list of `table_name`, `code`, `label` and `state_code`."""
 
     def listed(table: Table) -> DataFrame:
         _, *texts = table.columns
         return lake.read(table).select(
-            F.lit(table.name).alias("table_name"),
+            F.lit(names[table]).alias("table_name"),
             code_as_text(table).alias("code"),
             *[F.col(text).alias(name) for text, name in zip(texts, ["label", "state_code"])],
         )
 
-    return union_all(listed(table) for table in LOOKUPS)
+    return union_all(listed(table) for table in names)
 
 
 def dim_personal(spark: SparkSession, source_root: str, lake_root: str | None = None) -> DataFrame:
@@ -81,7 +91,19 @@ def dim_demographics(
 
 def dim_labels(spark: SparkSession, source_root: str, lake_root: str | None = None) -> DataFrame:
     """The ports, origins, travel modes, states and visa categories of the current code book."""
-    return stored_labels(_built(spark, source_root, lake_root, LOOKUPS))
+    lake = _built(spark, source_root, lake_root, LOOKUPS)
+    return stored_labels(lake, {table: table.name for table in LOOKUPS})
+
+
+def complete_place_lookups(
+    spark: SparkSession, source_root: str, lake_root: str | None = None
+) -> DataFrame:
+    """Every port and every origin's whole name, including those that the dimensions leave out."""
+    books, lake = RawStar.at(spark, source_root).source("code_books"), Lake(spark, lake_root)
+    book = CodeBook.current(books, COMPLETE_LOOKUPS)
+    lake.replace_all({table: book.lookup(table) for table in COMPLETE_LOOKUPS})
+    places = stored_labels(lake, {ALL_PORTS: "port", ORIGIN_NAMES: "origin"})
+    return places.withColumnRenamed("table_name", "lookup_name")
 
 
 def lake_partition_inventory(

@@ -1,7 +1,7 @@
 """Jobs that store the notification fact, its digest, and backfills of the fact."""
 
 from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from landfall.model.notifications import (
 from landfall.model.star import RawStar, Star, open_star
 from landfall.model.tables import ARRIVAL_ID, ARTICLE_ID, FACT_LAYER, NOTIFICATIONS
 from landfall.storage.lake import Lake
+from landfall.storage.scratch import Scratch
 from landfall.storage.table import Table
 
 _DIGEST_COLUMNS = [
@@ -41,7 +42,8 @@ def store_fact(
     star: Star, lake: Lake, rules: NotificationRules = DEFAULT_RULES, table: Table = NOTIFICATIONS
 ) -> None:
     """Replace the fact, or a table with some of its columns."""
-    lake.replace(table, notification_fact(star, rules), rebalance=False)
+    with Scratch(lake.spark) as scratch:
+        lake.replace(table, notification_fact(star, rules, scratch), rebalance=False)
 
 
 def backfill(
@@ -52,10 +54,11 @@ def backfill(
     rules: NotificationRules = DEFAULT_RULES,
 ) -> None:
     """Rebuild a range of publication dates, emptying those that no longer have rows."""
-    fact = notification_fact(star, replace(rules, first_day=first_day, last_day=last_day))
-    days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
-    partitions = [NOTIFICATIONS.partition(day) for day in days]
-    lake.replace_partitions(NOTIFICATIONS, fact, partitions, rebalance=False)
+    rules = replace(rules, first_day=first_day, last_day=last_day)
+    lake.finish_update(NOTIFICATIONS)
+    with Scratch(lake.spark) as scratch:
+        fact = notification_fact(star, rules, scratch)
+        lake.replace_partitions(NOTIFICATIONS, fact, rules.partitions(), rebalance=False)
 
 
 def notifications_by_day_and_port(fact: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """The monthly refresh of code labels, with a log of what each edition changed."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.model.editions import predecessors
+from landfall.model.labels import CodeBook, IncompleteCodeBookError
+from landfall.model.tables import COMPLETE_LOOKUPS, LOOKUP_LAYER, LOOKUPS
 from landfall.operators.dedupe import first_per_key
 from landfall.sources.code_books import parse_entries
 from landfall.sources.deliveries import read_source
@@ -11,9 +15,11 @@ from landfall.storage.lake import Lake, Rewrite
 from landfall.storage.scratch import Scratch
 from landfall.storage.table import Table
 
+logger = logging.getLogger(__name__)
+
 _LABEL_KEY = {"edition_id": "bigint", "format_name": "string", "code": "string"}
 CURRENT_LABELS = Table(
-    "current", "code_labels", _LABEL_KEY | {"label": "string"}, key=["format_name", "code"]
+    LOOKUP_LAYER, "code_labels", _LABEL_KEY | {"label": "string"}, key=["format_name", "code"]
 )
 LABEL_CHANGES = Table(
     "reports",
@@ -42,8 +48,20 @@ def label_changes(labels: DataFrame, succession: DataFrame) -> DataFrame:
     )
 
 
+def lookup_rewrites(book: CodeBook) -> list[Rewrite]:
+    """The new content of all the lookups that a lake's readers use."""
+    return [Rewrite(table, book.lookup(table)) for table in LOOKUPS + COMPLETE_LOOKUPS]
+
+
 def refresh_labels(books: DataFrame, lake: Lake) -> None:
-    """Store the labels of the last edition, in all blocks, and the changes of every edition."""
+    """Store the last edition's lookups and its labels in all blocks, and every edition's changes.
+
+    An edition that lacks one of the lookups' blocks is logged, but leaves the lookups as they are.
+    """
+    try:
+        lake.update(*lookup_rewrites(CodeBook.current(books)))
+    except IncompleteCodeBookError as error:
+        logger.warning("the lookups are not refreshed: %s", error)
     earliest = first_per_key(parse_entries(books), list(_LABEL_KEY), ["entry_no"])
     last_edition = books.agg(F.max_by("edition_id", F.struct("issued_on", "edition_id"))).scalar()
     with Scratch(lake.spark) as scratch:

@@ -1,22 +1,22 @@
-"""The monthly refresh of traveller attributes, with a log of what each month changed."""
+"""The monthly refresh of the traveller dimension, with a log of what each month changed."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import day_literal, month_of
-from landfall.model.dimensions import person_key, typed_personal
-from landfall.model.tables import ARRIVAL_ID, PERSONAL
+from landfall.model.tables import PERSONAL
+from landfall.model.versions import CURRENT_PERSONAL, personal_versions
 from landfall.operators.dedupe import newest_per_key
-from landfall.operators.frames import union_all
+from landfall.operators.frames import schema_text, union_all
 from landfall.operators.timelines import accumulate
 from landfall.sources.deliveries import read_source
 from landfall.storage.lake import Lake, Rewrite
 from landfall.storage.scratch import Scratch
-from landfall.storage.table import Table
+from landfall.storage.table import VERSION, Table
+
+(_KEY,) = PERSONAL.key
+_ATTRIBUTES = {name: kind for name, kind in PERSONAL.columns.items() if name != _KEY}
 
-CURRENT_PERSONAL = replace(PERSONAL, layer="current")
 REFRESH_LOG = Table(
     "reports",
     "personal_refreshes",
@@ -29,68 +29,86 @@ REFRESH_LOG = Table(
     },
     key=["refresh_month"],
 )
-_ATTRIBUTES = [name for name in PERSONAL.columns if name not in PERSONAL.key]
+# The winners so far of the last logged month, and what their travellers were when it began.
+OPEN_MONTH = Table(
+    "staging",
+    "personal_open_month",
+    CURRENT_PERSONAL.columns | {"before": f"struct<{schema_text(_ATTRIBUTES)}>"},
+    key=PERSONAL.key,
+)
 
 
 def refresh_personal(raw: DataFrame, lake: Lake) -> None:
-    """Apply, oldest first, every month of receipts after the last one in the log.
+    """Apply, oldest first, the receipts of the last logged month and of every later one.
 
-    `raw` should hold whole months, since a logged month is never applied again. Any number of
-    months is caught up in one pass: each traveller's monthly versions are lined up behind the
-    stored row and compared with their neighbours. The table and the log change together.
+    The last month may still be open, so it is applied again from its starting state, together
+    with what it had received before, and its log row is replaced. Any number of months is caught
+    up in one pass. The table and the log change together.
     """
+    lake.start_if_new(CURRENT_PERSONAL)
     lake.finish_update(CURRENT_PERSONAL)
-    log = lake.stored_rows(REFRESH_LOG)
-    last_month, stored_rows = log.agg(F.max("refresh_month"), F.max("table_rows")).first()
-    if last_month is not None:
-        next_month = F.add_months(day_literal(last_month), 1).cast("timestamp_ntz")
-        raw = raw.where(F.col("received_at") >= next_month)
-        if raw.isEmpty():
+    stored, log = lake.read(CURRENT_PERSONAL), lake.stored_rows(REFRESH_LOG)
+    versions, open_month = personal_versions(raw), lake.stored_rows(OPEN_MONTH)
+    if last_month := log.agg(F.max("refresh_month")).first()[0]:
+        versions = versions.where(F.col(VERSION) >= day_literal(last_month).cast("timestamp_ntz"))
+        log = log.where(F.col("refresh_month") < day_literal(last_month))
+        if versions.isEmpty():
             return
 
     with Scratch(lake.spark) as scratch:
-        history = scratch.keep(_history(lake.stored_rows(CURRENT_PERSONAL), raw))
+        history = scratch.keep(_history(stored, open_month, versions))
+        winners = history.where(F.isnotnull("refresh_month"))
+        differs = F.struct(*_ATTRIBUTES) != F.col("before")
         months = scratch.keep(
-            history.where(F.isnotnull("refresh_month"))
-            .groupBy("refresh_month")
-            .agg(
-                F.count_if(F.isnull("differs")).alias("inserted"),
-                F.count_if(F.col("differs")).alias("changed"),
-                F.count_if(~F.col("differs")).alias("unchanged"),
+            winners.groupBy("refresh_month").agg(
+                F.count_if(F.isnull("before")).alias("inserted"),
+                F.count_if(differs).alias("changed"),
+                F.count_if(~differs).alias("unchanged"),
             )
         )
+        latest = history.where("is_latest")
+        starting_rows = latest.count() - (months.agg(F.sum("inserted")).first()[0] or 0)
         growth = accumulate(months.withColumnRenamed("refresh_month", "day"), {"inserted": F.sum})
         entries = growth.as_of(
-            months, F.col("refresh_month"), table_rows=F.col("inserted") + (stored_rows or 0)
+            months, F.col("refresh_month"), table_rows=F.col("inserted") + starting_rows
         )
+        is_open = F.col("refresh_month") == months.agg(F.max("refresh_month")).scalar()
         lake.update(
-            Rewrite(CURRENT_PERSONAL, history.where("is_latest")),
+            Rewrite(CURRENT_PERSONAL, latest),
             Rewrite(REFRESH_LOG, log.unionByName(entries)),
+            Rewrite(OPEN_MONTH, winners.where(is_open)),
         )
 
 
 def personal_monthly_refresh(
     spark: SparkSession, source_root: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Refresh the traveller table for every month of receipts, and return the log."""
+    """Refresh the traveller dimension for every month of receipts, and return the log."""
     lake = Lake(spark, lake_root)
     refresh_personal(read_source(spark, source_root, "arrivals"), lake)
     return lake.read(REFRESH_LOG)
 
 
-def _history(stored: DataFrame, raw: DataFrame) -> DataFrame:
-    """Stored rows and monthly winners. `differs` is null on a traveller's first row."""
-    versions = typed_personal(
-        raw, "received_at", month_of(F.col("received_at").cast("date")).alias("refresh_month")
-    ).where(F.isnotnull(ARRIVAL_ID))
-    winners = newest_per_key(versions, [ARRIVAL_ID, "refresh_month"], "received_at").select(
-        person_key(F.col(ARRIVAL_ID)).alias("imm_per_cic_id"), *_ATTRIBUTES, "refresh_month"
+def _history(stored: DataFrame, open_month: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each traveller's stored row and monthly winners, these with the attributes `before` them."""
+    month = F.col("refresh_month")
+    offered = versions.unionByName(open_month.drop("before"))
+    offered = offered.withColumn("refresh_month", _month_received())
+    starts = open_month.select(
+        _KEY, _month_received().alias("refresh_month"), F.struct("before").alias("start")
     )
-    in_order = Window.partitionBy("imm_per_cic_id").orderBy(F.asc_nulls_first("refresh_month"))
-    attributes = F.struct(_ATTRIBUTES)
+    winners = newest_per_key(offered, [_KEY, "refresh_month"], VERSION)
+    winners = winners.join(starts.hint("merge"), [_KEY, "refresh_month"], "left")
+    traveller = Window.partitionBy(_KEY)
+    preceding = F.lag(F.struct(*_ATTRIBUTES)).over(traveller.orderBy(month.asc_nulls_first()))
+    newest_first = traveller.orderBy(F.desc(VERSION), *map(F.asc_nulls_last, _ATTRIBUTES))
     return union_all([stored, winners]).withColumns(
         {
-            "differs": attributes != F.lag(attributes).over(in_order),
-            "is_latest": F.lead("refresh_month").over(in_order).isNull(),
+            "before": F.when(F.isnull("start"), preceding).otherwise(F.col("start.before")),
+            "is_latest": F.row_number().over(newest_first) == 1,
         }
     )
+
+
+def _month_received() -> Column:
+    return month_of(F.col(VERSION).cast("date"))

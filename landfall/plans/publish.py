@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from landfall.model.notifications import DEFAULT_RULES, NotificationRules
 from landfall.model.star import RawStar, StoredStar
-from landfall.model.tables import DIMENSIONS, NOTIFICATIONS
+from landfall.model.tables import COMPLETE_LOOKUPS, DIMENSIONS, NOTIFICATIONS
 from landfall.operators.frames import literal_rows
+from landfall.plans.dimensions import store_dimensions
 from landfall.plans.facts import store_fact
 from landfall.quality.checks import key_profile
 from landfall.session import run_together
@@ -47,6 +48,7 @@ def publish_if_checked(
     lake = releases.lake(name)
     steps = [partial(_store_checked, star, lake, t, star.dimension(t)) for t in DIMENSIONS]
     results = run_together(lake.spark, steps)
+    store_dimensions(star, lake, COMPLETE_LOOKUPS)
     store_fact(StoredStar(lake), lake, rules)
     results.append((NOTIFICATIONS.name, lake.read(NOTIFICATIONS).count(), 0, True))
 

@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from landfall.operators.frames import union_all
 from landfall.operators.joins import join_splitting_hot_keys
 from landfall.sources.deliveries import INSPECTORS, Deliveries
-from landfall.sources.files import content_digest
+from landfall.sources.files import with_digest
 from landfall.storage.scratch import materialize
 
 
 def audit_files(deliveries: Deliveries) -> DataFrame:
     """Each file's status and record count and, for a repeat, the first file with its content.
 
-    The content is read once and never shuffled; repeats are found by digest.
+    The content is never shuffled; repeats are found by digest.
     """
 
     def inspected(kind: str) -> DataFrame:
-        files = deliveries.table(kind).withColumn("digest", content_digest())
+        files = with_digest(deliveries.table(kind))
         return INSPECTORS[kind](files).select(
             F.lit(kind).alias("source_name"), "file_id", "file_name", "record_count", "digest"
         )

@@ -2,7 +2,8 @@
 
 Spark's CSV source maps fields by position and takes one header for all files, and it cannot read
 text held in a column. Here records and fields are cut by regular expressions inside the JVM.
-Their quantifiers are possessive, so the work is linear in the length of the text.
+Their quantifiers are possessive, so the work is linear in the length of the text. Files at paths
+are first cut into pieces of a few megabytes, which are read like small files.
 """
 
 import re
@@ -12,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.frames import spread_if_few_files
+from landfall.sources.files import are_at_paths
+from landfall.sources.text_ranges import RANGE_BYTES, header_pieces, record_pieces
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -28,9 +30,13 @@ class DelimitedFormat:
     separator: str
     headers: Mapping[str, str]
     required_header: str
+    range_bytes: int = RANGE_BYTES
 
     def read(self, files: DataFrame) -> DataFrame:
         """`file_id` and the text columns of every record. Empty and absent fields are null."""
+        is_cut = are_at_paths(files)
+        if is_cut:
+            files = record_pieces(files, self.separator, self.range_bytes)
         # A generator keeps the header from being parsed again for each column that uses it.
         with_header = files.select(
             "file_id", _text().alias("text"), F.explode(F.array(self._header())).alias("header")
@@ -46,9 +52,9 @@ class DelimitedFormat:
             )
             .where(F.col("record_no") > 0)
         )
-        split = spread_if_few_files(records, "file_id", "record_no").select(
-            "file_id", "places", self._fields(F.col("record")).alias("fields")
-        )
+        if not is_cut:
+            records = records.repartition("file_id", "record_no")
+        split = records.select("file_id", "places", self._fields(F.col("record")).alias("fields"))
         picked = [
             F.get("fields", F.col("places")[number] - 1).alias(name)
             for number, name in enumerate(self.headers)
@@ -61,10 +67,21 @@ class DelimitedFormat:
 
     def inspect(self, files: DataFrame) -> DataFrame:
         """Add each file's `record_count` or, if it is unreadable, the `problem`."""
+        count = F.when(F.isnull("problem"), F.size(self._records(_text())) - 1).cast("bigint")
+        if not are_at_paths(files):
+            return self.with_problem(files).withColumn("record_count", count)
+        pieces = self.with_problem(record_pieces(files, self.separator, self.range_bytes))
+        totals = F.max("problem").alias("problem"), F.sum(count).alias("record_count")
+        return files.join(pieces.groupBy("file_id").agg(*totals), "file_id")
+
+    def with_problem(self, files: DataFrame) -> DataFrame:
+        """Add the `problem` of each unreadable file. Of files at paths only the header is read."""
+        if are_at_paths(files):
+            headers = self.with_problem(header_pieces(files, self.separator))
+            return files.join(headers.drop("content"), "file_id")
         lacks_header = ~self._is_readable(self._header())
         problem = F.when(lacks_header, f"the header lacks {self.required_header}")
-        count = F.when(F.isnull("problem"), F.size(self._records(_text())) - 1)
-        return files.withColumn("problem", problem).withColumn("record_count", count.cast("bigint"))
+        return files.withColumn("problem", problem)
 
     def _field_pattern(self) -> str:
         quoted_part = r'(?:"(?:[^"]++|"")*+"?+)?+'

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.frames import schema_text, union_all
+from landfall.operators.frames import no_rows, schema_text, union_all
 from landfall.operators.joins import join_lookup
 from landfall.sources.delimited import DelimitedFormat
 from landfall.sources.files import load_code_books, load_files
@@ -18,12 +18,13 @@ from landfall.sources.tables import (
     SOURCE_COLUMNS,
 )
 from landfall.storage.paths import StoragePath
-from landfall.storage.scratch import materialize
+from landfall.storage.scratch import Scratch, materialize
 
 logger = logging.getLogger(__name__)
 
 ARTICLE_FORMAT = DelimitedFormat(",", {name: name for name in ARTICLE_FIELDS}, "cord_uid")
 DEMOGRAPHICS_FORMAT = DelimitedFormat(";", DEMOGRAPHIC_HEADERS, "City")
+_TEXT_FORMATS = {"article_files": ARTICLE_FORMAT, "demographics_files": DEMOGRAPHICS_FORMAT}
 
 # The folder and the file names of each kind of delivery.
 FOLDERS = {
@@ -56,11 +57,13 @@ class Deliveries:
     """The raw inputs under a source root.
 
     An input is the Parquet table `<name>.parquet` if there is one. Otherwise files come from the
-    folder that `FOLDERS` names, and records from those files.
+    folder that `FOLDERS` names, and records from those files. Decoded SAS records are kept in
+    `scratch`, or else until the application ends.
     """
 
-    def __init__(self, spark: SparkSession, source_root: str):
+    def __init__(self, spark: SparkSession, source_root: str, scratch: Scratch | None = None):
         self._spark = spark
+        self._keep = scratch.keep if scratch else materialize
         self._root = StoragePath(spark, source_root)
 
     def table(self, name: str) -> DataFrame:
@@ -77,6 +80,13 @@ class Deliveries:
         load = load_code_books if name == "code_books" else load_files
         return load(self._spark, (self._root / folder).uri, glob)
 
+    def table_or_empty(self, name: str) -> DataFrame:
+        """A raw input that the root may lack."""
+        try:
+            return self.table(name)
+        except MissingSourceError:
+            return no_rows(self._spark, SOURCE_COLUMNS[name])
+
     def from_files(self, name: str) -> DataFrame:
         """An input as the delivered files give it: records come with their `file_id`."""
         match name:
@@ -93,8 +103,8 @@ class Deliveries:
         """`source_name`, `file_id`, `file_name` and `problem` of the files that are skipped."""
 
         def skipped(kind: str) -> DataFrame:
-            is_scanned = kind == "arrival_files"
-            files = self._scanned_arrivals if is_scanned else INSPECTORS[kind](self.table(kind))
+            layout = _TEXT_FORMATS.get(kind)
+            files = layout.with_problem(self.table(kind)) if layout else self._scanned_arrivals
             return files.where(F.isnotnull("problem")).select(
                 F.lit(kind).alias("source_name"), "file_id", "file_name", "problem"
             )
@@ -104,7 +114,7 @@ class Deliveries:
     @cached_property
     def _scanned_arrivals(self) -> DataFrame:
         """Two dimensions and the list of unreadable files need the SAS files; decode them once."""
-        return materialize(scan_sas(self.table("arrival_files"), ARRIVAL_FIELDS))
+        return self._keep(scan_sas(self.table("arrival_files"), ARRIVAL_FIELDS))
 
 
 def read_source(spark: SparkSession, source_root: str, name: str) -> DataFrame:

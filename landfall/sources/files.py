@@ -1,29 +1,39 @@
-"""Files on storage as rows, in the same form as the tables of delivered files."""
+"""Delivered files as rows.
 
-from collections.abc import Sequence
+A table of files holds each file's `content`. Files on storage have a `path` and a `length`
+instead, and the readers' tasks fetch only the ranges they need, so a file may be of any size.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+from collections.abc import Iterable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from landfall.operators.batches import map_batches
+from landfall.storage.task_files import open_file
+
+# The input of one batch of a stream.
+BATCH_BYTES = 16 * 1024**3
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ISSUE_MONTH = r"(?<![0-9])([0-9]{4})[-_]([0-9]{2})(?![0-9])"
 _IDS_PER_MILLISECOND = 2**20
+_TASK_BYTES = 64 * 1024 * 1024
 
 
 def load_files(spark: SparkSession, paths: str | Sequence[str], glob: str = "*") -> DataFrame:
-    """`file_id`, `file_name`, `received_at` and `content` of the files in folders or at paths.
-
-    Spark holds each file in one value, so a file may be up to 2 GB.
-    """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=glob, recursiveFileLookup=True)
-    return _as_deliveries(reader.load(paths))
+    """`file_id`, `file_name`, `received_at`, `path` and `length` of files in folders or at paths."""
+    return _as_deliveries(_listed(spark, paths, glob), "path", "length")
 
 
 def stream_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """The rows of `load_files`, as a stream of the files that land in a folder."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_deliveries(reader.load(folder, pathGlobFilter=glob, recursiveFileLookup=True))
+    options = {"pathGlobFilter": glob, "recursiveFileLookup": True, "maxBytesPerTrigger": BATCH_BYTES}
+    return _as_deliveries(reader.load(folder, **options), "path", "length")
 
 
 def load_code_books(spark: SparkSession, paths: str | Sequence[str], glob: str = "*") -> DataFrame:
@@ -36,7 +46,7 @@ def load_code_books(spark: SparkSession, paths: str | Sequence[str], glob: str =
     named_day = F.concat_ws("-", year, month, F.lit("01")).try_cast("date")
     landed = F.unix_millis(F.col("received_at").cast("timestamp"))
     edition_id = landed * _IDS_PER_MILLISECOND + F.pmod("file_id", F.lit(_IDS_PER_MILLISECOND))
-    return load_files(spark, paths, glob).select(
+    return _as_deliveries(_listed(spark, paths, glob), "content").select(
         edition_id.alias("edition_id"),
         "file_name",
         F.coalesce(named_day, F.col("received_at").cast("date")).alias("issued_on"),
@@ -44,15 +54,57 @@ def load_code_books(spark: SparkSession, paths: str | Sequence[str], glob: str =
     )
 
 
-def content_digest() -> Column:
-    """A value that is the same for exactly those files that have the same content."""
-    return F.sha2(F.col("content").cast("binary"), 256)
+def are_at_paths(files: DataFrame) -> bool:
+    """Whether the rows name files on storage rather than hold their content."""
+    return "path" in files.columns
+
+
+def reading_tasks(files: DataFrame, range_bytes: int) -> int:
+    """How many tasks should share the ranges of files at paths."""
+    ranges = files.agg(F.sum(F.ceil(F.col("length") / range_bytes))).first()[0] or 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return max(min(ranges, cores), ranges * range_bytes // _TASK_BYTES, 1)
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Inside a task, the rows one at a time, since each may hold a file."""
+    for batch in batches:
+        for number in range(batch.num_rows):
+            yield batch.slice(number, 1).to_pylist()[0]
+
+
+def open_delivery(row: dict) -> pa.NativeFile:
+    """Inside a task, the bytes of a row's file, wherever they are."""
+    return open_file(row["path"]) if row.get("path") else pa.BufferReader(row["content"])
+
+
+def with_digest(files: DataFrame) -> DataFrame:
+    """Add `digest`, which is the same for exactly those files that have the same content."""
+    if not are_at_paths(files):
+        return files.withColumn("digest", F.sha2(F.col("content").cast("binary"), 256))
+    schema = T.StructType([*files.schema, T.StructField("digest", T.StringType())])
+    return map_batches(files, _add_digests, schema)
+
+
+def _add_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(path: str) -> str:
+        with open_file(path) as file:
+            return hashlib.file_digest(file, "sha256").hexdigest()
+
+    for batch in batches:
+        digests = pa.array(map(digest, batch["path"].to_pylist()), pa.string())
+        yield batch.append_column("digest", digests)
+
+
+def _listed(spark: SparkSession, paths: str | Sequence[str], glob: str) -> DataFrame:
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=glob, recursiveFileLookup=True)
+    return reader.load([paths] if isinstance(paths, str) else list(paths))
 
 
-def _as_deliveries(listed: DataFrame) -> DataFrame:
+def _as_deliveries(listed: DataFrame, *columns: str) -> DataFrame:
     return listed.select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        "content",
+        *columns,
     )

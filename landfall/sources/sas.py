@@ -1,32 +1,30 @@
 """SAS7BDAT files as one table.
 
-A first step checks each file's header and cuts it into segments of whole pages. Spark spreads the
-segments over the cluster, and a second step decodes them with pandas, so one large monthly file
-keeps many cores busy.
+A first step checks each file's header and page headers, and plans segments of whole pages. Spark
+spreads the segments over the cluster, and a second step decodes them with pandas, so one large
+monthly file keeps many cores busy. For a file at a path, each task reads its own pages, and none
+holds the file.
 """
 
 import codecs
 import io
 import struct
-import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
 from pandas.io.sas import sas_constants as sas
 from pandas.io.sas.sas7bdat import SAS7BDATReader
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from landfall.operators.frames import schema_text, spread_if_few_files
-
-# The task code below travels with each job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from landfall.operators.batches import map_batches
+from landfall.operators.frames import schema_text
+from landfall.sources.files import are_at_paths, each_row, open_delivery, reading_tasks
 
 SEGMENT_BYTES = 8 * 1024 * 1024
 _CHUNK_ROWS = 100_000
+_FILE_HEADER_BYTES = 288
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),
@@ -38,6 +36,10 @@ _SEGMENT_COLUMNS = _FILE_COLUMNS | {
     "segment_no": "bigint",
     "skip_rows": "bigint",
     "row_count": "bigint",
+    "preamble_bytes": "bigint",
+    "start": "bigint",
+    "end": "bigint",
+    "path": "string",
     "content": "binary",
 }
 
@@ -53,35 +55,62 @@ def scan_sas(
     """
     columns = _FILE_COLUMNS | dict(fields)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = _arrow_schema(_SEGMENT_COLUMNS)
-        for file in _each_row(batches):
-            for segment in _segments(file, segment_bytes):
-                yield pa.RecordBatch.from_pylist([segment], schema)
+        for row in each_row(batches):
+            with open_delivery(row) as file:
+                for segment in _segments(_layout(file), segment_bytes):
+                    yield pa.RecordBatch.from_pylist([_self_contained(row, segment)], schema)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = _arrow_schema(columns)
-        for segment in _each_row(batches):
-            yield from _decode(segment, schema)
+        for segment in each_row(batches):
+            with open_delivery(segment) as file:
+                yield from _decode(file, segment, schema)
 
-    segments = files.select("file_id", "file_name", "content").mapInArrow(
-        cut, schema_text(_SEGMENT_COLUMNS)
-    )
-    spread = spread_if_few_files(segments, "file_id", "segment_no")
-    return spread.mapInArrow(decode, schema_text(columns))
+    source = "path" if are_at_paths(files) else "content"
+    tasks = [reading_tasks(files, segment_bytes)] if are_at_paths(files) else []
+    files = files.select("file_id", "file_name", source)
+    segments = map_batches(files, cut, schema_text(_SEGMENT_COLUMNS))
+    spread = segments.repartition(*tasks, "file_id", "segment_no")
+    return map_batches(spread, decode, schema_text(columns))
 
 
 def inspect_sas(files: DataFrame) -> DataFrame:
-    """Add each file's `record_count` or, if it is unreadable, the `problem`."""
+    """In place of any `content`, each file's `record_count` or, if unreadable, its `problem`."""
+    kept = dict(files.drop("content").dtypes)
+    added = {"record_count": "bigint", "problem": "string"}
+
+    def summary(row: dict) -> dict:
+        with open_delivery(row) as file:
+            layout = _layout(file)
+        return {"record_count": layout.row_count, "problem": layout.problem}
+
+    def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.RecordBatch.from_pylist([*map(summary, each_row([batch]))], _arrow_schema(added))
+            yield pa.record_batch([*batch.select(list(kept)), *found], [*kept, *added])
+
+    return map_batches(files, inspect, schema_text(kept | added))
+
+
+class _Excerpt(io.RawIOBase):
+    """A file's first `preamble_bytes`, followed by its bytes from `start` to `end`."""
 
-    @F.pandas_udf("record_count bigint, problem string")
-    def summary(contents: pd.Series) -> pd.DataFrame:
-        layouts = [_layout(content) for content in contents]
-        rows = [(layout.row_count, layout.problem) for layout in layouts]
-        return pd.DataFrame(rows, columns=["record_count", "problem"], dtype=object)
+    def __init__(self, file: pa.NativeFile, preamble_bytes: int, start: int, end: int):
+        self._file, self._preamble_bytes, self._end = file, preamble_bytes, end
+        self._skipped, self._place = start - preamble_bytes, 0
 
-    # A generator keeps a later filter from running the function a second time.
-    return files.select("*", F.inline(F.array(summary("content"))))
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._place = offset + (self._place if whence == io.SEEK_CUR else 0)
+        return self._place
+
+    def read(self, size: int) -> bytes:
+        """The decoder asks for whole pages, so no read crosses the end of the preamble."""
+        at = self._place + (self._skipped if self._place >= self._preamble_bytes else 0)
+        content = self._file.read_at(min(size, self._end - at), at)
+        self._place += len(content)
+        return content
 
 
 class _Layout(NamedTuple):
@@ -92,11 +121,15 @@ class _Layout(NamedTuple):
     preamble_bytes: int = 0
     page_bytes: int = 0
     page_rows: tuple[int, ...] = ()
+    end: int = 0
 
 
-def _layout(content: bytes) -> _Layout:
+def _layout(file: pa.NativeFile) -> _Layout:
     try:
-        return _read_layout(content)
+        return _read_layout(file)
+    except OSError:
+        # Failing storage says nothing about the file, so the task is tried again.
+        raise
     except Exception as error:
         # Damaged bytes can make the decoder fail in any way, and no file may stop the job.
         return _Layout(problem=str(error) or type(error).__name__)
@@ -117,21 +150,20 @@ def _declared_sizes(content: bytes) -> tuple[int, int]:
     return page_bytes, header_bytes + page_bytes * page_count
 
 
-def _read_layout(content: bytes) -> _Layout:
-    page_bytes, end = _declared_sizes(content)
-    if len(content) < end:
-        raise ValueError(f"the file ends after {len(content)} of its {end} bytes")
-    stream = io.BytesIO(content[:end])
+def _read_layout(file: pa.NativeFile) -> _Layout:
+    page_bytes, end = _declared_sizes(file.read(_FILE_HEADER_BYTES))
+    if file.size() < end:
+        raise ValueError(f"the file ends after {file.size()} of its {end} bytes")
+    stream = _Excerpt(file, 0, 0, end)
     reader = _open(stream)
     # The reader has consumed the column descriptions and the first page that holds rows.
-    preamble_bytes = stream.tell()
-    starts = range(preamble_bytes - page_bytes, end, page_bytes)
-    pages = [memoryview(content)[start : start + page_bytes] for start in starts]
-    page_rows = [_rows_on(page, reader, is_first=not number) for number, page in enumerate(pages)]
-    if _has_plain_rows(reader) and None not in page_rows and sum(page_rows) == reader.row_count:
-        return _Layout(None, reader.row_count, preamble_bytes, page_bytes, tuple(page_rows[1:]))
+    preamble = stream.tell()
+    starts = range(preamble - page_bytes, end, page_bytes)
+    rows = [_rows_on(file, at, page_bytes, reader, is_first=at < preamble) for at in starts]
+    if _has_plain_rows(reader) and None not in rows and sum(rows) == reader.row_count:
+        return _Layout(None, reader.row_count, preamble, page_bytes, tuple(rows[1:]), end)
     # The headers do not vouch for the rows, so only decoding shows that all of them are there.
-    return _Layout(row_count=sum(len(chunk) for chunk in _chunks(reader, reader.row_count)))
+    return _Layout(row_count=sum(map(len, _chunks(reader, reader.row_count))), end=end)
 
 
 def _has_plain_rows(reader: SAS7BDATReader) -> bool:
@@ -145,14 +177,17 @@ def _has_plain_rows(reader: SAS7BDATReader) -> bool:
     )
 
 
-def _rows_on(page: memoryview, reader: SAS7BDATReader, is_first: bool) -> int | None:
+def _rows_on(
+    file: pa.NativeFile, start: int, page_bytes: int, reader: SAS7BDATReader, is_first: bool
+) -> int | None:
     """The rows that a page's header announces, or None if that header is not plausible."""
     header_at = sas.page_bit_offset_x64 if reader.U64 else sas.page_bit_offset_x86
-    kind, blocks, descriptions = struct.unpack_from(reader.byte_order + "HHH", page, header_at)
+    counts = struct.Struct(reader.byte_order + "HHH")
+    kind, blocks, descriptions = counts.unpack(file.read_at(counts.size, start + header_at))
     kind &= sas.page_type_mask2
     rows = blocks - descriptions
     pointers_end = header_at + sas.subheader_pointers_offset + descriptions * _pointer_bytes(reader)
-    fits = rows > 0 and pointers_end + rows * reader.row_length <= len(page)
+    fits = rows > 0 and pointers_end + rows * reader.row_length <= page_bytes
     if kind == sas.page_data_type:
         return rows if fits and not descriptions else None
     if kind == sas.page_mix_type:
@@ -165,37 +200,42 @@ def _pointer_bytes(reader: SAS7BDATReader) -> int:
     return sas.subheader_pointer_length_x64 if reader.U64 else sas.subheader_pointer_length_x86
 
 
-def _segments(file: dict, segment_bytes: int) -> Iterator[dict]:
-    """Cut a file into smaller valid ones: its preamble followed by a run of pages."""
-    content = file.pop("content")
-    layout = _layout(content)
-    if layout.problem:
-        yield file | {"problem": layout.problem}
-        return
+def _segments(layout: _Layout, segment_bytes: int) -> Iterator[dict]:
+    """Plan smaller valid files: the preamble followed by a run of pages."""
     if not layout.page_rows:
-        _, end = _declared_sizes(content)
-        yield file | {"skip_rows": 0, "row_count": layout.row_count, "content": content[:end]}
+        whole = {"preamble_bytes": 0, "start": 0, "end": layout.end, "skip_rows": 0}
+        yield whole | {"problem": layout.problem, "row_count": layout.row_count}
         return
-    preamble = content[: layout.preamble_bytes]
     preamble_rows = layout.row_count - sum(layout.page_rows)
     pages = max(1, segment_bytes // layout.page_bytes)
     for first in range(0, len(layout.page_rows), pages):
         run = layout.page_rows[first : first + pages]
         start = layout.preamble_bytes + first * layout.page_bytes
         skip_rows = preamble_rows if first else 0
-        yield file | {
+        yield {
             "segment_no": first // pages,
             "skip_rows": skip_rows,
             "row_count": preamble_rows + sum(run) - skip_rows,
-            "content": preamble + content[start : start + len(run) * layout.page_bytes],
+            "preamble_bytes": layout.preamble_bytes,
+            "start": start,
+            "end": start + len(run) * layout.page_bytes,
         }
 
 
-def _decode(segment: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _self_contained(file: dict, segment: dict) -> dict:
+    """A segment with its file's path or else, cut from the file's content, its own bytes."""
+    if "path" in file:
+        return file | segment
+    preamble = segment["preamble_bytes"]
+    content = file["content"][:preamble] + file["content"][segment["start"] : segment["end"]]
+    return file | segment | {"content": content, "start": preamble, "end": len(content)}
+
+
+def _decode(file: pa.NativeFile, segment: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     if segment["problem"]:
         yield pa.RecordBatch.from_pylist([{name: segment[name] for name in _FILE_COLUMNS}], schema)
         return
-    reader = _open(io.BytesIO(segment["content"]))
+    reader = _open(_Excerpt(file, segment["preamble_bytes"], segment["start"], segment["end"]))
     encoding = _encoding(reader)
     stored = {}
     for name, kind in zip(reader.column_names, reader.column_types()):
@@ -220,7 +260,7 @@ def _decode(segment: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([column(chunk, field) for field in schema], schema=schema)
 
 
-def _open(stream: io.BytesIO) -> SAS7BDATReader:
+def _open(stream: _Excerpt) -> SAS7BDATReader:
     return SAS7BDATReader(stream, convert_dates=False, convert_text=False, compression=None)
 
 
@@ -236,11 +276,5 @@ def _chunks(reader: SAS7BDATReader, row_count: int) -> Iterator[pd.DataFrame]:
         yield reader.read(min(_CHUNK_ROWS, row_count - done))
 
 
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for number in range(batch.num_rows):
-            yield batch.slice(number, 1).to_pylist()[0]
-
-
 def _arrow_schema(columns: Mapping[str, str]) -> pa.Schema:
     return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])

@@ -42,6 +42,7 @@ DEMOGRAPHIC_FIELDS = dict.fromkeys(DEMOGRAPHIC_HEADERS, "string")
 
 _RECEIVED = {"received_at": "timestamp_ntz"}
 _FILE = {"file_id": "bigint", "file_name": "string", **_RECEIVED}
+_CASE_REPORT = {"week_start": "date", "new_cases": "bigint", **_RECEIVED}
 
 SOURCE_COLUMNS = {
     "arrivals": ARRIVAL_FIELDS | _RECEIVED,
@@ -62,6 +63,22 @@ SOURCE_COLUMNS = {
         "issued_on": "date",
         "content": "string",
     },
+    "state_cases": {"report_id": "bigint", "state_code": "string", **_CASE_REPORT},
+    "origin_cases": {
+        "report_id": "bigint",
+        "origin_code": "bigint",
+        "population": "bigint",
+        **_CASE_REPORT,
+    },
+    "local_articles": ARTICLE_FIELDS | _RECEIVED,
+    "article_opens": {
+        "open_id": "bigint",
+        "cicid": "bigint",
+        "cord_uid": "string",
+        "action": "string",
+        **_RECEIVED,
+    },
+    "documents": {"doc_id": "bigint", "text": "string", "lang": "string"},
     "arrival_files": _FILE | {"content": "binary"},
     "article_files": _FILE | {"content": "string"},
     "demographics_files": _FILE | {"content": "string"},

@@ -2,19 +2,24 @@
 
 import json
 import secrets
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landfall.operators.frames import no_rows
+from landfall.operators.dedupe import first_per_key
+from landfall.operators.frames import no_rows, union_all
+from landfall.operators.joins import broadcast_if_small
 from landfall.session import run_together, task_count, tuned
 from landfall.storage.paths import StoragePath
 from landfall.storage.scratch import Scratch
-from landfall.storage.table import Table
+from landfall.storage.table import BATCH, Table
 
 _FINISHED = "_SUCCESS"
+_FIRST_LOAD = "_FIRST_LOAD"
 _STREAM_LOG = "_spark_metadata"
 
 # With fewer shuffle partitions, several of the twelve months would hash to the same writer.
@@ -35,6 +40,7 @@ class Rewrite:
     table: Table
     rows: DataFrame
     partitions: list[str] | None = None
+    rebalance: bool = True
 
 
 class Lake:
@@ -57,6 +63,16 @@ class Lake:
         finished = any((self.path(table) / mark).exists() for mark in (_FINISHED, _STREAM_LOG))
         return finished or bool(self._recorded_rewrites(table))
 
+    def is_new(self, table: Table) -> bool:
+        """Whether the table was never written, or only by a first load that did not finish."""
+        folder = self.path(table)
+        return not self.has(table) and (not folder.exists() or (folder / _FIRST_LOAD).exists())
+
+    def start_if_new(self, table: Table) -> None:
+        """Create a new partitioned table as an empty one."""
+        if self.is_new(table):
+            self.replace_partitions(table, no_rows(self.spark, table.columns))
+
     def read(self, table: Table) -> DataFrame:
         """A finished table, with its declared types and column order."""
         if not self.has(table):
@@ -65,13 +81,27 @@ class Lake:
 
     def stored_rows(self, table: Table) -> DataFrame:
         """The rows stored so far, if any, for jobs that add to a table run by run."""
+        settled = self.settled_rows(table)
+        if not self.pending_batches(table):
+            return settled
+        pending, key = self._scan(table.pending), list(table.key)
+        newest = first_per_key(pending, key, [F.desc(BATCH)])
+        others = settled.join(broadcast_if_small(pending.select(key)), key, "left_anti")
+        return others.select(*table.columns).union(newest.select(*table.columns))
+
+    def pending_batches(self, table: Table) -> list[int]:
+        """The numbers of the batches of newer versions that wait to be folded in."""
+        names = (name.partition("=") for name in self.path(table.pending).names())
+        return [int(number) for column, _, number in names if column == BATCH]
+
+    def settled_rows(self, table: Table) -> DataFrame:
+        """The rows in the table's own partitions, without regard to pending versions."""
         recorded = self._recorded_rewrites(table)
         if not recorded:
             return self._scan(table)
         rewrite = recorded[0]
-        if rewrite.partitions is None:
-            return rewrite.rows
-        return self._scan(table).where(~table.within(rewrite.partitions)).unionByName(rewrite.rows)
+        spared = F.lit(False) if rewrite.partitions is None else ~table.within(rewrite.partitions)
+        return union_all([self._scan(table).where(spared), rewrite.rows]).select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace a whole table with rows that are not read from it.
@@ -99,11 +129,12 @@ class Lake:
     ) -> None:
         """Replace the partitions that `rows` fall in, and empty the rest of those named.
 
-        A table that does not exist starts out empty. One that was left unfinished stays so.
+        A new table counts as finished once its first load is in place. One that another kind of
+        write left unfinished stays so.
         """
         folder = self.path(table)
-        if not folder.names():
-            (folder / _FINISHED).write_text("")
+        if not folder.exists():
+            (folder / _FIRST_LOAD).write_text("")
         earlier_files = {partition: (folder / partition).names() for partition in partitions}
         self._write(table, rows, "overwrite", rebalance, overwrite="dynamic")
         # A dynamic overwrite skips partitions that get no rows, so their old files remain.
@@ -111,6 +142,8 @@ class Lake:
             if names and (folder / partition / names[-1]).exists():
                 nothing = no_rows(self.spark, table.columns).drop(*table.partition_by)
                 nothing.write.mode("overwrite").parquet((folder / partition).uri)
+        if (folder / _FIRST_LOAD).exists():
+            (folder / _FINISHED).write_text("")
 
     def update(self, rewrite: Rewrite, *companions: Rewrite) -> None:
         """Rewrite a table from its own rows, losing nothing if the job stops midway.
@@ -123,7 +156,9 @@ class Lake:
         rewrites = (rewrite, *companions)
         folder = Scratch(self.spark, self.root / "_updates")
         try:
-            Lake(self.spark, folder.path.uri).replace_all({r.table: r.rows for r in rewrites})
+            staged = zip(self._stages(folder.path), rewrites)
+            steps = [partial(stage.replace, r.table, r.rows, r.rebalance) for stage, r in staged]
+            run_together(self.spark, steps)
             self.finish_update(rewrite.table)
         except Exception:
             folder.remove()
@@ -149,6 +184,10 @@ class Lake:
         else:
             self.replace_partitions(staged.table, staged.rows, staged.partitions, rebalance=False)
 
+    def _stages(self, folder: StoragePath) -> Iterator["Lake"]:
+        """A place of its own for each table of an update, since one may lie inside another."""
+        return (Lake(self.spark, (folder / str(number)).uri) for number in count())
+
     def _record(self, table: Table) -> StoragePath:
         return self.root / "_updates" / f"{table.layer}.{table.name}.json"
 
@@ -162,9 +201,9 @@ class Lake:
         except json.JSONDecodeError:
             # An empty record was completed; one that is cut short was never acted on.
             return []
-        staging = Lake(self.spark, (self.root / "_updates" / record["staged_in"]).uri)
+        stages = self._stages(self.root / "_updates" / record["staged_in"])
         staged = [(Table(**fields), partitions) for fields, partitions in record["rewrites"]]
-        return [Rewrite(table, staging.read(table), partitions) for table, partitions in staged]
+        return [Rewrite(t, stage.read(t), parts) for stage, (t, parts) in zip(stages, staged)]
 
     def _scan(self, table: Table) -> DataFrame:
         folder = self.path(table)

@@ -13,13 +13,10 @@ from landfall.storage.paths import StoragePath
 
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured and not context.getCheckpointDir():
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-"))
-    return StoragePath(spark, configured or context.getCheckpointDir())
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return StoragePath(spark, folder or f"file:{tempfile.gettempdir()}")
 
 
 class Scratch:
@@ -57,6 +54,10 @@ class Scratch:
         rows.write.parquet(target)
         return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
+    def keep_all(self, frames: Sequence[DataFrame]) -> list[DataFrame]:
+        """`keep` several independent frames at once."""
+        return run_together(frames[0].sparkSession, [partial(self.keep, rows) for rows in frames])
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder until the application ends."""
@@ -65,6 +66,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_all(frames: Sequence[DataFrame]) -> list[DataFrame]:
     """`materialize` several independent frames at once."""
-    spark = frames[0].sparkSession
-    scratch = Scratch.until_exit(spark)
-    return run_together(spark, [partial(scratch.keep, rows) for rows in frames])
+    return Scratch.until_exit(frames[0].sparkSession).keep_all(frames)

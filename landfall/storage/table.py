@@ -1,13 +1,15 @@
 """The declaration of a stored table."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landfall.operators.frames import schema_text
 
+VERSION = "received_at"
+BATCH = "batch"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -26,6 +28,20 @@ class Table:
         """The columns as the text that Spark's readers take."""
         return schema_text(self.columns)
 
+    @property
+    def versioned(self) -> "Table":
+        """The same table with the time each row was received; null where none was written."""
+        return replace(self, columns=self.columns | {VERSION: "timestamp_ntz"})
+
+    @property
+    def pending(self) -> "Table":
+        """Newer versions of rows, by batch, that have yet to be folded into the partitions.
+
+        They lie inside the table's folder, so they go when the table is replaced.
+        """
+        columns = self.versioned.columns | {BATCH: "int"}
+        return Table(f"{self.layer}/{self.name}/_pending", "versions", columns, self.key, [BATCH])
+
     def partition(self, *values: object) -> str:
         """The folder of one partition, such as 'imm_year=2016/imm_month=4'."""
         return "/".join(

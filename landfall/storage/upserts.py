@@ -1,65 +1,82 @@
-"""Merging new rows into stored tables, rewriting only the partitions that change."""
+"""Merging new rows into stored tables, at a cost that follows the new rows.
+
+A correction may move a record to another partition, so merging it means rewriting whole
+partitions. Each delivery's winning versions are therefore first added to the table's pending
+rows, which readers see at once, and `compact` folds many deliveries into the partitions together.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.dedupe import newest_per_key, outranks
-from landfall.operators.joins import broadcast_if_small, narrow_to_keys, without_keys
+from landfall.operators.joins import narrow_to_keys, without_keys
 from landfall.storage.lake import Lake, Rewrite
 from landfall.storage.scratch import Scratch
-from landfall.storage.table import Table
+from landfall.storage.table import BATCH, VERSION, Table
 
-VERSION = "received_at"
+BATCHES_PER_COMPACTION = 30
 
 
 def newer_versions(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
     """The incoming versions that win their key, each with the stored row as struct `previous`.
 
-    The key is one column and never null. The stored rows are first narrowed to the incoming keys,
-    so a small delivery scans the table without shuffling it.
+    The key is one column and never null. A scan of that column alone finds the partitions that
+    hold rivals; only those are read whole, and only the rivals are shuffled.
     """
     key = list(table.key)
     newest = newest_per_key(incoming.select(*table.columns), key, VERSION)
-    rivals = narrow_to_keys(stored, F.col(*key), incoming).select(
-        *key, F.struct(*table.columns).alias("previous")
-    )
+    rivals = narrow_to_keys(stored, F.col(*key), incoming)
+    rivals = rivals.where(table.within(partitions_of(rivals, table)))
+    rivals = rivals.select(*key, F.struct(*table.columns).alias("previous"))
     previous = F.col("previous")
     compared = [name for name in table.columns if name not in (*key, VERSION)]
     return newest.join(rivals.hint("merge"), key, "left").where(
-        previous.isNull() | outranks(previous, compared, VERSION)
+        previous[VERSION].isNull() | outranks(previous, compared, VERSION)
     )
 
 
-def rewrite_with(stored: DataFrame, winners: DataFrame, table: Table) -> Rewrite:
-    """The rewrite that stores materialized `newer_versions` and drops the rows they replace.
+def pending_batch(lake: Lake, table: Table, winners: DataFrame) -> Rewrite:
+    """The write that adds `newer_versions` to a table's pending rows."""
+    number = max(lake.pending_batches(table), default=0) + 1
+    rows = winners.withColumn(BATCH, F.lit(number))
+    return Rewrite(table.pending, rows, [table.pending.partition(number)])
 
-    It covers the partitions that records leave as well as those they enter.
-    """
-    previous = F.col("previous")
-    left_behind = F.when(previous.isNotNull(), table.partition_of(previous))
-    partitions = _partitions(winners, F.explode(F.array(table.partition_of(), left_behind)))
-    replaced = broadcast_if_small(winners.where(previous.isNotNull()).select(*table.key))
-    kept = stored.where(table.within(partitions)).join(replaced, list(table.key), "left_anti")
-    return Rewrite(table, kept.unionByName(winners.drop("previous")), partitions)
+
+def store_winners(lake: Lake, table: Table, winners: DataFrame) -> None:
+    """Make `newer_versions` visible, and compact the table if that has become due."""
+    lake.finish_update(table)
+    lake.append(table.pending, pending_batch(lake, table, winners).rows)
+    compact(lake, table, BATCHES_PER_COMPACTION)
 
 
 def upsert_newest(lake: Lake, table: Table, incoming: DataFrame) -> None:
     """Keep the newest version of each key. Repeating or reordering deliveries changes nothing."""
-    if not lake.has(table) and not lake.path(table).exists():
+    if lake.is_new(table):
         newest = newest_per_key(incoming.select(*table.columns), table.key, VERSION)
         lake.replace_partitions(table, newest)
-        return
-    stored = lake.stored_rows(table)
-    with Scratch(lake.spark) as scratch:
-        winners = scratch.keep(newer_versions(stored, incoming, table))
-        lake.update(rewrite_with(stored, winners, table))
+    else:
+        lake.finish_update(table)
+        store_winners(lake, table, newer_versions(lake.read(table), incoming, table))
+
+
+def compact(lake: Lake, table: Table, at_batches: int = 1) -> None:
+    """Fold the pending rows into the partitions they enter or leave, if so many batches wait."""
+    lake.finish_update(table)
+    if len(lake.pending_batches(table)) >= at_batches:
+        table = table.versioned
+        pending = lake.stored_rows(table.pending).drop(BATCH)
+        replaced = narrow_to_keys(lake.settled_rows(table), F.col(*table.key), pending)
+        partitions = partitions_of(pending.unionByName(replaced), table)
+        rows = lake.stored_rows(table).where(table.within(partitions))
+        nothing = lake.stored_rows(table.pending).limit(0)
+        lake.update(Rewrite(table, rows, partitions), Rewrite(table.pending, nothing))
 
 
 def upsert(lake: Lake, table: Table, rows: DataFrame) -> None:
     """Store rows in place of those with the same key, which must decide their partition."""
     with Scratch(lake.spark) as scratch:
         rows = scratch.keep(rows)
-        partitions = _partitions(rows, table.partition_of())
+        partitions = partitions_of(rows, table)
         stored = lake.stored_rows(table).where(table.within(partitions))
         merged = without_keys(stored, rows, table.key).unionByName(rows)
         lake.update(Rewrite(table, merged, partitions))
@@ -68,19 +85,27 @@ def upsert(lake: Lake, table: Table, rows: DataFrame) -> None:
 def append_new(lake: Lake, table: Table, rows: DataFrame) -> None:
     """Append the rows whose key is not stored yet.
 
-    A retry compares with whatever the stopped attempt stored, so nothing is appended twice. If
-    the key includes the partition columns, only the partitions that `rows` fall in are read.
+    A retry compares with whatever the stopped attempt stored, so nothing is appended twice. Only
+    stored rows that share their first key column with a new row are shuffled, and if the key
+    includes the partition columns, only the partitions that `rows` fall in are read.
     """
-    stored = lake.stored_rows(table)
-    can_prune = table.partition_by and set(table.partition_by) <= set(table.key)
+    if not lake.path(table).exists():
+        lake.append(table, rows)
+        return
     with Scratch(lake.spark) as scratch:
-        if can_prune and lake.path(table).exists():
-            rows = scratch.keep(rows)
-            stored = stored.where(table.within(_partitions(rows, table.partition_of())))
-        lake.append(table, without_keys(rows, stored, table.key))
+        rows, stored = scratch.keep(rows), lake.stored_rows(table)
+        if table.partition_by and set(table.partition_by) <= set(table.key):
+            stored = stored.where(in_partitions_of(rows, table))
+        rivals = narrow_to_keys(stored.select(*table.key), F.col(table.key[0]), rows)
+        lake.append(table, without_keys(rows, rivals, table.key))
+
+
+def in_partitions_of(rows: DataFrame, table: Table) -> Column:
+    """Whether a row of a table lies in a partition that one of `rows` falls in."""
+    return table.within(partitions_of(rows, table))
 
 
-def _partitions(rows: DataFrame, folder: Column) -> list[str]:
+def partitions_of(rows: DataFrame, table: Table) -> list[str]:
     """The distinct partition folders: as many values as Spark itself tracks for a write."""
-    folders = rows.select(folder.alias("folder")).dropna().distinct()
-    return sorted(row.folder for row in folders.collect())
+    folders = rows.select(*table.partition_by).distinct().select(table.partition_of())
+    return sorted(folder for (folder,) in folders.collect())

@@ -1,6 +1,5 @@
 """Where streams come from: landing folders of Parquet files, live or replayed from history."""
 
-import logging
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from itertools import pairwise
@@ -13,32 +12,31 @@ from landfall.functions.dates import moment_literal
 from landfall.operators.frames import schema_text, union_all
 from landfall.session import run_together
 from landfall.sources.deliveries import read_source
+from landfall.sources.files import BATCH_BYTES
 from landfall.sources.tables import SOURCE_COLUMNS
 from landfall.storage.scratch import Scratch
 
-logger = logging.getLogger(__name__)
-
 REPLAY_BATCHES = 3
 _POLL_SECONDS = 5
 
 
-def open_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The rows that land in a folder, as a stream with the declared schema of raw table `name`."""
-    return spark.readStream.schema(schema_text(SOURCE_COLUMNS[name])).parquet(folder)
+def open_feed(
+    spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The rows that land in a folder, as a stream with the declared schema of raw table `name`.
 
+    A backlog is taken oldest file first, in batches of about `batch_bytes`.
+    """
+    reader = spark.readStream.schema(schema_text(SOURCE_COLUMNS[name]))
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
-def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for queries to end, warning of any rows that a watermark drops.
 
-    If one query fails, the others are stopped and its error is raised.
-    """
-    running, last_reported = list(queries), {}
+def await_all(queries: Iterable[StreamingQuery]) -> None:
+    """Wait for queries to end. If one fails, the others are stopped and its error is raised."""
+    running = list(queries)
     try:
         while running:
-            ended = [query for query in running if query.awaitTermination(_POLL_SECONDS)]
-            for query in running:
-                last_reported[query.id] = _warn_of_drops(query, last_reported.get(query.id, -1))
-            running = [query for query in running if query not in ended]
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in running:
             query.stop()
@@ -80,15 +78,6 @@ def replay_sources(
     replay({name: read_source(spark, source_root, name) for name in names}, start)
 
 
-def _warn_of_drops(query: StreamingQuery, after_batch: int) -> int:
-    """Log the batches after a given one that dropped rows, and return the last batch seen."""
-    batches = [batch for batch in query.recentProgress if batch.batchId > after_batch]
-    for batch in batches:
-        if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-            logger.warning("batch %d dropped rows of days that had already closed", batch.batchId)
-    return max((batch.batchId for batch in batches if batch.numInputRows), default=after_batch)
-
-
 def _receipt_periods(histories: Iterable[DataFrame], count: int) -> list[Column]:
     """Conditions that split the rows, by time of receipt, into periods of about equal size."""
     received = F.col("received_at")

@@ -10,7 +10,7 @@ from landfall.model.dimensions import typed_arrivals
 from landfall.model.tables import ARRIVAL_ID, ARRIVALS
 from landfall.operators.joins import join_lookup, without_keys
 from landfall.sources.deliveries import log_unreadable
-from landfall.sources.files import content_digest
+from landfall.sources.files import with_digest
 from landfall.sources.sas import scan_sas
 from landfall.sources.tables import ARRIVAL_FIELDS
 from landfall.storage.lake import Lake
@@ -50,7 +50,7 @@ def take_in(files: DataFrame, lake: Lake) -> None:
     taken = lake.stored_rows(TAKEN_FILES)
     with Scratch(lake.spark) as scratch:
         distinct = scratch.keep(
-            files.groupBy(content_digest().alias("digest")).agg(
+            with_digest(files).groupBy("digest").agg(
                 F.min("file_id").alias("file_id"),
                 F.min_by("file_name", "file_id").alias("file_name"),
             )

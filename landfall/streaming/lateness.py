@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 # A day stays open for 72 hours from its start.
 WAIT_DAYS = 3
 
-# Feeds land in order of receipt. State is kept this much longer for rows that land out of turn.
-DISORDER_DAYS = 1
-
 
 def received_day() -> Column:
     """The calendar day on which a row landed."""

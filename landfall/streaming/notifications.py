@@ -12,8 +12,8 @@ from landfall.model.attributes import is_outbreak_news
 from landfall.model.notifications import DEFAULT_RULES, NotificationRules, ports_with_city_rows
 from landfall.model.star import RawStar, Star
 from landfall.model.tables import ARRIVAL_ID, ARTICLE_ID
+from landfall.model.versions import arrival_versions
 from landfall.operators.joins import join_lookup, join_same_day
-from landfall.plans.corrections import arrival_versions
 from landfall.storage.lake import Lake
 from landfall.storage.scratch import materialize
 from landfall.storage.table import Table

@@ -1,4 +1,9 @@
-"""Travellers per port and day, with each day closing after a fixed wait."""
+"""Travellers per port and day, with each day closing after a fixed wait.
+
+Whether a record is in time follows from its own stamps. The travellers seen so far are stored by
+day instead of being held as streaming state, so a batch reads only the days that it touches, and
+a timely record is counted however far out of turn it lands.
+"""
 
 from functools import partial
 
@@ -6,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.functions.dates import event_time, month_of
+from landfall.functions.dates import month_of
 from landfall.model.tables import ARRIVAL_ID
-from landfall.operators.dedupe import thin_repeats
+from landfall.model.versions import CURRENT_ARRIVALS, arrival_versions
 from landfall.operators.frames import union_all
-from landfall.plans.corrections import CURRENT_ARRIVALS, arrival_versions
 from landfall.storage.lake import Lake
+from landfall.storage.scratch import Scratch
 from landfall.storage.table import Table
-from landfall.storage.upserts import upsert
+from landfall.storage.upserts import append_new, in_partitions_of, upsert
 from landfall.streaming.feeds import replay_sources
-from landfall.streaming.lateness import DISORDER_DAYS, WAIT_DAYS, is_late, received_day
+from landfall.streaming.lateness import is_late
 from landfall.streaming.sinks import StreamSink
 
 PORT_COUNTS = Table(
@@ -31,48 +36,38 @@ PORT_COUNTS = Table(
     key=["imm_arrival_date", "imm_port"],
     partition_by=["arrival_month"],
 )
+PORT_SIGHTINGS = Table(
+    "staging",
+    "port_sightings",
+    {ARRIVAL_ID: "bigint", "imm_arrival_date": "date", "imm_port": "string"},
+    key=[ARRIVAL_ID, *PORT_COUNTS.key],
+    partition_by=["imm_arrival_date"],
+)
 LATE_ARRIVALS = Table("quarantine", "late_arrivals", CURRENT_ARRIVALS.columns)
 
 
-def count_open_days(timely: DataFrame) -> DataFrame:
-    """Running distinct travellers and the latest receipt for each port and open day.
-
-    Streams have no exact distinct count, so one branch counts an id at first sight and the other
-    notes every receipt. State is keyed by the time a day closes. Spark takes the lesser of the two
-    watermarks, so a day's state goes once receipts have passed that time, and a record dated far
-    in the future cannot close other days early.
-    """
-    group = ["closes_at", *PORT_COUNTS.key]
-    rows = timely.withColumn("closes_at", event_time(F.date_add("imm_arrival_date", WAIT_DAYS)))
-    first_sights = (
-        thin_repeats(rows.select(*group, ARRIVAL_ID))
-        .withWatermark("closes_at", "0 days")
-        .dropDuplicates()
-        .select(*group, F.lit(1).alias("first_sight"))
-    )
-    receipts = (
-        rows.withColumn("clock", event_time(received_day()))
-        .withWatermark("clock", f"{DISORDER_DAYS} days")
-        .select(*group, "received_at")
-    )
-    return (
-        union_all([first_sights, receipts])
-        .groupBy(group)
-        .agg(
-            F.count("first_sight").alias("travellers"),
-            F.max("received_at").alias("last_received_at"),
+def count_batch(timely: DataFrame, lake: Lake) -> None:
+    """Note a batch's travellers and count its days again. Repeating a batch changes nothing."""
+    latest = F.max("last_received_at").alias("last_received_at")
+    receipts = timely.withColumnRenamed("received_at", "last_received_at")
+    with Scratch(lake.spark) as scratch:
+        seen = scratch.keep(receipts.groupBy(*PORT_SIGHTINGS.key).agg(latest))
+        append_new(lake, PORT_SIGHTINGS, seen)
+        on_these_days = in_partitions_of(seen, PORT_SIGHTINGS)
+        stored = [lake.stored_rows(t).where(on_these_days) for t in (PORT_SIGHTINGS, PORT_COUNTS)]
+        counts = (
+            union_all([*stored, seen.drop(ARRIVAL_ID)])
+            .groupBy(*PORT_COUNTS.key)
+            .agg(F.count(ARRIVAL_ID).alias("travellers"), latest)
         )
-        .withColumn("arrival_month", month_of("imm_arrival_date"))
-        .drop("closes_at")
-    )
+        upsert(lake, PORT_COUNTS, counts.withColumn("arrival_month", month_of("imm_arrival_date")))
 
 
 def start_port_counts(arrivals: DataFrame, sink: StreamSink) -> list[StreamingQuery]:
     """Keep the counts of timely records in one table, and the late records in another."""
     versions, late = arrival_versions(arrivals), is_late("imm_arrival_date")
-    counts = count_open_days(versions.where(~late))
     return [
-        sink.each_batch(counts, PORT_COUNTS, partial(upsert, sink.lake, PORT_COUNTS), "update"),
+        sink.each_batch(versions.where(~late), PORT_COUNTS, partial(count_batch, lake=sink.lake)),
         sink.append(versions.where(late), LATE_ARRIVALS),
     ]
 

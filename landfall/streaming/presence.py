@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.analytics.visitors import daily_movements, daily_presence, total_movements
 from landfall.model.labels import Labels
 from landfall.model.star import RawStar
-from landfall.plans.corrections import CURRENT_ARRIVALS, arrival_versions
+from landfall.model.versions import CURRENT_ARRIVALS, arrival_versions
 from landfall.storage.lake import Lake, Rewrite
 from landfall.storage.scratch import Scratch
 from landfall.storage.table import Table
-from landfall.storage.upserts import newer_versions, rewrite_with
+from landfall.storage.upserts import BATCHES_PER_COMPACTION, compact, newer_versions, pending_batch
 from landfall.streaming.feeds import replay_sources
 from landfall.streaming.sinks import StreamSink
 
@@ -37,7 +37,9 @@ def update_presence(versions: DataFrame, labels: Labels, lake: Lake, year: int)
     The counted versions and the counts change in one update. A batch that comes again finds its
     versions stored, wins nothing, and so adds nothing.
     """
-    lake.finish_update(COUNTED_VERSIONS)
+    lake.start_if_new(COUNTED_VERSIONS)
+    lake.finish_update(MOVEMENTS)
+    compact(lake, COUNTED_VERSIONS, BATCHES_PER_COMPACTION)
     stored = lake.stored_rows(COUNTED_VERSIONS)
     with Scratch(lake.spark) as scratch:
         winners = scratch.keep(newer_versions(stored, versions, COUNTED_VERSIONS))
@@ -50,9 +52,9 @@ def update_presence(versions: DataFrame, labels: Labels, lake: Lake, year: int)
         )
         present = daily_presence(movements, labels, year).where(F.col("present") > 0)
         lake.update(
-            rewrite_with(stored, winners, COUNTED_VERSIONS),
             Rewrite(MOVEMENTS, movements),
             Rewrite(VISITORS_PRESENT, present),
+            pending_batch(lake, COUNTED_VERSIONS, winners),
         )
 
 

@@ -1,52 +1,77 @@
-"""Matching live arrivals with live outbreak articles of the same day, whichever lands first."""
+"""Matching live arrivals with live outbreak articles of the same day, whichever lands first.
 
+Both sides are remembered in a table by day instead of as streaming state. A batch reads only the
+days that it touches, neither feed waits for the other, and no timely row is lost for landing out
+of turn.
+"""
+
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.functions.dates import event_time
 from landfall.model.attributes import is_outbreak_news
-from landfall.model.dimensions import typed_arrivals, typed_news
 from landfall.model.tables import ARRIVAL_ID, ARTICLE_ID
-from landfall.operators.dedupe import thin_repeats
+from landfall.model.versions import arrival_versions, news_versions
+from landfall.operators.frames import union_all
+from landfall.operators.joins import join_same_day, narrow_to_keys, without_keys
 from landfall.storage.lake import Lake
+from landfall.storage.scratch import Scratch
 from landfall.storage.table import Table
+from landfall.storage.upserts import append_new, in_partitions_of
 from landfall.streaming.feeds import replay_sources
-from landfall.streaming.lateness import DISORDER_DAYS, WAIT_DAYS, is_late, received_day
+from landfall.streaming.lateness import is_late, received_day
 from landfall.streaming.sinks import StreamSink
 
+_DAY = "match_date"
 SAME_DAY_MATCHES = Table(
     "outbox",
     "same_day_matches",
-    {ARRIVAL_ID: "bigint", ARTICLE_ID: "string", "match_date": "date"},
-    key=[ARRIVAL_ID, ARTICLE_ID, "match_date"],
+    {ARRIVAL_ID: "bigint", ARTICLE_ID: "string", _DAY: "date"},
+    key=[ARRIVAL_ID, ARTICLE_ID, _DAY],
+    partition_by=[_DAY],
 )
+# A row has the id of either a traveller or an article.
+SIGHTINGS = replace(SAME_DAY_MATCHES, layer="staging", name="same_day_sightings")
+
+
+def sightings(arrivals: DataFrame, articles: DataFrame) -> DataFrame:
+    """The travellers and outbreak articles of two raw feeds that landed while their day was open."""
+
+    def while_open(day: str) -> Column:
+        return F.when((received_day() >= F.col(day)) & ~is_late(day), F.col(day)).alias(_DAY)
 
+    outbreak_news = news_versions(articles).where(is_outbreak_news())
+    sides = [
+        arrival_versions(arrivals).select(ARRIVAL_ID, while_open("imm_arrival_date")),
+        outbreak_news.select(ARTICLE_ID, while_open("news_publish_time")),
+    ]
+    return union_all(sides).where(F.isnotnull(_DAY))
 
-def match_streams(arrivals: DataFrame, articles: DataFrame, shards: int = 64) -> DataFrame:
-    """Each pair of a traveller and an outbreak article that landed while their day was open, once.
 
-    Only a few days are open at a time, so a join on the day alone would use a few tasks. Each
-    day's travellers are split into `shards`, and its articles go to all of them. The number is
-    part of the stored state and must stay the same for the life of a checkpoint.
+def match_batch(batch: DataFrame, lake: Lake) -> None:
+    """Pair the first `sightings` of a batch with each other and with the earlier ones.
+
+    They are remembered only once their matches are stored, so a stopped batch can be repeated.
     """
-    outbreak_news = typed_news(articles, "received_at").where(is_outbreak_news())
-    versions = typed_arrivals(arrivals, "received_at")
-    travellers = _first_sights(versions, ARRIVAL_ID, "imm_arrival_date")
-    news = _first_sights(outbreak_news, ARTICLE_ID, "news_publish_time")
-    return travellers.withColumn("shard", F.pmod(F.hash(ARRIVAL_ID), F.lit(shards))).join(
-        news.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))),
-        ["opens_at", "match_date", "shard"],
-    )
+    with Scratch(lake.spark) as scratch:
+        batch = scratch.keep(batch.distinct())
+        earlier = lake.stored_rows(SIGHTINGS).where(in_partitions_of(batch, SIGHTINGS))
+        repeats = narrow_to_keys(earlier, F.col(ARRIVAL_ID), batch)
+        new = scratch.keep(without_keys(batch, repeats, SIGHTINGS.key))
+        matches = [_pairs(new, new.unionByName(earlier)), _pairs(earlier, new)]
+        append_new(lake, SAME_DAY_MATCHES, union_all(matches))
+        lake.append(SIGHTINGS, new)
 
 
 def start_same_day_matches(
-    arrivals: DataFrame, articles: DataFrame, sink: StreamSink, shards: int = 64
+    arrivals: DataFrame, articles: DataFrame, sink: StreamSink
 ) -> list[StreamingQuery]:
-    """Append the matches of two raw streams to a stored table."""
-    return [sink.append(match_streams(arrivals, articles, shards), SAME_DAY_MATCHES)]
+    """Append the matches of two raw streams to a stored table, each once."""
+    store = partial(match_batch, lake=sink.lake)
+    return [sink.each_batch(sightings(arrivals, articles), SAME_DAY_MATCHES, store)]
 
 
 def stream_same_day_matches(spark: SparkSession, source_root: str) -> DataFrame:
@@ -57,16 +82,6 @@ def stream_same_day_matches(spark: SparkSession, source_root: str) -> DataFrame:
     return lake.read(SAME_DAY_MATCHES)
 
 
-def _first_sights(versions: DataFrame, key: str, day: str) -> DataFrame:
-    """Each id once per day, from the rows that landed while that day was open.
-
-    Such a row is neither ahead of its receipt nor more than the wait behind it, so a watermark on
-    the day releases the state of closed days and drops no row that counts.
-    """
-    while_open = (received_day() >= F.col(day)) & ~is_late(day)
-    return (
-        thin_repeats(versions.where(F.isnotnull(key) & while_open).select(key, day))
-        .select(key, F.col(day).alias("match_date"), event_time(F.col(day)).alias("opens_at"))
-        .withWatermark("opens_at", f"{WAIT_DAYS + DISORDER_DAYS} days")
-        .dropDuplicates()
-    )
+def _pairs(travellers: DataFrame, articles: DataFrame) -> DataFrame:
+    sides = travellers.select(ARRIVAL_ID, _DAY), articles.select(ARTICLE_ID, _DAY)
+    return join_same_day(*(side.dropna() for side in sides), _DAY)

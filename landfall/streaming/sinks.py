@@ -41,10 +41,5 @@ class StreamSink:
     def _start(self, writer: DataStreamWriter, table: Table) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = self.lake.root / "_checkpoints" / table.layer / table.name
-        settings = {
-            SHUFFLE_PARTITIONS: str(task_count(self.lake.spark)),
-            # No job waits for a watermark to emit, so old state can go with the next real batch.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
-        with tuned(self.lake.spark, settings):
+        with tuned(self.lake.spark, {SHUFFLE_PARTITIONS: str(task_count(self.lake.spark))}):
             return writer.option("checkpointLocation", checkpoint.uri).trigger(**trigger).start()

@@ -1,9 +1,9 @@
-"""Keeping the newest version of every arrival and article as corrections stream in.
+"""Keeping the arrival and article dimensions current as records and corrections stream in.
 
-A correction may come any time later, so the stored table is the only state.
+A correction may come any time later, so the stored dimension is the only state. Readers see each
+batch as soon as it is stored.
 """
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,41 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.analytics.news import LABEL
-from landfall.functions.dates import month_of
 from landfall.model.attributes import training_label
-from landfall.model.dimensions import typed_news
-from landfall.model.tables import ARTICLE_ID, NEWS
-from landfall.plans.corrections import CURRENT_ARRIVALS, arrival_versions
+from landfall.model.versions import CURRENT_ARRIVALS, CURRENT_NEWS, arrival_versions, news_versions
 from landfall.storage.lake import Lake
 from landfall.storage.table import Table
-from landfall.storage.upserts import VERSION, upsert_newest
+from landfall.storage.upserts import compact, upsert_newest
 from landfall.streaming.feeds import replay_sources
 from landfall.streaming.sinks import StreamSink
 
-# Monthly partitions keep a batch of scattered revisions from rewriting thousands of small files.
-CURRENT_NEWS = replace(
-    NEWS,
-    layer="current",
-    columns=NEWS.columns | {VERSION: "timestamp_ntz", LABEL: "string", "publish_month": "date"},
-    partition_by=["publish_month"],
-)
-
 
 def start_arrival_updates(arrivals: DataFrame, sink: StreamSink) -> list[StreamingQuery]:
-    """Upsert a stream of raw arrivals into the table of current arrivals."""
+    """Upsert a stream of raw arrivals into the arrival dimension."""
     return [_upsert(arrival_versions(arrivals), CURRENT_ARRIVALS, sink)]
 
 
 def start_news_updates(articles: DataFrame, sink: StreamSink) -> list[StreamingQuery]:
-    """Upsert a stream of raw articles, with their training labels, into the current articles."""
-    published = F.col("news_publish_time")
-    versions = (
-        typed_news(articles, VERSION)
-        .where(F.isnotnull(ARTICLE_ID))
-        .withColumn(LABEL, F.when(published.isNotNull(), training_label()))
-        .withColumn("publish_month", month_of(published))
-    )
-    return [_upsert(versions, CURRENT_NEWS, sink)]
+    """Upsert a stream of raw articles into the article dimension."""
+    return [_upsert(news_versions(articles), CURRENT_NEWS, sink)]
 
 
 def stream_arrival_updates(spark: SparkSession, source_root: str) -> DataFrame:
@@ -53,6 +35,7 @@ def stream_arrival_updates(spark: SparkSession, source_root: str) -> DataFrame:
     lake = Lake(spark)
     start = partial(start_arrival_updates, sink=StreamSink(lake))
     replay_sources(spark, source_root, ["arrivals"], start)
+    compact(lake, CURRENT_ARRIVALS)
     return lake.read(CURRENT_ARRIVALS)
 
 
@@ -61,7 +44,9 @@ def stream_news_updates(spark: SparkSession, source_root: str) -> DataFrame:
     lake = Lake(spark)
     start = partial(start_news_updates, sink=StreamSink(lake))
     replay_sources(spark, source_root, ["articles"], start)
-    return lake.read(CURRENT_NEWS).drop("publish_month")
+    compact(lake, CURRENT_NEWS)
+    label = F.when(F.isnotnull("news_publish_time"), training_label())
+    return lake.read(CURRENT_NEWS).withColumn(LABEL, label)
 
 
 def _upsert(versions: DataFrame, table: Table, sink: StreamSink) -> StreamingQuery:

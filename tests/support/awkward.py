@@ -11,7 +11,9 @@ from tests.support.records import (
     arrival,
     article,
     book,
+    case_report,
     city,
+    opening,
     revision,
     write_sources,
 )
@@ -34,7 +36,7 @@ _HOURS_TO_RECEIPT = [0, 5, 5, 30, 31, 55, 71.999, 72, 79, -0.001, -2400, 2000, 4
 
 
 def write_awkward_sources(folder: Path, seed: int = 7) -> str:
-    """Write the five raw record tables, and return their folder."""
+    """Write the raw record tables, and return their folder."""
     dice = random.Random(seed)
 
     def usually(ordinary: list, odd: list) -> object:
@@ -88,6 +90,25 @@ def write_awkward_sources(folder: Path, seed: int = 7) -> str:
             "total_population": dice.choice(["100000"] * 6 + _ODD_COUNTS),
         }
 
+    def any_report(number: int) -> dict:
+        return case_report(
+            number,
+            usually(range(50), [None, -1]),
+            state_code=usually(["AK", "AL", "AZ"], ["ak", *_ODD_TEXT]),
+            origin_code=usually([101, 582, 103], [None, -7, 2**40]),
+            population=usually([1000, 70_000], [None, 0, -1]),
+            week_start=date(2016, 3, 28) + timedelta(weeks=dice.randrange(-1, 6)),
+            received_at=receipt(7),
+        )
+
+    def any_opening() -> dict:
+        return opening(
+            usually(range(1, 700), [None, 6, 6, 6]),
+            usually([f"a{number}" for number in range(90)], ["A1", *_ODD_TEXT]),
+            action=dice.choice(["open", "click", "Click", None]),
+            received_at=receipt(0),
+        )
+
     def with_copies(rows: list[dict]) -> list[dict]:
         return rows + dice.sample(rows, len(rows) // 10)
 
@@ -103,8 +124,12 @@ def write_awkward_sources(folder: Path, seed: int = 7) -> str:
         ],
         code_books=[
             book(9, date(2016, 1, 1), CODE_BOOK.replace("ALCAN, AK", "OLD ALCAN, AL")),
-            book(5, date(2016, 4, 2), "value i94prtl\n 'ALC' = 'NEVER CLOSED, AK'\n"),
+            book(5, date(2016, 4, 3), "value i94prtl\n 'ALC' = 'NEVER CLOSED, AK'\n"),
             book(1, date(2016, 4, 7), CODE_BOOK.replace("'PHO'", "'PHX'")),
             book(3, date(2016, 4, 7), CODE_BOOK.replace("\n", "\r\n").replace("  ", "\t")),
         ],
+        state_cases=map(any_report, range(60)),
+        origin_cases=map(any_report, range(60)),
+        local_articles=with_copies([any_article() | {"title": "covid in Nome"} for _ in range(20)]),
+        article_opens=with_copies([any_opening() for _ in range(5000)]),
     )

@@ -121,6 +121,25 @@ def book(edition_id: int = 1, issued_on: date = date(2016, 1, 1), content: str =
     return {"edition_id": edition_id, "file_name": name, "issued_on": issued_on, "content": content}
 
 
+def case_report(report_id: int, new_cases: int | None, **changes: object) -> dict:
+    """A report for the week of 1 April 2016: of Alaska, or of an origin with 1,000 residents."""
+    return {
+        "report_id": report_id,
+        "state_code": "AK",
+        "origin_code": 101,
+        "population": 1000,
+        "week_start": date(2016, 3, 28),
+        "new_cases": new_cases,
+        "received_at": datetime(2016, 4, 3, 20),
+    } | changes
+
+
+def opening(cicid: int | None, cord_uid: str | None, **changes: object) -> dict:
+    """A traveller opens an article on 2 April 2016."""
+    opened = {"open_id": 0, "action": "open", "received_at": datetime(2016, 4, 2)}
+    return {"cicid": cicid, "cord_uid": cord_uid} | opened | changes
+
+
 def delivery(file_id: int, content: str | bytes) -> dict:
     """A delivered file. Those with greater ids land later."""
     landed = datetime(2016, 5, 1, file_id)

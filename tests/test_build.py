@@ -109,6 +109,7 @@ def test_only_a_lake_that_passes_is_released(spark, tmp_path):
     "name",
     [
         "arrival_news_preview",
+        "arrivals_decoded",
         "check_fact_grain",
         "check_foreign_keys",
         "fact_notification",

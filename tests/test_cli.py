@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from landfall.cli import main
 from landfall.model.tables import NOTIFICATIONS
-from landfall.plans.corrections import CURRENT_ARRIVALS
+from landfall.model.versions import CURRENT_ARRIVALS
 from landfall.plans.daily_run import DAILY_OUTBOX
 from landfall.plans.monthly_load import MONTHLY_ARRIVALS
 from landfall.plans.serving import ARRIVAL_SUMMARY
@@ -25,8 +25,12 @@ def test_build_check_and_query(spark, tmp_path, capsys, caplog):
     assert "ALASKA" in capsys.readouterr().out
     assert main(["report", source, "repeated_source_keys"]) == 0
     assert "5000000000" in capsys.readouterr().out
-    assert main(["merge", source, lake]) == 0
-    assert "inserted|    4" in capsys.readouterr().out
+    later = write_sources(tmp_path / "later", arrivals=[arrival(6, i94port="PHO"), arrival(10)])
+    assert main(["merge", later, lake]) == 0
+    actions = capsys.readouterr().out
+    assert "inserted|    1" in actions and "updated|    1" in actions
+    assert main(["report", lake, "arrivals_decoded"]) == 0
+    assert "PHOENIX" in capsys.readouterr().out
     assert main(["report", str(tmp_path), "state_flows"]) == 1
     assert "holds no arrival_files" in caplog.text
 
@@ -35,6 +39,10 @@ def test_build_check_and_query(spark, tmp_path, capsys, caplog):
     assert main(["sql", lake, statement, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output)) == [(12,)]
 
+    assert main(["update", later, lake]) == 0
+    assert main(["sql", lake, "SELECT min(imm_main_cic_id) || '!' FROM notification"]) == 0
+    assert " 10!" in capsys.readouterr().out
+
 
 def test_maintenance_commands(tmp_path, lake):
     source = write_sources(tmp_path / "source", arrivals=[arrival(1), arrival(2, i94mon=5)])

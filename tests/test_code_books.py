@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from landfall.model.labels import CodeBook, IncompleteCodeBookError
-from landfall.model.tables import MODES, ORIGINS, PORTS, VISAS
+from landfall.model.tables import MODES, ORIGIN_NAMES, ORIGINS, PORTS, VISAS
 from landfall.sources.code_books import parse_entries
 from landfall.sources.files import load_code_books
 from tests.support.compare import rows_of
@@ -50,7 +50,7 @@ def test_lookups_take_the_earliest_qualifying_entry(spark):
     assert rows_of(star.dimension(ORIGINS)) == [(None, "any"), (582, "and Not Reported")]
     assert rows_of(star.dimension(MODES))[0] == (1.0, "Air")
     assert rows_of(star.dimension(VISAS)) == [(1, "Business"), (2, "Pleasure"), (3, "Student")]
-    assert rows_of(star.code_book.origin_names())[0] == (101, "NORTHLAND")
+    assert rows_of(star.dimension(ORIGIN_NAMES))[0] == (101, "NORTHLAND")
 
 
 def test_a_current_book_without_a_needed_block_is_an_error(spark):

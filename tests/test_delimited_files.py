@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from landfall.sources.deliveries import (
     read_demographics_files,
 )
 from landfall.sources.files import load_files
+from landfall.sources.text_ranges import record_pieces
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.records import delivery, raw_frame
 
@@ -48,6 +50,28 @@ def test_quotes_line_ends_and_headers(spark):
     assert counts == [None if records is None else len(records) for records in CASES.values()]
 
 
+@pytest.mark.parametrize("range_bytes", [1, 7, 2**20])
+def test_files_at_paths_read_as_their_content_does_however_they_are_cut(
+    spark, tmp_path, range_bytes
+):
+    dice = random.Random(range_bytes)
+    noise = ["id,long-text\n" + "".join(dice.choices('a,""\n\n\ré', k=60)) for _ in range(25)]
+    for number, text in enumerate([*CASES, *noise]):
+        (tmp_path / f"{number} %20.csv").write_bytes(text.encode())
+    at_paths, layout = load_files(spark, str(tmp_path)), replace(FORMAT, range_bytes=range_bytes)
+    whole = spark.read.format("binaryFile").load(str(tmp_path))
+    whole = whole.selectExpr("xxhash64(path) AS file_id", "content")
+    assert rows_of(layout.read(at_paths)) == rows_of(layout.read(whole))
+    figures = "file_id", "record_count", "problem"
+    assert rows_of(layout.inspect(at_paths), *figures) == rows_of(layout.inspect(whole), *figures)
+
+
+def test_no_piece_of_a_large_file_is_much_larger_than_a_range(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("id,long-text\n" + '1,"two\nlines"\n' * 50_000)
+    pieces = record_pieces(load_files(spark, str(tmp_path)), ",", range_bytes=10_000)
+    assert pieces.selectExpr("max(length(content))").first()[0] < 10_100
+
+
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
     dice = random.Random(4)
     texts = ["".join(dice.choices('a,;"\\ \n\r\té😀', k=dice.randint(1, 9))) for _ in range(3_000)]

@@ -52,15 +52,13 @@ def test_components_of_a_sparse_random_graph_of_names(spread_spark):
     assert rows_of(connected_components(edges)) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("nodes_per_task", [0, 100], ids=["iterated", "solved"])
-def test_page_rank_with_dead_ends_and_isolated_nodes(spark, nodes_per_task):
+def test_page_rank_with_dead_ends_and_isolated_nodes(spark):
     links = [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("c", "d", 5), ("c", "a", 5)]
     ranks = page_rank(
         spark.createDataFrame(zip("abcde"), "node string"),
         spark.createDataFrame(links, "source string, target string, weight bigint"),
         damping=0.3,
         tolerance=1e-6,
-        nodes_per_task=nodes_per_task,
     )
     assert dict(ranks.collect()) == pytest.approx(power_iteration("abcde", links, 0.3), abs=1e-6)
 
@@ -74,8 +72,7 @@ def test_states_are_ranked_by_their_onward_flows(spark, request, tables):
     assert dict(state_spread_rank(spark, root).collect()) == pytest.approx(expected, abs=1e-12)
 
 
-@pytest.mark.parametrize("journeys_per_task", [0, 100], ids=["joined", "swept"])
-def test_earliest_reach_equals_following_each_start_by_hand(spark, journeys_per_task):
+def test_earliest_reach_equals_following_each_start_by_hand(spark):
     dice, start_day = random.Random(3), date(2016, 4, 1)
     journeys = [
         (dice.randrange(9), dice.randrange(9), start_day + timedelta(dice.randrange(-2, 12)))
@@ -90,5 +87,5 @@ def test_earliest_reach_equals_following_each_start_by_hand(spark, journeys_per_
         expected += [(start, node, day) for node, day in reached.items()]
 
     timetable = spark.createDataFrame(journeys, "source bigint, target bigint, day date")
-    found = earliest_reach(spark.range(40).toDF("node"), timetable, start_day, journeys_per_task)
+    found = earliest_reach(spark.range(40).toDF("node"), timetable, start_day)
     assert rows_of(found) == sorted(expected)

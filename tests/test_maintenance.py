@@ -4,15 +4,16 @@ from datetime import date, datetime
 
 import pytest
 
-from landfall.model.tables import DEMOGRAPHICS, NOTIFICATIONS
+from landfall.model.tables import DEMOGRAPHICS, NOTIFICATIONS, PERSONAL
+from landfall.model.versions import CURRENT_ARRIVALS, CURRENT_PERSONAL
 from landfall.plans.city_revisions import UNMATCHED_REVISIONS, merge_revisions
-from landfall.plans.corrections import CURRENT_ARRIVALS, merge_delivery
+from landfall.plans.corrections import merge_delivery
 from landfall.plans.daily_run import DAILY_OUTBOX, run_daily
 from landfall.plans.dimensions import store_dimensions
 from landfall.plans.facts import backfill, store_fact
 from landfall.plans.label_refresh import CURRENT_LABELS, LABEL_CHANGES, refresh_labels
 from landfall.plans.monthly_load import MONTHLY_ARRIVALS, load_months
-from landfall.plans.personal_refresh import CURRENT_PERSONAL, REFRESH_LOG, refresh_personal
+from landfall.plans.personal_refresh import REFRESH_LOG, refresh_personal
 from landfall.storage.lake import Lake
 from tests.support.compare import rows_of
 from tests.support.faults import Stopped, stopping
@@ -70,7 +71,23 @@ def test_refreshing_travellers_month_by_month(spark, lake):
         refresh_personal(raw_frame(spark, "arrivals", rows), lake)
     log = [(date(2016, 4, 1), 2, 0, 0, 2), (date(2016, 6, 1), 1, 1, 1, 3)]
     assert rows_of(lake.read(REFRESH_LOG)) == log
-    assert rows_of(lake.read(CURRENT_PERSONAL)) == [(f"{n}.0", 1980, None, "B2") for n in (1, 2, 3)]
+    assert rows_of(lake.read(PERSONAL)) == [(f"{n}.0", 1980, None, "B2") for n in (1, 2, 3)]
+
+
+def test_refreshes_split_inside_a_month_equal_one_refresh(spark, lake):
+    early, late = datetime(2016, 5, 1, 6), datetime(2016, 5, 30)
+    deliveries = [
+        [arrival(1), arrival(1, biryear=1950, received_at=early), arrival(2, received_at=early)],
+        [arrival(key, received_at=late) for key in (1, 2, 3)] + [arrival(4, received_at=JUNE)],
+    ]
+    for rows in deliveries:
+        refresh_personal(raw_frame(spark, "arrivals", rows), lake)
+    assert rows_of(lake.read(REFRESH_LOG)) == [
+        (date(2016, 4, 1), 1, 0, 0, 1),
+        (date(2016, 5, 1), 2, 0, 1, 3),
+        (date(2016, 6, 1), 1, 0, 0, 4),
+    ]
+    assert rows_of(lake.read(CURRENT_PERSONAL), "imm_person_birth_year") == [(1980,)] * 4
 
 
 def test_refreshing_labels_keeps_the_last_edition_and_logs_the_changes(spark, lake):
@@ -100,7 +117,8 @@ def test_revisions_keep_the_keys_and_unknown_cities_are_reported(spark, lake):
         revision(4, city="Atlantis", median_age="9"),
         revision(5, state_code=None, median_age="9"),
     ]
-    merge_revisions(raw_frame(spark, "demographic_revisions", revisions), lake)
+    for week in (revisions[:2], revisions[2:]):
+        merge_revisions(raw_frame(spark, "demographic_revisions", week), lake)
     stored = lake.read(DEMOGRAPHICS)
     assert rows_of(stored, "cidemo_median_age", "cidemo_total_population") == [(41.0, 7)] * 2
     assert rows_of(stored, "cidemo_id") == keys

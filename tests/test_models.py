@@ -1,27 +1,26 @@
 """Models beat their baselines on held-out rows, see no forbidden input, and accept odd rows."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.learning.article_ranking import personal_article_ranking, rank_articles
+from landfall.learning.article_ranking import personal_article_ranking
 from landfall.learning.forecast import daily_state_arrivals, state_arrivals_forecast
 from landfall.learning.news_classifier import covid_news_classifier, score_newer_articles
-from landfall.learning.outbreak_risk import outbreak_spread_prediction, predict_spread
+from landfall.learning.outbreak_risk import outbreak_spread_prediction
 from landfall.learning.segments import segment_travellers, traveller_segments
 from landfall.learning.stay_length import predict_stays, stay_length_model, usual_stay
 from landfall.learning.travel_mode import impute_modes, travel_mode_imputation
 from landfall.model.star import RawStar
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import assert_plans_scale, written_frames
-from tests.support.records import APRIL_1, arrival, article, city, star_of, write_sources
+from tests.support.records import APRIL_1, arrival, article, star_of, write_sources
 
 OCTOBER = date(2016, 10, 1)
 LATER = APRIL_1 + 200
-THREE_STATES = [city(), city("Mobile", state_code="AL"), city("Lake Town", state_code="AZ")]
 
 
 def table_of(frame):
@@ -65,6 +64,18 @@ def test_one_training_row_is_enough_to_predict_unseen_travellers(spark):
     assert rows_of(impute_modes(star.arrivals(), OCTOBER)) == [(2, 1, 3)]
 
 
+def test_every_one_of_thousands_of_ports_and_origins_is_learned(spark):
+    arrivals = []
+    for key in range(36_000):
+        place, day = key // 4, APRIL_1 if key % 4 else LATER
+        traits = {"i94port": f"P{place}", "i94mode": place % 3 + 1, "i94cit": place}
+        arrivals.append(arrival(key, arrdate=day, depdate=day + 90 * (place % 2), **traits))
+    star = star_of(spark, arrivals=arrivals)
+    assert impute_modes(star.arrivals(), OCTOBER).where("imm_model = predicted_mode").count() == 9000
+    stays = table_of(predict_stays(star.travellers(), OCTOBER)).groupby("stay_days").predicted_days
+    assert stays.max()[0] < stays.min()[90]
+
+
 def test_imputed_modes_halve_the_errors_of_always_saying_air(spark, sample_root):
     predicted = table_of(travel_mode_imputation(spark, sample_root))
     known = predicted[predicted.imm_model.isin([1, 2, 3])]
@@ -116,75 +127,13 @@ def test_fewer_points_than_segments_get_one_each(spark):
     assert segments.keys() == {1, 2, 3} and segments[1] == segments[2] != segments[3]
 
 
-def test_expected_visitors_beat_repeating_the_week_before(spark, sample_root):
-    weeks = table_of(outbreak_spread_prediction(spark, sample_root)).sort_values("week_start")
-    weeks["week_before"] = weeks.groupby("state_code").observed_visitors.shift()
-    full = weeks[weeks.week_start.between(date(2016, 2, 1), date(2016, 12, 19))]
-    error = (full.observed_visitors - full.expected_visitors).abs().sum()
-    assert error < 0.9 * (full.observed_visitors - full.week_before).abs().sum()
-
-
-def test_risk_follows_onward_travel_and_ignores_the_future(spark):
-    past = [arrival(key, i94addr="AL") for key in range(6)] + [arrival(6), arrival(7, i94addr="WY")]
-    future = [arrival(key, arrdate=APRIL_1 + 3, i94addr="AZ") for key in range(10, 40)]
-
-    def next_week(arrivals, articles):
-        star = star_of(spark, arrivals=arrivals, articles=articles, city_demographics=THREE_STATES)
-        prediction = predict_spread(star.arrivals(), star).drop("observed_visitors")
-        return prediction.where("week_start = DATE '2016-04-04'").orderBy("risk_rank").collect()
-
-    foreseen = next_week(past, [article()])
-    ranking = [(row.state_code, row.main_gateway_state) for row in foreseen]
-    assert ranking == [("AL", "AK"), ("AK", None), ("WY", "AK")]
-    later_news = [article(), article("later", publish_time="2016-04-04")]
-    assert_same_rows(next_week(past + future, later_news), foreseen)
-    assert next_week(past, [article(title="Flu")])[0].risk < foreseen[0].risk
-
-
-def ranked_ids(star, count=3):
-    ranking = {}
-    for row in rank_articles(star, count).orderBy("place").collect():
-        ranking.setdefault(row.imm_main_cic_id, []).append(row.news_cord_uid)
-    return ranking
-
-
-def test_travellers_get_outbreak_news_and_news_of_their_own_state_first(spark):
-    articles = [
-        *[article(f"filler{number}", title="Flu") for number in range(5)],
-        article("local", title="Flu", abstract="word " * 20_000 + "in Lake Town."),
-        article("near_miss", title="Lake Townsend"),
-        article("outbreak"),
-        article("stale", publish_time="2016-03-17"),
-        article("tomorrow", publish_time="2016-04-02"),
-    ]
-    arrivals = [arrival(1, i94addr="AZ"), arrival(2), arrival(3, i94port="PHO", i94addr=None)]
-    star = star_of(spark, arrivals=arrivals, articles=articles, city_demographics=THREE_STATES)
-    for_arizona = ["outbreak", "local", "filler0"]
-    assert ranked_ids(star) == {
-        1: for_arizona, 2: ["outbreak", "filler0", "filler1"], 3: for_arizona
-    }
-
-
-def test_the_ranking_is_relearned_when_behaviour_changes(spark):
-    arrivals, articles = [], []
-    for reader, offset, stay in [(1, 0, 60), (2, 70, 0)]:
-        day = date(2016, 4, 1) + timedelta(offset)
-        earlier = APRIL_1 + offset - 7
-        arrivals += [arrival(reader, arrdate=APRIL_1 + offset)]
-        arrivals += [arrival(10 + reader, arrdate=earlier, depdate=earlier + stay)]
-        articles += [article(f"fresh{reader}", title="Flu", publish_time=str(day))]
-        articles += [article(f"older{reader}", publish_time=str(day - timedelta(5)))]
-    ranking = ranked_ids(star_of(spark, arrivals=arrivals, articles=articles), count=1)
-    assert ranking == {1: ["older1"], 2: ["fresh2"]}
-
-
 @pytest.mark.parametrize("tables", ["awkward_root", "empty_root"])
 @pytest.mark.parametrize(
     ("model", "is_valid"),
     [
         (covid_news_classifier, "score BETWEEN 0 AND 1"),
-        (outbreak_spread_prediction, "risk_rank > 0 AND expected_visitors > 0"),
-        (personal_article_ranking, "place BETWEEN 1 AND 3 AND score > 0"),
+        (outbreak_spread_prediction, "risk_rank > 0 AND predicted_cases BETWEEN 0 AND 1e9"),
+        (personal_article_ranking, "nvl2(news_cord_uid, place <= 3 AND score >= 0, place IS NULL)"),
         (state_arrivals_forecast, "forecast BETWEEN 0 AND 1000"),
         (stay_length_model, "predicted_days BETWEEN 0 AND 365"),
         (travel_mode_imputation, "predicted_mode IN (1, 2, 3)"),

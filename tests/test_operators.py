@@ -1,6 +1,7 @@
 """Deduplication, joins, timelines and histograms, against brute force and under skew."""
 
 import random
+import re
 import statistics
 from datetime import date, timedelta
 
@@ -13,6 +14,7 @@ from landfall.operators.histograms import median, quantile, ranked_histogram
 from landfall.operators.timelines import accumulate
 from landfall.session import tuned
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -96,11 +98,25 @@ def test_daily_figures_of_unbounded_width_are_not_broadcast(spark):
         joins.join_daily(daily, daily, "day")
 
 
-def test_narrowing_keeps_wanted_keys_and_gives_up_when_they_are_many(spark, skewed):
-    key = F.col("key")
-    wanted = skewed.where("key IS NULL OR key = 5")
-    assert rows_of(joins.narrow_to_keys(skewed, key, wanted)) == rows_of(wanted)
-    assert joins.narrow_to_keys(skewed, key, spark.range(10**7).toDF("key")) is skewed
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_narrowing_filters_before_any_shuffle_however_many_keys_are_wanted(
+    skewed, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    wanted = skewed.where("key IS NULL OR key % 3 = 2")
+    narrowed = joins.narrow_to_keys(skewed, F.col("key"), wanted)
+    nearest_to_the_scan = plan_of(narrowed).split("Range")[0].rpartition("Exchange")[2]
+    assert "BroadcastHashJoin" in nearest_to_the_scan
+    assert rows_of(narrowed) == rows_of(wanted)
+
+
+def test_same_day_join_takes_more_tasks_for_more_output(spark):
+    def tasks(rows):
+        left, right = (spark.range(n).withColumn("day", F.current_date()) for n in (rows, 5000))
+        plan = plan_of(joins.join_same_day(left, right, "day"))
+        return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    assert tasks(100) == 8 and 300 < tasks(100_000) < tasks(1_000_000) / 9
 
 
 def test_running_totals_as_of_any_day(spark):

@@ -33,6 +33,16 @@ def test_every_record_is_read_once_however_the_file_is_cut(spark, layout, segmen
     assert_same_rows(rows_of(scanned, *ARRIVAL_FIELDS), expected)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS, ids=str)
+def test_tasks_read_their_own_pages_of_a_file_at_a_path(spark, tmp_path, layout):
+    (tmp_path / "april.sas7bdat").write_bytes(sas_file(RECORDS, **layout) + b"padding")
+    files = load_files(spark, str(tmp_path))
+    scanned = scan_sas(files, ARRIVAL_FIELDS, PAGE_BYTES)
+    ids, tasks = zip(*rows_of(scanned.selectExpr("cicid", "spark_partition_id()")))
+    assert "content" not in files.columns and list(ids) == list(range(500))
+    assert len(set(tasks)) > 1 or "compressed" in layout
+
+
 def test_columns_are_found_by_name_and_type_in_each_files_own_encoding(spark):
     columns = {"extra": "double", "FLTNO": "string", "i94mon": "string", "CicId": "double"}
     rows = [{"extra": 1, "FLTNO": "00é", "i94mon": "4", "CicId": 7}, {"FLTNO": "  "}]

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from landfall.operators.frames import literal_rows, no_rows
+from landfall.storage import upserts
 from landfall.storage.lake import Lake, MissingTableError, Rewrite
 from landfall.storage.releases import Releases
 from landfall.storage.scratch import Scratch, shared_folder
@@ -47,6 +48,44 @@ def test_a_table_without_its_finishing_mark_is_missing(lake):
             lake.read(table)
 
 
+def test_a_failed_first_load_is_missing_until_its_retry_succeeds(lake):
+    broken = notes(lake, FIRST_NOTES).withColumn("note", F.raise_error(F.lit("made-up failure")))
+    with pytest.raises(PySparkException):
+        lake.replace_partitions(NOTES, broken)
+    with pytest.raises(MissingTableError):
+        lake.read(NOTES)
+    lake.replace_partitions(NOTES, notes(lake, FIRST_NOTES))
+    assert rows_of(lake.read(NOTES)) == FIRST_NOTES
+
+
+def test_small_batches_are_visible_at_once_and_rewrite_partitions_only_together(filled, monkeypatch):
+    def deliver(day, note, year):
+        received = F.lit(f"{year}-01-01").cast("timestamp_ntz")
+        versions = notes(filled, [(day, note)]).withColumn("received_at", received)
+        upserts.upsert_newest(filled, NOTES.versioned, versions)
+
+    monkeypatch.setattr(upserts, "BATCHES_PER_COMPACTION", 3)
+    folder = filled.path(NOTES) / NOTES.partition(DAY_2)
+    files = folder.names()
+    deliver(DAY_2, "one", 2017)
+    deliver(None, "one", 2016)
+    deliver(DAY_2, "new", 2016)
+    expected = [(None, "undated"), (DAY_2, "new"), (DAY_2, "one"), (DAY_2, "two")]
+    assert rows_of(filled.read(NOTES)) == expected and folder.names() == files
+
+    with stopping(Lake, "replace_partitions"), pytest.raises(Stopped):
+        deliver(DAY_2, "undated", 2016)
+    expected = [*expected[1:], (DAY_2, "undated")]
+    assert rows_of(filled.read(NOTES)) == expected
+    deliver(DAY_2, "undated", 2016)
+    plain = filled.spark.read.schema(NOTES.schema).parquet(filled.path(NOTES).uri)
+    assert rows_of(plain, "day", "note") == expected and not filled.pending_batches(NOTES)
+
+    deliver(DAY_2, "lost in a rebuild", 2016)
+    filled.replace(NOTES, notes(filled, FIRST_NOTES))
+    assert rows_of(filled.read(NOTES)) == FIRST_NOTES
+
+
 def test_named_partitions_are_replaced_or_emptied_and_others_are_untouched(filled):
     untouched = filled.path(NOTES) / NOTES.partition(DAY_1)
     files = untouched.names()

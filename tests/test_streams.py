@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from landfall.model.dimensions import typed_arrivals
 from landfall.model.star import RawStar
+from landfall.model.versions import CURRENT_ARRIVALS, CURRENT_NEWS
 from landfall.plain_sql import plain_sql
-from landfall.plans.corrections import CURRENT_ARRIVALS
 from landfall.quality.file_audit import source_file_audit
 from landfall.sources.deliveries import read_arrival_files
 from landfall.sources.files import stream_files
@@ -24,7 +24,7 @@ from landfall.streaming.port_counts import LATE_ARRIVALS, PORT_COUNTS, start_por
 from landfall.streaming.presence import VISITORS_PRESENT, start_visitors_present
 from landfall.streaming.same_day import SAME_DAY_MATCHES, start_same_day_matches
 from landfall.streaming.sinks import StreamSink
-from landfall.streaming.updates import start_arrival_updates
+from landfall.streaming.updates import start_arrival_updates, start_news_updates
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.faults import stopping
 from tests.support.records import APRIL_1, arrival, arrow_table, article
@@ -55,7 +55,7 @@ def articles(spark, tmp_path):
 
 # For each job: how it starts, what it needs from the star, its table, and where it is stopped.
 JOBS = {
-    "stream_arrival_updates": (start_arrival_updates, None, CURRENT_ARRIVALS, "_copy_in"),
+    "stream_arrival_updates": (start_arrival_updates, None, CURRENT_ARRIVALS, "append"),
     "stream_feed_quality": (start_feed_quality, lambda star: star.labels, FEED_QUALITY, "update"),
     "stream_notifications": (start_notifications, Bulletin.of, LIVE_OUTBOX, "append"),
     "stream_port_daily_counts": (start_port_counts, None, PORT_COUNTS, "update"),
@@ -75,8 +75,7 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(
     start, prepare, table, stop_in = JOBS[name]
     needs = [prepare(RawStar.at(spark, awkward_root))] if prepare else []
     rows = pq.read_table(f"{awkward_root}/arrivals.parquet").sort_by("received_at").to_pylist()
-    if table != PORT_COUNTS:
-        random.Random(5).shuffle(rows)
+    random.Random(5).shuffle(rows)
 
     def deliver_and_run(batch):
         arrivals.deliver(batch)
@@ -90,7 +89,7 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(
     assert_matches_sql(stored, awkward_root, plain_sql(name))
 
 
-def test_closed_days_leave_the_state_and_late_records_are_set_aside(arrivals, lake):
+def test_counting_holds_no_state_and_late_records_are_set_aside(arrivals, lake):
     far_ahead = arrival(9, arrdate=APRIL_1 + 200)
     batches = [
         [arrival(1), far_ahead],
@@ -109,18 +108,16 @@ def test_closed_days_leave_the_state_and_late_records_are_set_aside(arrivals, la
     counts = rows_of(lake.read(PORT_COUNTS), "imm_arrival_date", "travellers")
     assert counts == [(date(2016, 4, 1), 2), (date(2016, 10, 18), 1)]
     assert rows_of(lake.read(LATE_ARRIVALS), "imm_main_cic_id") == [(3,)]
-    assert [state.numRowsTotal for state in queries[0].lastProgress.stateOperators] == [1, 1]
+    assert not queries[0].lastProgress.stateOperators
 
 
-def test_days_before_1970_count_and_rows_far_out_of_order_are_warned_of(arrivals, lake, caplog):
+def test_days_before_1970_and_timely_rows_far_out_of_order_count(arrivals, lake):
     in_1960 = [arrival(1, arrdate=day, received_at=datetime(1960, 1, 2)) for day in (0, 1)]
     in_july = [arrival(2, arrdate=APRIL_1 + 91, received_at=datetime(2016, 7, 1))]
     for batch in (in_1960, in_july, in_july, [arrival(3)]):
-        assert "dropped" not in caplog.text
         arrivals.deliver(batch)
         await_all(start_port_counts(arrivals.stream, StreamSink(lake)))
-    assert "batch 3 dropped rows" in caplog.text
-    days = [date(1960, 1, 1), date(1960, 1, 2), date(2016, 7, 1)]
+    days = [date(1960, 1, 1), date(1960, 1, 2), date(2016, 4, 1), date(2016, 7, 1)]
     counts = rows_of(lake.read(PORT_COUNTS), "imm_arrival_date", "travellers")
     assert counts == [(day, 1) for day in days]
 
@@ -143,6 +140,47 @@ def test_either_side_of_a_match_may_come_first_and_repeats_add_nothing(arrivals,
     assert rows_of(lake.read(SAME_DAY_MATCHES)) == [(n, "a", date(2016, 4, 1)) for n in (1, 2)]
 
 
+def test_a_stopped_batch_and_rows_far_out_of_order_match_once(arrivals, articles, lake):
+    def deliver_and_run(travellers, news):
+        arrivals.deliver(travellers)
+        articles.deliver(news)
+        await_all(start_same_day_matches(arrivals.stream, articles.stream, StreamSink(lake)))
+
+    july = {"received_at": datetime(2016, 7, 1)}
+    with stopping(Lake, "append", after=True), pytest.raises(StreamingQueryException):
+        deliver_and_run(
+            [arrival(1), arrival(2, arrdate=APRIL_1 + 91, **july)],
+            [article("a"), article("b", publish_time="2016-07-01", **july)],
+        )
+    deliver_and_run([arrival(3)], [article("c")])
+    matches = rows_of(lake.read(SAME_DAY_MATCHES).drop("match_date"))
+    assert matches == [(1, "a"), (1, "c"), (2, "b"), (3, "a"), (3, "c")]
+
+
+def test_a_stopped_batch_of_revisions_leaves_one_copy_of_each_article(articles, lake):
+    def deliver_and_run(*news):
+        articles.deliver(news)
+        await_all(start_news_updates(articles.stream, StreamSink(lake)))
+
+    deliver_and_run(article("a"), article("b"), article(None))
+    with stopping(Lake, "append", after=True), pytest.raises(StreamingQueryException):
+        deliver_and_run(article("a", publish_time="2016", received_at=datetime(2016, 5, 1)))
+    deliver_and_run(article("a", title="Older"), article("b", title="A tie, and smaller"))
+    assert rows_of(lake.read(CURRENT_NEWS), "news_cord_uid", "news_title", "news_publish_time") == [
+        ("a", "On covid", None),
+        ("b", "A tie, and smaller", date(2016, 4, 1)),
+    ]
+
+
+def test_a_backlog_is_drained_in_bounded_batches(spark, arrivals, lake):
+    for key in range(3):
+        arrivals.deliver([arrival(key)])
+    feed = open_feed(spark, str(arrivals.folder), "arrivals", batch_bytes=1)
+    (query,) = start_arrival_updates(feed, StreamSink(lake))
+    await_all([query])
+    assert query.lastProgress.batchId == 2 and lake.read(CURRENT_ARRIVALS).count() == 3
+
+
 @pytest.mark.parametrize("stop_in", ["replace_partitions", "append"])
 def test_files_that_land_in_a_folder_are_loaded_once(spark, tmp_path, lake, stop_in):
     folder = tmp_path / "landing"
