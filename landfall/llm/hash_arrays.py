@@ -46,7 +46,8 @@ class HashArrays:
 
     def by_shard(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard that some of the hashes belong to, with their places in ascending order."""
-        shard_of = (hashes % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
+        shards = np.uint64(self.shards)
+        shard_of = (hashes - hashes // shards * shards).astype(np.min_scalar_type(self.shards))
         order = np.argsort(shard_of, kind="stable")
         edges = np.append(0, np.cumsum(np.bincount(shard_of)))
         for shard, (start, end) in enumerate(pairwise(edges.tolist())):
@@ -58,9 +59,12 @@ class HashArrays:
         bits = (len(hashes) // _ENTRIES_PER_BUCKET).bit_length()
         buckets, remainders = self._split(hashes, bits)
         order = np.argsort((buckets.view(np.uint64) << np.uint64(64 - bits)) | remainders)
-        distinct, row_numbers = np.unique(sort_keys(columns), return_inverse=True)
-        rows = np.zeros((self.width, len(distinct)), np.int64)
-        rows[:, row_numbers] = columns
+        keys = sort_keys(columns)
+        distinct = np.unique(keys)
+        row_numbers = distinct.searchsorted(keys)
+        examples = np.empty(len(distinct), np.intp)
+        examples[row_numbers] = np.arange(len(hashes))
+        rows = columns.T[examples]
         starts = np.append(0, np.cumsum(np.bincount(buckets, minlength=1 << bits)))
         arrays = _narrow(starts), remainders[order], _narrow(row_numbers)[order], _narrow(rows)
         lists = [pa.LargeListArray.from_arrays([0, array.size], array.ravel()) for array in arrays]
@@ -70,24 +74,27 @@ class HashArrays:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The numbers of each hash, a line per column, with zeros for a hash that is absent."""
-        found = np.zeros((self.width, len(hashes)), np.int64)
+        found = np.zeros((len(hashes), self.width), np.int64)
+        stored_at, end = np.empty(len(hashes), np.intp), 0
         for number, places in self.by_shard(hashes):
-            shard = _mapped(self._file(number))
+            shard, start, end = _mapped(self._file(number)), end, end + len(places)
+            stored_at[places] = np.arange(start, end)
             if len(shard.remainders):
-                present, entries = self._search(shard, hashes[places])
-                rows = shard.rows.reshape(self.width, -1)
-                found[:, places[present]] = rows.take(shard.row_numbers[entries[present]], axis=1)
-        return found
+                absent, entries = self._search(shard, hashes.take(places))
+                rows = shard.rows.reshape(-1, self.width)
+                found[start:end] = rows.take(shard.row_numbers.take(entries, mode="clip"), axis=0)
+                found[start + np.flatnonzero(absent)] = 0
+        return found.take(stored_at, axis=0).T
 
     def _search(self, shard: _Shard, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A binary search in each hash's bucket, all of them in step."""
+        """Whether each hash is absent, and else its entry: binary searches, all in step."""
         buckets, wanted = self._split(hashes, (len(shard.bucket_starts) - 2).bit_length())
-        at, end = (shard.bucket_starts[buckets + side].astype(np.int64) for side in (0, 1))
+        at, end = (shard.bucket_starts[side:].take(buckets).astype(np.intp) for side in (0, 1))
         for power in reversed(range(int((end - at).max()).bit_length())):
             probe = at + (1 << power)
             advance = (probe < end) & (shard.remainders.take(probe, mode="clip") <= wanted)
             at += advance * (1 << power)
-        return (at < end) & (shard.remainders.take(at, mode="clip") == wanted), at
+        return (at == end) | (shard.remainders.take(at, mode="clip") != wanted), at
 
     def _split(self, hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
         within = hashes // np.uint64(self.shards)

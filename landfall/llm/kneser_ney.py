@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.count_rows import extend_hash
+from landfall.llm.count_rows import extend_hash, hash_rows
 from landfall.llm.hash_arrays import HashArrays
 from landfall.llm.ngram_counts import (
     TALLY_WIDTH,
@@ -28,6 +28,7 @@ from landfall.llm.ngram_counts import (
 )
 from landfall.llm.text_batches import sums_of, text_or_empty, text_slices
 from landfall.operators.batches import map_batches
+from landfall.session import tuned
 from landfall.storage.paths import StoragePath
 from landfall.storage.scratch import Scratch
 
@@ -35,6 +36,8 @@ _DESCRIPTION = "model.json"
 _WORDS_PER_SHARD = 100_000
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BASELINE_PSEUDOCOUNT = 0.1
+# The words' shuffle files would otherwise stay on disk while the n-grams are counted.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -82,19 +85,27 @@ class LanguageModel:
         All unknown words together count as one more word. After a context that training never
         saw, the lower order decides alone.
         """
-        probability = np.full(len(tokens.places), 1 / (self.distinct_tokens + 1))
+        probability = np.full(len(tokens.indexes), 1 / (self.distinct_tokens + 1))
         total, distinct, ones, twos, *_ = self.totals[0]
         context = np.array([[total], [ones], [twos], [distinct - ones - twos]])
-        hashes = np.zeros(len(tokens.ids), np.uint64)
-        for table, totals in zip(self.tables, self.totals):
-            hashes = extend_hash(np.roll(hashes, 1), tokens.ids)
-            entries, discount = table.look_up(hashes), np.array([0, *discounts(totals)])
-            count = entries[0, tokens.places]
+        for entries, totals in zip(self._entries(tokens), self.totals):
+            count, discount = entries[0], np.array([0, *discounts(totals)])
+            probability = probability[-len(count) :]
             freed = sum(amount * ngrams for amount, ngrams in zip(discount[1:], context[1:]))
-            mass = count - discount[np.minimum(count, 3)] + freed * probability
+            mass = count - discount.take(count, mode="clip") + freed * probability
             np.divide(mass, context[0], out=probability, where=context[0] > 0)
-            context = entries[1:].take(tokens.places - 1, axis=1)
-        return probability
+            context = entries[1:, :-1]
+        return probability.take(tokens.places - (self.order - 1))
+
+    def _entries(self, tokens: Tokens) -> Iterator[np.ndarray]:
+        """For each order, the stored numbers of every run of so many consecutive tokens."""
+        words, *longer = self.tables
+        hashes = hash_rows([tokens.distinct_ids])
+        yield words.look_up(hashes).T.take(tokens.indexes, axis=0).T
+        ids, hashes = tokens.distinct_ids.take(tokens.indexes), hashes.take(tokens.indexes)
+        for skipped, table in enumerate(longer, 1):
+            hashes = extend_hash(hashes[:-1], ids[skipped:])
+            yield table.look_up(hashes)
 
 
 def discounts(totals: OrderTotals) -> tuple[float, ...]:
@@ -122,7 +133,7 @@ def train_language_model(
     if place.names():
         raise FileExistsError(f"{folder} is not empty")
     cores = spark.sparkContext.defaultParallelism
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, tuned(spark, _FREE_SHUFFLES_AT_ONCE):
         words = scratch.keep(count_words(texts))
         tokens, distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         shards = max(cores, distinct // _WORDS_PER_SHARD), max(cores, tokens // tokens_per_shard)

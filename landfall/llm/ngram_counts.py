@@ -53,9 +53,13 @@ class OrderTotals(NamedTuple):
 
 
 class Tokens(NamedTuple):
-    """Texts as word ids. Each has start marks before it; `places` are the words and end marks."""
+    """Texts as `indexes` into their `distinct_ids`, each text with start marks before it.
 
-    ids: np.ndarray
+    `places` are those of the words and end marks, and `counts` their counts in training.
+    """
+
+    distinct_ids: np.ndarray
+    indexes: np.ndarray
     places: np.ndarray
     counts: np.ndarray
     per_text: np.ndarray
@@ -93,12 +97,12 @@ def store_vocabulary(word_counts: DataFrame, vocabulary: HashArrays) -> None:
 def tokens_of(texts: pa.Array, vocabulary: HashArrays, order: int) -> Tokens:
     """Look up the words of some texts, and put `order` - 1 start marks before each text."""
     words, hashes = _hashed_words(texts)
-    counts, word_ids = vocabulary.look_up(hashes).take(words.indexes, axis=1)
+    counts, ids = vocabulary.look_up(hashes)
     padding = np.repeat(np.arange(1, len(texts) + 1) * (order - 1), words.per_text)
-    places = np.arange(len(word_ids)) + padding
-    ids = np.full(places[-1] + 1, _START_ID)
-    ids[places] = word_ids
-    return Tokens(ids, places, counts, words.per_text)
+    places = np.arange(len(padding)) + padding
+    indexes = np.full(places[-1] + 1, len(ids))
+    indexes[places] = words.indexes
+    return Tokens(np.append(ids, _START_ID), indexes, places, counts[words.indexes], words.per_text)
 
 
 def store_ngrams(
@@ -109,7 +113,8 @@ def store_ngrams(
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ids, places, *_ = tokens_of(batch["text"], vocabulary, highest)
+            distinct_ids, indexes, places, *_ = tokens_of(batch["text"], vocabulary, highest)
+            ids = distinct_ids.take(indexes)
             words = [ids[places - back] for back in reversed(range(highest))]
             yield _blocks(np.stack([*words, np.ones_like(places)]), highest, tables[-1])
 
