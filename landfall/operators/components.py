@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.batches import gathered, map_batches
-from landfall.session import task_count
+from landfall.session import task_count, tuned
 from landfall.storage.scratch import Scratch, materialize
 
-_RAW_LINKS_AT_ONCE = 1_000_000
+_LINKS_PER_TASK = 1_000_000
+_TASKS_BEFORE_COALESCING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
@@ -29,26 +30,27 @@ def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> Da
     Edges with a null end, and nodes that are linked only to themselves, are left out. The result
     is kept in `scratch`, or else until the application ends.
     """
-    spark, (one, other) = edges.sparkSession, edges.columns
-    kind, buckets = edges.dtypes[0][1], F.lit(task_count(spark))
+    spark, (one, other), kind = edges.sparkSession, edges.columns, edges.dtypes[0][1]
     link = f"node {kind}, parent {kind}"
     labelled = f"{link}, component {kind}, at_home boolean, settled boolean"
-
-    def bucketed(links: DataFrame) -> DataFrame:
-        ends = {f"{end}_bucket": F.pmod(F.xxhash64(end), buckets) for end in ("node", "parent")}
-        return links.where("node != parent").select("node", "parent").withColumns(ends)
-
-    links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-    links = map_batches(bucketed(links), _thin_out, link)
     both_ends = F.explode(F.array_distinct(F.array("node_bucket", "parent_bucket")))
+    links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
     with Scratch(spark) as passes:
-        while True:
-            merged = map_batches(bucketed(links).repartition("node_bucket"), _merge_parents, link)
-            shared = bucketed(merged).withColumn("home", both_ends).repartition("home")
-            links = passes.keep(map_batches(shared, _hand_down, labelled))
-            if links.where(~F.col("settled")).isEmpty():
-                components = links.where("at_home").select("node", "component")
-                return scratch.keep(components) if scratch else materialize(components)
+        links = passes.keep(links.where("node != parent"))
+        buckets = max(task_count(spark), links.count() // _LINKS_PER_TASK)
+        links = map_batches(_bucketed(links, buckets), _thin_out, link)
+        with tuned(spark, {_TASKS_BEFORE_COALESCING: str(buckets)}):
+            while True:
+                # Many tasks may each link the same parents; the second merge drops those repeats.
+                for _ in range(2):
+                    by_node = _bucketed(links, buckets).repartition("node_bucket")
+                    links = map_batches(by_node, _merge_parents, link)
+                shared = _bucketed(links, buckets).withColumn("home", both_ends).repartition("home")
+                links = passes.keep(map_batches(shared, _hand_down, labelled))
+                if links.where(~F.col("settled")).isEmpty():
+                    break
+        components = links.where("at_home").select("node", "component")
+        return scratch.keep(components) if scratch else materialize(components)
 
 
 def merge_labels(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -65,8 +67,13 @@ def merge_labels(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.n
     return labels
 
 
+def _bucketed(links: DataFrame, buckets: int) -> DataFrame:
+    ends = {f"{end}_bucket": F.pmod(F.xxhash64(end), F.lit(buckets)) for end in ("node", "parent")}
+    return links.where("node != parent").select("node", "parent").withColumns(ends)
+
+
 class _Stars:
-    """The two-level stars that connect the same nodes as some links. Nodes are numbered in order."""
+    """The two-level stars that connect the same nodes as some links, numbered in their order."""
 
     def __init__(self, links: pa.Table):
         ends = pa.chunked_array(links["node"].chunks + links["parent"].chunks)
@@ -85,7 +92,7 @@ class _Stars:
 
 
 def _thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for links in gathered(batches, _RAW_LINKS_AT_ONCE):
+    for links in gathered(batches, _LINKS_PER_TASK):
         yield _Stars(links).links()
 
 
