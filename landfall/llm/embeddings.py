@@ -96,7 +96,8 @@ def _cells(distinct: DataFrame, search: CollisionSearch, scratch: Scratch) -> Da
 
 def _tiles(cells: DataFrame, search: CollisionSearch, scratch: Scratch) -> DataFrame:
     """Deal the vectors of a crowded cell into blocks, each pair of which is a tile."""
-    crowded = scratch.keep(cells.groupBy(_CELL).count().where(F.col("count") > 2 * search.cell_rows))
+    sizes = cells.groupBy(_CELL).count()
+    crowded = scratch.keep(sizes.where(F.col("count") > 2 * search.cell_rows))
     blocks = F.coalesce(F.ceil(F.col("count") / search.cell_rows), F.lit(1))
     return (
         join_per_key(cells, crowded, _CELL, "left", size="count")

@@ -74,7 +74,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
     whole_row = F.struct([column_of(pieces, name) for name in pieces.columns]).alias("row")
     length = F.when(F.col("length").between(1, capacity), F.col("length")).alias("length")
-    pieces = materialize(pieces.select(length, F.xxhash64("doc_id", "piece").alias("draw"), whole_row))
+    draw = F.xxhash64("doc_id", "piece").alias("draw")
+    pieces = materialize(pieces.select(length, draw, whole_row))
     histogram = dict(pieces.groupBy("length").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces are not from 1 to {capacity} tokens long")

@@ -18,7 +18,7 @@ from landfall.storage.scratch import Scratch, materialize
 
 @dataclass(frozen=True)
 class SecretKind:
-    """Matches of `lead` and then `value`; those with a shorter value than `shortest` are dropped."""
+    """Matches of `lead` and then `value`; one whose value is under `shortest` is dropped."""
 
     name: str
     value: str
@@ -212,5 +212,5 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
         F.zip_with(ends, starts, _span),
         lambda gap, at: (gap["end"] > gap["start"]) | (at == 0) | (at == F.size(spans)),
     )
-    kept = F.transform(outside, lambda gap: text.substr(gap["start"] + 1, gap["end"] - gap["start"]))
+    kept = F.transform(outside, lambda at: text.substr(at["start"] + 1, at["end"] - at["start"]))
     return F.array_join(kept, mask)

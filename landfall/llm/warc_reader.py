@@ -89,11 +89,9 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     original, is_revisit = F.struct(*columns), F.col("record_type").eqNullSafe("revisit")
     whole = records.where(~is_revisit).withColumn("original", original)
-    by_id = whole.select(F.col("record_id").alias("refers_to"), "original")
+    by_id = whole.selectExpr("record_id AS refers_to", "original").dropDuplicates(["refers_to"])
     revisits = records.where(is_revisit).drop("original")
-    return whole.unionByName(
-        join_splitting_hot_keys(revisits, by_id.dropDuplicates(["refers_to"]), ["refers_to"], "left")
-    )
+    return whole.unionByName(join_splitting_hot_keys(revisits, by_id, ["refers_to"], "left"))
 
 
 def _reachable(candidates: DataFrame, scratch: Scratch) -> DataFrame:

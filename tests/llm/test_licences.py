@@ -54,7 +54,7 @@ def test_base_phrases_equal_a_plain_search(spark):
         ("gpl-2.0 with gcc-exception-3.1 or sspl-1.0", 0.4, {"gpl-2.0 with gcc-exception-3.1"}),
         ("gpl-2.0 with my-own-->", 0.6, {"gpl-2.0 with my-own"}),
         ("licenseref-mine\nor mit", 0.8, {"licenseref-mine"}),
-        pytest.param("(" * 5000 + "cc-by-nc-sa-4.0" + ")" * 5001, 0.9, {"cc-by-nc-sa-4.0"}, id="deep"),
+        pytest.param("(" * 5000 + "cc-by-nc-sa" + ")" * 5001, 0.9, {"cc-by-nc-sa"}, id="deep"),
     ],
 )
 def test_expressions(expression, restriction, licences):

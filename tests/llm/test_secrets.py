@@ -16,6 +16,7 @@ from tests.support.plans import plan_of, written_frames
 
 ACCESS = "AKIA" + "Q7" * 8
 HEX = "0123456789abcdef01234567"
+KEY_HEADING = "-----BEGIN RSA PRIVATE KEY-----"
 PLAIN_KINDS = {
     "assign": (
         r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -80,7 +81,7 @@ def test_live_values_are_masked_and_everything_else_stays(spark, monkeypatch):
         f'é😀 token = "{HEX}" then {ACCESS}': 'é😀 token = "#" then #',
         f"{HEX} and secret=pre-{HEX}-{ACCESS}-post!": "# and secret=#!",
         f"see ghp_{'Z9' * 18} or db://me:hunter22@host/x": "see # or db://me:#@host/x",
-        f"-----BEGIN RSA PRIVATE KEY-----\n{'QUJD' * 20}\n-": "-----BEGIN RSA PRIVATE KEY-----\n#\n-",
+        f"{KEY_HEADING}\n{'QUJD' * 20}\n-": f"{KEY_HEADING}\n#\n-",
         f"eyJ{'h' * 9}.eyJ{'p' * 9}.{'s' * 20} xoxb-{'1-' * 12}": "# #",
     }
     same = [None, "", prose(1), "password=changeme", *["api_key=from-the-manual"] * 3]

@@ -65,7 +65,8 @@ def test_a_short_text_gives_all_its_encodings_once(spark, model_file):
 def test_odd_texts_come_back_exactly_from_distinct_encodings(spark, model_file):
     rows = [*ODD_DOCUMENTS, (1, "a" * 5000), (2, "<s> <0x41> 𓀀")]
     library, texts = SentencePieceProcessor(model_file=model_file), defaultdict(list)
-    for row in sample_encodings(with_clashing_columns(documents(spark, rows)), model_file).collect():
+    docs = with_clashing_columns(documents(spark, rows))
+    for row in sample_encodings(docs, model_file).collect():
         assert row.round_trip and row.log_inclusion <= 0
         texts[row.doc_id, library.decode(row.ids)].append(tuple(row.ids))
     copies = Counter((doc_id, text or "") for doc_id, text in rows)
