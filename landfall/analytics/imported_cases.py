@@ -19,7 +19,8 @@ def imported_cases(arrivals: DataFrame, cases: DataFrame, labels: Labels) -> Dat
     rates = cases.where((F.col("area_kind") == "origin") & (F.col("population") > 0)).select(
         "week_start", "area_code", (F.col("new_cases") / F.col("population")).alias("rate")
     )
-    visitors = labels.in_listed_state(arrivals.where(F.isnotnull("imm_arrival_date")), "imm_address")
+    dated = arrivals.where(F.isnotnull("imm_arrival_date"))
+    visitors = labels.in_listed_state(dated, "imm_address")
     groups = visitors.groupBy(
         week_of("imm_arrival_date").alias("week_start"),
         F.col("imm_address").alias("state_code"),

@@ -49,13 +49,14 @@ def traveller_audiences(star: Star) -> DataFrame:
 def article_properties(news: DataFrame, star: Star) -> DataFrame:
     """Each dated article with its first `publisher`, `is_outbreak`, and the `states` it names."""
     news = news.where(F.isnotnull("news_publish_time"))
-    named = states_named(news, star).groupBy(ARTICLE_ID).agg(F.collect_set("state_code").alias("in"))
+    states = F.collect_set("state_code").alias("states")
+    named = states_named(news, star).groupBy(ARTICLE_ID).agg(states)
     return news.join(named, ARTICLE_ID, "left").select(
         ARTICLE_ID,
         "news_publish_time",
         F.coalesce(F.get(list_items("news_source"), 0), F.lit("")).alias("publisher"),
         is_outbreak_news(OUTBREAK_PATTERN_ANY_CASE).alias("is_outbreak"),
-        F.coalesce("in", F.array()).alias("states"),
+        F.coalesce("states", F.array()).alias("states"),
     )
 
 

@@ -182,7 +182,7 @@ def narrow_to_keys(rows: DataFrame, key: Column, others: DataFrame) -> DataFrame
         return rows.join(F.broadcast(wanted), is_wanted, "left_semi")
 
     def hashed(frame: DataFrame) -> DataFrame:
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (32, 38, 44))
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (32, 38, 44))
         places = {"_word": F.col("_hash").bitwiseAND(_FILTER_WORDS - 1), "_bits": F.expr(bits)}
         return frame.withColumn("_hash", F.xxhash64(key)).withColumns(places)
 

@@ -59,7 +59,8 @@ def _moves(nodes: DataFrame, count: int, links: DataFrame, damping: float) -> Da
 
     node = vertex(F.col("node"))
     relay = vertex(F.lit(None).cast(nodes.schema["node"].dataType), is_relay=True)
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("out"), F.count("*").alias("links"))
+    totals = F.sum("weight").alias("out"), F.count("*").alias("links")
+    outgoing = links.groupBy("source").agg(*totals)
     weighted = join_splitting_hot_keys(links, outgoing, ["source"], size="links")
     followed = damping * F.col("weight") / F.col("out")
     relayed = F.when(F.isnull("out"), 1.0).otherwise(1 - damping)

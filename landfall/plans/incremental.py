@@ -23,7 +23,7 @@ from landfall.model.versions import (
 from landfall.operators.joins import join_daily
 from landfall.plans.build import build_star
 from landfall.plans.city_revisions import merge_revisions
-from landfall.plans.label_refresh import lookup_rewrites
+from landfall.plans.label_refresh import update_lookups
 from landfall.session import run_together
 from landfall.sources.deliveries import Deliveries
 from landfall.storage.lake import Lake, Rewrite
@@ -56,7 +56,7 @@ def refresh_lake(
         partial(merge_revisions, delivered("demographic_revisions"), lake),
     ]
     if not books.isEmpty():
-        steps.append(partial(lake.update, *lookup_rewrites(CodeBook.current(books))))
+        steps.append(partial(update_lookups, CodeBook.current(books), lake))
     run_together(lake.spark, steps)
     with Scratch(lake.spark) as scratch:
         fact = notification_fact(StoredStar(lake), rules, scratch)

@@ -1,6 +1,7 @@
 """The monthly refresh of code labels, with a log of what each edition changed."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from landfall.model.editions import predecessors
 from landfall.model.labels import CodeBook, IncompleteCodeBookError
 from landfall.model.tables import COMPLETE_LOOKUPS, LOOKUP_LAYER, LOOKUPS
 from landfall.operators.dedupe import first_per_key
+from landfall.session import run_together
 from landfall.sources.code_books import parse_entries
 from landfall.sources.deliveries import read_source
 from landfall.storage.lake import Lake, Rewrite
@@ -48,9 +50,10 @@ def label_changes(labels: DataFrame, succession: DataFrame) -> DataFrame:
     )
 
 
-def lookup_rewrites(book: CodeBook) -> list[Rewrite]:
-    """The new content of all the lookups that a lake's readers use."""
-    return [Rewrite(table, book.lookup(table)) for table in LOOKUPS + COMPLETE_LOOKUPS]
+def update_lookups(book: CodeBook, lake: Lake) -> None:
+    """Give all the lookups new content. Each stays readable even if the job stops midway."""
+    rewrites = [Rewrite(table, book.lookup(table)) for table in LOOKUPS + COMPLETE_LOOKUPS]
+    run_together(lake.spark, [partial(lake.update, rewrite) for rewrite in rewrites])
 
 
 def refresh_labels(books: DataFrame, lake: Lake) -> None:
@@ -59,7 +62,7 @@ def refresh_labels(books: DataFrame, lake: Lake) -> None:
     An edition that lacks one of the lookups' blocks is logged, but leaves the lookups as they are.
     """
     try:
-        lake.update(*lookup_rewrites(CodeBook.current(books)))
+        update_lookups(CodeBook.current(books), lake)
     except IncompleteCodeBookError as error:
         logger.warning("the lookups are not refreshed: %s", error)
     earliest = first_per_key(parse_entries(books), list(_LABEL_KEY), ["entry_no"])

@@ -25,15 +25,15 @@ _TASK_BYTES = 64 * 1024 * 1024
 
 
 def load_files(spark: SparkSession, paths: str | Sequence[str], glob: str = "*") -> DataFrame:
-    """`file_id`, `file_name`, `received_at`, `path` and `length` of files in folders or at paths."""
+    """`file_id`, `file_name`, `received_at`, `path` and `length` of the files at or below paths."""
     return _as_deliveries(_listed(spark, paths, glob), "path", "length")
 
 
 def stream_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """The rows of `load_files`, as a stream of the files that land in a folder."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    options = {"pathGlobFilter": glob, "recursiveFileLookup": True, "maxBytesPerTrigger": BATCH_BYTES}
-    return _as_deliveries(reader.load(folder, **options), "path", "length")
+    reader = reader.options(pathGlobFilter=glob, recursiveFileLookup=True)
+    return _as_deliveries(reader.load(folder, maxBytesPerTrigger=BATCH_BYTES), "path", "length")
 
 
 def load_code_books(spark: SparkSession, paths: str | Sequence[str], glob: str = "*") -> DataFrame:

@@ -88,7 +88,8 @@ def inspect_sas(files: DataFrame) -> DataFrame:
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.RecordBatch.from_pylist([*map(summary, each_row([batch]))], _arrow_schema(added))
+            summaries = [summary(row) for row in each_row([batch])]
+            found = pa.RecordBatch.from_pylist(summaries, _arrow_schema(added))
             yield pa.record_batch([*batch.select(list(kept)), *found], [*kept, *added])
 
     return map_batches(files, inspect, schema_text(kept | added))

@@ -42,14 +42,19 @@ def record_pieces(files: DataFrame, separator: str, range_bytes: int = RANGE_BYT
     outcomes = map_batches(
         ranges.repartition(tasks, "file_id", "start"),
         partial(_try_both_cases, separator, range_bytes),
-        f"file_id long, path string, start long, if_plain {_OUTCOME_TYPE}, if_quoted {_OUTCOME_TYPE}",
+        "file_id long, path string, start long, "
+        f"if_plain {_OUTCOME_TYPE}, if_quoted {_OUTCOME_TYPE}",
     )
     in_order = F.sort_array(F.collect_list(F.struct("start", "if_plain", "if_quoted")))
     beginning = F.expr("named_struct('is_quoted', false, 'cuts', CAST(array() AS array<bigint>))")
     cuts = F.array_compact(F.aggregate(in_order, beginning, _follow)["cuts"])
-    spans = F.arrays_zip(F.col("cuts").alias("start"), F.slice("cuts", 2, F.size("cuts")).alias("end"))
-    pieces = outcomes.groupBy("file_id", "path").agg(cuts.alias("cuts"))
-    pieces = pieces.select("file_id", "path", F.inline(spans)).repartition(tasks, "file_id", "start")
+    ends = F.slice("cuts", 2, F.size("cuts")).alias("end")
+    pieces = (
+        outcomes.groupBy("file_id", "path")
+        .agg(cuts.alias("cuts"))
+        .select("file_id", "path", F.inline(F.arrays_zip(F.col("cuts").alias("start"), ends)))
+        .repartition(tasks, "file_id", "start")
+    )
     return map_batches(pieces, partial(_read_pieces, separator), "file_id long, content binary")
 
 

@@ -38,7 +38,7 @@ SIGHTINGS = replace(SAME_DAY_MATCHES, layer="staging", name="same_day_sightings"
 
 
 def sightings(arrivals: DataFrame, articles: DataFrame) -> DataFrame:
-    """The travellers and outbreak articles of two raw feeds that landed while their day was open."""
+    """The travellers and outbreak articles that landed while their day was open."""
 
     def while_open(day: str) -> Column:
         return F.when((received_day() >= F.col(day)) & ~is_late(day), F.col(day)).alias(_DAY)

@@ -13,11 +13,18 @@ from tests.support.records import write_sources
 
 pytest.register_assert_rewrite("tests.support.compare")
 
+_FOR_MANY_SHORT_JOBS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+]
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     return (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.extraJavaOptions", " ".join(_FOR_MANY_SHORT_JOBS))
         .config("spark.driver.memory", "4g")
         .config("spark.log.level", "ERROR")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

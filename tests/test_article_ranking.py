@@ -1,4 +1,4 @@
-"""Every traveller gets the best of all earlier articles, by habits that are learned from reading."""
+"""Every traveller gets the best of all earlier articles, by habits learned from reading."""
 
 import random
 from datetime import date, datetime, timedelta

@@ -15,9 +15,10 @@ def test_only_texts_with_a_letter_are_learned_from_and_detected(spark, tmp_path)
     texts |= {5: ("Katze", "en"), 10: (None, "de")}
     documents = [{"doc_id": key, "text": text, "lang": lang} for key, (text, lang) in texts.items()]
     articles = [article("a", abstract="1 " * 50_000 + "THE CAT"), article("b", abstract="1 - 2")]
+    articles.append(article(None))
 
     def detected(name, documents):
-        root = write_sources(tmp_path / name, documents=documents, articles=[*articles, article(None)])
+        root = write_sources(tmp_path / name, documents=documents, articles=articles)
         return rows_of(abstract_languages(spark, root))
 
     assert detected("taught", documents) == [

@@ -71,7 +71,8 @@ def test_every_one_of_thousands_of_ports_and_origins_is_learned(spark):
         traits = {"i94port": f"P{place}", "i94mode": place % 3 + 1, "i94cit": place}
         arrivals.append(arrival(key, arrdate=day, depdate=day + 90 * (place % 2), **traits))
     star = star_of(spark, arrivals=arrivals)
-    assert impute_modes(star.arrivals(), OCTOBER).where("imm_model = predicted_mode").count() == 9000
+    modes = impute_modes(star.arrivals(), OCTOBER)
+    assert modes.where("imm_model = predicted_mode").count() == 9000
     stays = table_of(predict_stays(star.travellers(), OCTOBER)).groupby("stay_days").predicted_days
     assert stays.max()[0] < stays.min()[90]
 

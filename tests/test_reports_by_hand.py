@@ -33,8 +33,9 @@ def report(spark, tmp_path):
 
 def test_unknown_codes_decode_to_null_and_origins_keep_their_first_whole_name(report):
     unknown = arrival(2, i94port="OHR", i94addr="ak", i94mode=4, i94visa=None, i94cit=7)
+    origin = "SOUTHLAND, and Not Reported"
     assert report("arrivals_decoded", arrivals=[arrival(None, i94cit=582), unknown]) == [
-        (None, day(0), "ALCAN", "ALASKA", "ALASKA", "Air", "Pleasure", "SOUTHLAND, and Not Reported"),
+        (None, day(0), "ALCAN", "ALASKA", "ALASKA", "Air", "Pleasure", origin),
         (2, day(0), "OHARE", None, None, None, None, None),
     ]
 
@@ -61,7 +62,8 @@ def test_the_trailing_week_has_seven_calendar_days(report):
 def test_flows_share_out_only_the_listed_addresses(report):
     addresses = ["AK", "AL", "AL", "AL", "al", None]
     arrivals = [arrival(key, i94addr=state, arrdate=None) for key, state in enumerate(addresses)]
-    assert report("state_flows", arrivals=arrivals) == [("AK", "AK", 1, 0.25), ("AK", "AL", 3, 0.75)]
+    flows = report("state_flows", arrivals=arrivals)
+    assert flows == [("AK", "AK", 1, 0.25), ("AK", "AL", 3, 0.75)]
 
 
 def test_visitors_are_present_on_their_day_of_departure_or_for_good(report):
@@ -76,8 +78,9 @@ def test_visitors_are_present_on_their_day_of_departure_or_for_good(report):
 
 def test_a_city_counts_once_with_its_greatest_population(report):
     cities = [city(), city(total_population="150000"), city("Nome", total_population="50000")]
+    cities.append(city(None))
     arrivals = [on(0, 1), on(29, 2), on(30, 3, i94addr="WY")]
-    found = report("arrivals_per_resident", arrivals=arrivals, city_demographics=[*cities, city(None)])
+    found = report("arrivals_per_resident", arrivals=arrivals, city_demographics=cities)
     assert found == [("AK", day(0), 2, 200_000, 1.0), ("WY", day(30), 1, None, None)]
 
 
@@ -100,8 +103,9 @@ def test_a_surge_needs_28_days_of_history_and_equality_counts(report):
 
 
 def test_leading_zeros_do_not_part_a_flight(report):
-    arrivals = [arrival(1), arrival(2, fltno="93", i94addr="AL"), arrival(3, fltno="00", i94addr="x")]
-    assert report("flight_companions", arrivals=[*arrivals, arrival(4, i94mode=2), arrival(None)]) == [
+    arrivals = [arrival(1), arrival(2, fltno="93", i94addr="AL"), arrival(None)]
+    arrivals += [arrival(3, fltno="00", i94addr="x"), arrival(4, i94mode=2)]
+    assert report("flight_companions", arrivals=arrivals) == [
         (1, "OS", "93", "ALC", day(0), 1, 2),
         (2, "OS", "93", "ALC", day(0), 1, 2),
         (3, "OS", "0", "ALC", day(0), 0, 0),
@@ -203,8 +207,8 @@ def test_ages_run_from_0_to_110(report):
 def test_a_resent_row_repeats_its_key_and_only_a_changed_one_conflicts(report):
     resent = [arrival(1), arrival(1, received_at=datetime(2016, 5, 1))]
     arrivals = [*resent, arrival(2), arrival(2, gender=None), arrival(None), arrival(nan)]
-    cities = [city(), city(race=None)]
-    assert report("source_assessment", arrivals=arrivals, articles=[], city_demographics=cities) == [
+    others = {"articles": [], "city_demographics": [city(), city(race=None)]}
+    assert report("source_assessment", arrivals=arrivals, **others) == [
         ("arrivals", 6, 4, 2, 2, 2, 1),
         ("articles", 0, 0, 0, 0, 0, 0),
         ("city_demographics", 2, 2, 1, 1, 0, 0),

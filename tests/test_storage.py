@@ -58,7 +58,7 @@ def test_a_failed_first_load_is_missing_until_its_retry_succeeds(lake):
     assert rows_of(lake.read(NOTES)) == FIRST_NOTES
 
 
-def test_small_batches_are_visible_at_once_and_rewrite_partitions_only_together(filled, monkeypatch):
+def test_small_batches_show_at_once_and_rewrite_partitions_only_together(filled, monkeypatch):
     def deliver(day, note, year):
         received = F.lit(f"{year}-01-01").cast("timestamp_ntz")
         versions = notes(filled, [(day, note)]).withColumn("received_at", received)
