@@ -15,6 +15,7 @@ from landfall.operators.joins import join_lookup, join_splitting_hot_keys, measu
 from landfall.storage.scratch import Scratch, materialize
 
 _STEPS_PER_CUT = 6
+_MOST_RELAYED = 0.99
 
 
 def page_rank(
@@ -26,11 +27,16 @@ def page_rank(
     has none. The steps end when the scores move by less than `tolerance` in all.
     """
     with Scratch(nodes.sparkSession) as scratch:
-        nodes, links = scratch.keep_all([nodes, links])
-        count = nodes.count()
-        moves = scratch.keep(_moves(nodes, max(count, 1), links, damping))
-        # The relay starts with the share that it has in the end if every node has links.
-        start = F.when(F.col("source.is_relay"), 1 - damping).otherwise(damping / max(count, 1))
+        links = scratch.keep(links)
+        totals = F.sum("weight").alias("out"), F.count("*").alias("links")
+        outgoing = links.groupBy("source").agg(*totals)
+        nodes = scratch.keep(nodes.toDF("source").join(outgoing, "source", "left"))
+        count, linked = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count("out")).first()
+        # The relay keeps the share that it gets from evenly spread scores, so its own score
+        # settles at once instead of swinging.
+        relayed = min(1 - damping * linked / count, _MOST_RELAYED)
+        moves = scratch.keep(_moves(nodes, count, links, damping, relayed).hint("rebalance"))
+        start = F.when(F.col("source.is_relay"), relayed).otherwise((1 - relayed) / count)
         scores = scratch.keep(moves.select("source", start.alias("score")).distinct())
         size = measured_bytes(scores)
         # Each step shrinks the error by the damping factor, which bounds the number of steps.
@@ -51,23 +57,21 @@ def page_rank(
         return materialize(real.select("source.node", share.alias("score")))
 
 
-def _moves(nodes: DataFrame, count: int, links: DataFrame, damping: float) -> DataFrame:
+def _moves(
+    nodes: DataFrame, count: int, links: DataFrame, damping: float, relayed: float
+) -> DataFrame:
     """The `share` of its score that each `source` passes to each `target`, the relay included."""
 
     def vertex(node: Column, is_relay: bool = False) -> Column:
         return F.struct(F.lit(is_relay).alias("is_relay"), node.alias("node"))
 
-    node = vertex(F.col("node"))
-    relay = vertex(F.lit(None).cast(nodes.schema["node"].dataType), is_relay=True)
-    totals = F.sum("weight").alias("out"), F.count("*").alias("links")
-    outgoing = links.groupBy("source").agg(*totals)
-    weighted = join_splitting_hot_keys(links, outgoing, ["source"], size="links")
-    followed = damping * F.col("weight") / F.col("out")
-    relayed = F.when(F.isnull("out"), 1.0).otherwise(1 - damping)
+    source = vertex(F.col("source"))
+    relay = vertex(F.lit(None).cast(nodes.schema["source"].dataType), is_relay=True)
+    weighted = join_splitting_hot_keys(links, nodes, ["source"], size="links")
     moves = [
-        weighted.select(vertex(F.col("source")), vertex(F.col("target")), followed),
-        nodes.join(outgoing, F.col("node") == F.col("source"), "left").select(node, relay, relayed),
-        nodes.select(relay, node, F.lit(damping / count)),
-        nodes.limit(1).select(relay, relay, F.lit(1 - damping)),
+        weighted.select(source, vertex(F.col("target")), damping * F.col("weight") / F.col("out")),
+        nodes.select(source, relay, F.when(F.isnull("out"), 1.0).otherwise(1 - damping)),
+        nodes.select(relay, source, F.lit((1 - relayed) / count)),
+        nodes.limit(1).select(relay, relay, F.lit(relayed)),
     ]
     return union_all(part.toDF("source", "target", "share") for part in moves)
