@@ -10,6 +10,7 @@ from functools import cache
 import numpy as np
 import zstandard
 
+_DENSE_RANGE_PER_VALUE = 16
 _BLOCK_HEADER = struct.Struct("<BQ")
 
 
@@ -36,22 +37,32 @@ def sort_keys(columns: np.ndarray) -> np.ndarray:
     for column in columns:
         width = int(column.max(initial=0)) + 1
         if span * width >= 2**63:
-            keys, span = _ranks(keys)
+            column, width = ranks_of(column, width)
         if span * width >= 2**63:
-            column, width = _ranks(column)
+            keys, span = ranks_of(keys, span)
         keys, span = keys * width + column, span * width
     return keys
 
 
+def ranks_of(values: np.ndarray, limit: int) -> tuple[np.ndarray, int]:
+    """The rank of each value among the distinct ones, all below `limit`, and their number."""
+    if limit > _DENSE_RANGE_PER_VALUE * len(values):
+        distinct, ranks = np.unique(values, return_inverse=True)
+        return ranks, len(distinct)
+    occurs = np.zeros(limit, bool)
+    occurs[values] = True
+    return occurs.cumsum(dtype=np.int32).take(values).astype(np.int64) - 1, int(occurs.sum())
+
+
 def sum_by_key(rows: np.ndarray, key_columns: int) -> np.ndarray:
     """One row per distinct value of the leading columns, in order, with the others summed."""
     keys = sort_keys(rows[:key_columns])
     order = np.argsort(keys)
-    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    summed = np.empty((len(rows), len(starts)), np.int64)
-    summed[:key_columns] = rows[:key_columns].take(order[starts], axis=1)
+    is_first = np.diff(keys.take(order), prepend=-1) != 0
+    summed, repeats = rows.take(order.compress(is_first), axis=1), np.flatnonzero(~is_first)
+    groups, repeats = repeats - np.arange(1, len(repeats) + 1), order.take(repeats)
     for source, target in zip(rows[key_columns:], summed[key_columns:]):
-        np.add.reduceat(source[order], starts, out=target)
+        np.add.at(target, groups, source.take(repeats))
     return summed
 
 
@@ -84,11 +95,6 @@ def unpack_block(block: bytes) -> np.ndarray:
     return rows
 
 
-def _ranks(values: np.ndarray) -> tuple[np.ndarray, int]:
-    distinct, ranks = np.unique(values, return_inverse=True)
-    return ranks, len(distinct)
-
-
 @cache
 def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=1)

@@ -60,7 +60,8 @@ class HashArrays:
         buckets, remainders = self._split(hashes, bits)
         order = np.argsort((buckets.view(np.uint64) << np.uint64(64 - bits)) | remainders)
         keys = sort_keys(columns)
-        distinct = np.unique(keys)
+        ordered = np.sort(keys)
+        distinct = ordered[np.diff(ordered, prepend=-1) != 0]
         row_numbers = distinct.searchsorted(keys)
         examples = np.empty(len(distinct), np.intp)
         examples[row_numbers] = np.arange(len(hashes))

@@ -119,7 +119,7 @@ def discounts(totals: OrderTotals) -> tuple[float, ...]:
 
 
 def train_language_model(
-    docs: DataFrame, folder: str, order: int = 3, tokens_per_shard: int = 750_000
+    docs: DataFrame, folder: str, order: int = 3, tokens_per_shard: int = 1_500_000
 ) -> LanguageModel:
     """Count every n-gram of every `text` into `folder`, which must be new or empty.
 

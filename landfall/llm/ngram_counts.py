@@ -33,7 +33,7 @@ TALLY_WIDTH = 4
 # Unknown words have the id 0.
 _START_ID = 1
 _FIRST_WORD_ID = 2
-_ROWS_BEFORE_MERGING = 1_000_000
+_ROWS_BEFORE_MERGING = 2_000_000
 # A message holds either a block of rows for a shard, or the totals of a stored shard.
 _MESSAGE_COLUMNS = "shard long, block binary, `order` long, totals array<long>"
 _MESSAGE = pa.schema(
