@@ -37,9 +37,9 @@ def weekly_cases(state_reports: DataFrame, origin_reports: DataFrame) -> DataFra
     return latest.select(*WEEKLY_CASES.columns)
 
 
-def open_weekly_cases(spark: SparkSession, root: str) -> DataFrame:
-    """The counts that a lake stores, or else those of whatever reports the root holds."""
-    lake, deliveries = Lake(spark, root), Deliveries(spark, root)
+def open_weekly_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts that a lake stores, or else those of whatever reports the folder holds."""
+    lake, deliveries = Lake(spark, folder), Deliveries(spark, folder)
     if lake.has(WEEKLY_CASES):
         return lake.read(WEEKLY_CASES)
     return weekly_cases(*map(deliveries.table_or_empty, ("state_cases", "origin_cases")))
