@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from landfall.llm.text_batches import (
     ranges_of,
@@ -23,8 +24,8 @@ from landfall.operators.batches import map_batches
 ID_TYPE = np.dtype("<u4")
 _WORDS_PER_CALL = 100
 _WORD_MARK = "~"
-_CACHE_BYTES = 192 << 20
-_CACHE_ENTRY_BYTES = 130
+_CACHED_WORDS = 1_500_000
+_BYTES_PER_CACHED_WORD = 32
 _SPACING_PROBE = " It's  1 2\tof\n\n'em, \r\n(all) .\x0b-\x0cdone "
 
 
@@ -79,10 +80,11 @@ class _Encoder:
         whole, *words = map(self._encode, [_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._drops_spacing = whole == b"".join(words)
         self._mark = np.frombuffer(self._encode(_WORD_MARK), ID_TYPE)
-        self._known, self._held_bytes = {b"": self._end}, 0
+        self._cache = WordCache(_CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
         """The ids of all the texts, each closed by the end id, and how many each text has."""
+        pa.default_memory_pool().release_unused()
         if self._drops_spacing:
             words = split_words(texts)
             parts = self._recall(words.distinct).take(words.indexes)
@@ -93,16 +95,17 @@ class _Encoder:
         return parts.buffers()[2], sizes // ID_TYPE.itemsize
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
-        # Frequent words are met first, so those met last are the ones to forget.
-        while self._held_bytes > _CACHE_BYTES:
-            self._held_bytes -= _entry_bytes(*self._known.popitem())
-        words = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._known.get, words)), pa.binary())
-        new = words[known.is_null().to_numpy(zero_copy_only=False)]
-        ids = [ids for some in batched(new, _WORDS_PER_CALL) for ids in self._encode_words(some)]
-        self._known.update(zip(new, ids))
-        self._held_bytes += sum(map(_entry_bytes, new, ids))
-        return pc.replace_with_mask(known, known.is_null(), pa.array(ids, pa.binary()))
+        """The ids of some distinct words, the first of which is the end mark."""
+        words = distinct[1:].cast(pa.binary())
+        spellings = words.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
+        known = self._cache.find(words, hashes)
+        new = np.flatnonzero(known.is_null())
+        groups = map(self._encode_words, batched(spellings[new], _WORDS_PER_CALL))
+        ids = pa.array([ids for group in groups for ids in group], pa.binary())
+        self._cache.add(words.take(new), hashes[new], ids)
+        filled = pc.replace_with_mask(known, known.is_null(), ids)
+        return pa.concat_arrays([pa.array([self._end]), filled])
 
     def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         """Encode words in one call with a mark after each, or singly if the marks are ambiguous."""
@@ -118,8 +121,40 @@ class _Encoder:
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
 
-def _entry_bytes(word: bytes, ids: bytes) -> int:
-    return _CACHE_ENTRY_BYTES + len(word) + len(ids)
+class WordCache:
+    """Words and their ids, alternating in one buffer of fixed size, under a sorted hash index."""
+
+    def __init__(self, capacity: int):
+        self._content = np.empty(capacity * _BYTES_PER_CACHED_WORD, np.uint8)
+        self._edges = np.zeros(2 * capacity + 1, np.int32)
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """The ids of each word, or null."""
+        if not len(self._hashes):
+            return pa.nulls(len(words), pa.binary())
+        buffers = [None, pa.py_buffer(self._edges), pa.py_buffer(self._content)]
+        held = pa.Array.from_buffers(pa.binary(), 2 * len(self._hashes), buffers)
+        order, places = hashes.argsort(), np.empty(len(words), np.int32)
+        places[order] = self._places.take(self._hashes.searchsorted(hashes[order]), mode="clip")
+        return held.take(pc.if_else(pc.equal(held.take(places), words), places + 1, None))
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Remember words if they fit. Otherwise make room: frequent words were met first."""
+        pairs = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        added, first = pa.concat_arrays([words, ids]).take(pairs), 2 * len(self._hashes)
+        edges = self._edges[first] + np.append(0, pc.binary_length(added)).cumsum()
+        if first + len(edges) > len(self._edges) or edges[-1] > len(self._content):
+            stays = self._places < first * 3 // 4
+            self._hashes, self._places = self._hashes[stays], self._places[stays]
+            return
+        self._edges[first : first + len(edges)] = edges
+        content = np.frombuffer(added.buffers()[2], np.uint8, edges[-1] - edges[0])
+        self._content[edges[0] : edges[-1]] = content
+        order = hashes.argsort()
+        gaps = self._hashes.searchsorted(hashes[order])
+        self._hashes = np.insert(self._hashes, gaps, hashes[order])
+        self._places = np.insert(self._places, gaps, first + 2 * order)
 
 
 @lru_cache(maxsize=1)

@@ -6,13 +6,15 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from landfall.llm.packing import assemble_sequences, pack_pieces, plan_slots
 from landfall.llm.queries import PACKING_TOKENIZER, packing_manifest
-from landfall.llm.token_pieces import tokenize_pieces
+from landfall.llm.token_pieces import WordCache, tokenize_pieces
 from landfall.llm.tokenizer_files import tokenizer_path
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
@@ -67,6 +69,20 @@ def test_the_plan_for_a_trillion_pieces_is_small():
     assert len(list(plan_slots(histogram, 4096))) < 50_000
 
 
+def test_a_full_word_cache_with_colliding_hashes_never_answers_wrongly():
+    dice, cache, hits = random.Random(0), WordCache(capacity=40), 0
+    for _ in range(100):
+        numbers = dice.sample(range(90), dice.randrange(12))
+        words = pa.array([b"w%d" % number for number in numbers], pa.binary())
+        ids = pa.array([bytes(number) for number in numbers], pa.binary())
+        hashes = np.array(numbers, np.uint64) % 70
+        known = cache.find(words, hashes)
+        assert known.drop_null() == ids.filter(known.is_valid())
+        hits, new = hits + len(known.drop_null()), np.flatnonzero(known.is_null())
+        cache.add(words.take(new), hashes[new], ids.take(new))
+    assert hits > 50
+
+
 def test_the_manifest_of_odd_documents(spread_spark):
     rows = [*((n, prose(n, n * 37 % 900)) for n in range(60)), (60, "a ~ b~"), *ODD_DOCUMENTS]
     packed = packing_manifest(with_clashing_columns(documents(spread_spark, rows)))
@@ -101,5 +117,6 @@ def test_slots_do_not_depend_on_partitions_or_extra_columns(spark, spread_spark)
         pack_pieces(packed(spark, 1), 3)
 
 
-def test_an_empty_table(spark):
+def test_an_empty_table_and_one_without_words(spark):
+    assert rows_of(packing_manifest(documents(spark, [(1, None)])), "length", "offset") == [(1, 0)]
     assert packing_manifest(documents(spark, [])).isEmpty()
