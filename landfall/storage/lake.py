@@ -26,6 +26,12 @@ _STREAM_LOG = "_spark_metadata"
 _MIN_WRITE_WIDTH = 64
 # Opening many partition folders is slow even for few bytes, so tasks should share them.
 _SHARE_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# On a mounted disk Hadoop adds a checksum file to every file, though Parquet has its own checksums.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -211,7 +217,7 @@ class Lake:
             return no_rows(self.spark, table.columns)
         # Left alone, Spark lists each of thousands of daily partitions in a task of its own.
         with tuned(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
-            rows = self.spark.read.schema(table.schema).parquet(folder.uri)
+            rows = self.spark.read.options(**_VERIFY_PAGES).schema(table.schema).parquet(folder.uri)
         return rows.selectExpr(*table.columns)
 
     def _write(
@@ -227,6 +233,8 @@ class Lake:
             # A commit takes every finished task of its attempt, even those of a killed write.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
+        if table.partition_by:
+            options |= _NO_CHECKSUM_FILES
         writer = rows.write.mode(mode).options(**options).partitionBy(*table.partition_by)
         with tuned(rows.sparkSession, _SHARE_SMALL_PARTITIONS if table.partition_by else {}):
             writer.parquet(self.path(table).uri)
