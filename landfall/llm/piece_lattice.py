@@ -10,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from landfall.llm.text_batches import starts_of
 
+_SHARE_UNITS = 2**30
 _SPACE_MARK = "▁"
 _UNKNOWN_SPELLING = " ⁇ ".encode()
 _NORMALIZATION_PROBE = " A  ﬁ\t①\n"
@@ -55,22 +56,25 @@ class PieceModel:
         """The bytes that lists of ids spell, without the space that encoding puts in front."""
         flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
         parts = self._spellings.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-        edges = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy()))
-        texts = pc.binary_join(pa.ListArray.from_arrays(edges, parts, mask=ids.is_null()), b"")
-        unprefixed = pc.binary_replace_slice(texts, 0, 1, b"")
-        return pc.if_else(pc.starts_with(texts, " "), unprefixed, texts)
+        _, part_edges, content = parts.buffers()
+        firsts = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy()))
+        edges = pa.py_buffer(np.frombuffer(part_edges, np.int32).take(firsts))
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, edges, content])
+        is_prefixed = pc.if_else(ids.is_valid(), pc.starts_with(texts, " "), None)
+        return pc.if_else(is_prefixed, pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
     def matches(
         self, data: np.ndarray, remaining: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length, where pieces of that many bytes begin within a word, and their ids."""
-        at, state = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32)
+        at, state = np.arange(len(data)), np.zeros(len(data), np.intp)
         for length in count(1):
-            state = self._children[state, data[at + (length - 1)]]
-            piece = self._piece_at[state]
-            yield length, at[piece >= 0], piece[piece >= 0]
-            goes_on = (state > 0) & (remaining[at] > length)
-            at, state = at[goes_on], state[goes_on]
+            state = self._children.take(state * 256 + data[length - 1 :].take(at)).astype(np.intp)
+            piece = self._piece_at.take(state)
+            found = np.flatnonzero(piece >= 0)
+            yield length, at.take(found), piece.take(found)
+            goes_on = np.flatnonzero((state > 0) & (remaining.take(at) > length))
+            at, state = at.take(goes_on), state.take(goes_on)
             if not len(at):
                 return
 
@@ -91,7 +95,7 @@ class Lattice:
     The edges of a node are `first[node]` up to `first[node + 1]`. An edge has a `piece`, a
     `length` in bytes and a `target` node, which is `end` after a word's last piece. `log_share` is
     the log probability of taking it once its node is reached, if whole segmentations are weighted
-    by their pieces' probabilities to the power `alpha`; `log_others` is that of taking any other.
+    by their pieces' probabilities to the power `alpha`.
     """
 
     def __init__(self, model: PieceModel, data: np.ndarray, lengths: np.ndarray, alpha: float):
@@ -99,7 +103,7 @@ class Lattice:
         remaining = remaining.astype(np.min_scalar_type(int(lengths.max(initial=0))))
         # Nodes are numbered from the ends of the words backwards, so an edge leads to a lower one.
         self.end = len(data)
-        node_at = np.empty(len(data) + 1, np.int32)
+        node_at = np.empty(len(data) + 1, np.intp)
         node_at[np.argsort(remaining, kind="stable")] = np.arange(len(data))
         self.word_nodes = node_at[starts_of(lengths)]
 
@@ -110,20 +114,21 @@ class Lattice:
         found.insert(0, (1, np.flatnonzero(is_unknown), model.byte_ids[data[is_unknown]]))
 
         degrees = np.bincount(node_at[np.concatenate([at for _, at, _ in found])])
-        self.first = np.append(0, np.cumsum(degrees)).astype(np.int32)
+        self.first = np.append(0, np.cumsum(degrees))
         self.piece, self.length, self.target = np.empty((3, self.first[-1]), np.int32)
         free = self.first.copy()
         for length, at, pieces in reversed(found):
-            nodes = node_at[at]
-            edges = free[nodes]
+            nodes = node_at.take(at)
+            edges = free.take(nodes)
             free[nodes] = edges + 1
             self.piece[edges], self.length[edges] = pieces, length
-            self.target[edges] = np.where(remaining[at] > length, node_at[at + length], self.end)
+            in_word = remaining.take(at) > length
+            self.target[edges] = np.where(in_word, node_at[length:].take(at), self.end)
         self._weigh(alpha * model.log_probabilities, np.bincount(remaining), degrees)
 
     def edges_beside(self, edge: int) -> range:
         """All the edges of the node that an edge leaves."""
-        node = np.searchsorted(self.first, np.int32(edge), "right")
+        node = self.first.searchsorted(edge, "right")
         return range(self.first[node - 1], self.first[node])
 
     def walk(self, nodes: np.ndarray, places: np.ndarray, dice: np.ndarray) -> np.ndarray:
@@ -134,30 +139,31 @@ class Lattice:
         """
         taken = np.full(len(dice), -1, np.int32)
         while len(nodes):
-            edges, throws = self.first[nodes], dice[places]
-            beyond = np.flatnonzero(throws >= self._cumulative[edges])
+            edges, throws = self.first.take(nodes), dice.take(places)
+            beyond = np.flatnonzero(throws >= self._cumulative.take(edges))
             while len(beyond):
-                edges[beyond] += 1
-                beyond = beyond[throws[beyond] >= self._cumulative[edges[beyond]]]
+                edges[beyond] = following = edges.take(beyond) + 1
+                beyond = beyond.compress(throws.take(beyond) >= self._cumulative.take(following))
             taken[places] = edges
-            nodes = self.target[edges]
+            nodes, places = self.target.take(edges), places + self.length.take(edges)
             goes_on = np.flatnonzero(nodes != self.end)
-            nodes, places = nodes[goes_on], places[goes_on] + self.length[edges[goes_on]]
+            nodes, places = nodes.take(goes_on), places.take(goes_on)
         return taken
 
     def _weigh(self, weights: np.ndarray, per_distance: np.ndarray, degrees: np.ndarray) -> None:
-        """Sum the weights of all the ways onward from each node, nearest to the word's end first."""
+        """Sum the weights of all the ways onward from each node, from the words' ends back."""
         onward, through = np.zeros(self.end + 1), weights[self.piece]
         for low, high in pairwise(np.cumsum(per_distance).tolist()):
             edges = slice(self.first[low], self.first[high])
-            through[edges] += onward[self.target[edges]]
+            through[edges] += onward.take(self.target[edges])
             starts = self.first[low:high] - edges.start
-            onward[low:high] = np.logaddexp.reduceat(through[edges], starts)
+            largest = np.maximum.reduceat(through[edges], starts)
+            relative = np.exp(through[edges] - largest.repeat(degrees[low:high]))
+            onward[low:high] = largest + np.log(np.add.reduceat(relative, starts))
         through -= np.repeat(onward[:-1], degrees)
         self.log_share = through
-        self.log_others = np.log(np.maximum(-np.expm1(through), np.finfo(float).tiny))
-        self.log_others[self.first[:-1][degrees == 1]] = -np.inf
-        running = np.cumsum(np.exp(through))
-        running -= np.repeat(np.append(0, running)[self.first[:-1]], degrees)
-        running[self.first[1:] - 1] = np.inf
-        self._cumulative = running.astype(np.float32)
+        # Whole numbers add up exactly, so a word's draws do not depend on the words before it.
+        running = np.cumsum((np.exp(through) * _SHARE_UNITS).astype(np.int64))
+        running -= np.repeat(np.append(0, running).take(self.first[:-1]), degrees)
+        self._cumulative = running.astype(np.float32) / _SHARE_UNITS
+        self._cumulative[self.first[1:] - 1] = np.inf

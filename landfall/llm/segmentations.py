@@ -10,6 +10,7 @@ No piece crosses into the next word, so a lattice is built only for a batch's di
 """
 
 import math
+from bisect import insort
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
@@ -25,10 +26,13 @@ from pyspark.sql import types as T
 
 from landfall.llm.corpus import column_of
 from landfall.llm.piece_lattice import Lattice, PieceModel
-from landfall.llm.text_batches import text_or_empty, text_slices
+from landfall.llm.text_batches import groups_of, text_or_empty, text_slices
 from landfall.llm.tokenizer_files import broadcast_tokenizer
 from landfall.operators.batches import map_batches
 
+# More text per lattice repeats fewer words, but the lattice outgrows the processor's cache.
+_BYTES_PER_LATTICE = 1 << 20
+_BYTES_PER_WALK = 1 << 18
 _SAMPLE_COLUMNS = (
     "sample int, ids array<int>, log_probability double, log_inclusion double, round_trip boolean"
 )
@@ -54,8 +58,8 @@ def sample_encodings(
     definition = broadcast_tokenizer(docs.sparkSession, model_file)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield _encode_slice(batch, _model(definition.value), samples, alpha)
+        for batch in text_slices(batches, size=_BYTES_PER_LATTICE):
+            yield from _encode_slice(batch, _model(definition.value), samples, alpha)
 
     row_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1).alias("seed")
     texts = docs.select("doc_id", text_or_empty(), row_seed)
@@ -83,11 +87,16 @@ def decode_ids(rows: DataFrame, model_file: str) -> DataFrame:
 
 
 class _PathSet(NamedTuple):
-    """The paths that begin with `prefix` and then take none of the edges `barred`."""
+    """The paths that follow `path` and leave it at one of its `steps`, by no edge in `barred`.
+
+    `surprise` has the negative log probability of each beginning of `path`.
+    """
 
     best_score: float
-    prefix: np.ndarray
-    barred: tuple[int, ...]
+    path: np.ndarray
+    surprise: np.ndarray
+    steps: range
+    barred: tuple[int, ...] = ()
 
 
 class _Search:
@@ -95,60 +104,69 @@ class _Search:
 
     def __init__(self, lattice: Lattice, dice: np.random.Generator):
         self._lattice, self._dice = lattice, dice
+        self._agenda: list[_PathSet] = []
 
     def run(self, walks: Sequence[np.ndarray]) -> list[tuple[np.ndarray, float, float]]:
-        """The ids, log probability and log inclusion of one path for each independent walk."""
-        agenda, found = [_PathSet(self._dice.gumbel(), np.empty(0, np.int32), ())], []
-        while agenda and len(found) < len(walks):
-            best = agenda.pop()
-            path = self._best_path(best, walks[len(found)])
-            reached = np.append(0, np.cumsum(self._lattice.log_share[path]))
-            agenda += self._rest_of(best, path, reached, wanted=len(walks) - len(found))
-            agenda.sort(key=attrgetter("best_score"))
-            found.append((self._lattice.piece[path], reached[-1]))
-        threshold = agenda[-1].best_score if agenda else -math.inf
-        return [(ids, score, _log_inclusion(score - threshold)) for ids, score in found]
+        """The ids, log probability and log inclusion of one path for each independent walk.
 
-    def _best_path(self, paths: _PathSet, walk: np.ndarray) -> np.ndarray:
-        """The path that has a set's best perturbed score, which is a plain draw from the set.
-
-        The word in which the set branches off is drawn here; the later words come from `walk`.
-        """
-        lattice, steps = self._lattice, []
-        edges = self._open_edges(paths.barred)
-        while len(edges):
-            noise = self._dice.gumbel(size=len(edges))
-            steps.append(edges[np.argmax(lattice.log_share[edges] + noise)])
-            node = lattice.target[steps[-1]]
-            edges = [] if node == lattice.end else np.arange(*lattice.first[node : node + 2])
-        head = np.concatenate([paths.prefix, np.array(steps, np.int32)])
-        tail = walk[lattice.length[head].sum() :]
-        return np.concatenate([head, tail.compress(tail >= 0)], dtype=np.intp)
-
-    def _rest_of(
-        self, paths: _PathSet, path: np.ndarray, reached: np.ndarray, wanted: int
-    ) -> Iterator[_PathSet]:
-        """Split a set's other paths by where they leave `path`, and give the `wanted` best parts.
-
-        No further part could reach the top of the agenda before the search ends.
+        The path with a set's best perturbed score is a plain draw from the set: its word of
+        departure is drawn here, and the later words come from the walk.
         """
-        fixed = len(paths.prefix)
-        leaving = self._lattice.log_others[path[fixed:]]
+        lattice, found = self._lattice, []
+        score, head, step, barred = self._dice.gumbel(), np.empty(0, np.intp), -1, ()
+        for walk in walks:
+            if found:
+                if not self._agenda:
+                    break
+                score = self._agenda[-1].best_score
+                head, step, barred = self._depart(self._agenda.pop())
+            tail = walk[sum(lattice.length.take(head).tolist()) :]
+            path = np.concatenate([head, tail.compress(tail >= 0)])
+            surprise = np.zeros(len(path) + 1)
+            np.add.accumulate(-lattice.log_share.take(path), out=surprise[1:])
+            self._offer(_PathSet(score, path, surprise, range(step + 1, len(path))))
+            if barred:
+                self._offer(_PathSet(score, path, surprise, range(step, step + 1), barred))
+            found.append((lattice.piece.take(path), -surprise.item(-1)))
+        threshold = self._agenda[-1].best_score if self._agenda else -math.inf
+        return [(ids, score, _log_inclusion(score - threshold)) for ids, score in found]
+
+    def _offer(self, paths: _PathSet) -> None:
+        """Put a set on the agenda, with a perturbed score drawn to stay below the one it has."""
+        before = paths.surprise.item(paths.steps.start)
         if paths.barred:
-            still_open = self._open_edges((*paths.barred, path[fixed]))
-            leaving[0] = np.logaddexp.reduce(self._lattice.log_share[still_open])
-        scores = reached[fixed:-1] + leaving - np.log(self._dice.standard_exponential(len(leaving)))
-        for _ in range(min(wanted, np.isfinite(scores).sum())):
-            step = scores.argmax()
-            # The score is conditioned on staying below that of the path just taken.
-            bounded = -np.logaddexp(-paths.best_score, -scores[step])
-            barred = (*(() if step else paths.barred), path[fixed + step])
-            yield _PathSet(bounded, path[: fixed + step], barred)
-            scores[step] = -np.inf
+            edges = self._open_edges((*paths.barred, paths.path.item(paths.steps.start)))
+            share = sum(math.exp(self._lattice.log_share.item(edge)) for edge in edges)
+        else:
+            share = -math.expm1(before - paths.surprise.item(paths.steps.stop))
+        if share > 0:
+            low, high = sorted([paths.best_score, math.log(share) - before + self._dice.gumbel()])
+            bounded = low - math.log1p(math.exp(low - high))
+            insort(self._agenda, _PathSet(bounded, *paths[1:]), key=attrgetter("best_score"))
+
+    def _depart(self, paths: _PathSet) -> tuple[np.ndarray, int, tuple[int, ...]]:
+        """Draw a path of a set up to the end of the word in which it leaves.
+
+        Also gives the step and the edges not taken there. The other steps go back on the agenda.
+        """
+        lattice, (score, path, surprise, steps, barred) = self._lattice, paths
+        step, before = steps.start, surprise.item(steps.start)
+        if len(steps) > 1:
+            left = math.log1p(self._dice.random() * math.expm1(before - surprise.item(steps.stop)))
+            drawn = min(before - left, math.nextafter(surprise.item(steps.stop), 0))
+            step = int(surprise.searchsorted(drawn, "right")) - 1
+            for others in (range(steps.start, step), range(step + 1, steps.stop)):
+                self._offer(_PathSet(score, path, surprise, others))
+        barred, taken, share = (*barred, path.item(step)), [], lattice.log_share.item
+        edges = self._open_edges(barred)
+        while edges:
+            taken.append(max(edges, key=lambda edge: share(edge) + self._dice.gumbel()))
+            node = lattice.target.item(taken[-1])
+            edges = () if node == lattice.end else range(*lattice.first[node : node + 2].tolist())
+        return np.concatenate([path[:step], taken]), step, barred
 
     def _open_edges(self, barred: tuple[int, ...]) -> list[int]:
-        beside = self._lattice.edges_beside(barred[0]) if barred else ()
-        return [edge for edge in beside if edge not in barred]
+        return [edge for edge in self._lattice.edges_beside(barred[0]) if edge not in barred]
 
 
 def _log_inclusion(lead: float) -> float:
@@ -158,28 +176,31 @@ def _log_inclusion(lead: float) -> float:
 
 def _encode_slice(
     batch: pa.RecordBatch, model: PieceModel, samples: int, alpha: float
-) -> pa.RecordBatch:
-    texts = batch["text"].cast(pa.binary())
-    spaced = [text and b" " + text for text in texts.to_pylist()]
+) -> Iterator[pa.RecordBatch]:
+    spaced = [text and b" " + text for text in batch["text"].cast(pa.binary()).to_pylist()]
     bounds = np.cumsum([0, *map(len, spaced)])
     word_starts, words = _words(b"".join(spaced), bounds)
-    spellings = words.dictionary
-    lengths = pc.binary_length(spellings).to_numpy()
-    data = np.frombuffer(spellings.buffers()[2], np.uint8, lengths.sum())
+    lengths = pc.binary_length(words.dictionary).to_numpy()
+    data = np.frombuffer(words.dictionary.buffers()[2], np.uint8, lengths.sum())
     lattice = Lattice(model, data, lengths, alpha)
-
-    dice = [np.random.default_rng(seed) for seed in batch["seed"].to_pylist()]
-    nodes, walks = lattice.word_nodes[words.indices.to_numpy()], []
-    for _ in range(samples):
-        throws = [own.random(len(text), np.float32) for own, text in zip(dice, spaced)]
-        walks.append(lattice.walk(nodes, word_starts, np.concatenate(throws)))
-    drawn = (
-        (row, number, *sample)
-        for row, (start, end) in enumerate(pairwise(bounds))
-        for number, sample in enumerate(
-            _Search(lattice, dice[row]).run([walk[start:end] for walk in walks])
-        )
-    )
+    nodes = lattice.word_nodes.take(words.indices.to_numpy())
+    for first, end in groups_of(np.diff(bounds), _BYTES_PER_WALK):
+        rows, edges = batch[first:end], bounds[first : end + 1]
+        own = slice(*word_starts.searchsorted(edges[[0, -1]]))
+        dice, walks = [np.random.default_rng(seed) for seed in rows["seed"].to_pylist()], []
+        for _ in range(samples):
+            throws = [die.random(size, np.float32) for die, size in zip(dice, np.diff(edges))]
+            places = word_starts[own] - edges[0]
+            walks.append(lattice.walk(nodes[own], places, np.concatenate(throws)))
+        found = [
+            _Search(lattice, die).run([walk[start:stop] for walk in walks])
+            for die, (start, stop) in zip(dice, pairwise(edges - edges[0]))
+        ]
+        yield _sample_rows(rows, found, model)
+
+
+def _sample_rows(batch: pa.RecordBatch, found: list[list], model: PieceModel) -> pa.RecordBatch:
+    drawn = ((row, at, *sample) for row, own in enumerate(found) for at, sample in enumerate(own))
     rows, numbers, ids, log_probabilities, log_inclusions = map(list, zip(*drawn))
     ids = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), np.concatenate(ids))
     return pa.record_batch(
@@ -189,7 +210,7 @@ def _encode_slice(
             "ids": ids,
             "log_probability": log_probabilities,
             "log_inclusion": log_inclusions,
-            "round_trip": pc.equal(model.decode(ids), texts.take(rows)),
+            "round_trip": pc.equal(model.decode(ids), batch["text"].cast(pa.binary()).take(rows)),
         }
     )
 

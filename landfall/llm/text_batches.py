@@ -22,12 +22,19 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias("text")
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice holds a few megabytes plus one text at most."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], name: str = "text", size: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a slice holds `size` bytes plus one text at most."""
     for batch in filter(len, batches):
-        place = starts_of(pc.binary_length(batch[name]).to_numpy()) // _SLICE_BYTES
-        cuts = [0, *np.flatnonzero(np.diff(place)) + 1, len(batch)]
-        yield from (batch[start:end] for start, end in pairwise(cuts))
+        lengths = pc.binary_length(batch[name]).to_numpy()
+        yield from (batch[start:end] for start, end in groups_of(lengths, size))
+
+
+def groups_of(lengths: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """The first and the end index of groups of consecutive runs, each `size` plus a run at most."""
+    cuts = np.flatnonzero(np.diff(starts_of(lengths) // size)) + 1
+    return pairwise([0, *cuts.tolist(), len(lengths)])
 
 
 def map_texts(
