@@ -1,21 +1,22 @@
 """A SentencePiece vocabulary, and the lattice of all the ways it can spell some words."""
 
-from collections.abc import Iterator
-from itertools import count, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from landfall.llm.text_batches import starts_of
+from landfall.llm.text_batches import groups_of, ranges_of, starts_of
 
-_SHARE_UNITS = 2**30
+NO_PIECE = -1
 _SPACE_MARK = "▁"
 _UNKNOWN_SPELLING = " ⁇ ".encode()
 _NORMALIZATION_PROBE = " A  ﬁ\t①\n"
-# How many bytes a UTF-8 character has, by its first byte; none if the byte continues a character.
-_CHARACTER_BYTES = np.repeat([1, 0, 2, 3, 4], [128, 64, 32, 16, 16]).astype(np.uint8)
+# No UTF-8 text has this byte, so no piece reaches across it.
+_WORD_END = b"\xff"
+# The edges of so many nodes fit in the processor's cache.
+_NODES_AT_ONCE = 1 << 15
 
 
 class PieceModel:
@@ -23,6 +24,9 @@ class PieceModel:
 
     A unigram model's scores are log probabilities. A BPE model has only an order of merges, so its
     pieces get probabilities by Zipf's law on that order.
+
+    Where a piece is the longest that fits, its `beginnings` are all that fit: itself, the shorter
+    pieces it starts with, and its first byte if its first character is no piece.
     """
 
     def __init__(self, definition: bytes):
@@ -50,7 +54,9 @@ class PieceModel:
             scores = np.log(shares / shares.sum())
         self.log_probabilities = np.full(len(model), scores.min())
         self.log_probabilities[list(pieces)] = scores
+        self.lengths = pc.binary_length(self._spellings).to_numpy().astype(np.intp)
         self._build_trie(pieces)
+        self._list_beginnings()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that lists of ids spell, without the space that encoding puts in front."""
@@ -63,107 +69,125 @@ class PieceModel:
         is_prefixed = pc.if_else(ids.is_valid(), pc.starts_with(texts, " "), None)
         return pc.if_else(is_prefixed, pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
-    def matches(
-        self, data: np.ndarray, remaining: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length, where pieces of that many bytes begin within a word, and their ids."""
-        at, state = np.arange(len(data)), np.zeros(len(data), np.intp)
-        for length in count(1):
-            state = self._children.take(state * 256 + data[length - 1 :].take(at)).astype(np.intp)
-            piece = self._piece_at.take(state)
-            found = np.flatnonzero(piece >= 0)
-            yield length, at.take(found), piece.take(found)
-            goes_on = np.flatnonzero((state > 0) & (remaining.take(at) > length))
-            at, state = at.take(goes_on), state.take(goes_on)
+    def longest_pieces(self, data: np.ndarray) -> np.ndarray:
+        """The longest piece that begins at each byte of some words, each closed by an end mark."""
+        deepest = self._children[0].take(data)
+        at = np.flatnonzero(deepest != 0)
+        state = deepest.take(at)
+        for depth in count(1):
             if not len(at):
-                return
+                return self._longest_at.take(deepest)
+            state = self._children.take(state.astype(np.intp) * 256 + data[depth:].take(at))
+            goes_on = np.flatnonzero(state != 0)
+            at, state = at.take(goes_on), state.take(goes_on)
+            deepest[at] = state
+
+    def all_beginnings(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The beginnings of several pieces, one list after another, and how many each has."""
+        counts = self._beginning_counts.take(pieces)
+        places = ranges_of(self._beginning_starts.take(pieces), counts)
+        return self._flat_beginnings.take(places), counts
 
     def _build_trie(self, pieces: dict[int, bytes]) -> None:
-        prefixes = {text[:end] for text in pieces.values() for end in range(len(text) + 1)}
+        ids = {text: piece for piece, text in pieces.items()}
+        prefixes = {text[:end] for text in ids for end in range(len(text) + 1)}
+        prefixes |= {bytes([byte]) for byte in range(256)} - {_WORD_END}
         states = {prefix: state for state, prefix in enumerate(sorted(prefixes))}
         self._children = np.zeros((len(states), 256), np.min_scalar_type(len(states)))
-        for prefix, state in states.items():
-            if prefix:
-                self._children[states[prefix[:-1]], prefix[-1]] = state
-        self._piece_at = np.full(len(states), -1, np.int32)
-        self._piece_at[[states[text] for text in pieces.values()]] = list(pieces)
+        self._longest_at = np.full(len(states), NO_PIECE)
+        self.shorter = np.full(len(self.log_probabilities), NO_PIECE)
+        for prefix, state in list(states.items())[1:]:
+            parent = states[prefix[:-1]]
+            self._children[parent, prefix[-1]] = state
+            inherited = self._longest_at[parent] if parent else self.byte_ids[prefix[0]]
+            self._longest_at[state] = ids.get(prefix, inherited)
+            if prefix in ids and len(prefix.decode()) > 1:
+                self.shorter[ids[prefix]] = inherited
+
+    def _list_beginnings(self) -> None:
+        def beginnings(piece: int) -> tuple[int, ...]:
+            return () if piece == NO_PIECE else (piece, *beginnings(self.shorter.item(piece)))
+
+        # The last entry is the one that NO_PIECE finds.
+        self.beginnings = [*map(beginnings, range(len(self.shorter))), ()]
+        self._beginning_counts = np.fromiter(map(len, self.beginnings), np.intp)
+        self._beginning_starts = starts_of(self._beginning_counts)
+        self._flat_beginnings = np.fromiter(chain.from_iterable(self.beginnings), np.intp)
 
 
 class Lattice:
-    """A node for every byte of some words, and an edge for every piece that can begin there.
+    """A node for every byte and every end of some words, and an edge for every piece that fits.
 
-    The edges of a node are `first[node]` up to `first[node + 1]`. An edge has a `piece`, a
-    `length` in bytes and a `target` node, which is `end` after a word's last piece. `log_share` is
-    the log probability of taking it once its node is reached, if whole segmentations are weighted
-    by their pieces' probabilities to the power `alpha`.
+    A segmentation weighs its pieces' probabilities to the power `alpha`. Edges are not stored: a
+    node has only its `longest` piece, whose beginnings are its edges, and the log weight of all
+    the ways `onward` to the end of its word. A word's nodes are consecutive from `word_nodes`, so
+    an edge leads as many nodes ahead as its piece has bytes.
     """
 
-    def __init__(self, model: PieceModel, data: np.ndarray, lengths: np.ndarray, alpha: float):
-        remaining = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(data))
-        remaining = remaining.astype(np.min_scalar_type(int(lengths.max(initial=0))))
-        # Nodes are numbered from the ends of the words backwards, so an edge leads to a lower one.
-        self.end = len(data)
-        node_at = np.empty(len(data) + 1, np.intp)
-        node_at[np.argsort(remaining, kind="stable")] = np.arange(len(data))
-        self.word_nodes = node_at[starts_of(lengths)]
-
-        found = list(model.matches(data, remaining))
-        is_unknown = np.ones(len(data), bool)
-        for length, at, _ in found[:4]:
-            is_unknown[at[_CHARACTER_BYTES[data[at]] == length]] = False
-        found.insert(0, (1, np.flatnonzero(is_unknown), model.byte_ids[data[is_unknown]]))
-
-        degrees = np.bincount(node_at[np.concatenate([at for _, at, _ in found])])
-        self.first = np.append(0, np.cumsum(degrees))
-        self.piece, self.length, self.target = np.empty((3, self.first[-1]), np.int32)
-        free = self.first.copy()
-        for length, at, pieces in reversed(found):
-            nodes = node_at.take(at)
-            edges = free.take(nodes)
-            free[nodes] = edges + 1
-            self.piece[edges], self.length[edges] = pieces, length
-            in_word = remaining.take(at) > length
-            self.target[edges] = np.where(in_word, node_at[length:].take(at), self.end)
-        self._weigh(alpha * model.log_probabilities, np.bincount(remaining), degrees)
-
-    def edges_beside(self, edge: int) -> range:
-        """All the edges of the node that an edge leaves."""
-        node = self.first.searchsorted(edge, "right")
-        return range(self.first[node - 1], self.first[node])
+    def __init__(self, model: PieceModel, words: pa.Array, alpha: float):
+        closed = pc.binary_join_element_wise(words, _WORD_END, b"")
+        sizes = pc.binary_length(closed).to_numpy()
+        data = np.frombuffer(closed.buffers()[2], np.uint8, sizes.sum())
+        self.model, self.weights = model, alpha * model.log_probabilities
+        self.word_nodes = starts_of(sizes)
+        self.longest, self.onward = np.empty(len(data), np.int32), np.zeros(len(data))
+        self._longest_share = np.empty(len(data), np.float32)
+        for first, end in groups_of(sizes, _NODES_AT_ONCE) if len(sizes) else ():
+            nodes = slice(self.word_nodes[first], self.word_nodes[end - 1] + sizes[end - 1])
+            self.longest[nodes] = model.longest_pieces(data[nodes])
+            self._weigh(nodes, sizes[first:end])
+
+    def edges(self, node: int) -> tuple[int, ...]:
+        """The pieces that can begin at a node, longest first; none at the end of a word."""
+        return self.model.beginnings[self.longest.item(node)]
+
+    def log_share(self, node: int, piece: int) -> float:
+        """The log probability of taking an edge once its node is reached."""
+        after = self.onward.item(node + self.model.lengths.item(piece))
+        return self.weights.item(piece) + after - self.onward.item(node)
 
     def walk(self, nodes: np.ndarray, places: np.ndarray, dice: np.ndarray) -> np.ndarray:
         """Draw a way to the end of the word from each node, which stands at a place in a text.
 
         `dice` has a uniform number for each byte of the text. The result has, for each byte, the
-        edge that begins there, or -1.
+        piece that begins there, or NO_PIECE.
         """
-        taken = np.full(len(dice), -1, np.int32)
+        taken, pieces = np.full(len(dice), NO_PIECE, np.int32), self.longest.take(nodes)
         while len(nodes):
-            edges, throws = self.first.take(nodes), dice.take(places)
-            beyond = np.flatnonzero(throws >= self._cumulative.take(edges))
-            while len(beyond):
-                edges[beyond] = following = edges.take(beyond) + 1
-                beyond = beyond.compress(throws.take(beyond) >= self._cumulative.take(following))
-            taken[places] = edges
-            nodes, places = self.target.take(edges), places + self.length.take(edges)
-            goes_on = np.flatnonzero(nodes != self.end)
-            nodes, places = nodes.take(goes_on), places.take(goes_on)
+            self._shorten(pieces, nodes, dice.take(places) - self._longest_share.take(nodes))
+            taken[places] = pieces
+            lengths = self.model.lengths.take(pieces)
+            nodes, places = nodes + lengths, places + lengths
+            pieces = self.longest.take(nodes)
+            goes_on = np.flatnonzero(pieces != NO_PIECE)
+            nodes, places, pieces = nodes.take(goes_on), places.take(goes_on), pieces.take(goes_on)
         return taken
 
-    def _weigh(self, weights: np.ndarray, per_distance: np.ndarray, degrees: np.ndarray) -> None:
-        """Sum the weights of all the ways onward from each node, from the words' ends back."""
-        onward, through = np.zeros(self.end + 1), weights[self.piece]
-        for low, high in pairwise(np.cumsum(per_distance).tolist()):
-            edges = slice(self.first[low], self.first[high])
-            through[edges] += onward.take(self.target[edges])
-            starts = self.first[low:high] - edges.start
-            largest = np.maximum.reduceat(through[edges], starts)
-            relative = np.exp(through[edges] - largest.repeat(degrees[low:high]))
-            onward[low:high] = largest + np.log(np.add.reduceat(relative, starts))
-        through -= np.repeat(onward[:-1], degrees)
-        self.log_share = through
-        # Whole numbers add up exactly, so a word's draws do not depend on the words before it.
-        running = np.cumsum((np.exp(through) * _SHARE_UNITS).astype(np.int64))
-        running -= np.repeat(np.append(0, running).take(self.first[:-1]), degrees)
-        self._cumulative = running.astype(np.float32) / _SHARE_UNITS
-        self._cumulative[self.first[1:] - 1] = np.inf
+    def _shorten(self, pieces: np.ndarray, nodes: np.ndarray, excess: np.ndarray) -> None:
+        """Replace pieces by ever shorter ones, until their shares use up a throw's excess."""
+        model, rows = self.model, np.flatnonzero(excess >= 0)
+        shorter, excess = model.shorter.take(pieces.take(rows)), excess.take(rows)
+        while len(rows):
+            pieces[rows], at = shorter, nodes.take(rows)
+            after = self.onward.take(at + model.lengths.take(shorter))
+            excess = excess - np.exp(self.weights.take(shorter) + after - self.onward.take(at))
+            shorter = model.shorter.take(shorter)
+            goes_on = np.flatnonzero((excess >= 0) & (shorter != NO_PIECE))
+            rows, shorter, excess = rows.take(goes_on), shorter.take(goes_on), excess.take(goes_on)
+
+    def _weigh(self, nodes: slice, sizes: np.ndarray) -> None:
+        """Sum the weights of all the ways onward from some words' nodes, from the ends back."""
+        model, longest, onward = self.model, self.longest[nodes], self.onward[nodes]
+        distances = np.repeat(np.cumsum(sizes) - 1, sizes) - np.arange(len(longest))
+        narrow = distances.astype(np.min_scalar_type(sizes.max()))
+        order = np.argsort(narrow, kind="stable")[len(sizes) :]
+        pieces, degrees = model.all_beginnings(longest.take(order))
+        targets = order.repeat(degrees) + model.lengths.take(pieces)
+        through, first = self.weights.take(pieces), np.append(0, np.cumsum(degrees))
+        for low, high in pairwise((np.cumsum(np.bincount(distances)) - len(sizes)).tolist()):
+            edges = slice(first.item(low), first.item(high))
+            through[edges] += onward.take(targets[edges])
+            starts = first[low:high] - edges.start
+            onward[order[low:high]] = np.logaddexp.reduceat(through[edges], starts)
+        # The share of a node's only edge is exactly one, which no throw reaches.
+        self._longest_share[nodes][order] = np.exp(through.take(first[:-1]) - onward.take(order))

@@ -10,11 +10,10 @@ No piece crosses into the next word, so a lattice is built only for a batch's di
 """
 
 import math
-from bisect import insort
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import pairwise
-from operator import attrgetter
+from heapq import heappop, heappush
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,13 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.llm.corpus import column_of
-from landfall.llm.piece_lattice import Lattice, PieceModel
+from landfall.llm.piece_lattice import NO_PIECE, Lattice, PieceModel
 from landfall.llm.text_batches import groups_of, text_or_empty, text_slices
 from landfall.llm.tokenizer_files import broadcast_tokenizer
 from landfall.operators.batches import map_batches
 
-# More text per lattice repeats fewer words, but the lattice outgrows the processor's cache.
-_BYTES_PER_LATTICE = 1 << 20
+# More text per lattice repeats fewer words. A lattice takes 16 bytes for each byte of its words.
+_BYTES_PER_LATTICE = 8 << 20
 _BYTES_PER_WALK = 1 << 18
 _SAMPLE_COLUMNS = (
     "sample int, ids array<int>, log_probability double, log_inclusion double, round_trip boolean"
@@ -86,25 +85,31 @@ def decode_ids(rows: DataFrame, model_file: str) -> DataFrame:
     return map_batches(packed, decode, schema).select("row.*", text.alias("text"))
 
 
-class _PathSet(NamedTuple):
-    """The paths that follow `path` and leave it at one of its `steps`, by no edge in `barred`.
+class _Place(NamedTuple):
+    """Where a path stands after `step` pieces, and the negative log probability of those."""
+
+    step: int
+    word: int
+    node: int
+    surprise: float
 
-    `surprise` has the negative log probability of each beginning of `path`.
-    """
 
-    best_score: float
+class _PathSet(NamedTuple):
+    """The paths that follow `path` to `start` and leave it before `stop`, by no `barred` piece."""
+
     path: np.ndarray
-    surprise: np.ndarray
-    steps: range
+    start: _Place
+    stop: _Place
     barred: tuple[int, ...] = ()
 
 
 class _Search:
-    """The perturbed A* search over one text."""
+    """The perturbed A* search over one text, given as the first node of each of its words."""
 
-    def __init__(self, lattice: Lattice, dice: np.random.Generator):
-        self._lattice, self._dice = lattice, dice
-        self._agenda: list[_PathSet] = []
+    def __init__(self, lattice: Lattice, words: np.ndarray, dice: np.random.Generator):
+        self._lattice, self._words, self._dice = lattice, words, dice
+        self._agenda: list[tuple[float, int, _PathSet]] = []
+        self._offers = count()
 
     def run(self, walks: Sequence[np.ndarray]) -> list[tuple[np.ndarray, float, float]]:
         """The ids, log probability and log inclusion of one path for each independent walk.
@@ -112,61 +117,95 @@ class _Search:
         The path with a set's best perturbed score is a plain draw from the set: its word of
         departure is drawn here, and the later words come from the walk.
         """
-        lattice, found = self._lattice, []
-        score, head, step, barred = self._dice.gumbel(), np.empty(0, np.intp), -1, ()
+        lattice, found, head = self._lattice, [], np.empty(0, np.int32)
+        if not len(self._words):
+            return [(head, 0.0, 0.0)]
+        log_total = lattice.onward.take(self._words).sum().item()
+        score, free, fork = self._dice.gumbel(), _Place(0, 0, self._words.item(0), 0.0), None
         for walk in walks:
             if found:
                 if not self._agenda:
                     break
-                score = self._agenda[-1].best_score
-                head, step, barred = self._depart(self._agenda.pop())
-            tail = walk[sum(lattice.length.take(head).tolist()) :]
-            path = np.concatenate([head, tail.compress(tail >= 0)])
-            surprise = np.zeros(len(path) + 1)
-            np.add.accumulate(-lattice.log_share.take(path), out=surprise[1:])
-            self._offer(_PathSet(score, path, surprise, range(step + 1, len(path))))
-            if barred:
-                self._offer(_PathSet(score, path, surprise, range(step, step + 1), barred))
-            found.append((lattice.piece.take(path), -surprise.item(-1)))
-        threshold = self._agenda[-1].best_score if self._agenda else -math.inf
+                cost, _, paths = heappop(self._agenda)
+                score = -cost
+                fork = self._split(score, paths)
+                barred = (*paths.barred, paths.path.item(fork.step))
+                head = np.concatenate([paths.path[: fork.step], self._finish_word(fork, barred)])
+                free = self._after(fork, head)
+            tail = walk[sum(lattice.model.lengths.take(head).tolist()) :]
+            path = np.concatenate([head, tail.compress(tail != NO_PIECE)])
+            surprise = max(log_total - lattice.weights.take(path).sum().item(), 0.0)
+            self._offer_stretch(score, path, free, _Place(len(path), -1, -1, surprise))
+            if fork:
+                shares = self._open_edges(fork.node, (*barred, path.item(fork.step)))
+                self._offer(score, _PathSet(path, fork, free, barred), sum(shares.values()))
+            found.append((path, -surprise))
+        threshold = -self._agenda[0][0] if self._agenda else -math.inf
         return [(ids, score, _log_inclusion(score - threshold)) for ids, score in found]
 
-    def _offer(self, paths: _PathSet) -> None:
-        """Put a set on the agenda, with a perturbed score drawn to stay below the one it has."""
-        before = paths.surprise.item(paths.steps.start)
-        if paths.barred:
-            edges = self._open_edges((*paths.barred, paths.path.item(paths.steps.start)))
-            share = sum(math.exp(self._lattice.log_share.item(edge)) for edge in edges)
-        else:
-            share = -math.expm1(before - paths.surprise.item(paths.steps.stop))
-        if share > 0:
-            low, high = sorted([paths.best_score, math.log(share) - before + self._dice.gumbel()])
-            bounded = low - math.log1p(math.exp(low - high))
-            insort(self._agenda, _PathSet(bounded, *paths[1:]), key=attrgetter("best_score"))
-
-    def _depart(self, paths: _PathSet) -> tuple[np.ndarray, int, tuple[int, ...]]:
-        """Draw a path of a set up to the end of the word in which it leaves.
+    def _offer(self, bound: float, paths: _PathSet, share: float) -> None:
+        """Put a set on the agenda, with a perturbed score drawn to stay below `bound`.
 
-        Also gives the step and the edges not taken there. The other steps go back on the agenda.
+        `share` is the set's probability once its start is reached.
         """
-        lattice, (score, path, surprise, steps, barred) = self._lattice, paths
-        step, before = steps.start, surprise.item(steps.start)
-        if len(steps) > 1:
-            left = math.log1p(self._dice.random() * math.expm1(before - surprise.item(steps.stop)))
-            drawn = min(before - left, math.nextafter(surprise.item(steps.stop), 0))
-            step = int(surprise.searchsorted(drawn, "right")) - 1
-            for others in (range(steps.start, step), range(step + 1, steps.stop)):
-                self._offer(_PathSet(score, path, surprise, others))
-        barred, taken, share = (*barred, path.item(step)), [], lattice.log_share.item
-        edges = self._open_edges(barred)
-        while edges:
-            taken.append(max(edges, key=lambda edge: share(edge) + self._dice.gumbel()))
-            node = lattice.target.item(taken[-1])
-            edges = () if node == lattice.end else range(*lattice.first[node : node + 2].tolist())
-        return np.concatenate([path[:step], taken]), step, barred
-
-    def _open_edges(self, barred: tuple[int, ...]) -> list[int]:
-        return [edge for edge in self._lattice.edges_beside(barred[0]) if edge not in barred]
+        if share > 0:
+            score = math.log(share) - paths.start.surprise + self._dice.gumbel()
+            cost = math.log1p(math.exp(-abs(score - bound))) - min(score, bound)
+            heappush(self._agenda, (cost, next(self._offers), paths))
+
+    def _offer_stretch(self, bound: float, path: np.ndarray, start: _Place, stop: _Place) -> None:
+        """Offer the paths that leave a path between two of its places, if there are any."""
+        if fork := self._next_fork(path, start, stop):
+            share = -math.expm1(fork.surprise - stop.surprise)
+            self._offer(bound, _PathSet(path, fork, stop), share)
+
+    def _split(self, score: float, paths: _PathSet) -> _Place:
+        """Draw where a set's best path leaves, and put the other places back on the agenda."""
+        path, start, stop, _ = paths
+        if stop.step == start.step + 1:
+            return start
+        left = math.log1p(self._dice.random() * math.expm1(start.surprise - stop.surprise))
+        fork, passed = start, self._after(start, path)
+        while passed.surprise <= start.surprise - left:
+            if not (later := self._next_fork(path, passed, stop)):
+                break
+            fork, passed = later, self._after(later, path)
+        self._offer_stretch(score, path, start, fork)
+        self._offer_stretch(score, path, passed, stop)
+        return fork
+
+    def _next_fork(self, path: np.ndarray, place: _Place, stop: _Place) -> _Place | None:
+        """The first place of a path, from this one until before `stop`, with several edges."""
+        while place.step < stop.step:
+            if len(self._lattice.edges(place.node)) > 1:
+                return place
+            place = self._after(place, path)
+        return None
+
+    def _after(self, place: _Place, path: np.ndarray) -> _Place:
+        lattice, (step, word, node, surprise) = self._lattice, place
+        piece = path.item(step)
+        target = node + lattice.model.lengths.item(piece)
+        if not lattice.edges(target) and word + 1 < len(self._words):
+            word, target = word + 1, self._words.item(word + 1)
+        return _Place(step + 1, word, target, surprise - lattice.log_share(node, piece))
+
+    def _finish_word(self, fork: _Place, barred: tuple[int, ...]) -> np.ndarray:
+        """Draw the pieces from a place to the end of its word; the first is none of `barred`."""
+        node, taken = fork.node, []
+        while shares := self._open_edges(node, () if taken else barred):
+            throw = self._dice.random() * sum(shares.values())
+            for piece, share in shares.items():
+                if (throw := throw - share) < 0:
+                    break
+            taken.append(piece)
+            node += self._lattice.model.lengths.item(piece)
+        return np.array(taken, np.int32)
+
+    def _open_edges(self, node: int, barred: tuple[int, ...]) -> dict[int, float]:
+        """The probability of each of a node's edges but the barred ones."""
+        edges, log_share = self._lattice.edges(node), self._lattice.log_share
+        return {piece: math.exp(log_share(node, piece)) for piece in edges if piece not in barred}
 
 
 def _log_inclusion(lead: float) -> float:
@@ -180,25 +219,27 @@ def _encode_slice(
     spaced = [text and b" " + text for text in batch["text"].cast(pa.binary()).to_pylist()]
     bounds = np.cumsum([0, *map(len, spaced)])
     word_starts, words = _words(b"".join(spaced), bounds)
-    lengths = pc.binary_length(words.dictionary).to_numpy()
-    data = np.frombuffer(words.dictionary.buffers()[2], np.uint8, lengths.sum())
-    lattice = Lattice(model, data, lengths, alpha)
+    lattice = Lattice(model, words.dictionary, alpha)
     nodes = lattice.word_nodes.take(words.indices.to_numpy())
     for first, end in groups_of(np.diff(bounds), _BYTES_PER_WALK):
         rows, edges = batch[first:end], bounds[first : end + 1]
-        own = slice(*word_starts.searchsorted(edges[[0, -1]]))
-        dice, walks = [np.random.default_rng(seed) for seed in rows["seed"].to_pylist()], []
-        for _ in range(samples):
-            throws = [die.random(size, np.float32) for die, size in zip(dice, np.diff(edges))]
-            places = word_starts[own] - edges[0]
-            walks.append(lattice.walk(nodes[own], places, np.concatenate(throws)))
+        first_words, sizes = word_starts.searchsorted(edges), np.diff(edges).tolist()
+        own = slice(first_words[0], first_words[-1])
+        places = word_starts[own] - edges[0]
+        dice = [np.random.default_rng(seed) for seed in rows["seed"].to_pylist()]
+        throws = [die.random((samples, size), np.float32) for die, size in zip(dice, sizes)]
+        walks = [lattice.walk(nodes[own], places, each) for each in np.hstack(throws)]
         found = [
-            _Search(lattice, die).run([walk[start:stop] for walk in walks])
-            for die, (start, stop) in zip(dice, pairwise(edges - edges[0]))
+            _Search(lattice, nodes[its_words], die).run([walk[its_bytes] for walk in walks])
+            for die, its_words, its_bytes in zip(dice, _runs(first_words), _runs(edges - edges[0]))
         ]
         yield _sample_rows(rows, found, model)
 
 
+def _runs(edges: np.ndarray) -> Iterator[slice]:
+    return (slice(*ends) for ends in pairwise(edges.tolist()))
+
+
 def _sample_rows(batch: pa.RecordBatch, found: list[list], model: PieceModel) -> pa.RecordBatch:
     drawn = ((row, at, *sample) for row, own in enumerate(found) for at, sample in enumerate(own))
     rows, numbers, ids, log_probabilities, log_inclusions = map(list, zip(*drawn))
