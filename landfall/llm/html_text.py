@@ -9,15 +9,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from landfall.llm.html_tree import (
-    BLOCKS,
-    CELLS,
-    LISTS,
-    ROW_GROUPS,
-    SPACED_BLOCKS,
-    Element,
-    build_tree,
-)
+from landfall.llm.html_styles import Element
+from landfall.llm.html_tree import BLOCKS, CELLS, LISTS, ROW_GROUPS, SPACED_BLOCKS, build_tree
 from landfall.llm.text_batches import map_texts
 
 _COLLAPSIBLE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")

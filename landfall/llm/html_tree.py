@@ -2,9 +2,10 @@
 
 import re
 from collections.abc import Container
-from dataclasses import dataclass, field
 from html import unescape
 
+from landfall.llm.html_styles import Element, StyleSheet
+
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -56,28 +57,18 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE) for name in _RAW_TEXT}
-_DECLARATION = re.compile(r"(?:^|;)\s*+([a-z-]++)\s*+:\s*+([a-z-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(slots=True)
-class Element:
-    """An element with its attributes, its own style declarations, and its texts and elements."""
-
-    name: str
-    attributes: dict[str, str] = field(default_factory=dict)
-    style: dict[str, str] = field(default_factory=dict)
-    children: list["Element | str"] = field(default_factory=list)
-
-
 def build_tree(html: str) -> Element:
     """The displayed elements of a page or fragment, however malformed, under one root."""
-    builder, place = _Builder(), 0
+    builder, sheet, place = _Builder(), StyleSheet(), 0
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").lstrip("﻿")
     while markup := _MARKUP.search(html, place):
         builder.add_text(_decoded(html[place : markup.start()]))
         place, name = markup.end(), (markup["name"] or "").lower()
+        if name == "body":
+            builder.open[0].attributes = _parsed(markup["attributes"]) | builder.open[0].attributes
         if not name or name in _FRAME:
             continue
         if markup["end"]:
@@ -90,17 +81,17 @@ def build_tree(html: str) -> Element:
             content = html[place : _RAW_TEXT_ENDS[name].search(html, place).start()]
             place += len(content)
             builder.add_text(_decoded(content) if name == "textarea" else content)
-            if name == "style" and "print" not in builder.open[-1].attributes.get("media", ""):
-                builder.read_style_sheet(content)
+            if name == "style":
+                sheet.read(content, builder.open[-1].attributes.get("media", ""))
     builder.add_text(_decoded(html[place:]))
-    builder.remove_hidden(builder.open[0])
-    return builder.open[0]
+    root = builder.open[0]
+    _remove_hidden(root, [root.marks()], sheet)
+    return root
 
 
 class _Builder:
     def __init__(self) -> None:
         self.open = [Element("body")]
-        self._rules: dict[str, dict[str, str]] = {}
 
     def add_text(self, text: str) -> None:
         if text:
@@ -115,9 +106,7 @@ class _Builder:
             pass
         if name in CELLS and not self._find({"tr"}, {"table"}):
             self.start("tr")
-        # The first of two attributes with one name counts.
-        pairs = reversed(_ATTRIBUTE.findall(attributes))
-        element = Element(name, {key.lower(): "".join(value) for key, *value in pairs})
+        element = Element(name, _parsed(attributes))
         del self.open[_MAX_DEPTH:]
         self.open[-1].children.append(element)
         closes_itself = attributes.endswith("/") and (name in _FOREIGN or self._find(_FOREIGN, ()))
@@ -138,40 +127,6 @@ class _Builder:
         elif not self._close(HEADINGS if name in HEADINGS else {name}, _SCOPES) and name == "p":
             self.open[-1].children.append(Element("p"))
 
-    def read_style_sheet(self, sheet: str) -> None:
-        """Note the unconditional rules. Only selectors of one tag, class or id will match."""
-        depth, selectors = 0, ""
-        for text, brace in re.findall(r"([^{}]*+)([{}]|\Z)", _CSS_COMMENT.sub("", sheet)):
-            if brace == "{":
-                selectors, depth = "" if depth else text.rpartition(";")[2], depth + 1
-            elif depth:
-                declared, depth = _declarations(text), depth - 1
-                for selector in selectors.split(","):
-                    self._rules.setdefault(selector.strip(), {}).update(declared)
-
-    def remove_hidden(self, parent: Element) -> None:
-        """Give the elements below one their styles, and drop those that are not displayed."""
-        folded = parent.name == "details" and "open" not in parent.attributes
-        shown: list[Element | str] = []
-        for child in parent.children:
-            if isinstance(child, str):
-                shown += [] if folded else [child]
-            elif (not folded or child.name == "summary") and self._is_displayed(child):
-                self.remove_hidden(child)
-                shown.append(child)
-        parent.children = shown
-
-    def _is_displayed(self, element: Element) -> bool:
-        attributes, style = element.attributes, element.style
-        if "hidden" in attributes or element.name == "dialog" and "open" not in attributes:
-            style["display"] = "none"
-        classes = ["." + name for name in attributes.get("class", "").split()]
-        for selector in (element.name, *classes, "#" + attributes.get("id", "")):
-            style.update(self._rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_declarations(attributes["style"]))
-        return element.name not in _NEVER_SHOWN and style.get("display") != "none"
-
     def _find(self, names: Container[str], limits: Container[str]) -> int:
         """The depth of the innermost open element of these names inside any limit, or else 0."""
         for depth in range(len(self.open) - 1, 0, -1):
@@ -187,8 +142,27 @@ class _Builder:
         return depth > 0
 
 
-def _declarations(text: str) -> dict[str, str]:
-    return dict(_DECLARATION.findall(text.lower()))
+def _remove_hidden(parent: Element, lineage: list[set[str]], sheet: StyleSheet) -> None:
+    """Give the elements below one their styles, and drop those that are not displayed."""
+    folded = parent.name == "details" and "open" not in parent.attributes
+    shown: list[Element | str] = []
+    for child in parent.children:
+        if isinstance(child, str):
+            shown += [] if folded else [child]
+        elif (not folded or child.name == "summary") and child.name not in _NEVER_SHOWN:
+            attributes, its_lineage = child.attributes, [*lineage, child.marks()]
+            if "hidden" in attributes or child.name == "dialog" and "open" not in attributes:
+                child.style["display"] = "none"
+            child.style |= sheet.style(its_lineage, attributes.get("style", ""))
+            if child.style.get("display") != "none":
+                _remove_hidden(child, its_lineage, sheet)
+                shown.append(child)
+    parent.children = shown
+
+
+def _parsed(attributes: str) -> dict[str, str]:
+    # The first of two attributes with one name counts.
+    return {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(attributes))}
 
 
 def _decoded(text: str) -> str:
