@@ -17,6 +17,9 @@ _GZIP_LEVEL = 3
 _CHUNK_BYTES = 8192
 _HEADER = re.compile(rb"WARC/\d+\.\d+\r\n((?:(?:[\w-]++:|[ \t])[^\r\n]*+\r\n)*+)")
 _FOLD = re.compile(r"\r\n[ \t]+")
+_END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n")
+_IS_CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*chunked", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*+(?:;[^\r\n]*+)?\r?\n")
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x1f\x7f]")
 
 
@@ -76,10 +79,27 @@ def records_from(
             end = record.end
         block = source(record.block_start, record.block_end - record.block_start)
         is_http = record.fields.get("content-type", "").startswith("application/http")
-        yield offset, end, record.fields, block.partition(_BLANK_LINE)[2] if is_http else block
+        yield offset, end, record.fields, _http_body(block) if is_http else block
         offset = end
 
 
+def _http_body(message: bytes) -> bytes:
+    """The body of an HTTP message, without the framing of a chunked transfer.
+
+    Some crawlers remove that framing but keep its header, so a body that is not a complete series
+    of chunks is returned as it is.
+    """
+    head, *rest = _END_OF_HTTP_HEAD.split(message, maxsplit=1)
+    body, chunks, place = b"".join(rest), [], 0
+    if _IS_CHUNKED.search(head):
+        while heading := _CHUNK_SIZE.match(body, place):
+            if not (size := int(heading[1], 16)):
+                return b"".join(chunks)
+            place = heading.end() + size
+            chunks.append(body[heading.end() : place])
+    return body
+
+
 def _reader_of(content: bytearray) -> Reader:
     return lambda start, size: bytes(memoryview(content)[start : start + size])
 
