@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.llm import hash_arrays
 from landfall.llm.count_rows import pack_block, sum_by_key, unpack_block
 from landfall.llm.hash_arrays import HashArrays
 from landfall.llm.kneser_ney import LanguageModel, discounts, score_texts, train_language_model
@@ -129,3 +130,13 @@ def test_stored_hashes_are_found_and_others_are_not(tmp_path):
         table.write(shard, hashes[places], numbers[:, places])
     assert np.array_equal(table.look_up(hashes), numbers)
     assert not table.look_up(absent).any()
+
+
+def test_a_shard_that_is_not_on_a_mounted_disk_is_fetched_and_then_mapped(tmp_path, monkeypatch):
+    table, fetched = HashArrays(f"{tmp_path}/remote/table", shards=1, width=1), tmp_path / "fetched"
+    hashes = np.array([3, 2**63 + 5], np.uint64)
+    table.write(0, hashes, np.array([[7, 9]]))
+    monkeypatch.setattr(hash_arrays, "mounted_path", lambda uri: None)
+    monkeypatch.setattr(hash_arrays.SparkFiles, "get", lambda name: str(fetched / name))
+    assert table.look_up(hashes).tolist() == [[7, 9]]
+    assert len(list(fetched.iterdir())) == 1

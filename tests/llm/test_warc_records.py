@@ -11,7 +11,7 @@ CHUNKED = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
 @pytest.mark.parametrize(
     "message, payload",
     [
-        (CHUNKED + b"3\r\n<p>\r\nA;note=1\r\nab\r\n0\r\n\r\nc\r\n0\r\n\r\n", b"<p>ab\r\n0\r\n\r\nc"),
+        (CHUNKED + b"3\r\n<p>\r\nA;n=1\r\nab\r\n0\r\n\r\nc\r\n0\r\n\r\n", b"<p>ab\r\n0\r\n\r\nc"),
         (CHUNKED + b"0\r\nExpires: never\r\n\r\n", b""),
         (CHUNKED + b"<p>already joined", b"<p>already joined"),
         (CHUNKED + b"ff\r\ncut short", b"ff\r\ncut short"),
