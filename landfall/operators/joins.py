@@ -16,7 +16,8 @@ from landfall.session import task_count
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _FIELD_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
-_MAX_HOT_KEYS = 10_000
+# So many slots of four numbers stay under the broadcast limit.
+_HOT_KEY_SLOTS = 1 << 19
 _LOOKUP_SALTS = 32
 _TILES_PER_TASK = 16
 # A million words of a Bloom filter stay under the broadcast limit and serve twenty million keys.
@@ -52,8 +53,9 @@ def join_lookup(
 ) -> DataFrame:
     """Join a lookup table: by broadcast if it is small enough, else by a salted shuffle.
 
-    `size_bytes` is a known bound on the lookup's size; without it the lookup is measured.
-    `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    `size_bytes` is a known bound on the lookup's size; without it the lookup is measured, which
+    runs it once more, so materialize a costly one. `how` is 'inner', 'left', 'left_semi' or
+    'left_anti'.
     """
     if size_bytes is None:
         size_bytes = measured_bytes(lookup)
@@ -88,26 +90,33 @@ def join_splitting_hot_keys(
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate, which is the
     usual case when group totals go back onto their rows. `size` names the column of `per_key`
-    that counts each key's rows; without it they are counted here. Only the largest keys are
-    salted, which bounds the broadcast; any other key holds under 0.01% of the rows and is joined
-    unsalted.
+    that counts each key's rows; without it they are counted here.
+
+    Hot keys are broadcast as ranges of their hashes, one range for each of a fixed number of
+    slots, so the broadcast is bounded however many or long they are. Every key in a range is split
+    as finely as the largest there needs.
     """
     keys = list(keys)
     if size is None:
         sizes = rows.groupBy(keys).agg(F.count("*").alias("_size"))
     else:
         sizes = per_key.select(*keys, F.col(size).alias("_size"))
-    hot = F.broadcast(
-        sizes.where(F.col("_size") > rows_per_task)
-        .orderBy(F.desc("_size"), *keys)
-        .limit(_MAX_HOT_KEYS)
-    )
-    salts = F.coalesce(F.ceil(F.col("_size") / rows_per_task), F.lit(1))
+    # Equal keys must hash alike, so both sides take the types in which they are compared.
+    compared = rows.select(keys).union(per_key.select(keys)).schema
+    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in compared))
+    slot = F.pmod(key_hash, F.lit(_HOT_KEY_SLOTS)).alias("_slot")
+    ends = F.min(key_hash).alias("_low"), F.max(key_hash).alias("_high")
+    by_slot = sizes.where((F.col("_size") > rows_per_task) & ~any_null(keys)).groupBy(slot)
+    hot = F.broadcast(by_slot.agg(*ends, F.ceil(F.max("_size") / rows_per_task).alias("_salts")))
+    salts = F.when(key_hash.between(F.col("_low"), F.col("_high")), F.col("_salts")).otherwise(1)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", slot).join(hot, "_slot", "left")
+        return marked.withColumn("_salt", salt).drop(*hot.columns)
+
     # Rows with a null key match nothing, so they may go anywhere.
     salt = F.when(any_null(keys), F.xxhash64(*rows.columns)).otherwise(_one_of(salts, rows))
-    left = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_size")
-    right = per_key.join(hot, keys, "left").withColumn("_salt", _all_of(salts)).drop("_size")
-    return _join_salted(left, right, keys, how)
+    return _join_salted(salted(rows, salt), salted(per_key, _all_of(salts)), keys, how)
 
 
 def join_per_key(

@@ -81,6 +81,19 @@ def test_hot_keys_are_split_and_no_row_is_lost(spark, skewed, size):
         assert largest_task_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "int", "double"])
+def test_every_hot_key_is_split_when_they_outnumber_the_slots(spark, monkeypatch, key_type):
+    monkeypatch.setattr(joins, "_HOT_KEY_SLOTS", 3)
+    rows = spark.range(4200).withColumn("key", F.expr("if(id < 4000, id % 20, id)"))
+    totals = rows.groupBy(F.col("key").cast(key_type).alias("key")).count()
+    joined = joins.join_splitting_hot_keys(rows, totals, ["key"], size="count", rows_per_task=20)
+    with tuned(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = joined.select("id", "key", "count", F.spark_partition_id().alias("task")).collect()
+    expected = [(n, n % 20, 200) if n < 4000 else (n, n, 1) for n in range(4200)]
+    assert sorted(row[:3] for row in found) == expected
+    assert all(len({row.task for row in found if row.key == key}) > 1 for key in range(20))
+
+
 def test_same_day_join_spreads_one_hot_day_over_all_tasks(spark, skewed):
     day = F.expr("date_add(DATE '2016-04-01', int(key))").alias("day")
     left = skewed.select("id", day)
