@@ -9,6 +9,7 @@ from landfall.model.star import RawStar, open_star
 from landfall.model.tables import ARRIVAL_ID, ORIGIN_NAMES, PORTS
 from landfall.operators.joins import join_lookup
 from landfall.sources.code_books import parse_entries
+from landfall.storage.scratch import materialize
 
 
 def decode_arrivals(arrivals: DataFrame, labels: Labels) -> DataFrame:
@@ -43,7 +44,7 @@ def ports_as_of_arrival(arrivals: DataFrame, books: DataFrame) -> DataFrame:
     dated = editions_in_force(books).as_of(
         arrivals, F.col("imm_arrival_date"), edition_id=F.col("in_force.edition_id")
     )
-    return join_lookup(dated, ports, ["edition_id", "imm_port"], "left").select(
+    return join_lookup(dated, materialize(ports), ["edition_id", "imm_port"], "left").select(
         *arrivals.columns, "edition_id", "port_city", "port_state_code"
     )
 

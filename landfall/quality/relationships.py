@@ -23,6 +23,7 @@ from landfall.operators.frames import literal_rows, union_all, value_counts
 from landfall.operators.joins import join_lookup
 from landfall.plans.build import lake_with
 from landfall.storage.lake import Lake
+from landfall.storage.scratch import materialize
 from landfall.storage.table import Table
 
 # For each dimension, its coded columns and the lookup table that should list their values.
@@ -86,7 +87,7 @@ def fact_grain_report(lake: Lake, rules: NotificationRules = DEFAULT_RULES) -> D
     city = F.struct(*DEMOGRAPHICS.columns)
     cities = star.demographics().select(city.alias("city"), F.lit(True).alias("known")).distinct()
     observed = (
-        join_lookup(fact.withColumn("city", city), cities, ["city"], "left")
+        join_lookup(fact.withColumn("city", city), materialize(cities), ["city"], "left")
         .groupBy(day, *NOTIFICATIONS.key)
         .agg(
             F.count("*").alias("observed_rows"), F.count_if(F.isnull("known")).alias("orphan_rows")

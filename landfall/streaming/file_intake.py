@@ -56,7 +56,8 @@ def take_in(files: DataFrame, lake: Lake) -> None:
             )
         )
         load_id = distinct.agg(F.bit_xor(F.xxhash64("digest", "file_id"))).first()[0]
-        new = without_keys(distinct, taken.where(F.col("load_id") != load_id), ["digest"])
+        earlier = taken.where(F.col("load_id") != load_id)
+        new = scratch.keep(without_keys(distinct, earlier, ["digest"]))
         chosen = join_lookup(files, new.select("file_id"), ["file_id"], "left_semi")
         scanned = scratch.keep(scan_sas(chosen, ARRIVAL_FIELDS))
 
