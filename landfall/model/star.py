@@ -160,8 +160,10 @@ class RawStar(Star):
         steps = [
             partial(narrow_to_keys, arrivals, dimensions.record_id(), arrivals.where(arrives)),
             partial(narrow_to_keys, articles, F.col("cord_uid"), articles.where(appears)),
+            lambda: self.labels,
         ]
-        return self._with_records(*run_together(arrivals.sparkSession, steps))
+        arrivals, articles, _ = run_together(arrivals.sparkSession, steps)
+        return self._with_records(arrivals, articles)
 
     def received_before(self, moment: datetime) -> "RawStar":
         """The star of the arrivals and articles that had landed strictly before a moment."""

@@ -1,6 +1,6 @@
 """The full build: from delivered SAS, CSV and code-book files to the ten tables of the lake."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from landfall.model.notifications import DEFAULT_RULES, NotificationRules
 from landfall.model.star import RawStar, Star, StoredStar, find_lake
-from landfall.model.tables import COMPLETE_LOOKUPS, DIMENSIONS, NOTIFICATIONS, STAR_TABLES
+from landfall.model.tables import (
+    ARRIVALS,
+    COMPLETE_LOOKUPS,
+    DIMENSIONS,
+    NOTIFICATIONS,
+    PERSONAL,
+    STAR_TABLES,
+)
 from landfall.operators.frames import union_all
 from landfall.plans.dimensions import store_dimensions
 from landfall.plans.facts import store_fact
 from landfall.session import run_together
-from landfall.sources.deliveries import Deliveries, log_unreadable
+from landfall.sources.deliveries import FILES_OF, Deliveries, log_unreadable
 from landfall.storage.lake import Lake
 from landfall.storage.scratch import Scratch
 from landfall.storage.table import Table
@@ -48,11 +55,17 @@ def build_star(
         lake.replace(table, rows)
         mark_done(table)
 
+    def writes(tables: Iterable[Table]) -> list[Callable[[], None]]:
+        return [partial(store, table, star.dimension(table)) for table in tables]
+
     missing = [table for table in DIMENSIONS + COMPLETE_LOOKUPS if not is_done(table)]
     if missing and is_done(NOTIFICATIONS):
         # The fact counts as finished only together with the dimensions that it was built from.
         (lake.path(NOTIFICATIONS) / _RUN_MARK).write_text("")
-    run_together(lake.spark, [partial(store, table, star.dimension(table)) for table in missing])
+    # Arrival files must be decoded before their dimensions are written; the others need not wait.
+    of_arrivals = [table for table in missing if table in (ARRIVALS, PERSONAL)]
+    others = writes(table for table in missing if table not in of_arrivals)
+    run_together(lake.spark, [lambda: run_together(lake.spark, writes(of_arrivals)), *others])
     if not is_done(NOTIFICATIONS):
         store_fact(StoredStar(lake), lake, rules)
         mark_done(NOTIFICATIONS)
@@ -84,11 +97,13 @@ def build_lake(
 ) -> DataFrame:
     """Build all ten tables from the delivered files and return their sizes.
 
-    Unreadable files are skipped, named in the log and listed in `reports/unreadable_files`.
+    Unreadable files are skipped, named in the log and listed in `reports/unreadable_files`. If a
+    whole kind of delivery is missing, the build fails before it replaces any table.
     """
     lake = Lake(spark, lake_root)
     with Scratch(spark) as scratch:
         deliveries = Deliveries(spark, source_root, scratch)
+        deliveries.require(*FILES_OF.values())
         build_star(RawStar(deliveries.from_files), lake, rules, run_id)
         lake.replace(UNREADABLE_FILES, deliveries.unreadable())
     log_unreadable(lake.read(UNREADABLE_FILES))

@@ -80,6 +80,11 @@ class Deliveries:
         load = load_code_books if name == "code_books" else load_files
         return load(self._spark, (self._root / folder).uri, glob)
 
+    def require(self, *names: str) -> None:
+        """Raise `MissingSourceError` unless the root holds all of these inputs."""
+        for name in names:
+            self.table(name)
+
     def table_or_empty(self, name: str) -> DataFrame:
         """A raw input that the root may lack."""
         try:

@@ -10,6 +10,7 @@ from landfall.plans.build import UNREADABLE_FILES, build_lake, build_star
 from landfall.plans.publish import publish_if_checked, quarantine_of
 from landfall.quality.file_audit import source_file_audit
 from landfall.quality.relationships import fact_grain_report
+from landfall.sources.deliveries import Deliveries, MissingSourceError
 from landfall.storage.lake import Lake
 from landfall.storage.releases import Releases
 from tests.support.compare import assert_matches_sql, rows_of
@@ -45,6 +46,20 @@ def test_delivered_files_become_ten_tables(undisturbed):
     assert rows_of(fact_grain_report(lake), "observed_rows", "passed") == [(0, True), (12, True)]
 
 
+def test_a_build_without_arrival_files_replaces_no_table(spark, source_root, lake, monkeypatch):
+    table = Deliveries.table
+
+    def without_arrivals(deliveries, name):
+        if name == "arrival_files":
+            raise MissingSourceError(name)
+        return table(deliveries, name)
+
+    monkeypatch.setattr(Deliveries, "table", without_arrivals)
+    with pytest.raises(MissingSourceError):
+        build_lake(spark, source_root, lake.root.uri)
+    assert not lake.root.names()
+
+
 def test_no_deliveries_give_empty_tables(spark, empty_root):
     sizes = dict(rows_of(build_lake(spark, empty_root), "table_name", "row_count"))
     assert sizes.keys() == EXPECTED_SIZES.keys()
