@@ -26,7 +26,8 @@ def merge_delivery(raw: DataFrame, lake: Lake) -> DataFrame:
     differs = F.struct(*ARRIVALS.columns) != previous.dropFields(VERSION)
     action = F.when(previous.isNull(), "inserted").when(differs, "updated")
     with Scratch(lake.spark) as scratch:
-        winners = scratch.keep(newer_versions(stored, arrival_versions(raw), CURRENT_ARRIVALS))
+        versions = arrival_versions(raw)
+        winners = scratch.keep(newer_versions(stored, versions, CURRENT_ARRIVALS, scratch))
         store_winners(lake, CURRENT_ARRIVALS, winners)
         compact(lake, CURRENT_ARRIVALS)
         return materialize(winners.select(ARRIVAL_ID, action.alias("merge_action")).dropna())

@@ -45,7 +45,8 @@ def refresh_lake(
 
     def merge(table: Table, versions: DataFrame) -> None:
         lake.finish_update(table)
-        store_winners(lake, table, newer_versions(lake.read(table), versions, table))
+        with Scratch(lake.spark) as scratch:
+            store_winners(lake, table, newer_versions(lake.read(table), versions, table, scratch))
         compact(lake, table)
 
     arrivals, books = delivered("arrivals"), delivered("code_books")

@@ -9,43 +9,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.dedupe import newest_per_key, outranks
-from landfall.operators.joins import narrow_to_keys, without_keys
+from landfall.operators.frames import union_all
+from landfall.operators.joins import key_filter, narrow_to_keys, split_by_filter, without_keys
 from landfall.storage.lake import Lake, Rewrite
 from landfall.storage.scratch import Scratch
-from landfall.storage.table import BATCH, VERSION, Table
+from landfall.storage.table import BATCH, INSERTED, VERSION, Table, is_replacement
 
 BATCHES_PER_COMPACTION = 30
 
 
-def newer_versions(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
+def newer_versions(
+    stored: DataFrame, incoming: DataFrame, table: Table, scratch: Scratch
+) -> DataFrame:
     """The incoming versions that win their key, each with the stored row as struct `previous`.
 
-    The key is one column and never null. A scan of that column alone finds the partitions that
-    hold rivals; only those are read whole, and only the rivals are shuffled.
+    The key is one column and never null. That column alone tells which keys have several versions,
+    and which partitions hold rivals. Only those partitions are read whole, and only those versions
+    are shuffled; a key's sole version wins where it lies. The result lasts as long as `scratch`.
     """
-    key = list(table.key)
-    newest = newest_per_key(incoming.select(*table.columns), key, VERSION)
-    rivals = narrow_to_keys(stored, F.col(*key), incoming)
+    key, incoming = F.col(*table.key), incoming.select(*table.columns)
+    known, _ = split_by_filter(stored.select(key), key, key_filter(incoming, key))
+    repeated = incoming.select(key).union(known).groupBy(key).agg(F.count("*").alias("_versions"))
+    contested = scratch.keep(key_filter(repeated.where(F.col("_versions") > 1), key))
+    contenders, unopposed = split_by_filter(incoming, key, contested)
+    rivals, _ = split_by_filter(stored, key, contested)
     rivals = rivals.where(table.within(partitions_of(rivals, table)))
-    rivals = rivals.select(*key, F.struct(*table.columns).alias("previous"))
-    previous = F.col("previous")
-    compared = [name for name in table.columns if name not in (*key, VERSION)]
-    return newest.join(rivals.hint("merge"), key, "left").where(
+    rivals = rivals.select(key, F.struct(*table.columns).alias("previous"))
+    newest, previous = newest_per_key(contenders, table.key, VERSION), F.col("previous")
+    compared = [name for name in table.columns if name not in (*table.key, VERSION)]
+    winners = newest.join(rivals.hint("merge"), list(table.key), "left").where(
         previous[VERSION].isNull() | outranks(previous, compared, VERSION)
     )
+    return union_all([winners, unopposed])
 
 
 def pending_batch(lake: Lake, table: Table, winners: DataFrame) -> Rewrite:
     """The write that adds `newer_versions` to a table's pending rows."""
     number = max(lake.pending_batches(table), default=0) + 1
-    rows = winners.withColumn(BATCH, F.lit(number))
+    rows = winners.withColumns({INSERTED: F.isnull("previous"), BATCH: F.lit(number)})
     return Rewrite(table.pending, rows, [table.pending.partition(number)])
 
 
 def store_winners(lake: Lake, table: Table, winners: DataFrame) -> None:
     """Make `newer_versions` visible, and compact the table if that has become due."""
     lake.finish_update(table)
-    lake.append(table.pending, pending_batch(lake, table, winners).rows)
+    lake.append(table.pending, pending_batch(lake, table, winners).rows, rebalance=False)
     compact(lake, table, BATCHES_PER_COMPACTION)
 
 
@@ -56,7 +64,8 @@ def upsert_newest(lake: Lake, table: Table, incoming: DataFrame) -> None:
         lake.replace_partitions(table, newest)
     else:
         lake.finish_update(table)
-        store_winners(lake, table, newer_versions(lake.read(table), incoming, table))
+        with Scratch(lake.spark) as scratch:
+            store_winners(lake, table, newer_versions(lake.read(table), incoming, table, scratch))
 
 
 def compact(lake: Lake, table: Table, at_batches: int = 1) -> None:
@@ -64,12 +73,15 @@ def compact(lake: Lake, table: Table, at_batches: int = 1) -> None:
     lake.finish_update(table)
     if len(lake.pending_batches(table)) >= at_batches:
         table = table.versioned
-        pending = lake.stored_rows(table.pending).drop(BATCH)
-        replaced = narrow_to_keys(lake.settled_rows(table), F.col(*table.key), pending)
-        partitions = partitions_of(pending.unionByName(replaced), table)
+        pending, key = lake.stored_rows(table.pending), F.col(*table.key)
+        settled = lake.settled_rows(table)
+        replaced = narrow_to_keys(settled, key, pending.where(is_replacement()))
+        partitions = partitions_of(union_all([pending, replaced]), table)
         rows = lake.stored_rows(table).where(table.within(partitions))
+        versions = union_all([settled.where(table.within(partitions)), pending])
         nothing = lake.stored_rows(table.pending).limit(0)
-        lake.update(Rewrite(table, rows, partitions), Rewrite(table.pending, nothing))
+        folded = Rewrite(table, lake.laid_out(table, rows, versions), partitions, rebalance=False)
+        lake.update(folded, Rewrite(table.pending, nothing))
 
 
 def upsert(lake: Lake, table: Table, rows: DataFrame) -> None:

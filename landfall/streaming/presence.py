@@ -42,7 +42,7 @@ def update_presence(versions: DataFrame, labels: Labels, lake: Lake, year: int)
     compact(lake, COUNTED_VERSIONS, BATCHES_PER_COMPACTION)
     stored = lake.stored_rows(COUNTED_VERSIONS)
     with Scratch(lake.spark) as scratch:
-        winners = scratch.keep(newer_versions(stored, versions, COUNTED_VERSIONS))
+        winners = scratch.keep(newer_versions(stored, versions, COUNTED_VERSIONS, scratch))
         movements = scratch.keep(
             total_movements(
                 lake.stored_rows(MOVEMENTS),
