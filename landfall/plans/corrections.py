@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import moment_literal
 from landfall.model.tables import ARRIVAL_ID, ARRIVALS
 from landfall.model.versions import CURRENT_ARRIVALS, arrival_versions
+from landfall.operators.frames import union_all
 from landfall.operators.joins import broadcast_if_small
 from landfall.sources.deliveries import read_source
 from landfall.storage.lake import Lake
@@ -44,5 +45,7 @@ def arrival_corrections_merge(
     is_delivery = F.col(VERSION) >= moment_literal(delivery_from)
     upsert_newest(lake, CURRENT_ARRIVALS, arrival_versions(raw.where(~is_delivery)))
     actions = merge_delivery(raw.where(is_delivery), lake)
-    merged = lake.read(CURRENT_ARRIVALS).join(broadcast_if_small(actions), ARRIVAL_ID, "left")
-    return merged.fillna({"merge_action": "unchanged"})
+    # Only a version from the delivery can have an action, so the others stay out of the join.
+    merged, was_delivered = lake.read(CURRENT_ARRIVALS), is_delivery.eqNullSafe(True)
+    delivered = merged.where(was_delivered).join(broadcast_if_small(actions), ARRIVAL_ID, "left")
+    return union_all([delivered, merged.where(~was_delivered)]).fillna("unchanged", "merge_action")

@@ -59,12 +59,13 @@ def store_winners(lake: Lake, table: Table, winners: DataFrame) -> None:
 
 def upsert_newest(lake: Lake, table: Table, incoming: DataFrame) -> None:
     """Keep the newest version of each key. Repeating or reordering deliveries changes nothing."""
-    if lake.is_new(table):
-        newest = newest_per_key(incoming.select(*table.columns), table.key, VERSION)
-        lake.replace_partitions(table, newest)
-    else:
-        lake.finish_update(table)
-        with Scratch(lake.spark) as scratch:
+    with Scratch(lake.spark) as scratch:
+        if lake.is_new(table):
+            newest = newer_versions(incoming.limit(0), incoming, table, scratch)
+            rows = lake.laid_out(table, newest.drop("previous"), incoming)
+            lake.replace_partitions(table, rows, rebalance=False)
+        else:
+            lake.finish_update(table)
             store_winners(lake, table, newer_versions(lake.read(table), incoming, table, scratch))
 
 

@@ -9,12 +9,13 @@ from landfall.model.tables import ARRIVAL_ID
 from landfall.model.versions import CURRENT_ARRIVALS, arrival_versions
 from landfall.operators import joins
 from landfall.plans.build import build_star
+from landfall.plans.corrections import arrival_corrections_merge
 from landfall.plans.incremental import refresh_lake
 from landfall.storage.lake import Lake
 from landfall.storage.upserts import compact, upsert_newest
 from tests.support.compare import rows_of
 from tests.support.faults import Stopped, stopping
-from tests.support.records import APRIL_1, arrival, raw_frame, star_of
+from tests.support.records import APRIL_1, arrival, raw_frame, star_of, write_sources
 from tests.support.traffic import shuffled_bytes
 
 RECORDS, RECORD_BYTES = 600, 8_000
@@ -41,6 +42,11 @@ def newest_months():
     return [(key, 12 if key < 11 else key % 11 + 1) for key in range(RECORDS)]
 
 
+def run_on_wide_arrivals(spark, folder, job, *columns):
+    root, rows = write_sources(folder, arrivals=wide_arrivals()), []
+    return rows, shuffled_bytes(spark, lambda: rows.extend(rows_of(job(spark, root), *columns)))
+
+
 @pytest.fixture(autouse=True)
 def nothing_is_small(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
@@ -72,3 +78,13 @@ def test_an_overfull_filter_and_a_stopped_fold_leave_one_version_of_each(spark,
     assert stored() == sorted(newest.items())
     compact(lake, CURRENT_ARRIVALS)
     assert stored() == sorted(newest.items())
+
+
+def test_a_first_load_and_its_merge_leave_most_rows_unshuffled(spark, tmp_path):
+    columns = ARRIVAL_ID, "imm_month", "merge_action"
+    rows, shuffled = run_on_wide_arrivals(spark, tmp_path, arrival_corrections_merge, *columns)
+    assert rows == [
+        (key, month, "updated" if key < 9 else "inserted" if month >= 10 else "unchanged")
+        for key, month in newest_months()
+    ]
+    assert 0 < shuffled < ALL_BYTES / 2
