@@ -57,7 +57,7 @@ def replay(
     with Scratch(spark) as scratch:
         held, landed = scratch.path / "held", scratch.path / "landed"
         cuts = [
-            partial(rows.where(period).write.parquet, (held / f"{number}/{name}").uri)
+            partial(_hold, rows.where(period), (held / f"{number}/{name}").uri)
             for number, period in enumerate(periods)
             for name, rows in histories.items()
         ]
@@ -78,6 +78,10 @@ def replay_sources(
     replay({name: read_source(spark, source_root, name) for name in names}, start)
 
 
+def _hold(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(folder, compression="zstd")
+
+
 def _receipt_periods(histories: Iterable[DataFrame], count: int) -> list[Column]:
     """Conditions that split the rows, by time of receipt, into periods of about equal size."""
     received = F.col("received_at")

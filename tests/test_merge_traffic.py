@@ -13,6 +13,7 @@ from landfall.plans.corrections import arrival_corrections_merge
 from landfall.plans.incremental import refresh_lake
 from landfall.storage.lake import Lake
 from landfall.storage.upserts import compact, upsert_newest
+from landfall.streaming.updates import stream_arrival_updates
 from tests.support.compare import rows_of
 from tests.support.faults import Stopped, stopping
 from tests.support.records import APRIL_1, arrival, raw_frame, star_of, write_sources
@@ -88,3 +89,10 @@ def test_a_first_load_and_its_merge_leave_most_rows_unshuffled(spark, tmp_path):
         for key, month in newest_months()
     ]
     assert 0 < shuffled < ALL_BYTES / 2
+
+
+def test_streamed_updates_shuffle_only_the_arrivals_that_have_rivals(spark, tmp_path):
+    columns = ARRIVAL_ID, "imm_month"
+    rows, shuffled = run_on_wide_arrivals(spark, tmp_path, stream_arrival_updates, *columns)
+    assert rows == newest_months()
+    assert 0 < shuffled < ALL_BYTES / 5
