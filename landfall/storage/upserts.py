@@ -47,7 +47,7 @@ def pending_batch(lake: Lake, table: Table, winners: DataFrame) -> Rewrite:
     """The write that adds `newer_versions` to a table's pending rows."""
     number = max(lake.pending_batches(table), default=0) + 1
     rows = winners.withColumns({INSERTED: F.isnull("previous"), BATCH: F.lit(number)})
-    return Rewrite(table.pending, rows, [table.pending.partition(number)])
+    return Rewrite(table.pending, rows, [table.pending.partition(number)], rebalance=False)
 
 
 def store_winners(lake: Lake, table: Table, winners: DataFrame) -> None:

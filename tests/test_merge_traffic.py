@@ -1,7 +1,7 @@
 """Merges shuffle keys and the versions that compete, not every row."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -13,6 +13,7 @@ from landfall.plans.corrections import arrival_corrections_merge
 from landfall.plans.incremental import refresh_lake
 from landfall.storage.lake import Lake
 from landfall.storage.upserts import compact, upsert_newest
+from landfall.streaming.presence import stream_visitors_present
 from landfall.streaming.updates import stream_arrival_updates
 from tests.support.compare import rows_of
 from tests.support.faults import Stopped, stopping
@@ -96,3 +97,9 @@ def test_streamed_updates_shuffle_only_the_arrivals_that_have_rivals(spark, tmp_
     rows, shuffled = run_on_wide_arrivals(spark, tmp_path, stream_arrival_updates, *columns)
     assert rows == newest_months()
     assert 0 < shuffled < ALL_BYTES / 5
+
+
+def test_counting_visitors_shuffles_only_the_arrivals_that_have_rivals(spark, tmp_path):
+    rows, shuffled = run_on_wide_arrivals(spark, tmp_path, stream_visitors_present)
+    assert rows == [("AK", date(2016, 4, day), RECORDS - 11) for day in range(6, 12)]
+    assert 0 < shuffled < ALL_BYTES / 5
